@@ -1,0 +1,276 @@
+"""Gradient-boosted regression trees, grown from histograms that Spark sums over all shards.
+
+Growing one tree at a time costs a Spark job per tree and level, thousands for one model, and the
+walk-forward needs a model per month. Here a batch of trees shares each pass. Every tree has its own
+draw of rows and features and chooses its splits on the residuals from before the batch. Leaf values
+are still those of tree-by-tree boosting: one more pass counts how the trees' leaves overlap, which
+tells exactly what each tree leaves for the next. ``trees_per_batch=1`` is the classic algorithm.
+"""
+
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
+from pyspark.sql import DataFrame
+
+from shelfcast.models.examples import Examples, unpack
+from shelfcast.models.tasks import reduce_partitions, with_prediction
+
+ROOT = 1
+_QUANTILES = np.linspace(0, 1, 1024, endpoint=False)
+# Rounding noise must not pass for a useful split.
+_MIN_GAIN = 1e-9
+
+
+class _Residuals(NamedTuple):
+    """One block of training rows: ``bins[feature, row]`` and what the model still gets wrong."""
+
+    position: tuple[int, int]
+    bins: np.ndarray
+    values: np.ndarray
+
+
+_SumOverBlocks = Callable[[Callable[[_Residuals], list[np.ndarray]]], list[np.ndarray]]
+
+
+@dataclass
+class Tree:
+    """Node ``n`` has the children ``2n`` and ``2n + 1``. A split is a feature and its last left bin."""
+
+    number: int
+    features: np.ndarray
+    splits: dict[int, tuple[int, int]] = field(default_factory=dict)
+    leaf_values: np.ndarray | None = None
+
+    @property
+    def n_leaves(self) -> int:
+        return len(self.splits) + 1
+
+    def route(
+        self, bins: np.ndarray, rows: np.ndarray, node: int = ROOT
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf from left to right, with the mask of those ``rows`` that reach it."""
+        if node not in self.splits:
+            yield node, rows
+            return
+        feature, last_left = self.splits[node]
+        left = (bins[feature] <= last_left) & rows
+        yield from self.route(bins, left, 2 * node)
+        yield from self.route(bins, rows ^ left, 2 * node + 1)
+
+    def leaf_numbers(self, bins: np.ndarray) -> np.ndarray:
+        """For each row, the position of its leaf in ``leaf_values``."""
+        numbers = np.zeros(bins.shape[1], np.min_scalar_type(self.n_leaves))
+        for number, (_, rows) in enumerate(self.route(bins, np.ones(bins.shape[1], bool))):
+            numbers += rows.view(np.uint8) * numbers.dtype.type(number)
+        return numbers
+
+
+@dataclass
+class TreeEnsemble:
+    """The mean training label plus the sum of the trees. ``edges`` bound each feature's bins."""
+
+    edges: list[np.ndarray]
+    base: float
+    trees: list[Tree] = field(default_factory=list)
+
+    def bins(self, inputs: np.ndarray) -> np.ndarray:
+        return np.array([np.searchsorted(e, x) for e, x in zip(self.edges, inputs.T)], np.uint8)
+
+    def predict_bins(self, bins: np.ndarray) -> np.ndarray:
+        outputs = np.full(bins.shape[1], self.base)
+        for tree in self.trees:
+            outputs += tree.leaf_values.take(tree.leaf_numbers(bins))
+        return outputs
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        return self.predict_bins(self.bins(inputs))
+
+    def score(self, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+        return with_prediction(rows, self.predict, features, name)
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Squared-error boosting. A depth of 7 allows 128 leaves per tree."""
+
+    n_trees: int = 300
+    learning_rate: float = 0.03
+    max_depth: int = 7
+    min_leaf_rows: int = 128
+    row_fraction: float = 0.75
+    feature_fraction: float = 0.75
+    seed: int = 128
+    max_bins: int = 64
+    trees_per_batch: int = 30
+
+    def __post_init__(self) -> None:
+        if not 2 <= self.max_bins <= 256:
+            raise ValueError("max_bins must be between 2 and 256")
+
+    def fit(self, examples: Examples, before: int) -> TreeEnsemble:
+        base = float(examples.before(before).select([examples.label]).mean[0])
+        model = TreeEnsemble(self._bin_edges(examples, before), base)
+        for first in range(0, self.n_trees, self.trees_per_batch):
+            numbers = range(first, min(first + self.trees_per_batch, self.n_trees))
+            trees = [Tree(n, self.drawn_features(n, len(model.edges))) for n in numbers]
+            residuals = _residual_blocks(examples, before, model)
+            residuals.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                sum_over_blocks = _block_summer(residuals, examples.shards)
+                self._grow(trees, sum_over_blocks)
+                self._set_leaf_values(trees, sum_over_blocks)
+            finally:
+                residuals.unpersist()
+            model.trees += trees
+        return model
+
+    def drawn_features(self, tree: int, n_features: int) -> np.ndarray:
+        count = max(1, round(self.feature_fraction * n_features))
+        return np.sort(np.random.default_rng([self.seed, tree]).permutation(n_features)[:count])
+
+    def drawn_rows(self, tree: int, block: tuple[int, int], n_rows: int) -> np.ndarray:
+        """A tree's rows in a block. The draw repeats in every pass and in a retried task."""
+        bits = np.random.PCG64([self.seed, tree, *block, n_rows]).random_raw(n_rows // 4 + 1)
+        return bits.view(np.uint16)[:n_rows] < round(self.row_fraction * 2**16)
+
+    def _bin_edges(self, examples: Examples, before: int) -> list[np.ndarray]:
+        """Cut each feature at evenly spaced ones of its distinct quantiles.
+
+        Blocks are random draws of the rows, so their quantiles average to those of the table.
+        """
+
+        def weighted_quantiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for block in unpack(batches):
+                columns = np.sort(block.inputs[block.stages < before].T)
+                if n := columns.shape[1]:
+                    yield n * columns[:, (_QUANTILES * n).astype(int)].astype(np.float64)
+
+        sums = reduce_partitions(examples.blocks, weighted_quantiles, np.add, examples.shards)
+        distinct = map(np.unique, (sums / examples.before(before).n).astype(np.float32))
+        places = np.linspace(0, 1, self.max_bins - 1)
+        return [np.unique(np.quantile(values, places, method="nearest")) for values in distinct]
+
+    def _grow(self, trees: list[Tree], sum_over_blocks: _SumOverBlocks) -> None:
+        """Split all trees one level per pass.
+
+        Only the smaller child of a split is counted. Its sibling's histogram is the rest of the
+        parent's. ``wanted`` maps the nodes to count to their parents' histograms.
+        """
+        wanted: list[dict[int, np.ndarray | None]] = [{ROOT: None} for _ in trees]
+        for _ in range(self.max_depth):
+            if not any(wanted):
+                break
+            nodes = [list(parents) for parents in wanted]
+            counted = sum_over_blocks(lambda block, nodes=nodes: self._histograms(block, trees, nodes))
+            wanted = [self._split(*of_tree) for of_tree in zip(trees, wanted, counted)]
+
+    def _histograms(
+        self, block: _Residuals, trees: list[Tree], nodes: list[list[int]]
+    ) -> list[np.ndarray]:
+        """Per tree, ``[node, count or residual sum, feature, bin]`` over its drawn rows."""
+        histograms, whole_block = [], None
+        for tree, wanted in zip(trees, nodes):
+            drawn = self.drawn_rows(tree.number, block.position, len(block.values))
+            if wanted == [ROOT]:
+                # Fewer rows are left out than drawn, and the whole block is the same for all trees.
+                if whole_block is None:
+                    whole_block = self._count(block, range(len(block.bins)), [np.ones_like(drawn)])
+                left_out = self._count(block, tree.features, [~drawn])
+                histograms.append(whole_block[:, :, tree.features] - left_out)
+            else:
+                masks = {node: rows for node, rows in tree.route(block.bins, drawn) if node in wanted}
+                histograms.append(self._count(block, tree.features, [masks[node] for node in wanted]))
+        return histograms
+
+    def _count(
+        self, block: _Residuals, features: Sequence[int], masks: list[np.ndarray]
+    ) -> np.ndarray:
+        histograms = np.zeros((len(masks), 2, len(features), self.max_bins))
+        if not masks:
+            return histograms
+        members = [np.flatnonzero(mask) for mask in masks]
+        rows, size = np.concatenate(members), len(masks) * self.max_bins
+        starts = np.repeat(np.arange(0, size, self.max_bins), [len(part) for part in members])
+        residuals = block.values.take(rows)
+        for place, feature in enumerate(features):
+            slots = starts + block.bins[feature].take(rows)
+            histograms[:, 0, place] = np.bincount(slots, None, size).reshape(len(masks), -1)
+            histograms[:, 1, place] = np.bincount(slots, residuals, size).reshape(len(masks), -1)
+        return histograms
+
+    def _split(
+        self, tree: Tree, parents: dict[int, np.ndarray | None], counted: np.ndarray
+    ) -> dict[int, np.ndarray]:
+        """Give a level's nodes their best splits, and return the nodes to count next."""
+        level = dict(zip(parents, counted))
+        level |= {node ^ 1: parents[node] - own for node, own in level.items() if node != ROOT}
+        wanted = {}
+        for node, histogram in level.items():
+            n, total = histogram[:, 0].sum(axis=1)
+            if n < 2 * self.min_leaf_rows:
+                continue
+            n_left, total_left = histogram.cumsum(axis=2)
+            allowed = np.minimum(n_left, n - n_left) >= self.min_leaf_rows
+            excess = total_left - n_left * (total / n)
+            gains = allowed * excess**2 * n / np.maximum(n_left * (n - n_left), 1)
+            best = np.unravel_index(gains.argmax(), gains.shape)
+            if gains[best] > _MIN_GAIN:
+                tree.splits[node] = (int(tree.features[best[0]]), int(best[1]))
+                wanted[2 * node + int(n_left[best] > n / 2)] = histogram
+        return wanted
+
+    def _set_leaf_values(self, trees: list[Tree], sum_over_blocks: _SumOverBlocks) -> None:
+        """Set each leaf to the learning rate times its mean residual after all earlier trees."""
+        earlier = np.zeros(0)
+        for tree, table in zip(trees, sum_over_blocks(lambda block: self._overlaps(block, trees))):
+            counts, sums, shared_rows = table[:, 0], table[:, 1], table[:, 2:]
+            remaining = sums - shared_rows @ earlier
+            tree.leaf_values = self.learning_rate * remaining / np.maximum(counts, 1)
+            earlier = np.concatenate([earlier, tree.leaf_values])
+
+    def _overlaps(self, block: _Residuals, trees: list[Tree]) -> list[np.ndarray]:
+        """Per tree and leaf: drawn rows, their residual sum, and how many each earlier leaf holds."""
+        tables, earlier = [], []
+        for tree in trees:
+            leaves = tree.leaf_numbers(block.bins)
+            drawn = self.drawn_rows(tree.number, block.position, len(leaves))
+            slots, height = np.where(drawn, leaves, tree.n_leaves).astype(np.intp), tree.n_leaves + 1
+            columns = [np.bincount(slots, None, height), np.bincount(slots, block.values, height)]
+            width = max((n_leaves for _, n_leaves in earlier), default=0)
+            slots *= width
+            for other, n_leaves in earlier:
+                shared = np.bincount(slots + other, None, height * width).reshape(height, width)
+                columns.append(shared[:, :n_leaves])
+            tables.append(np.column_stack(columns)[:-1])
+            earlier.append((leaves, tree.n_leaves))
+        return tables
+
+
+def _residual_blocks(examples: Examples, before: int, model: TreeEnsemble) -> DataFrame:
+    """The training rows, binned, with the model's residuals. The lineage stays one step long."""
+
+    def residuals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in enumerate(unpack(batches)):
+            inputs, labels, _ = block.where(block.stages < before)
+            bins, position = model.bins(inputs), (TaskContext.get().partitionId(), number)
+            packed = pickle.dumps(_Residuals(position, bins, labels - model.predict_bins(bins)))
+            yield pa.record_batch({"block": [packed]})
+
+    return examples.blocks.mapInArrow(residuals, "block binary")
+
+
+def _block_summer(blocks: DataFrame, shards: int) -> _SumOverBlocks:
+    def sum_over_blocks(measure: Callable[[_Residuals], list[np.ndarray]]) -> list[np.ndarray]:
+        return reduce_partitions(
+            blocks,
+            lambda batches: map(measure, unpack(batches)),
+            lambda left, right: list(map(np.add, left, right)),
+            shards,
+        )
+
+    return sum_over_blocks
