@@ -15,7 +15,7 @@ def clip(value: Column, low: float = MIN_UNITS, high: float = MAX_UNITS) -> Colu
 
 def floor_at_zero(value: Column) -> Column:
     """Raise a negative value to 0; null stays null."""
-    return F.when(value < 0, 0.0).otherwise(value)
+    return F.when(value <= 0, 0.0).otherwise(value)
 
 
 def or_zero(value: Column | str) -> Column:
@@ -38,6 +38,13 @@ def units_in(period: int) -> Column:
     return total_units(f"date_block_num = {period}")
 
 
+def daily_statistic(name: str) -> Column:
+    """Aggregate: the ``sum`` or the ``mean`` of the daily counts; null if there is none."""
+    if name not in ("sum", "mean"):
+        raise ValueError(f"the statistic must be 'sum' or 'mean', not {name!r}")
+    return F.expr(f"{name}(item_cnt_day)")
+
+
 def clipped_units() -> Column:
     """Aggregate: units with each day's count clipped first, so that returns add 0."""
     return or_zero(F.sum(clip(F.col("item_cnt_day"))))

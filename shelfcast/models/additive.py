@@ -27,7 +27,8 @@ CHANGEPOINT_RANGE = 0.8
 CHANGE_PRIOR_SCALE = 0.05
 
 _MIN_NOISE_VARIANCE = 1e-6
-_SOLVER_STEPS = 300
+_SOLVER_STEPS = 1000
+_OVER_RELAXATION = 1.8
 
 
 class Components(NamedTuple):
@@ -110,17 +111,19 @@ class AdditiveModel:
 def _lasso(gram: np.ndarray, pull: np.ndarray, penalty: np.ndarray) -> np.ndarray:
     """Per row, minimise ``d @ gram @ d / 2 - pull @ d + penalty * |d|`` by ADMM.
 
-    The number of steps is fixed, so a series gets the same fit whatever shares its batch.
+    The number of steps is fixed, so a series gets the same fit whatever shares its batch. A result
+    that is no better than no change at all is replaced by that.
     """
     eigenvalues, basis = np.linalg.eigh(gram)
-    stiffness = penalty / 0.5
-    damping = 1 / (eigenvalues + stiffness)
+    damping = 1 / (eigenvalues + penalty)
     sparse, dual = np.zeros_like(pull), np.zeros_like(pull)
     for _ in range(_SOLVER_STEPS):
-        shifted = ((pull + stiffness * (sparse - dual)) @ basis * damping) @ basis.T + dual
-        dual = np.clip(shifted, -0.5, 0.5)
+        smooth = ((pull + penalty * (sparse - dual)) @ basis * damping) @ basis.T
+        shifted = sparse + _OVER_RELAXATION * (smooth - sparse) + dual
+        dual = np.clip(shifted, -1, 1)
         sparse = shifted - dual
-    return sparse
+    cost = (sparse @ gram / 2 - pull) * sparse + penalty * np.abs(sparse)
+    return sparse * (cost.sum(axis=1, keepdims=True) < 0)
 
 
 def with_components(
@@ -133,7 +136,7 @@ def with_components(
     def components(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = AdditiveModel(timeline.months, horizon)
         for y in batches:
-            matrices = model.fit(as_matrix([y]))
+            matrices = model.fit(as_matrix(y))
             yield pa.StructArray.from_arrays(list(map(as_list_array, matrices)), Components._fields)
 
     return series.withColumn("fit", components("y")).select(*series.columns, "fit.*")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.models.moments import Moments, moments_by, total
-from shelfcast.models.tasks import as_matrix, ship_package
+from shelfcast.models.tasks import as_matrix, as_vector, ship_package
 
 BLOCK_ROWS = 1 << 17
 MAX_SHARD_ROWS = 1 << 21
@@ -92,10 +92,12 @@ class Examples:
         with self._lock:
             if self._blocks is None:
                 ship_package(self.rows.sparkSession)
+                values = as_vector(self.rows, [self.stage, self.label, *self.features], "float")
                 self._blocks = (
-                    self.rows.repartition(self.shards, *self.keys)
+                    self.rows.select(*self.keys, values.alias("_values"))
+                    .repartition(self.shards, *self.keys)
                     .sortWithinPartitions(F.xxhash64(*self.keys), *self.keys)
-                    .selectExpr(f"int({self.stage}) as _stage", self.label, *self.features)
+                    .select("_values")
                     .mapInArrow(_pack, "block binary")
                     .persist(StorageLevel.MEMORY_AND_DISK)
                 )
@@ -121,7 +123,7 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for matrix in _even_chunks(as_matrix(batch.columns, np.float32) for batch in batches):
+    for matrix in _even_chunks(as_matrix(batch.column(0)) for batch in batches):
         block = Block(matrix[:, 2:].copy(), matrix[:, 1].copy(), matrix[:, 0].astype(np.int32))
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 

@@ -7,8 +7,9 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.models.tasks import as_matrix, reduce_partitions
+from shelfcast.models.tasks import as_matrix, as_vector, reduce_partitions
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,12 +69,14 @@ def moments_by(rows: DataFrame, group: str, columns: Sequence[str]) -> dict[int,
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, Moments]]:
         for batch in batches:
-            groups, matrix = batch.column(0).to_numpy(), as_matrix(batch.columns[1:])
+            groups, matrix = batch.column(0).to_numpy(), as_matrix(batch.column(1))
             yield {int(g): Moments.of(columns, matrix[groups == g]) for g in np.unique(groups)}
 
     def combine(left: dict[int, Moments], right: dict[int, Moments]) -> dict[int, Moments]:
         return left | {g: left[g] + part if g in left else part for g, part in right.items()}
 
-    values = rows.selectExpr(f"int({group}) as _group", *columns)
+    values = rows.select(
+        F.expr(f"int({group})").alias("group"), as_vector(rows, columns, "double").alias("values")
+    )
     moments = reduce_partitions(values, summarise, combine, values.rdd.getNumPartitions())
     return dict(sorted((moments or {}).items()))

@@ -7,13 +7,14 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import groupby
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.sources.folders import write_bytes
@@ -46,15 +47,22 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context.applicationId)
 
 
-def as_matrix(columns: Sequence[pa.Array], dtype: type = np.float64) -> np.ndarray:
-    """Non-empty Arrow columns side by side. An array column gives one matrix column per element."""
+def as_vector(rows: DataFrame, columns: Sequence[str], element_type: str) -> Column:
+    """Numbers and (nested) arrays as one flat array, which crosses to Python far faster."""
+    depths = {name: kind.count("array<") for name, kind in rows.dtypes}
     parts = []
-    for column in columns:
-        values = column
-        while pa.types.is_list(values.type) or pa.types.is_large_list(values.type):
-            values = values.flatten()
-        parts.append(values.to_numpy(zero_copy_only=False).reshape(len(column), -1))
-    return np.hstack(parts, dtype=dtype)
+    for depth, names in groupby(columns, key=lambda column: depths.get(column, 0)):
+        if depth == 0:
+            parts.append(f"array({', '.join(f'{element_type}({name})' for name in names)})")
+        else:
+            flat = ("flatten(" * (depth - 1) + name + ")" * (depth - 1) for name in names)
+            parts += (f"cast({values} as array<{element_type}>)" for values in flat)
+    return F.expr(f"concat({', '.join(parts)})" if len(parts) > 1 else parts[0])
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of equally long arrays as a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def as_list_array(matrix: np.ndarray) -> pa.Array:
@@ -70,10 +78,10 @@ def with_prediction(
     ship_package(rows.sparkSession)
 
     @F.arrow_udf("double")
-    def prediction(*columns: pa.Array) -> pa.Array:
-        return pa.array(predict(as_matrix(columns, np.float32)).astype(np.float64))
+    def prediction(vectors: pa.Array) -> pa.Array:
+        return pa.array(predict(as_matrix(vectors)).astype(np.float64))
 
-    return rows.withColumn(name, prediction(*inputs))
+    return rows.withColumn(name, prediction(as_vector(rows, inputs, "float")))
 
 
 def reduce_partitions(

@@ -9,7 +9,6 @@ and the grid is already partitioned by item, so plain windows serve for items.
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,6 +19,7 @@ from shelfcast.functions.literals import sql_double
 from shelfcast.operators.grid import Grid
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.ordering import contiguous_fold
+from shelfcast.operators.skew import join_to_targets
 from shelfcast.schema import LABEL, PERIOD
 
 KEYS = {"shop": "shop_id", "item": "item_id", "category": "item_category_id", "group": "group_code"}
@@ -37,8 +37,16 @@ FORMULAS = {
     "smooth": "({key}_sum + {smoothing} * {mean}) / ({key}_n + {smoothing})",
     "expanding": "try_divide({key}_sum_before, {key}_n_before)",
 }
-_NEED_ROW_ORDER = {"kfold", "expanding"}
-_EARLIER_ROWS = "rows between unbounded preceding and 1 preceding"
+
+# Windows over the rows of a key value. The ordered ones are listed under their totals' suffixes.
+_ALL_ROWS = "partition by {key}"
+_EARLIER_PERIODS = f"{_ALL_ROWS} order by {PERIOD} range between unbounded preceding and 1 preceding"
+_FROM_FIRST_ROW = _ALL_ROWS + " order by {order} rows between unbounded preceding and"
+_ORDERED_SCOPES = {
+    "_before": f"{_FROM_FIRST_ROW} 1 preceding",
+    "": f"{_FROM_FIRST_ROW} unbounded following",
+    "_in_fold": f"{_ALL_ROWS}, fold",
+}
 
 
 class EncodingScore(NamedTuple):
@@ -68,120 +76,41 @@ def label_stats(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     return key_totals(rows, keys).selectExpr("*", "label_sum / n_rows as label_mean")
 
 
-def with_key_means(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add ``KEY_mean`` for each key: the mean label in ``rows``, null for an unseen value."""
-    items = rows.groupBy("item_id").agg(F.avg(LABEL).alias("item_mean"))
-    means = label_stats(rows, _columns_of(BROAD_KEYS)).selectExpr(
+def with_key_means(targets: DataFrame, grid: Grid) -> DataFrame:
+    """Add ``KEY_mean`` for each key: its mean label in the grid, null for an unseen value."""
+    items = grid.rows.groupBy("item_id").agg(F.avg(LABEL).alias("item_mean"))
+    means = label_stats(grid.rows, _columns_of(BROAD_KEYS)).selectExpr(
         "key_name", "key_value", "label_mean as mean"
     )
-    return _join_per_key(pairs.join(items, "item_id", "left"), as_lookup(means), by=())
-
-
-class TargetEncoder:
-    """Encodes the rows of one grid by any of ``methods``, which share one table of totals."""
-
-    def __init__(
-        self,
-        grid: Grid,
-        methods: Sequence[str] = tuple(FORMULAS),
-        folds: int = FOLDS,
-        smoothing: float = SMOOTHING,
-    ) -> None:
-        if unknown := set(methods) - set(FORMULAS):
-            raise ValueError(f"unknown encoding methods: {sorted(unknown)}")
-        self.grid, self.methods, self.folds, self.smoothing = grid, tuple(methods), folds, smoothing
-        self._ordered = bool(_NEED_ROW_ORDER & set(methods))
-        self._slice = ["block", "fold"] if self._ordered else []
-
-    def encode(self, choice: Mapping[str, str]) -> DataFrame:
-        """The grid's rows with ``KEY_enc`` for each key, by the method chosen for it."""
-        return self._encoded({f"{key}_enc": (key, method) for key, method in choice.items()})
-
-    def scores(self) -> list[EncodingScore]:
-        """Each method's correlation with the label per key; the highest signed one is best."""
-        wanted = {f"{key}_{method}": (key, method) for key in KEYS for method in self.methods}
-        correlations = self._encoded(wanted).selectExpr(*map(self._correlation, wanted)).first()
-        scores = []
-        for key in KEYS:
-            of_key = {method: correlations[f"{key}_{method}"] for method in self.methods}
-            best = _highest(of_key)
-            scores += [EncodingScore(key, method, r, method == best) for method, r in of_key.items()]
-        return scores
-
-    def _correlation(self, name: str) -> str:
-        """Pearson's r, or null for a constant column, for which Spark's own ``corr`` raises."""
-        x, y = (f"({column} - {sql_double(self.grid.label_mean)})" for column in (name, LABEL))
-        r = f"try_divide(avg({x} * {y}), sqrt(var_pop({name}) * avg({y} * {y})))"
-        return f"if(max({name}) - min({name}) > {TIE}, {r}, null) as {name}"
-
-    def _encoded(self, wanted: Mapping[str, tuple[str, str]]) -> DataFrame:
-        """Totals that no wanted formula uses are pruned by the optimizer."""
-        rows = self._rows.selectExpr(
-            "*", *self._totals("item_", "item_id", "1", LABEL, order="fold, row_index")
-        )
-        running = [k for k, method in wanted.values() if method == "expanding" and k in BROAD_KEYS]
-        rows = _join_per_key(self._with_slice_prefixes(rows, running), self._lookup, self._slice)
-        rows = rows.withColumns(
-            {
-                name: F.expr(f"coalesce({name}, 0) + coalesce({name}_in_slice, 0)")
-                for key in running
-                for name in (f"{key}_n_before", f"{key}_sum_before")
-            }
-        )
-        mean = sql_double(self.grid.label_mean)
-        values = {"label": LABEL, "mean": mean, "smoothing": sql_double(self.smoothing)}
-        return rows.selectExpr(
-            *(column for column in self._rows.columns if column not in ("row_index", *self._slice)),
-            *(
-                f"coalesce({FORMULAS[method].format(key=key, **values)}, {mean}) as {name}"
-                for name, (key, method) in wanted.items()
-            ),
-        )
-
-    @cached_property
-    def _rows(self) -> DataFrame:
-        """The grid, if order matters with its slices: task-sized blocks, cut again by the folds."""
-        if not self._ordered:
-            return self.grid.rows
-        block_rows = max(1, math.ceil(self.grid.n_rows / self.grid.tasks))
-        return self.grid.numbered_rows.withColumns(
-            {
-                "block": F.expr(f"int(row_index div {block_rows})"),
-                "fold": contiguous_fold("row_index", self.grid.n_rows, self.folds),
-            }
-        )
-
-    @cached_property
-    def _lookup(self) -> DataFrame:
-        totals = key_totals(self._rows, _columns_of(BROAD_KEYS), self._slice)
-        windows = self._totals("", "key_name, key_value", "n_rows", "label_sum", "fold, block")
-        return as_lookup(totals.selectExpr("key_name", "key_value", *self._slice, *windows))
-
-    def _totals(self, prefix: str, key: str, count: str, labels: str, order: str) -> list[str]:
-        """Window expressions for a key value's counts and sums: earlier, in the fold and overall."""
-        windows = {"": f"partition by {key}"}
-        if self._ordered:
-            windows = {
-                "_before": f"partition by {key} order by {order} {_EARLIER_ROWS}",
-                "_in_fold": f"partition by {key}, fold",
-            } | windows
-        return [
-            f"sum({value}) over ({window}) as {prefix}{name}{suffix}"
-            for suffix, window in windows.items()
-            for name, value in (("n", count), ("sum", labels))
-        ]
-
-    def _with_slice_prefixes(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the totals of each row's predecessors within its slice. One shuffle serves all keys."""
-        if not keys:
-            return rows
-        prefixes = (
-            f"sum({value}) over (partition by {KEYS[key]}, block, fold order by row_index"
-            f" {_EARLIER_ROWS}) as {key}_{name}_before_in_slice"
-            for key in keys
-            for name, value in (("n", "1"), ("sum", LABEL))
-        )
-        return rows.repartitionById(self.grid.tasks, "block").selectExpr("*", *prefixes)
+    return _join_per_key(join_to_targets(targets, grid.groups, items), means, by=())
+
+
+def encode(
+    grid: Grid,
+    methods: Sequence[str] = tuple(FORMULAS),
+    folds: int = FOLDS,
+    smoothing: float = SMOOTHING,
+) -> DataFrame:
+    """The grid's rows with a column ``KEY_METHOD`` for each key and method.
+
+    Where a method has no rows to go by, it gives the grid's mean label.
+    """
+    if unknown := set(methods) - set(FORMULAS):
+        raise ValueError(f"unknown encoding methods: {sorted(unknown)}")
+    if {"kfold", "expanding"}.isdisjoint(methods):
+        rows = _with_totals(grid.rows, _ALL_ROWS, by=())
+    else:
+        rows = _with_ordered_totals(grid, folds, running="expanding" in methods)
+    mean = sql_double(grid.label_mean)
+    values = {"label": LABEL, "mean": mean, "smoothing": sql_double(smoothing)}
+    return rows.selectExpr(
+        *grid.columns,
+        *(
+            f"coalesce({FORMULAS[method].format(key=key, **values)}, {mean}) as {key}_{method}"
+            for key in KEYS
+            for method in methods
+        ),
+    )
 
 
 def encode_past_only(grid: Grid, smoothing: float = SMOOTHING) -> DataFrame:
@@ -192,23 +121,111 @@ def encode_past_only(grid: Grid, smoothing: float = SMOOTHING) -> DataFrame:
         f"{month.period}, {sql_double(total / n)}"
         for month, total, n in zip(grid.months[1:], sums, counts)
     )
-    mean = f"try_element_at(cast(map({means}) as map<int, double>), {PERIOD})"
+    values = {
+        "mean": f"try_element_at(cast(map({means}) as map<int, double>), {PERIOD})",
+        "smoothing": sql_double(smoothing),
+    }
+    return _with_totals(grid.rows, _EARLIER_PERIODS, by=[PERIOD]).selectExpr(
+        *grid.columns,
+        *(f"{FORMULAS['smooth'].format(key=key, **values)} as {key}_enc" for key in KEYS),
+    )
 
-    def earlier(prefix, key, count, labels):
-        window = f"partition by {key} order by {PERIOD} range between unbounded preceding and 1 preceding"
-        return [
-            f"coalesce(sum({value}) over ({window}), 0) as {prefix}{name}"
-            for name, value in (("n", count), ("sum", labels))
-        ]
 
-    totals = key_totals(grid.rows, _columns_of(BROAD_KEYS), [PERIOD]).selectExpr(
-        "key_name", "key_value", PERIOD, *earlier("", "key_name, key_value", "n_rows", "label_sum")
+def score_encodings(encoded: DataFrame, label_mean: float) -> list[EncodingScore]:
+    """Each method's correlation with the label per key; the highest signed one is best.
+
+    Spark's ``corr`` raises on a constant column, and sixteen of them are too wide for generated
+    code. Plain means of products serve, and do not cancel, as all encodings centre on the mean label.
+    """
+    names = [f"{key}_{method}" for key in KEYS for method in FORMULAS]
+    centred = encoded.selectExpr(*(f"{c} - {sql_double(label_mean)} as {c}" for c in (LABEL, *names)))
+    n, label_squares, *sums = centred.selectExpr(
+        "count(*)",
+        f"sum({LABEL} * {LABEL})",
+        *(f"array(sum({c}), sum({c} * {c}), sum({c} * {LABEL}))" for c in names),
+    ).first()
+
+    def correlation(total: float, squares: float, products: float) -> float | None:
+        if not label_squares or squares - total**2 / n <= n * TIE**2:
+            return None
+        return products / math.sqrt((squares - total**2 / n) * label_squares)
+
+    correlations = {name: correlation(*parts) for name, parts in zip(names, sums)}
+    scores = []
+    for key in KEYS:
+        of_key = {method: correlations[f"{key}_{method}"] for method in FORMULAS}
+        best = _highest(of_key)
+        scores += [EncodingScore(key, method, r, method == best) for method, r in of_key.items()]
+    return scores
+
+
+def keep_encodings(encoded: DataFrame, choice: Mapping[str, str]) -> DataFrame:
+    """Keep each key's chosen method as ``KEY_enc`` and drop the others."""
+    kept = encoded.withColumnsRenamed({f"{key}_{m}": f"{key}_enc" for key, m in choice.items()})
+    return kept.drop(*(f"{key}_{method}" for key in KEYS for method in FORMULAS))
+
+
+def _with_totals(rows: DataFrame, window: str, by: Sequence[str]) -> DataFrame:
+    """Add ``KEY_n`` and ``KEY_sum`` for each key, over a window that uses only the columns ``by``."""
+    scopes = {"": window}
+    return _join_per_key(_with_item_totals(rows, scopes), _broad_totals(rows, scopes, by), by)
+
+
+def _with_ordered_totals(grid: Grid, folds: int, running: bool) -> DataFrame:
+    """Add each key's totals in all ``_ORDERED_SCOPES``; those before a row only if ``running``.
+
+    The slices are task-sized blocks, cut again by the folds. For a broad key, what lies before a row
+    is the earlier slices plus the row's predecessors in its own slice. Only the latter needs a
+    shuffle of the grid, and all keys share it.
+    """
+    block_rows = max(1, math.ceil(grid.n_rows / grid.tasks))
+    slices = {
+        "fold": contiguous_fold("row_index", grid.n_rows, folds),
+        "block": F.expr(f"int(row_index div {block_rows})"),
+    }
+    rows = grid.numbered_rows.withColumns(slices)
+    totals = _broad_totals(rows, _ORDERED_SCOPES, list(slices))
+    rows = _with_item_totals(rows, _ORDERED_SCOPES)
+    if not running:
+        return _join_per_key(rows, totals, list(slices))
+    in_slice = {"_in_slice": _ORDERED_SCOPES["_before"]}
+    rows = rows.repartitionById(grid.tasks, "block")
+    for key in BROAD_KEYS:
+        rows = _with_windows(rows, f"{key}_", in_slice, f"{KEYS[key]}, block, fold", "row_index")
+    names = [f"{key}_{total}" for key in BROAD_KEYS for total in ("n", "sum")]
+    return _join_per_key(rows, totals, list(slices)).withColumns(
+        {f"{name}_before": F.expr(f"{name}_before + {name}_in_slice") for name in names}
     )
-    rows = grid.rows.selectExpr("*", *earlier("item_", "item_id", "1", LABEL))
-    values = {"mean": mean, "smoothing": sql_double(smoothing)}
-    return _join_per_key(rows, as_lookup(totals), [PERIOD]).selectExpr(
-        *grid.rows.columns,
-        *(f"{FORMULAS['smooth'].format(key=key, **values)} as {key}_enc" for key in KEYS),
+
+
+def _with_item_totals(rows: DataFrame, scopes: Mapping[str, str]) -> DataFrame:
+    return _with_windows(rows, "item_", scopes, "item_id", "fold, row_index")
+
+
+def _broad_totals(rows: DataFrame, scopes: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """One row per broad key value and slice, with the value's totals in each scope."""
+    slices = key_totals(rows, _columns_of(BROAD_KEYS), by)
+    tallies = ("n_rows", "label_sum")
+    return _with_windows(slices, "", scopes, "key_name, key_value", ", ".join(by), tallies).drop(*tallies)
+
+
+def _with_windows(
+    rows: DataFrame,
+    prefix: str,
+    scopes: Mapping[str, str],
+    key: str,
+    order: str,
+    tallies: tuple[str, str] = ("1", LABEL),
+) -> DataFrame:
+    """Add the row count ``n`` and the label ``sum`` over each window, named after its suffix."""
+    return rows.selectExpr(
+        "*",
+        *(
+            f"coalesce(sum({tally}) over ({window.format(key=key, order=order)}), 0)"
+            f" as {prefix}{name}{suffix}"
+            for suffix, window in scopes.items()
+            for name, tally in zip(("n", "sum"), tallies)
+        ),
     )
 
 
@@ -218,6 +235,7 @@ def _columns_of(keys: Sequence[str]) -> dict[str, str]:
 
 def _join_per_key(rows: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the lookup's columns once per broad key, prefixed by its name. Null matches null."""
+    lookup = as_lookup(lookup)
     for key in BROAD_KEYS:
         of_key = lookup.where(f"key_name = '{key}'").selectExpr(
             *(f"{column} as {key}_{column}" for column in lookup.columns if column != "key_name")

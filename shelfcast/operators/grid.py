@@ -12,17 +12,19 @@ from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.units import clipped_units, training_label
 from shelfcast.operators.lookups import as_lookup, local_frame
 from shelfcast.operators.ordering import with_row_index
+from shelfcast.operators.skew import list_in_shops
 from shelfcast.schema import CELL, LABEL, PAIR, PERIOD
 from shelfcast.sources.scratch import materialize
 
 ROWS_PER_TASK = 4_000_000
-# Up to this many shops in a month, an item's labels travel as one map. Beyond it they are joined.
+# Up to this many shops in a month, the shops are broadcast and an item's labels travel as one map.
+# Beyond it, both are joined.
 MAX_SHOPS_PER_MAP = 2_000
 
 
@@ -92,10 +94,16 @@ class Grid:
         cores = self.cells.sparkSession.sparkContext.defaultParallelism
         return max(cores, math.ceil(self.n_rows / ROWS_PER_TASK))
 
+    @property
+    def columns(self) -> list[str]:
+        extra = [] if self.groups is None else self.groups.drop("item_id").columns
+        return [*CELL, LABEL, *extra]
+
     @cached_property
     def rows(self) -> DataFrame:
         """Every period, shop and item of the grid with its label, partitioned by item."""
-        return self._expand(self._item_months(self.cells.repartition(self.tasks, "item_id")))
+        items = self._item_months(self.cells.repartition(self.tasks, "item_id"))
+        return self._expand(items, self.shop_months).select(self.columns)
 
     @cached_property
     def numbered_rows(self) -> DataFrame:
@@ -104,31 +112,26 @@ class Grid:
         A month is a full product, so a position follows from the ranks of shop and item. Only the
         item-months are sorted, never the grid.
         """
-        spark = self.cells.sparkSession
+        items = self._item_months(self.cells.repartition(self.tasks, "item_id"))
+        items, _ = with_row_index(items, [PERIOD, "item_id"], "item_index")
+        # The item index runs on from month to month, so it already counts one shop of each.
+        other_shops = accumulate((month.n_rows - month.n_items for month in self.months), initial=0)
         starts = local_frame(
-            spark,
-            zip(
-                (month.period for month in self.months),
-                (month.n_items for month in self.months),
-                accumulate((month.n_rows - month.n_items for month in self.months), initial=0),
-            ),
-            f"{PERIOD} int, _n_items bigint, _skipped bigint",
+            self.cells.sparkSession,
+            ((month.period, month.n_items, rows) for month, rows in zip(self.months, other_shops)),
+            f"{PERIOD} int, n_items bigint, earlier_rows bigint",
         )
-        shop_rank = F.row_number().over(Window.partitionBy(PERIOD).orderBy("shop_id")) - 1
-        shops = (
-            self.shop_months.withColumn("_rank", shop_rank)
-            .join(F.broadcast(starts), PERIOD)
-            .selectExpr(PERIOD, "shop_id", "_skipped + _rank * _n_items as _shop_start")
+        shop_rank = f"row_number() over (partition by {PERIOD} order by shop_id) - 1"
+        shops = self.shop_months.selectExpr("*", f"{shop_rank} as shop_rank")
+        return self._expand(items.join(F.broadcast(starts), PERIOD), shops).selectExpr(
+            *self.columns, "earlier_rows + shop_rank * n_items + item_index as row_index"
         )
-        items, _ = with_row_index(self._item_months(self.cells), [PERIOD, "item_id"], "row_index")
-        rows = self._expand(items.repartition(self.tasks, "item_id"), as_lookup(shops))
-        return rows.withColumn("row_index", F.expr("row_index + _shop_start")).drop("_shop_start")
 
     def scoring_rows(self, targets: DataFrame, period: int) -> DataFrame:
         """Each distinct target pair as a row of ``period`` with the placeholder label 0."""
         pairs = targets.select(*PAIR).distinct().repartition(self.tasks, "item_id")
-        rows = self._with_groups(pairs.selectExpr(f"{period} as {PERIOD}", *PAIR, f"0 as {LABEL}"))
-        return _keys_first(rows)
+        rows = pairs.selectExpr(f"{period} as {PERIOD}", *PAIR, f"0 as {LABEL}")
+        return self._with_groups(rows).select(self.columns)
 
     @property
     def _labels_fit_a_map(self) -> bool:
@@ -138,20 +141,14 @@ class Grid:
         if not self._labels_fit_a_map:
             return self._with_groups(cells.select(PERIOD, "item_id").distinct())
         labels = f"map_from_entries(collect_list(if({LABEL} > 0, struct(shop_id, {LABEL}), null)))"
-        return self._with_groups(cells.groupBy("item_id", PERIOD).agg(F.expr(f"{labels} _labels")))
+        return self._with_groups(cells.groupBy("item_id", PERIOD).agg(F.expr(f"{labels} as labels")))
 
-    def _expand(self, item_months: DataFrame, shop_months: DataFrame | None = None) -> DataFrame:
-        rows = item_months.join(shop_months or self.shop_months, PERIOD)
+    def _expand(self, item_months: DataFrame, shop_months: DataFrame) -> DataFrame:
         if self._labels_fit_a_map:
-            rows = rows.withColumn(LABEL, F.expr("try_element_at(_labels, shop_id)")).drop("_labels")
-        else:
-            rows = rows.join(self.cells, CELL, "left")
-        return _keys_first(rows.fillna(0, LABEL))
+            label = F.expr("coalesce(try_element_at(labels, shop_id), 0)")
+            return item_months.join(F.broadcast(shop_months), PERIOD).withColumn(LABEL, label)
+        rows = list_in_shops(item_months, shop_months, [PERIOD])
+        return rows.join(self.cells, CELL, "left").fillna(0, LABEL)
 
     def _with_groups(self, rows: DataFrame) -> DataFrame:
         return rows if self.groups is None else rows.join(self.groups, "item_id", "left")
-
-
-def _keys_first(rows: DataFrame) -> DataFrame:
-    leading = [*CELL, LABEL]
-    return rows.select(*leading, *(column for column in rows.columns if column not in leading))

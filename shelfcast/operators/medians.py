@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookups import as_lookup
+from shelfcast.operators.skew import large_groups
 from shelfcast.sources.scratch import materialize
 
 MAX_SORTED_GROUP_ROWS = 100_000
@@ -19,9 +20,8 @@ def group_medians(frame: DataFrame, keys: Sequence[str], columns: Sequence[str])
     """
     keys = list(keys)
     frame = frame.select(*keys, *columns)
-    sizes = frame.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    large = as_lookup(sizes.where(f"n_rows > {MAX_SORTED_GROUP_ROWS}").dropna())
-    if large.isEmpty():
+    large = large_groups(frame, keys, MAX_SORTED_GROUP_ROWS)
+    if large is None:
         return _sorted_medians(frame, keys, columns)
     of_small = _sorted_medians(frame.join(large, keys, "left_anti"), keys, columns)
     of_large = _spread_medians(frame.join(large, keys, "left_semi"), keys, columns)

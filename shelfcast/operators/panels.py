@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_day, period_start
 from shelfcast.functions.literals import sql_double
-from shelfcast.functions.units import total_units
+from shelfcast.functions.units import daily_statistic, total_units, units_in
 from shelfcast.operators.lookups import as_lookup
+from shelfcast.operators.skew import list_in_shops
 from shelfcast.schema import CELL, PAIR, PERIOD
-from shelfcast.sources.scratch import materialize
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 _SHEET_COLUMN = re.compile(r"m_[0-9]+")
-_ITEM_LANES = 64
 
 
 def hierarchy_totals(sales: DataFrame) -> DataFrame:
@@ -57,33 +56,29 @@ def monthly_shares(sales: DataFrame) -> DataFrame:
     )
 
 
-def history_vector(value: str, timeline: Timeline = DEFAULT_TIMELINE) -> Column:
-    """Aggregate: an array with the sum of ``value`` in each history period, 0 where empty."""
-    sums = (f"coalesce(sum(if({PERIOD} = {t}, {value}, null)), 0)" for t in timeline.history)
-    return F.expr(f"array({', '.join(sums)})")
+def shop_month_sales(sales: DataFrame) -> DataFrame:
+    """Sales condensed to one row per shop and period, for all that is done per shop or above."""
+    return sales.groupBy(PERIOD, "shop_id").agg(total_units().alias("item_cnt_day"))
 
 
 def unit_series(
     sales: DataFrame, keys: Sequence[str], timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
-    """One row per key with ``y``, its gap-free monthly units. No keys give the company."""
-    return sales.groupBy(*keys).agg(history_vector("item_cnt_day", timeline).alias("y"))
+    """One row per key with ``y``, the array of its monthly units. No keys give the company."""
+    return sales.groupBy(*keys).agg(F.array(*map(units_in, timeline.history)).alias("y"))
 
 
-def company_and_shop_series(sales: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame:
-    """The series of the company (``level`` total, no ``shop_id``) and of each shop."""
-    company = unit_series(sales, [], timeline).selectExpr("'total' as level", "null as shop_id", "y")
-    shops = unit_series(sales, ["shop_id"], timeline).selectExpr("'shop' as level", "shop_id", "y")
-    return company.unionByName(shops)
+def or_zeros(series: str, timeline: Timeline = DEFAULT_TIMELINE) -> Column:
+    """A missing series as one that never sold."""
+    return F.expr(f"coalesce({series}, array_repeat(0D, {timeline.months}))")
 
 
-def align_series(
-    pairs: DataFrame, series: DataFrame, timeline: Timeline = DEFAULT_TIMELINE
-) -> DataFrame:
-    """Give each row of ``pairs`` its pair's arrays from ``series``; zeros if it has none."""
-    arrays = [column for column in series.columns if column not in PAIR]
-    filled = (f"coalesce({name}, array_repeat(0D, {timeline.months})) as {name}" for name in arrays)
-    return pairs.join(series, PAIR, "left").selectExpr(*pairs.columns, *filled)
+def company_and_shop_series(sales: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame:
+    """The series of the company (``level`` total, no ``shop_id``) and of each shop."""
+    levels = shop_month_sales(sales).selectExpr(
+        PERIOD, "item_cnt_day", "stack(2, 'shop', shop_id, 'total', null) as (level, shop_id)"
+    )
+    return unit_series(levels, ["level", "shop_id"], timeline)
 
 
 def dense_series(
@@ -95,23 +90,19 @@ def dense_series(
     """
     series = unit_series(sales, PAIR, timeline)
     if not observed_only:
-        series = materialize(series, "pair-series")
-        series = _full_assortment(series).join(series, PAIR, "left")
-    filled = f"coalesce(y, array_repeat(0D, {timeline.months}))"
+        series = _full_assortment(sales).join(series, PAIR, "left")
     return (
-        series.selectExpr(*PAIR, "y is not null as pair_observed", f"{filled} as units")
-        .selectExpr("*", f"posexplode(units) as ({PERIOD}, y)")
+        series.withColumns({"pair_observed": F.isnotnull("y"), "y": or_zeros("y", timeline)})
+        .selectExpr(*PAIR, "pair_observed", f"posexplode(y) as ({PERIOD}, y)")
         .select(*PAIR, PERIOD, period_start(PERIOD, timeline).alias("ds"), "y", "pair_observed")
     )
 
 
-def _full_assortment(pairs: DataFrame) -> DataFrame:
-    """List each item in each shop. Items are dealt into lanes, and every shop joins every lane."""
-    shops = pairs.select("shop_id").distinct()
-    shops = shops.selectExpr("shop_id", f"explode(sequence(0, {_ITEM_LANES - 1})) as lane")
-    items = pairs.select("item_id").distinct()
-    items = items.selectExpr("item_id", f"pmod(hash(item_id), {_ITEM_LANES}) as lane")
-    return items.join(as_lookup(shops), "lane").select(*PAIR)
+def _full_assortment(sales: DataFrame) -> DataFrame:
+    """Each item in each shop. Rows multiply twice, so partitions are fixed, not merged by size."""
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    items = sales.select("item_id").distinct().repartition(tasks, "item_id")
+    return list_in_shops(items, sales.select("shop_id").distinct()).repartition(tasks, *PAIR)
 
 
 def month_sheet(
@@ -121,11 +112,8 @@ def month_sheet(
 
     A cell without any count is null.
     """
-    cells = (
-        F.expr(f"{daily_statistic(statistic)}(if({PERIOD} = {t}, item_cnt_day, null)) as m_{t:02d}")
-        for t in timeline.history
-    )
-    return sales.groupBy(*PAIR).agg(*cells)
+    sheet = sales.groupBy(*PAIR).pivot(PERIOD, list(timeline.history)).agg(daily_statistic(statistic))
+    return sheet.toDF(*PAIR, *(f"m_{period:02d}" for period in timeline.history))
 
 
 def unpivot_sheet(sheet: DataFrame) -> DataFrame:
@@ -139,13 +127,6 @@ def unpivot_sheet(sheet: DataFrame) -> DataFrame:
     )
 
 
-def daily_statistic(name: str) -> str:
-    """Check the name of the aggregate that turns daily counts into a monthly value."""
-    if name not in ("sum", "mean"):
-        raise ValueError(f"the statistic must be 'sum' or 'mean', not {name!r}")
-    return name
-
-
 def minmax_scale(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add each column scaled to 0-1 under a new name. A constant column gives 0."""
     ranges = frame.selectExpr(*(f"array(min({c}), max({c}))" for c in columns)).first()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_label, parse_day, period_of, shift_years
 from shelfcast.operators.lookups import as_lookup
+from shelfcast.operators.skew import join_to_targets
 from shelfcast.schema import CELL, PAIR, PERIOD, SALES_RECORD
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
@@ -123,19 +124,20 @@ def _tally(frame: DataFrame, checked: str, failures: Mapping[str, str]) -> DataF
     return rows.select("check_name", "n_checked", "n_failed")
 
 
-def target_history(targets: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add to each target what is known of it: ``history``, ``active_periods``, ``last_period``."""
+def describe_targets(targets: DataFrame, sales: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per target id, its category and group, the kind of ``history`` it has and how much."""
     pairs = sales.groupBy(*PAIR).agg(
         F.count_distinct(PERIOD).alias("active_periods"), F.max(PERIOD).alias("last_period")
     )
     items = sales.select("item_id").distinct().selectExpr("item_id", "true as item_seen")
     shops = sales.select("shop_id").distinct().selectExpr("shop_id", "true as shop_seen")
     return (
-        targets.join(items, "item_id", "left")
+        join_to_targets(targets, groups, items, pairs)
         .join(as_lookup(shops), "shop_id", "left")
-        .join(pairs, PAIR, "left")
         .selectExpr(
-            *targets.columns,
+            "id",
+            "item_category_id",
+            "group_code",
             "case when last_period is not null then 'seen_pair'"
             " when item_seen is null then 'new_item'"
             " when shop_seen is null then 'new_shop' else 'new_pair' end as history",
@@ -167,7 +169,7 @@ def profile_numbers(frame: DataFrame) -> list[ColumnProfile]:
     """Profile all integer and double columns in one pass.
 
     An integer narrows only to a type that holds its whole range, so it never wraps. A double
-    becomes a float, and ``n_changed`` counts the values that this rounds.
+    becomes a float, and ``n_changed`` counts the values that this alters.
     """
     numeric = [(name, kind) for name, kind in frame.dtypes if kind in (*_INTEGER_BITS, "double")]
     profiles = frame.agg(*(_profile(name, kind) for name, kind in numeric)).first()

@@ -10,7 +10,7 @@ from shelfcast.models.moments import Moments, moments_by, total
 from shelfcast.models.scaling import Scaler
 from shelfcast.operators import accuracy, encodings, sketches
 from shelfcast.operators.calendar import trading_calendar
-from shelfcast.operators.encodings import ENCODING_SCORE_DDL, FOLDS, KEYS, TargetEncoder
+from shelfcast.operators.encodings import ENCODING_SCORE_DDL, FOLDS, KEYS
 from shelfcast.operators.features import FEATURES, FIRST_FEATURE_PERIOD, build_features
 from shelfcast.operators.grid import Grid, in_target_shops
 from shelfcast.operators.lags import with_lags
@@ -51,8 +51,7 @@ def key_label_stats(spark: SparkSession, input_dir: str) -> DataFrame:
 def attach_key_means(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each target the mean label of its shop, item, category and group."""
     job = Job(spark, input_dir)
-    targets = job.targets.join(job.item_groups, "item_id", "left")
-    means = encodings.with_key_means(targets, _grid_with_groups(job).rows)
+    means = encodings.with_key_means(job.targets, _grid_with_groups(job))
     return means.select("id", *(f"{key}_mean" for key in KEYS))
 
 
@@ -83,7 +82,8 @@ def target_encode_past_only(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def select_best_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the four encodings of each key by their correlation with the label."""
-    scores = TargetEncoder(_grid_with_groups(Job(spark, input_dir))).scores()
+    grid = _grid_with_groups(Job(spark, input_dir))
+    scores = encodings.score_encodings(encodings.encode(grid), grid.label_mean)
     return local_frame(spark, scores, ENCODING_SCORE_DDL)
 
 
@@ -189,5 +189,5 @@ def _grid_and_targets(job: Job, timeline: Timeline) -> DataFrame:
 
 
 def _encode_all(job: Job, method: str) -> DataFrame:
-    encoder = TargetEncoder(_grid_with_groups(job), [method])
-    return encoder.encode(dict.fromkeys(KEYS, method)).select(_ENCODED)
+    encoded = encodings.encode(_grid_with_groups(job), [method])
+    return encodings.keep_encodings(encoded, dict.fromkeys(KEYS, method)).select(_ENCODED)

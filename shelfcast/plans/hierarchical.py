@@ -14,6 +14,7 @@ from shelfcast.models.linear import Ridge
 from shelfcast.models.stacking import apply_blends, fit_blends
 from shelfcast.operators import accuracy, hierarchy, panels
 from shelfcast.operators.hierarchy import METHODS
+from shelfcast.operators.skew import join_to_targets
 from shelfcast.plans.job import Job
 from shelfcast.schema import LABEL, PAIR, PERIOD
 from shelfcast.sources import forecast_files
@@ -174,11 +175,8 @@ def forecast_best_method(
     past = replayed.where(f"{PERIOD} < {timeline.next}")
     winners = accuracy.best_methods(past, "item_id", "actual", METHODS)
     chosen = " ".join(f"when '{method}' then {method}" for method in METHODS)
-    return (
-        replayed.where(f"{PERIOD} = {timeline.next}")
-        .join(winners, "item_id")
-        .selectExpr("id", "method", "mse", f"case method {chosen} end as {LABEL}")
-    )
+    forecasts = join_to_targets(replayed.where(f"{PERIOD} = {timeline.next}"), winners)
+    return forecasts.selectExpr("id", "method", "mse", f"case method {chosen} end as {LABEL}")
 
 
 def blend_hierarchical_forecasts(

@@ -60,8 +60,7 @@ def calendar_month_panel(spark: SparkSession, input_dir: str) -> DataFrame:
 def target_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each target's category and sales history, to see which forecasts start cold."""
     job = Job(spark, input_dir)
-    targets = job.targets.join(job.item_groups, "item_id", "left")
-    return quality.target_history(targets, job.sales).drop(*PAIR)
+    return quality.describe_targets(job.targets, job.sales, job.item_groups)
 
 
 def approx_top_items(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfcast.models.seasonal import forecast_units
 from shelfcast.operators.encodings import SMOOTHING
 from shelfcast.operators.grid import in_target_shops
 from shelfcast.operators.lookups import attach
+from shelfcast.operators.skew import join_to_targets
 from shelfcast.schema import CELL, LABEL, PAIR, PERIOD
 from shelfcast.sources.store import Commit, Store
 from shelfcast.streaming.runtime import start, start_upserts
@@ -73,7 +74,7 @@ def track_pair_forecasts(
 
 def current_pair_forecasts(store: Store, targets: DataFrame) -> DataFrame:
     """One row per target; zeros for a pair that has not arrived."""
-    matched = targets.join(store.latest("forecasts", PAIR), PAIR, "left")
+    matched = join_to_targets(targets, store.latest("forecasts", PAIR))
     return matched.select("id", "n_rows", LABEL).fillna(0)
 
 
