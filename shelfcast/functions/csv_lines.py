@@ -17,7 +17,7 @@ _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 def clean_line(line: Column | str) -> Column:
     """A line without a leading byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(line, r"\A﻿|\r\z", "")
+    return F.regexp_replace(line, r"\A\ufeff|\r\z", "")
 
 
 def split_fields(line: Column | str) -> Column:

@@ -105,7 +105,7 @@ class BoostedTrees:
     row_fraction: float = 0.75
     feature_fraction: float = 0.75
     seed: int = 128
-    max_bins: int = 64
+    max_bins: int = 32
     trees_per_batch: int = 30
 
     def __post_init__(self) -> None:
@@ -113,8 +113,7 @@ class BoostedTrees:
             raise ValueError("max_bins must be between 2 and 256")
 
     def fit(self, examples: Examples, before: int) -> TreeEnsemble:
-        base = float(examples.before(before).select([examples.label]).mean[0])
-        model = TreeEnsemble(self._bin_edges(examples, before), base)
+        model = TreeEnsemble(self._bin_edges(examples, before), examples.label_mean(before))
         for first in range(0, self.n_trees, self.trees_per_batch):
             numbers = range(first, min(first + self.trees_per_batch, self.n_trees))
             trees = [Tree(n, self.drawn_features(n, len(model.edges))) for n in numbers]
@@ -190,24 +189,29 @@ class BoostedTrees:
     def _count(
         self, block: _Residuals, features: Sequence[int], masks: list[np.ndarray]
     ) -> np.ndarray:
-        histograms = np.zeros((len(masks), 2, len(features), self.max_bins))
+        """The histograms of some nodes, in single precision, which is ample for one block.
+
+        A row weighs its residual plus a unit that exceeds any residual sum, so that one pass gives
+        both numbers: the whole units in a bin are its row count, and the rest is its sum.
+        """
         if not masks:
-            return histograms
+            return np.zeros((0, 2, len(features), self.max_bins), np.float32)
         members = [np.flatnonzero(mask) for mask in masks]
         rows, size = np.concatenate(members), len(masks) * self.max_bins
         starts = np.repeat(np.arange(0, size, self.max_bins), [len(part) for part in members])
         residuals = block.values.take(rows)
-        for place, feature in enumerate(features):
-            slots = starts + block.bins[feature].take(rows)
-            histograms[:, 0, place] = np.bincount(slots, None, size).reshape(len(masks), -1)
-            histograms[:, 1, place] = np.bincount(slots, residuals, size).reshape(len(masks), -1)
-        return histograms
+        unit = np.ceil(3 * np.abs(residuals).sum()) + 1
+        weights = residuals + unit
+        totals = [np.bincount(starts + block.bins[f].take(rows), weights, size) for f in features]
+        totals = np.stack([part.reshape(len(masks), -1) for part in totals], axis=1)
+        counts = np.rint(totals / unit)
+        return np.stack([counts, totals - counts * unit], axis=1, dtype=np.float32)
 
     def _split(
         self, tree: Tree, parents: dict[int, np.ndarray | None], counted: np.ndarray
     ) -> dict[int, np.ndarray]:
         """Give a level's nodes their best splits, and return the nodes to count next."""
-        level = dict(zip(parents, counted))
+        level = dict(zip(parents, np.asarray(counted, np.float64)))
         level |= {node ^ 1: parents[node] - own for node, own in level.items() if node != ROOT}
         wanted = {}
         for node, histogram in level.items():
@@ -240,13 +244,13 @@ class BoostedTrees:
             leaves = tree.leaf_numbers(block.bins)
             drawn = self.drawn_rows(tree.number, block.position, len(leaves))
             slots, height = np.where(drawn, leaves, tree.n_leaves).astype(np.intp), tree.n_leaves + 1
-            columns = [np.bincount(slots, None, height), np.bincount(slots, block.values, height)]
+            columns = [np.bincount(slots, each, height)[:, None] for each in (None, block.values)]
             width = max((n_leaves for _, n_leaves in earlier), default=0)
             slots *= width
             for other, n_leaves in earlier:
                 shared = np.bincount(slots + other, None, height * width).reshape(height, width)
                 columns.append(shared[:, :n_leaves])
-            tables.append(np.column_stack(columns)[:-1])
+            tables.append(np.hstack(columns, dtype=np.float32)[:-1])
             earlier.append((leaves, tree.n_leaves))
         return tables
 
@@ -269,7 +273,7 @@ def _block_summer(blocks: DataFrame, shards: int) -> _SumOverBlocks:
         return reduce_partitions(
             blocks,
             lambda batches: map(measure, unpack(batches)),
-            lambda left, right: list(map(np.add, left, right)),
+            lambda left, right: [np.add(*pair, dtype=np.float64) for pair in zip(left, right)],
             shards,
         )
 

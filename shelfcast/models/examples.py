@@ -71,6 +71,11 @@ class Examples:
         """The moments of the rows that train for a stage; None if there are none."""
         return total(part for own, part in self.moments.items() if own < stage)
 
+    def label_mean(self, before: int) -> float:
+        """The mean training label, or 0. Single precision hides the order in which it was summed."""
+        moments = self.before(before)
+        return float(np.float32(moments.select([self.label]).mean[0])) if moments else 0.0
+
     @property
     def shards(self) -> int:
         """How many tasks share the rows.

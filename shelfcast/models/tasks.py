@@ -1,12 +1,13 @@
 """NumPy inside Spark tasks: batches in, predictions or small partial results out."""
 
+import gc
 import io
 import math
 import pickle
 import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from itertools import groupby
 from pathlib import Path
 from typing import TypeVar
@@ -94,6 +95,7 @@ def reduce_partitions(
     ship_package(frame.sparkSession)
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         parts = summarise(batches)
         first = next(parts, None)
         if first is not None:
@@ -104,6 +106,12 @@ def reduce_partitions(
     return _merge_partials(partials, combine, partitions)
 
 
+@cache
+def _settle_worker() -> None:
+    """Spark collects garbage after every task; spare it the modules, which outweigh a short one."""
+    gc.freeze()
+
+
 def _merge_partials(partials: DataFrame, combine: Callable[[T, T], T], tasks: int) -> T | None:
     """Combine at most one ``partial`` per ``task`` in a tree of shuffles.
 

@@ -123,7 +123,8 @@ class Grid:
         )
         shop_rank = f"row_number() over (partition by {PERIOD} order by shop_id) - 1"
         shops = self.shop_months.selectExpr("*", f"{shop_rank} as shop_rank")
-        return self._expand(items.join(F.broadcast(starts), PERIOD), shops).selectExpr(
+        items = items.repartition(self.tasks, "item_id").join(F.broadcast(starts), PERIOD)
+        return self._expand(items, shops).selectExpr(
             *self.columns, "earlier_rows + shop_rank * n_items + item_index as row_index"
         )
 

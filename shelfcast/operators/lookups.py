@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from shelfcast.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -21,9 +22,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 
 def fetch_if_small(frame: DataFrame) -> pa.Table | None:
-    """All rows of a frame, or None if it has more than ``MAX_BROADCAST_ROWS``."""
+    """All rows of a frame, or None if they are too many or too large to broadcast."""
     rows = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    return rows if rows.num_rows <= MAX_BROADCAST_ROWS else None
+    is_small = rows.num_rows <= MAX_BROADCAST_ROWS and rows.nbytes <= MAX_BROADCAST_BYTES
+    return rows if is_small else None
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:

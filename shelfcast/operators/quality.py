@@ -42,12 +42,12 @@ def date_parts(sales: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> DataF
 
 
 def invalid_dates(sales: DataFrame) -> DataFrame:
-    """Each ``sale_date`` text that is no valid date, with its ``n_rows``."""
-    return (
-        sales.where(parse_day("sale_date").isNull())
-        .groupBy("sale_date")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    """Each ``sale_date`` text that is no valid date, with its ``n_rows``.
+
+    The test is part of the aggregate's result, so it runs once per text rather than once per row.
+    """
+    n_rows = F.when(F.isnull(parse_day("sale_date")), F.count("*"))
+    return sales.groupBy("sale_date").agg(n_rows.alias("n_rows")).where("n_rows is not null")
 
 
 def with_status(sales: DataFrame, timeline: Timeline = DEFAULT_TIMELINE) -> DataFrame:

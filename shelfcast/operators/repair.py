@@ -79,7 +79,7 @@ def repair_patches(sales: DataFrame, flags: DataFrame) -> DataFrame:
         .selectExpr(*CELL, *(f"if({marker}, null, {c}) as {c}" for c, marker in MARKERS.items()))
     )
     medians = group_medians(materialize(peers, "peer-rows"), CELL, list(MARKERS))
-    return flagged.join(medians, CELL).selectExpr(
+    return flagged.join(materialize(medians, "cell-medians"), CELL).selectExpr(
         "row_id", *MARKERS.values(), "item_price as new_price", "rint(item_cnt_day) as new_count"
     )
 

@@ -1,15 +1,15 @@
 """Jobs that take in newly arrived sales. Their output folder is a store that they keep current.
 
-A streaming job reads the Parquet files in ``daily_sales.parquet`` of its input folder. It stops
-once it has caught up, or with ``every`` (such as ``"5 minutes"``) keeps running. Either way, the
-next start goes on where the last one ended.
+A job that takes ``every`` is a stream. It stops once it has caught up, or given an interval such as
+``"5 minutes"`` keeps running. Either way, the next start goes on where the last one ended. Streams
+of sales read the files that appear in the input's subfolder ``daily_sales.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import incremental
 from shelfcast.schema import CELL, SALES
-from shelfcast.sources.deliveries import infer_types, ingest_folder, read_delivery
+from shelfcast.sources.deliveries import Delivery, infer_types, read_text
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.store import Store
 from shelfcast.streaming import intake, totals
@@ -19,18 +19,13 @@ from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 def inspect_delivered_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Infer the column types of each CSV file in a folder of deliveries."""
-    return infer_types(read_delivery(spark, input_dir))
+    return infer_types(Delivery.from_text(read_text(spark.read, input_dir), input_dir))
 
 
-def load_delivered_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load the new CSV files in a folder of deliveries, and return the ledger of all files."""
-    return ingest_folder(spark, input_dir, output_dir).rows("ledger")
-
-
-def watch_delivered_files(
+def load_delivered_files(
     spark: SparkSession, input_dir: str, output_dir: str, every: str | None = None
 ) -> DataFrame:
-    """Stream the CSV files that appear in a folder of deliveries, and return the ledger."""
+    """Load the new CSV files in a folder of deliveries, and return the ledger of all files."""
     store = Store(spark, output_dir)
     intake.watch_deliveries(spark, input_dir, store, every).awaitTermination()
     return store.rows("ledger")

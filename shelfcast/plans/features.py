@@ -127,12 +127,12 @@ def feature_statistics(
     """Give each model input's mean, scale and correlation with the label in the known months."""
     features = ScaledFeatures(feature_table(spark, input_dir, timeline=timeline), timeline.next)
     scaler, known = features.scaler, features.known
-    correlations = (known and known.correlation(name, LABEL) for name in FEATURES)
-    return local_frame(
-        spark,
-        zip(FEATURES, scaler.means, scaler.scales, correlations),
-        "feature string, mean_value double, scale_value double, correlation double",
+    rows = (
+        (name, mean, scale, known.correlation(name, LABEL)) if known else (name, None, None, None)
+        for name, mean, scale in zip(FEATURES, scaler.means, scaler.scales)
     )
+    ddl = "feature string, mean_value double, scale_value double, correlation double"
+    return local_frame(spark, rows, ddl)
 
 
 def scaled_features(
@@ -184,7 +184,7 @@ def _grid_with_groups(job: Job) -> Grid:
 
 
 def _grid_and_targets(job: Job, timeline: Timeline) -> DataFrame:
-    grid = _grid(job)
+    grid = _grid(job).before(timeline.next)
     return grid.rows.unionByName(grid.scoring_rows(job.targets, timeline.next))
 
 

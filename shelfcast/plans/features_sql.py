@@ -201,8 +201,8 @@ FEATURE_STATISTICS = _KNOWN + " union all ".join(
 )
 
 _Z_SCORES = ", ".join(
-    f"""("{name}" - (select avg("{name}") from known)) / (select {_SCALE.format(name)} from known)
-        z_{name}"""
+    f"""("{name}" - (select coalesce(avg("{name}"), 0) from known))
+        / (select coalesce({_SCALE.format(name)}, 1) from known) z_{name}"""
     for name in _FEATURES
 )
 SCALED_FEATURES = f"{_KNOWN} select {_CELL}, item_cnt_month, {_Z_SCORES} from features"

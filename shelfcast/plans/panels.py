@@ -37,6 +37,14 @@ def dense_pair_series(
     return panels.dense_series(Job(spark, input_dir).sales, timeline)
 
 
+def observed_pair_series(
+    spark: SparkSession, input_dir: str, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """Give a gap-free monthly series to only those pairs that ever sold."""
+    series = panels.dense_series(Job(spark, input_dir).sales, timeline, observed_only=True)
+    return series.drop("pair_observed")
+
+
 def pair_month_pivot(
     spark: SparkSession, input_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:

@@ -55,6 +55,9 @@ DENSE_PAIR_SERIES = f"""
     from shop_months join item_months using (date_block_num)
     left join cells using (date_block_num, shop_id, item_id)"""
 
+OBSERVED_PAIR_SERIES = f"""
+    select * exclude (pair_observed) from ({DENSE_PAIR_SERIES}) where pair_observed"""
+
 
 def _sheet(aggregate: str) -> str:
     months = ", ".join(

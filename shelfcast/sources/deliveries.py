@@ -1,4 +1,4 @@
-"""Delivered sales files: judging their lines and loading each file once.
+"""Delivered sales files: judging their lines and recording what they hold.
 
 Every file has its own header, so lines are read as text and joined to their file's header. A large
 file is split among tasks like any text file.
@@ -6,8 +6,9 @@ file is split among tasks like any text file.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfcast.functions.csv_lines import clean_line, is_missing, split_fields, to_double, to_integer
 from shelfcast.functions.dates import parse_day
@@ -22,54 +23,49 @@ REQUIRED = ["date", *CELL, *AMOUNTS]
 TYPED = ["sale_day", *CELL, *AMOUNTS]
 STATUSES = ["ok", "bad_header", "bad_width", "bad_date", "bad_number"]
 
-TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-
 
 class Delivery(NamedTuple):
-    """Files as ``headers`` (file_name, header) and data ``lines`` (file_name, line_text)."""
+    """Files as ``headers`` (file, file_name, header) and data ``lines`` (file, line_text)."""
 
     headers: DataFrame
     lines: DataFrame
 
     @classmethod
     def from_numbered_lines(cls, lines: DataFrame) -> "Delivery":
-        """From a table with ``file_name``, ``line_no`` and ``line_text``."""
-        header = F.expr("coalesce(max(if(line_no = 1, line_text, null)), '') as header")
-        headers = as_lookup(lines.groupBy("file_name").agg(header))
-        return cls(headers, lines.where("line_no != 1").drop("line_no"))
+        """From ``file_name``, ``line_no`` and ``line_text``. A file without line 1 is left out."""
+        lines = lines.withColumn("file", F.col("file_name"))
+        headers = lines.where("line_no = 1").selectExpr("file", "file_name", "line_text as header")
+        return cls(as_lookup(headers), lines.where("line_no != 1").select("file", "line_text"))
 
     @classmethod
-    def from_text(cls, text: DataFrame, skip: DataFrame | None = None) -> "Delivery":
-        """From the rows of ``label_text``, without the files named in ``skip``.
+    def from_text(cls, text: DataFrame, folder: str) -> "Delivery":
+        """From the rows of ``read_text``. A file's name is its path within the folder.
 
         Text rows carry no line number. The header is the first row read from a file's first split.
         A header can recur further down as a data line, so exactly one copy of it is taken out.
         """
-        headers = (
+        headers = as_lookup(
             text.where("is_first_split")
             .withColumn("read", F.monotonically_increasing_id())
-            .groupBy("file_name")
+            .groupBy("file")
             .agg(F.min_by("line_text", "read").alias("header"))
+            .withColumn("file_name", _relative_path(text.sparkSession, folder))
         )
-        if skip is not None:
-            headers = headers.join(skip, "file_name", "left_anti")
-        headers = as_lookup(headers)
-        lines = text.join(headers, "file_name")
+        lines = text.join(headers, "file")
         recurring = (
             lines.where("line_text = header")
-            .groupBy("file_name", "line_text")
+            .groupBy("file", "line_text")
             .count()
             .where("count > 1")
             .withColumn("copy", F.expr("explode(sequence(2, count))"))
         )
-        columns = ["file_name", "line_text"]
-        data = lines.where("line_text != header").select(columns).union(recurring.select(columns))
-        return cls(headers, data)
+        others = lines.where("line_text != header")
+        return cls(headers, others.select("file", "line_text").union(recurring.drop("count", "copy")))
 
     def names(self) -> DataFrame:
         """Each file's header ``names``; null if the header is empty or badly quoted."""
         cleaned = self.headers.withColumn("header", F.nullif(clean_line("header"), F.lit("")))
-        return cleaned.select("file_name", split_fields("header").alias("names"))
+        return cleaned.select("file", "file_name", split_fields("header").alias("names"))
 
     def fields(self) -> DataFrame:
         """Each non-empty data line with its ``fields``; null if it is badly quoted."""
@@ -77,27 +73,27 @@ class Delivery(NamedTuple):
         return cleaned.where("line_text != ''").withColumn("fields", split_fields("line_text"))
 
 
-def label_text(text: DataFrame, folder: str) -> DataFrame:
-    """Give the rows of a text scan or stream their ``file_name``, relative to the folder."""
-    prefix = len(qualified(text.sparkSession, folder).split(":", 1)[1].strip("/")) + 1
-    location = "regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^[^:]*:/*', '')"
-    return text.selectExpr(
-        f"substring({location}, {prefix + 1}) as file_name",
+def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of the files in a folder and its subfolders, as a table or as a stream."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path as file",
         "_metadata.file_block_start = 0 as is_first_split",
         "value as line_text",
     )
 
 
-def read_delivery(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> Delivery:
-    """The files in a folder and its subfolders, without those named in ``skip``."""
-    text = spark.read.options(**TEXT_OPTIONS).text(folder)
-    return Delivery.from_text(label_text(text, folder), skip)
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    """The URL in ``file`` as a plain path below a folder."""
+    prefix = qualified(spark, folder).partition(":")[2].strip("/") + "/"
+    without_scheme = "regexp_replace(url_decode(replace(file, '+', '%2B')), '^[^:]*:/*', '')"
+    return F.expr(f"substring({without_scheme}, {len(prefix) + 1})")
 
 
 def judge_lines(delivery: Delivery) -> DataFrame:
-    """Each data line with its ``status`` and, if that is ``ok``, its typed values."""
+    """Each data line with its ``status``, and its typed values if that is ``ok``, else its text."""
     sound = " and ".join(f"size(filter(names, name -> name = '{c}')) = 1" for c in REQUIRED)
     layouts = delivery.names().selectExpr(
+        "file",
         "file_name",
         f"coalesce({sound}, false) as header_ok",
         "size(names) as width",
@@ -105,7 +101,7 @@ def judge_lines(delivery: Delivery) -> DataFrame:
     )
     texts = (
         delivery.fields()
-        .join(layouts, "file_name")
+        .join(layouts, "file")
         .selectExpr("*", *(f"get(fields, {c}_at) as {c}_text" for c in REQUIRED))
     )
     values = {"sale_day": parse_day("date_text")}
@@ -115,7 +111,10 @@ def judge_lines(delivery: Delivery) -> DataFrame:
         texts.withColumns(values)
         .withColumn("status", _status())
         .selectExpr(
-            "file_name", "line_text", "status", *(f"if(status = 'ok', {c}, null) as {c}" for c in TYPED)
+            "file_name",
+            "if(status = 'ok', null, line_text) as line_text",
+            "status",
+            *(f"if(status = 'ok', {column}, null) as {column}" for column in TYPED),
         )
     )
 
@@ -159,17 +158,6 @@ def _ledger(delivery: Delivery, judged: DataFrame) -> DataFrame:
     )
 
 
-def ingest_folder(spark: SparkSession, folder: str, store_dir: str) -> Store:
-    """Load the files that the store's ledger does not list yet, so a rerun adds no row twice."""
-    store = Store(spark, store_dir)
-    loaded = None if store.is_empty else store.rows("ledger").select("file_name")
-    delivery = read_delivery(spark, folder, skip=loaded)
-    if loaded is None or not delivery.headers.isEmpty():
-        with store.commit("files") as commit:
-            record_delivery(commit, delivery)
-    return store
-
-
 def loaded_lines(store: Store) -> DataFrame:
     """Accepted and quarantined lines together; the latter have no typed values."""
     accepted = store.rows("sales").selectExpr("file_name", "'ok' as status", *TYPED)
@@ -188,15 +176,15 @@ def infer_types(delivery: Delivery) -> DataFrame:
     )
     found = (
         delivery.fields()
-        .join(names.selectExpr("file_name", "size(names) as width"), "file_name")
-        .selectExpr("file_name", "posexplode(if(size(fields) = width, fields, null)) as (position, value)")
-        .select("file_name", "position", kind.alias("kind"))
-        .groupBy("file_name", "position")
-        .agg(F.max("kind").alias("kind"), F.count("kind").alias("n_present"), F.count("*").alias("n"))
+        .join(names.selectExpr("file", "size(names) as width"), "file")
+        .selectExpr("file", "posexplode(if(size(fields) = width, fields, null)) as (position, value)")
+        .select("file", "position", kind.alias("kind"))
+        .groupBy("file", "position")
+        .agg(F.expr("max(kind) as kind"), F.expr("count(kind) as n_present"), F.expr("count(*) as n"))
     )
     return (
-        names.selectExpr("file_name", "posexplode(names) as (position, column_name)")
-        .join(found, ["file_name", "position"], "left")
+        names.selectExpr("file", "file_name", "posexplode(names) as (position, column_name)")
+        .join(found, ["file", "position"], "left")
         .selectExpr(
             "file_name",
             "position",

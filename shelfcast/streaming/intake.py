@@ -4,24 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.operators.lookups import MAX_BROADCAST_ROWS
 from shelfcast.operators.quality import with_status
 from shelfcast.schema import SALES_RECORD
-from shelfcast.sources.deliveries import TEXT_OPTIONS, Delivery, label_text, record_delivery
+from shelfcast.sources.deliveries import Delivery, read_text, record_delivery
 from shelfcast.sources.store import Commit, Store
-from shelfcast.streaming.runtime import start
+from shelfcast.streaming.runtime import file_reader, start
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
 def watch_deliveries(
     spark: SparkSession, folder: str, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Load each CSV file that appears in a folder into ``sales``, ``quarantine`` and ``ledger``."""
+    """Load each CSV file in a folder once, into ``sales``, ``quarantine`` and ``ledger``.
+
+    Files that an earlier run loaded are not opened again. A batch takes no more files than there
+    may be headers in a broadcast, so their lines are not shuffled; the rest follow in the next.
+    """
 
     def load(commit: Commit, text: DataFrame) -> None:
-        record_delivery(commit, Delivery.from_text(text))
+        record_delivery(commit, Delivery.from_text(text, folder))
 
-    text = spark.readStream.options(**TEXT_OPTIONS).text(folder)
-    return start(label_text(text, folder), store, load, every=every)
+    return start(read_text(file_reader(spark, MAX_BROADCAST_ROWS), folder), store, load, every=every)
 
 
 def validate_sales(

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfcast.schema import SALES
 from shelfcast.sources.store import Commit, Store
@@ -21,12 +21,18 @@ _STATE_SETTINGS = {
 }
 
 
-def read_sales_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Spark's default would skip one dated a week before the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def read_sales_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Sales rows from the Parquet files that appear in a folder or its subfolders."""
-    reader = spark.readStream.schema(SALES.ddl).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = file_reader(spark, files_per_batch).schema(SALES.ddl)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def start(

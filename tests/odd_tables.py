@@ -35,10 +35,10 @@ DELIVERIES = {
         *("2.1.2013,0,9223372036854775808,2,3,1", "2.1.2013,0,1,2,1e3,1", "2.1.2013,0,1,2,.5,1"),
         *("2.1.2013,0,1,2,5.,1", "2.1.2013,0,+1,2,5,1", "2.1.2013,0,1,2,5, 1", "2.1.2013,0,1,2,nan,1"),
         *('2.1.2013,0,1,2,"3,5",1', '"2.1.2013,0,1,2,3,1', '"2.1.2013"x,0,1,2,3,1', '2.1.2013,0,1,2,3",1'),
-        *('"3.1.2013","0","1","2","","-1.5"', "﻿4.1.2013,0,1,2,3,1\r", "2.1.2013,0,1,2,3,1\r\r"),
+        *('"3.1.2013","0","1","2","","-1.5"', "\ufeff4.1.2013,0,1,2,3,1\r", "2.1.2013,0,1,2,3,1\r\r"),
     ],
     "_a b/c+%20:ü.csv": [
-        '﻿"item_id",note,date,shop_id,item_cnt_day,item_price,date_block_num,note\r',
+        '\ufeff"item_id",note,date,shop_id,item_cnt_day,item_price,date_block_num,note\r',
         '4,"say ""hi"", twice",5.6.2014,3,2,10,17,\r',
         '4,"' + 'long "" text, ' * 5000 + '",6.6.2014,3,2,10,17,x\ry\r',
         "99999999999999999999,,5.6.2014,3,2,10,17,\r",

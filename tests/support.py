@@ -107,3 +107,26 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             np.testing.assert_allclose(left, right, 1e-12, tolerance, equal_nan=False, err_msg=name)
         else:
             np.testing.assert_array_equal(left, right, err_msg=name)
+
+
+def seasonal_design(periods: Sequence[int]) -> np.ndarray:
+    """The regression matrix of a straight trend and twelve month-of-year levels."""
+    periods = np.asarray(periods)
+    return np.column_stack([periods, np.eye(12)[periods % 12]])
+
+
+def ridge_by_least_squares(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept, with the penalty written as extra rows of the regression."""
+    x, y = np.asarray(x, float), np.asarray(y, float)
+    rows = np.vstack([x - x.mean(axis=0), np.sqrt(penalty * len(y)) * np.eye(x.shape[1])])
+    weights = np.linalg.lstsq(rows, np.concatenate([y - y.mean(), np.zeros(x.shape[1])]))[0]
+    return weights, y.mean() - x.mean(axis=0) @ weights
+
+
+def mse(predicted, actual) -> float:
+    return float(np.mean((np.asarray(predicted) - np.asarray(actual)) ** 2))
+
+
+def csv_lines(folder: Path) -> list[list[str]]:
+    """The lines of each CSV file in a folder."""
+    return [part.read_text().splitlines() for part in sorted(folder.glob("*.csv"))]
