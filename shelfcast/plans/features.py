@@ -18,6 +18,7 @@ from shelfcast.operators.lookups import local_frame
 from shelfcast.operators.ordering import contiguous_fold
 from shelfcast.plans.job import Job
 from shelfcast.schema import CELL, LABEL, PERIOD
+from shelfcast.sources.scratch import NUMERIC_PARQUET
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 log = logging.getLogger(__name__)
@@ -151,7 +152,7 @@ def stored_features(
     )
     log.info("chosen encodings: %s", {s.key_name: s.method for s in scores if s.is_best})
     job.report("encodings", local_frame(job.spark, scores, ENCODING_SCORE_DDL).coalesce(1))
-    return job.store("features", rows)
+    return job.store("features", rows, **NUMERIC_PARQUET)
 
 
 class ScaledFeatures:

@@ -52,11 +52,11 @@ class Job(Inputs):
         write_csv_table(rows, path)
         return path
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
         """Write a table as ``NAME.parquet`` and return a scan of it."""
         path = f"{self.output_dir}/{name}.parquet"
         with published(self.spark, path) as draft:
-            rows.write.parquet(draft)
+            rows.write.options(**options).parquet(draft)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def deliver(self, name: str, forecast: DataFrame) -> DataFrame:
