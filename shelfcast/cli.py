@@ -54,7 +54,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             ("backtest-months", int, "how many of the last months are replayed"),
         ):
             default = getattr(DEFAULT_TIMELINE, option.replace("-", "_"))
-            command.add_argument(f"--{option}", type=parse, default=default, help=f"{about}; {shown}")
+            command.add_argument(
+                f"--{option}", type=parse, default=default, help=f"{about}; {shown}"
+            )
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
     elif parameter.annotation in _OPTION_TYPES:

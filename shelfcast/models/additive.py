@@ -148,12 +148,14 @@ def decompose(
     horizon: int = 1,
     width: float = DEFAULT_INTERVAL_WIDTH,
 ) -> DataFrame:
-    """One row per series and period: ``y``, both components, their sum ``yhat`` and its interval."""
+    """One row per series and period: ``y``, the components, their sum ``yhat``, its interval."""
     keys = [column for column in series.columns if column != "y"]
     margin = f"{normal_quantile(width)}D * deviation"
     return (
         with_components(series, timeline, horizon)
-        .selectExpr(*keys, f"posexplode(arrays_zip(y, trend, seasonal, deviation)) as ({PERIOD}, at)")
+        .selectExpr(
+            *keys, f"posexplode(arrays_zip(y, trend, seasonal, deviation)) as ({PERIOD}, at)"
+        )
         .selectExpr(*keys, PERIOD, "at.*", "at.trend + at.seasonal as yhat")
         .selectExpr("*", f"yhat - {margin} as yhat_lower", f"yhat + {margin} as yhat_upper")
         .drop("deviation")

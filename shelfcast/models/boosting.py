@@ -10,6 +10,8 @@ tells exactly what each tree leaves for the next. ``trees_per_batch=1`` is the c
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +41,7 @@ _SumOverBlocks = Callable[[Callable[[_Residuals], list[np.ndarray]]], list[np.nd
 
 @dataclass
 class Tree:
-    """Node ``n`` has the children ``2n`` and ``2n + 1``. A split is a feature and its last left bin."""
+    """Node n has the children 2n and 2n + 1. A split is a feature and its last bin on the left."""
 
     number: int
     features: np.ndarray
@@ -162,11 +164,12 @@ class BoostedTrees:
         """
         wanted: list[dict[int, np.ndarray | None]] = [{ROOT: None} for _ in trees]
         for _ in range(self.max_depth):
-            if not any(wanted):
-                break
             nodes = [list(parents) for parents in wanted]
-            counted = sum_over_blocks(lambda block, nodes=nodes: self._histograms(block, trees, nodes))
+            counted = sum_over_blocks(partial(self._histograms, trees=trees, nodes=nodes))
             wanted = [self._split(*of_tree) for of_tree in zip(trees, wanted, counted)]
+            trees, wanted = list(compress(trees, wanted)), list(filter(None, wanted))
+            if not trees:
+                break
 
     def _histograms(
         self, block: _Residuals, trees: list[Tree], nodes: list[list[int]]
@@ -182,8 +185,8 @@ class BoostedTrees:
                 left_out = self._count(block, tree.features, [~drawn])
                 histograms.append(whole_block[:, :, tree.features] - left_out)
             else:
-                masks = {node: rows for node, rows in tree.route(block.bins, drawn) if node in wanted}
-                histograms.append(self._count(block, tree.features, [masks[node] for node in wanted]))
+                masks = {n: rows for n, rows in tree.route(block.bins, drawn) if n in wanted}
+                histograms.append(self._count(block, tree.features, [masks[n] for n in wanted]))
         return histograms
 
     def _count(
@@ -194,8 +197,6 @@ class BoostedTrees:
         A row weighs its residual plus a unit that exceeds any residual sum, so that one pass gives
         both numbers: the whole units in a bin are its row count, and the rest is its sum.
         """
-        if not masks:
-            return np.zeros((0, 2, len(features), self.max_bins), np.float32)
         members = [np.flatnonzero(mask) for mask in masks]
         rows, size = np.concatenate(members), len(masks) * self.max_bins
         starts = np.repeat(np.arange(0, size, self.max_bins), [len(part) for part in members])
@@ -231,19 +232,21 @@ class BoostedTrees:
     def _set_leaf_values(self, trees: list[Tree], sum_over_blocks: _SumOverBlocks) -> None:
         """Set each leaf to the learning rate times its mean residual after all earlier trees."""
         earlier = np.zeros(0)
-        for tree, table in zip(trees, sum_over_blocks(lambda block: self._overlaps(block, trees))):
+        for tree, table in zip(trees, sum_over_blocks(partial(self._overlaps, trees=trees))):
             counts, sums, shared_rows = table[:, 0], table[:, 1], table[:, 2:]
             remaining = sums - shared_rows @ earlier
             tree.leaf_values = self.learning_rate * remaining / np.maximum(counts, 1)
             earlier = np.concatenate([earlier, tree.leaf_values])
 
     def _overlaps(self, block: _Residuals, trees: list[Tree]) -> list[np.ndarray]:
-        """Per tree and leaf: drawn rows, their residual sum, and how many each earlier leaf holds."""
+        """Per tree and leaf: the drawn rows, their residual sum, their number per earlier leaf."""
         tables, earlier = [], []
         for tree in trees:
             leaves = tree.leaf_numbers(block.bins)
             drawn = self.drawn_rows(tree.number, block.position, len(leaves))
-            slots, height = np.where(drawn, leaves, tree.n_leaves).astype(np.intp), tree.n_leaves + 1
+            # Rows that are not drawn go to one more leaf, which is cut off at the end.
+            height = tree.n_leaves + 1
+            slots = np.where(drawn, leaves, tree.n_leaves).astype(np.intp)
             columns = [np.bincount(slots, each, height)[:, None] for each in (None, block.values)]
             width = max((n_leaves for _, n_leaves in earlier), default=0)
             slots *= width

@@ -72,7 +72,7 @@ class Examples:
         return total(part for own, part in self.moments.items() if own < stage)
 
     def label_mean(self, before: int) -> float:
-        """The mean training label, or 0. Single precision hides the order in which it was summed."""
+        """The mean training label, or 0. Single precision hides the order of summation."""
         moments = self.before(before)
         return float(np.float32(moments.select([self.label]).mean[0])) if moments else 0.0
 

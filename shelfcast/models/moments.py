@@ -64,7 +64,7 @@ def total(parts: Iterable[Moments]) -> Moments | None:
 
 
 def moments_by(rows: DataFrame, group: str, columns: Sequence[str]) -> dict[int, Moments]:
-    """Moments of a stored table per value of ``group``, which has few values, such as the period."""
+    """Moments of a stored table per ``group``, a column with few values such as the period."""
     columns = list(columns)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[int, Moments]]:

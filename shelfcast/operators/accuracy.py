@@ -32,7 +32,9 @@ def error_summary(rows: DataFrame, actual: str, methods: Sequence[str]) -> DataF
 
 def best_methods(rows: DataFrame, key: str, actual: str, methods: Sequence[str]) -> DataFrame:
     """Per key, the ``method`` with the lowest ``mse``. The one listed first wins a tie."""
-    errors = rows.groupBy(key).agg(*(F.expr(f"avg(pow({m} - {actual}, 2)) as {m}") for m in methods))
+    errors = rows.groupBy(key).agg(
+        *(F.expr(f"avg(pow({m} - {actual}, 2)) as {m}") for m in methods)
+    )
     lowest = f"array_min(array({', '.join(methods)}))"
     cases = " ".join(
         f"when {m} - {lowest} <= {ERROR_TIE} then named_struct('method', '{m}', 'mse', {m})"
@@ -59,7 +61,8 @@ def split_summary(rows: DataFrame, first_training: int, scored: range, known: ra
             F.expr(f"var_pop({LABEL}) as variance"),
         )
     )
-    trains, scores = f"filter (where {PERIOD} < score_period)", f"filter (where {PERIOD} = score_period)"
+    trains = f"filter (where {PERIOD} < score_period)"
+    scores = f"filter (where {PERIOD} = score_period)"
     splits = (
         periods.selectExpr("*", f"explode(sequence({scored[0]}, {scored[-1]})) as score_period")
         .groupBy("score_period")

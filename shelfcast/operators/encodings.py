@@ -40,7 +40,9 @@ FORMULAS = {
 
 # Windows over the rows of a key value. The ordered ones are listed under their totals' suffixes.
 _ALL_ROWS = "partition by {key}"
-_EARLIER_PERIODS = f"{_ALL_ROWS} order by {PERIOD} range between unbounded preceding and 1 preceding"
+_EARLIER_PERIODS = (
+    f"{_ALL_ROWS} order by {PERIOD} range between unbounded preceding and 1 preceding"
+)
 _FROM_FIRST_ROW = _ALL_ROWS + " order by {order} rows between unbounded preceding and"
 _ORDERED_SCOPES = {
     "_before": f"{_FROM_FIRST_ROW} 1 preceding",
@@ -135,10 +137,13 @@ def score_encodings(encoded: DataFrame, label_mean: float) -> list[EncodingScore
     """Each method's correlation with the label per key; the highest signed one is best.
 
     Spark's ``corr`` raises on a constant column, and sixteen of them are too wide for generated
-    code. Plain means of products serve, and do not cancel, as all encodings centre on the mean label.
+    code. Plain means of products serve, and do not cancel, as all encodings centre on the mean
+    label.
     """
     names = [f"{key}_{method}" for key in KEYS for method in FORMULAS]
-    centred = encoded.selectExpr(*(f"{c} - {sql_double(label_mean)} as {c}" for c in (LABEL, *names)))
+    centred = encoded.selectExpr(
+        *(f"{c} - {sql_double(label_mean)} as {c}" for c in (LABEL, *names))
+    )
     n, label_squares, *sums = centred.selectExpr(
         "count(*)",
         f"sum({LABEL} * {LABEL})",
@@ -166,7 +171,7 @@ def keep_encodings(encoded: DataFrame, choice: Mapping[str, str]) -> DataFrame:
 
 
 def _with_totals(rows: DataFrame, window: str, by: Sequence[str]) -> DataFrame:
-    """Add ``KEY_n`` and ``KEY_sum`` for each key, over a window that uses only the columns ``by``."""
+    """Add ``KEY_n`` and ``KEY_sum`` for each key, over a window on the columns ``by``."""
     scopes = {"": window}
     return _join_per_key(_with_item_totals(rows, scopes), _broad_totals(rows, scopes, by), by)
 
@@ -174,8 +179,8 @@ def _with_totals(rows: DataFrame, window: str, by: Sequence[str]) -> DataFrame:
 def _with_ordered_totals(grid: Grid, folds: int, running: bool) -> DataFrame:
     """Add each key's totals in all ``_ORDERED_SCOPES``; those before a row only if ``running``.
 
-    The slices are task-sized blocks, cut again by the folds. For a broad key, what lies before a row
-    is the earlier slices plus the row's predecessors in its own slice. Only the latter needs a
+    The slices are task-sized blocks, cut again by the folds. For a broad key, what lies before a
+    row is the earlier slices plus the row's predecessors in its own slice. Only the latter needs a
     shuffle of the grid, and all keys share it.
     """
     block_rows = max(1, math.ceil(grid.n_rows / grid.tasks))
@@ -206,7 +211,9 @@ def _broad_totals(rows: DataFrame, scopes: Mapping[str, str], by: Sequence[str])
     """One row per broad key value and slice, with the value's totals in each scope."""
     slices = key_totals(rows, _columns_of(BROAD_KEYS), by)
     tallies = ("n_rows", "label_sum")
-    return _with_windows(slices, "", scopes, "key_name, key_value", ", ".join(by), tallies).drop(*tallies)
+    return _with_windows(
+        slices, "", scopes, "key_name, key_value", ", ".join(by), tallies
+    ).drop(*tallies)
 
 
 def _with_windows(

@@ -142,7 +142,9 @@ class Grid:
         if not self._labels_fit_a_map:
             return self._with_groups(cells.select(PERIOD, "item_id").distinct())
         labels = f"map_from_entries(collect_list(if({LABEL} > 0, struct(shop_id, {LABEL}), null)))"
-        return self._with_groups(cells.groupBy("item_id", PERIOD).agg(F.expr(f"{labels} as labels")))
+        return self._with_groups(
+            cells.groupBy("item_id", PERIOD).agg(F.expr(f"{labels} as labels"))
+        )
 
     def _expand(self, item_months: DataFrame, shop_months: DataFrame) -> DataFrame:
         if self._labels_fit_a_map:

@@ -112,7 +112,8 @@ def month_sheet(
 
     A cell without any count is null.
     """
-    sheet = sales.groupBy(*PAIR).pivot(PERIOD, list(timeline.history)).agg(daily_statistic(statistic))
+    by_month = sales.groupBy(*PAIR).pivot(PERIOD, list(timeline.history))
+    sheet = by_month.agg(daily_statistic(statistic))
     return sheet.toDF(*PAIR, *(f"m_{period:02d}" for period in timeline.history))
 
 
@@ -140,7 +141,7 @@ def minmax_scale(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def calendar_panel(sales: DataFrame) -> DataFrame:
-    """``units`` and mean ``scaled_price`` per pair and ``month``, the first day of the sale's month.
+    """``units`` and mean ``scaled_price`` per pair and ``month`` of sale, given as its first day.
 
     Prices are scaled over all rows, before those without a valid date are set aside.
     """

@@ -98,7 +98,9 @@ def check_sales(
 def check_items(items: DataFrame, categories: DataFrame) -> DataFrame:
     """Count the items without a listed category."""
     listed = categories.selectExpr("item_category_id", "true as listed")
-    per_category = items.groupBy("item_category_id").count().join(listed, "item_category_id", "left")
+    per_category = items.groupBy("item_category_id").count().join(
+        listed, "item_category_id", "left"
+    )
     return _tally(per_category, "sum(count)", {"no_category": "sum(if(listed, 0, count))"})
 
 
@@ -118,7 +120,10 @@ def check_requests(targets: DataFrame, template: DataFrame) -> DataFrame:
 def _tally(frame: DataFrame, checked: str, failures: Mapping[str, str]) -> DataFrame:
     """One row per check from whole-table aggregates, also when the table is empty."""
     totals = frame.selectExpr(
-        *(f"coalesce({total}, 0) as {name}" for name, total in {"n_checked": checked, **failures}.items())
+        *(
+            f"coalesce({total}, 0) as {name}"
+            for name, total in {"n_checked": checked, **failures}.items()
+        )
     )
     rows = totals.unpivot("n_checked", list(failures), "check_name", "n_failed")
     return rows.select("check_name", "n_checked", "n_failed")
@@ -194,4 +199,6 @@ def _profile(name: str, kind: str) -> Column:
 
 def narrow(frame: DataFrame, profiles: Sequence[ColumnProfile]) -> DataFrame:
     """Cast the profiled columns to their narrow types."""
-    return frame.withColumns({p.column_name: F.col(p.column_name).cast(p.narrow_type) for p in profiles})
+    return frame.withColumns(
+        {p.column_name: F.col(p.column_name).cast(p.narrow_type) for p in profiles}
+    )

@@ -104,10 +104,11 @@ def unmatched_flags(sales: DataFrame, flags: DataFrame) -> DataFrame:
         .when(repairable, None)
         .otherwise("unknown_field")
     )
+    known = sales.join(flags.select("row_id").distinct(), "row_id", "left_semi")
     return (
         flags.groupBy("row_id", "field_name")
         .agg(F.count("*").alias("n_flags"))
-        .join(sales.selectExpr("row_id", "true as known"), "row_id", "left")
+        .join(known.selectExpr("row_id", "true as known"), "row_id", "left")
         .select("row_id", "field_name", problem.alias("problem"), "n_flags")
         .where("problem is not null")
     )

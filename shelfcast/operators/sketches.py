@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.schema import PERIOD
 
-# A theta sketch of 2**14 entries is exact up to that many values and within 0.8% (one sigma) beyond.
+# A theta sketch of 2**14 entries is exact up to that many values and typically 0.8% off beyond.
 _DISTINCT_LOG_ENTRIES = 14
 # A frequent-items sketch of n counters is off by at most this many times the row count over n.
 _FREQUENCY_ERROR_FACTOR = 3.5
@@ -20,7 +20,9 @@ def estimate_grid_size(sales: DataFrame) -> DataFrame:
     """
     distinct = {"n_shops": "shop_id", "n_items": "item_id", "n_pairs": "xxhash64(shop_id, item_id)"}
     estimates = (
-        F.expr(f"theta_sketch_estimate(theta_sketch_agg({value}, {_DISTINCT_LOG_ENTRIES})) as {name}")
+        F.expr(
+            f"theta_sketch_estimate(theta_sketch_agg({value}, {_DISTINCT_LOG_ENTRIES})) as {name}"
+        )
         for name, value in distinct.items()
     )
     return (

@@ -38,7 +38,9 @@ def join_to_targets(targets: DataFrame, *tables: DataFrame) -> DataFrame:
     joined = in_lanes(targets, "pmod(xxhash64(id), _lanes)")
     for table in tables:
         table = in_lanes(table, "explode(sequence(0, _lanes - 1))")
-        joined = joined.join(table, [key for key in (*PAIR, "_lane") if key in table.columns], "left")
+        joined = joined.join(
+            table, [key for key in (*PAIR, "_lane") if key in table.columns], "left"
+        )
     return joined.drop("_lane")
 
 

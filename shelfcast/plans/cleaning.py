@@ -36,7 +36,7 @@ def parse_sale_dates(
 
 def repeated_sales_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the sales records that were delivered more than once and so inflate every total."""
-    return quality.repeated_records(Job(spark, input_dir).labelled_sales)
+    return quality.repeated_records(Job(spark, input_dir).sales)
 
 
 def narrow_column_types(
@@ -51,7 +51,7 @@ def narrow_column_types(
 
 def item_price_review(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each item's five cheapest and five dearest sales rows, where bad prices show."""
-    return repair.price_extremes(Job(spark, input_dir).labelled_sales)
+    return repair.price_extremes(Job(spark, input_dir).sales)
 
 
 def approx_price_bands(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def monthly_pair_medians(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def flag_outlier_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """Propose cells for repair: prices and counts that are far from their item's median."""
-    return repair.suspect_cells(Job(spark, input_dir).labelled_sales)
+    return repair.suspect_cells(Job(spark, input_dir).sales)
 
 
 def repair_flagged_sales(
@@ -79,7 +79,7 @@ def repair_flagged_sales(
     flags that name no cell in the report ``unmatched_flags``.
     """
     job = Job(spark, input_dir, output_dir)
-    job.report("unmatched_flags", repair.unmatched_flags(job.labelled_sales, job.flags))
+    job.report("unmatched_flags", repair.unmatched_flags(job.sales, job.flags))
     return job.store("repaired_sales", job.repaired_sales).drop("sale_date", "loaded_at")
 
 

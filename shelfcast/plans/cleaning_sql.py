@@ -50,7 +50,10 @@ _NARROW_INTEGER = """
     case when count({0}) = count(try_cast({0} as smallint)) then 'smallint'
          when count({0}) = count(try_cast({0} as int)) then 'int' else 'bigint' end"""
 _NARROWED = {
-    **{c: (_NARROW_INTEGER.format(c), c) for c in ("row_id", "date_block_num", "shop_id", "item_id")},
+    **{
+        c: (_NARROW_INTEGER.format(c), c)
+        for c in ("row_id", "date_block_num", "shop_id", "item_id")
+    },
     **{c: ("'float'", f"try_cast({c} as float)::double") for c in ("item_price", "item_cnt_day")},
 }
 NARROW_COLUMN_TYPES = " union all ".join(
@@ -63,7 +66,8 @@ NARROW_COLUMN_TYPES = " union all ".join(
 
 ITEM_PRICE_EXTREMES = " union all ".join(
     f"""select item_id, '{side}' side,
-               row_number() over (partition by item_id order by item_price {order}, row_id)::int place,
+               row_number() over (partition by item_id order by item_price {order}, row_id)::int
+                   as place,
                row_id, shop_id, date_block_num, item_price
         from daily_sales where item_price is not null qualify place <= 5"""
     for side, order in (("low", "asc"), ("high", "desc"))
@@ -87,11 +91,14 @@ SUSPECT_CELLS = """
 REPAIRED_SALES_WITH_DATES = """
     with marked as (
         select *,
-               row_id in (select row_id from flagged_cells where field_name = 'item_price') price_flagged,
-               row_id in (select row_id from flagged_cells where field_name = 'item_cnt_day') count_flagged
+               row_id in (select row_id from flagged_cells
+                          where field_name = 'item_price') price_flagged,
+               row_id in (select row_id from flagged_cells
+                          where field_name = 'item_cnt_day') count_flagged
         from daily_sales)
     select * replace (
-        if(price_flagged, median(if(price_flagged, null, item_price)) over cell, item_price) as item_price,
+        if(price_flagged, median(if(price_flagged, null, item_price)) over cell, item_price)
+            as item_price,
         if(count_flagged, round_even(median(if(count_flagged, null, item_cnt_day)) over cell, 0),
            item_cnt_day) as item_cnt_day)
     from marked window cell as (partition by date_block_num, shop_id, item_id)"""

@@ -18,7 +18,6 @@ from shelfcast.operators.lookups import local_frame
 from shelfcast.operators.ordering import contiguous_fold
 from shelfcast.plans.job import Job
 from shelfcast.schema import CELL, LABEL, PERIOD
-from shelfcast.sources.scratch import NUMERIC_PARQUET
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 log = logging.getLogger(__name__)
@@ -143,16 +142,14 @@ def scaled_features(
     return ScaledFeatures(feature_table(spark, input_dir, timeline=timeline), timeline.next).rows
 
 
-def stored_features(
-    job: Job, timeline: Timeline, with_next_period: bool = True, encode_before: int | None = None
-) -> DataFrame:
-    """Repair, build and store the features, and report the encoding chosen for each key."""
+def stored_features(job: Job, timeline: Timeline, past_only: bool = False) -> DataFrame:
+    """Build and store the features, and report the encoding chosen for each key."""
     rows, scores = build_features(
-        job.repaired_sales, job.targets, job.item_groups, timeline, with_next_period, encode_before
+        job.sales, job.flags, job.targets, job.item_groups, timeline, past_only
     )
     log.info("chosen encodings: %s", {s.key_name: s.method for s in scores if s.is_best})
     job.report("encodings", local_frame(job.spark, scores, ENCODING_SCORE_DDL).coalesce(1))
-    return job.store("features", rows, **NUMERIC_PARQUET)
+    return job.store("features", rows)
 
 
 class ScaledFeatures:

@@ -5,7 +5,12 @@ from shelfcast.plans.cleaning_sql import REPAIRED_SALES
 from shelfcast.plans.panels_sql import ITEM_GROUPS
 
 _CELL = "date_block_num, shop_id, item_id"
-_KEYS = {"shop": "shop_id", "item": "item_id", "category": "item_category_id", "group": "group_code"}
+_KEYS = {
+    "shop": "shop_id",
+    "item": "item_id",
+    "category": "item_category_id",
+    "group": "group_code",
+}
 _LAGS = (1, 2, 3, 4, 12)
 _LAGGED = ["item_cnt_month", *(f"{key}_enc" for key in _KEYS)]
 _FEATURES = [
@@ -61,18 +66,21 @@ KEY_LABEL_STATS = f"with grid as ({MONTHLY_SALES_GRID}) " + " union all ".join(
 )
 
 _KEY_MEANS = ", ".join(
-    f"(select avg(item_cnt_month) from grid where {column} is not distinct from t.{column}) {key}_mean"
+    f"""(select avg(item_cnt_month) from grid
+         where {column} is not distinct from t.{column}) {key}_mean"""
     for key, column in _KEYS.items()
 )
 TARGET_KEY_MEANS = f"""
     with grid as ({MONTHLY_SALES_GRID})
-    select id, {_KEY_MEANS} from (from forecast_targets left join ({ITEM_GROUPS}) using (item_id)) t"""
+    select id, {_KEY_MEANS}
+    from (from forecast_targets left join ({ITEM_GROUPS}) using (item_id)) t"""
 
 _METHODS = {
     "kfold": """(sum(y) over (partition by {0}) - sum(y) over (partition by {0}, fold))
         / nullif(count(*) over (partition by {0}) - count(*) over (partition by {0}, fold), 0)""",
     "loo": "(sum(y) over (partition by {0}) - y) / nullif(count(*) over (partition by {0}) - 1, 0)",
-    "smooth": "(sum(y) over (partition by {0}) + 100 * g) / (count(*) over (partition by {0}) + 100)",
+    "smooth": """(sum(y) over (partition by {0}) + 100 * g)
+        / (count(*) over (partition by {0}) + 100)""",
     "expanding": """avg(y) over (
         partition by {0} order by row_index rows between unbounded preceding and 1 preceding)""",
 }
@@ -99,7 +107,8 @@ EXPANDING_ENCODINGS = _encoding("expanding")
 
 _PAST_TOTALS = " ".join(
     f"""join (select {column} {key}_value, date_block_num {key}_period,
-                     sum(sum(item_cnt_month)) over earlier {key}_sum, sum(count(*)) over earlier {key}_n
+                     sum(sum(item_cnt_month)) over earlier {key}_sum,
+                     sum(count(*)) over earlier {key}_n
               from grid group by 1, 2
               window earlier as (partition by {column} order by date_block_num
                                  rows between unbounded preceding and 1 preceding))
@@ -135,26 +144,32 @@ _GRID_AND_TARGETS = f"""
     select {_CELL}, item_cnt_month from ({MONTHLY_SALES_GRID})
     union all select distinct 34, shop_id, item_id, 0 from forecast_targets"""
 
-LAG_FEATURES = f"with cells as materialized ({_GRID_AND_TARGETS}) {lagged('cells', ['item_cnt_month'])}"
+LAG_FEATURES = f"""
+    with cells as materialized ({_GRID_AND_TARGETS}) {lagged("cells", ["item_cnt_month"])}"""
 
+_WEEKDAY_COUNTS = ", ".join(
+    f"count(*) filter (where isodow(sale_day) = {day + 1})::int dow_{day}" for day in range(7)
+)
 CALENDAR_FEATURES = f"""
     with known as (
         select distinct date_block_num, sale_day from ({DATED_SALES})
         where {_IN_TARGET_SHOPS} and {SALE_PERIOD} = date_block_num),
     days as (
         from known
-        union all select 34, (sale_day + interval 1 year)::date from known where date_block_num = 22)
+        union all
+        select 34, (sale_day + interval 1 year)::date from known where date_block_num = 22)
     select date_block_num, date_block_num % 12 + 1 "month", date_block_num // 12 "year",
-           {", ".join(f"count(*) filter (where isodow(sale_day) = {d + 1})::int dow_{d}" for d in range(7))},
-           count(sale_day)::int days_of_month
+           {_WEEKDAY_COUNTS}, count(sale_day)::int days_of_month
     from (select range::int date_block_num from range(35)) left join days using (date_block_num)
     group by date_block_num"""
 
 WALK_FORWARD_SPLITS = f"with cells as materialized ({_GRID_AND_TARGETS}) " + " union all ".join(
     f"""(with training as (from cells where date_block_num between 12 and {period - 1}),
          scoring as (from cells where date_block_num = {period})
-         select {period} score_period, (select count(*) from training) train_rows, count(*) score_rows,
-                (select count(*) from scoring anti join training using (shop_id, item_id)) unseen_rows,
+         select {period} score_period, (select count(*) from training) train_rows,
+                count(*) score_rows,
+                (select count(*) from scoring anti join training
+                    using (shop_id, item_id)) unseen_rows,
                 (select avg(item_cnt_month) from training) train_mean,
                 sqrt(avg((item_cnt_month - (select avg(item_cnt_month) from training)) ** 2)
                      filter (where date_block_num < 34)) baseline_rmse
@@ -166,12 +181,14 @@ WALK_FORWARD_SPLITS = f"with cells as materialized ({_GRID_AND_TARGETS}) " + " u
 def _features(encode_before: int, last_period: int) -> str:
     chosen = ", ".join(
         f"""case (select method from scores where key_name = '{key}' and is_best)
-                {" ".join(f"when '{method}' then {key}_{method}" for method in _METHODS)} end {key}_enc"""
+                {" ".join(f"when '{method}' then {key}_{method}" for method in _METHODS)}
+            end {key}_enc"""
         for key in _KEYS
     )
     return f"""
         with grid as materialized ({sales_grid(f"({REPAIRED_SALES})")}),
-        encoded as materialized ({_all_encodings(f"from grid where date_block_num < {encode_before}")}),
+        encoded as materialized (
+            {_all_encodings(f"from grid where date_block_num < {encode_before}")}),
         scores as materialized ({_SCORES}),
         cells as materialized (
             from grid left join (select {_CELL}, {chosen} from encoded) using ({_CELL})
@@ -190,7 +207,8 @@ FEATURE_TABLE = _features(encode_before=34, last_period=34)
 PAST_ONLY_FEATURE_TABLE = _features(encode_before=33, last_period=33)
 
 _KNOWN = f"""
-    with features as materialized ({FEATURE_TABLE}), known as (from features where date_block_num < 34)"""
+    with features as materialized ({FEATURE_TABLE}),
+    known as (from features where date_block_num < 34)"""
 _SCALE = 'if(min("{0}") = max("{0}"), 1, stddev_pop("{0}"))'
 
 FEATURE_STATISTICS = _KNOWN + " union all ".join(

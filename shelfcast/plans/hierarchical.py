@@ -73,7 +73,9 @@ def forecast_top_down_additive(
     job = Job(spark, input_dir, output_dir)
     job.check_dates()
     forecast = hierarchy.top_down(job.sales, job.targets, hierarchy.additive_parents, timeline)
-    return job.deliver("top_down_additive", forecast.select("id", "share", "parent_forecast", LABEL))
+    return job.deliver(
+        "top_down_additive", forecast.select("id", "share", "parent_forecast", LABEL)
+    )
 
 
 def forecast_middle_out_additive(
@@ -86,7 +88,9 @@ def forecast_middle_out_additive(
     job = Job(spark, input_dir, output_dir)
     job.check_dates()
     forecast = hierarchy.middle_out(job.sales, job.targets, hierarchy.additive_parents, timeline)
-    return job.deliver("middle_out_additive", forecast.select("id", "share", "parent_forecast", LABEL))
+    return job.deliver(
+        "middle_out_additive", forecast.select("id", "share", "parent_forecast", LABEL)
+    )
 
 
 def forecast_bottom_up_additive(

@@ -8,7 +8,7 @@ from shelfcast.plans.panels_sql import CELL_UNITS, MONTHLY_HIERARCHY_TOTALS
 
 
 def _fits(first: int, last: int) -> str:
-    """Common tables: each series of the hierarchy, fitted on the periods before each month ``m``."""
+    """Common tables: each series of the hierarchy, fitted on the periods before each ``m``."""
     return f"""
     totals as (
         select *, concat_ws('/', level, shop_id, item_id) series from ({MONTHLY_HIERARCHY_TOTALS})),
@@ -51,7 +51,8 @@ def _replay(first: int, last: int) -> str:
            coalesce(company_share * company, 0) top_down, greatest(shop_share * shop, 0) middle_out,
            greatest(item_share * shop, 0) by_item_share, greatest(own, 0) bottom_up
     from (select *, unnest(range({first}, {last + 1})) m from forecast_targets)
-    left join (select shop_id, item_id, date_block_num m, units from cells) using (shop_id, item_id, m)
+    left join (select shop_id, item_id, date_block_num m, units from cells)
+        using (shop_id, item_id, m)
     left join last_year using (shop_id, item_id, m)
     left join last_month using (shop_id, item_id, m)
     left join (select m, yhat company from ahead where level = 'total') using (m)
@@ -85,16 +86,20 @@ PAIR_FORECAST_INTERVALS = f"""
     from ahead where level = 'pair'"""
 
 ITEM_HORIZON_FORECAST = f"""
-    with months as (select item_id, date_block_num t, sum(units) units from ({CELL_UNITS}) group by all),
-    launches as (select item_id, min(t) launch, (34 - min(t))::int n_points from months group by all),
+    with months as (
+        select item_id, date_block_num t, sum(units) units from ({CELL_UNITS}) group by all),
+    launches as (
+        select item_id, min(t) launch, (34 - min(t))::int n_points from months group by all),
     points as (
         select item_id, n_points, t, if(t < 34, coalesce(units, 0), null) y
-        from (select *, unnest(range(launch, 37)) t from launches) left join months using (item_id, t)),
+        from (select *, unnest(range(launch, 37)) t from launches)
+        left join months using (item_id, t)),
     centred as (
         select *, avg(y) over peers season, t - avg(t) filter (where t < 34) over peers d
         from points window peers as (partition by item_id, if(n_points >= 14, t % 12, 0)))
     select item_id, t::int date_block_num, {PERIOD_START} ds,
-           case when n_points >= 14 then 'seasonal' when n_points > 1 then 'line' else 'last' end model,
+           case when n_points >= 14 then 'seasonal' when n_points > 1 then 'line'
+                else 'last' end model,
            n_points,
            season + coalesce(d * sum(d * (y - season)) over item
                              / nullif(sum(d * d) filter (where t < 34) over item, 0), 0) yhat
@@ -133,12 +138,14 @@ BEST_METHOD_FORECAST = f"""
     tied as (from errors qualify mse - min(mse) over (partition by item_id) <= 1e-9),
     winners as (
         from tied qualify 1 = row_number() over (
-            partition by item_id order by list_position(['top_down', 'middle_out', 'bottom_up'], method)))
+            partition by item_id
+            order by list_position(['top_down', 'middle_out', 'bottom_up'], method)))
     select id, method, mse, forecast item_cnt_month
     from (from ({_NEXT_MONTH}) {_PER_METHOD}) join winners using (item_id, method)"""
 
 FORECAST_FILE_LINES = f"""
-    select id, 1 + row_number() over (order by id) line_no, item_cnt_month from ({TOP_DOWN_FORECAST})"""
+    select id, 1 + row_number() over (order by id) line_no, item_cnt_month
+    from ({TOP_DOWN_FORECAST})"""
 
 PUBLISHED_FORECASTS = f"""
     with filled as (

@@ -14,13 +14,13 @@ from shelfcast.sources.csv_tables import write_csv_table
 from shelfcast.sources.folders import published
 from shelfcast.sources.forecast_files import read_forecast, write_forecast
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.scratch import materialize, scratch_path
+from shelfcast.sources.scratch import materialize, scratch_path, write_parquet
 
 log = logging.getLogger(__name__)
 
 
 class Job(Inputs):
-    """A run's inputs and outputs. Without ``output_dir``, outputs last until the application ends."""
+    """A run's inputs and outputs. Without ``output_dir``, outputs go to the scratch folder."""
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None) -> None:
         super().__init__(spark, input_dir)
@@ -32,7 +32,7 @@ class Job(Inputs):
 
     @cached_property
     def repaired_sales(self) -> DataFrame:
-        return repair(self.labelled_sales, self.flags)
+        return repair(self.sales, self.flags)
 
     @cached_property
     def item_groups(self) -> DataFrame:
@@ -52,15 +52,15 @@ class Job(Inputs):
         write_csv_table(rows, path)
         return path
 
-    def store(self, name: str, rows: DataFrame, **options: str) -> DataFrame:
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table as ``NAME.parquet`` and return a scan of it."""
         path = f"{self.output_dir}/{name}.parquet"
         with published(self.spark, path) as draft:
-            rows.write.options(**options).parquet(draft)
+            write_parquet(rows, draft)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def deliver(self, name: str, forecast: DataFrame) -> DataFrame:
-        """Write a forecast's CSV under ``name``, and return it without computing it a second time."""
+        """Write a forecast's CSV under ``name``, and return it without computing it twice."""
         path = f"{self.output_dir}/{name}"
         if forecast.columns == ["id", LABEL]:
             write_forecast(forecast, path)

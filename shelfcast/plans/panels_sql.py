@@ -47,9 +47,11 @@ CATEGORY_MONTHLY_TOTALS = f"""
 DENSE_PAIR_SERIES = f"""
     with cells as ({CELL_UNITS}),
     shop_months as (
-        select shop_id, unnest(range(34))::int date_block_num from (select distinct shop_id from cells)),
+        select shop_id, unnest(range(34))::int date_block_num
+        from (select distinct shop_id from cells)),
     item_months as (
-        select item_id, unnest(range(34))::int date_block_num from (select distinct item_id from cells))
+        select item_id, unnest(range(34))::int date_block_num
+        from (select distinct item_id from cells))
     select shop_id, item_id, date_block_num, {PERIOD_START} ds, coalesce(units, 0) y,
            count(units) over (partition by shop_id, item_id) > 0 pair_observed
     from shop_months join item_months using (date_block_num)
@@ -87,7 +89,8 @@ CALENDAR_MONTH_PANEL = calendar_panel("daily_sales")
 
 TARGET_COVERAGE = f"""
     with pairs as (
-        select shop_id, item_id, count(distinct date_block_num) periods, max(date_block_num) last_period
+        select shop_id, item_id, count(distinct date_block_num) periods,
+               max(date_block_num) last_period
         from daily_sales group by all)
     select id, item_category_id, group_code,
            case when periods > 0 then 'seen_pair'

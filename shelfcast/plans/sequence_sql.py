@@ -8,16 +8,19 @@ _TARGET_MONTHS = "select *, unnest(range(34)) date_block_num from forecast_targe
 
 SEQUENCE_SAMPLES = f"""
     with cells as (
-        select date_block_num, shop_id, item_id, avg(item_cnt_day) units from daily_sales group by all),
+        select date_block_num, shop_id, item_id, avg(item_cnt_day) units
+        from daily_sales group by all),
     series as (
         select id, list(coalesce(units, 0) order by date_block_num) steps
-        from ({_TARGET_MONTHS}) left join cells using (date_block_num, shop_id, item_id) group by id)
+        from ({_TARGET_MONTHS}) left join cells using (date_block_num, shop_id, item_id)
+        group by id)
     select id, steps[1:33] x, steps[34] "label", steps[2:34] x_next from series"""
 
 SEQUENCE_PRICE_SAMPLES = f"""
     with panel as ({calendar_panel(f"({REPAIRED_SALES_WITH_DATES})")}),
     series as (
-        select id, list([coalesce(units, 0), coalesce(scaled_price, 0)] order by date_block_num) steps
+        select id,
+               list([coalesce(units, 0), coalesce(scaled_price, 0)] order by date_block_num) steps
         from (select *, strftime({PERIOD_START}, '%Y-%m') month_label from ({_TARGET_MONTHS}))
         left join panel using (month_label, shop_id, item_id) group by id)
     select id, steps[1:33] x, steps[34][1] "label", steps[2:34] x_next,

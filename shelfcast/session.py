@@ -15,6 +15,10 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "shelfcast", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "shelfcast", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and checkpoint folder come from the deployment."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(
+        map=SETTINGS | dict(settings or {})
+    ).getOrCreate()

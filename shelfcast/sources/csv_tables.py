@@ -1,9 +1,7 @@
 """Headered CSV tables, bound to their declared types by column name."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.operators.ordering import with_row_index
 from shelfcast.schema import CSV_SPELLINGS, Table
 from shelfcast.sources.folders import published
 
@@ -12,61 +10,46 @@ CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this makes the reader drop a NUL character that stands before a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WITHOUT_BLANKS = {"double": "nanvl({}, null)", "string": "nullif({}, '')"}
 
 
-def read_csv_table(
-    spark: SparkSession, path: str, table: Table, position_as: str | None = None
-) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a CSV file or folder, whatever the order of its columns; others are ignored.
 
     Spark binds a CSV schema by position, so the schema is laid out after the header. A missing
     column, a file with another header or a malformed value raises. ``NaN`` and empty text become
-    null. If the file lacks the column ``position_as``, it is filled with each row's position.
+    null.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=table.has_free_text)
     header = reader.csv(path).columns
-    fields = _header_fields(header, table, path)
-    types = {field: table.columns[column] for column, field in fields.items()}
-    ddl = ", ".join(f"`{field.replace('`', '``')}` {types.get(field, 'string')}" for field in header)
-    rows = reader.schema(ddl).csv(path, mode="FAILFAST", enforceSchema=False)
-    if position_as and position_as not in fields:
-        rows = _with_position(rows.select(*fields.values(), "_metadata"), position_as)
-        fields = {position_as: position_as} | fields
-    blanking = {"double": "nanvl({}, null)", "string": "nullif({}, '')"}
-    return rows.selectExpr(
-        *(
-            f"{blanking.get(types.get(field), '{}').format(field)} as {column}"
-            for column, field in fields.items()
-        )
+    columns = _columns_in(header, table, path)
+    types = {field: table.columns[column] for field, column in columns.items()}
+    ddl = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in header)
+    values = (
+        f"{_WITHOUT_BLANKS.get(types[field], '{}').format(field)} as {column}"
+        for field, column in columns.items()
     )
+    return reader.schema(ddl).csv(path, mode="FAILFAST", enforceSchema=False).selectExpr(*values)
 
 
 def write_csv_table(frame: DataFrame, path: str) -> None:
     """Write a folder of headered CSV files from which any text reads back unchanged."""
     with published(frame.sparkSession, path) as draft:
-        frame.withColumnsRenamed(CSV_SPELLINGS).write.csv(draft, **CSV_DIALECT, quoteAll=True)
+        frame.withColumnsRenamed(CSV_SPELLINGS).write.csv(draft, **CSV_DIALECT)
 
 
-def _header_fields(header: list[str], table: Table, path: str) -> dict[str, str]:
-    """The header field that holds each of the table's columns."""
-    fields = {}
+def _columns_in(header: list[str], table: Table, path: str) -> dict[str, str]:
+    """The header fields that hold the table's columns, each with its column, in table order."""
+    columns = {}
     for column in table.columns:
         field = column if column in header else CSV_SPELLINGS.get(column)
         if field in header:
-            fields[column] = field
+            columns[field] = column
         elif column not in table.optional:
             raise ValueError(f"{path} lacks the column {column}; its header is {header}")
-    return fields
-
-
-def _with_position(rows: DataFrame, name: str) -> DataFrame:
-    order = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_read": F.monotonically_increasing_id(),
-    }
-    numbered, _ = with_row_index(rows.withColumns(order).drop("_metadata"), list(order), name)
-    return numbered
+    return columns

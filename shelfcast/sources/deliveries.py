@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfcast.functions.csv_lines import clean_line, is_missing, split_fields, to_double, to_integer
+from shelfcast.functions.csv_lines import (
+    clean_line,
+    is_missing,
+    split_fields,
+    to_double,
+    to_integer,
+)
 from shelfcast.functions.dates import parse_day
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.schema import CELL, SALES
@@ -60,7 +66,9 @@ class Delivery(NamedTuple):
             .withColumn("copy", F.expr("explode(sequence(2, count))"))
         )
         others = lines.where("line_text != header")
-        return cls(headers, others.select("file", "line_text").union(recurring.drop("count", "copy")))
+        return cls(
+            headers, others.select("file", "line_text").union(recurring.drop("count", "copy"))
+        )
 
     def names(self) -> DataFrame:
         """Each file's header ``names``; null if the header is empty or badly quoted."""
@@ -161,7 +169,9 @@ def _ledger(delivery: Delivery, judged: DataFrame) -> DataFrame:
 def loaded_lines(store: Store) -> DataFrame:
     """Accepted and quarantined lines together; the latter have no typed values."""
     accepted = store.rows("sales").selectExpr("file_name", "'ok' as status", *TYPED)
-    return accepted.unionByName(store.rows("quarantine").drop("line_text"), allowMissingColumns=True)
+    return accepted.unionByName(
+        store.rows("quarantine").drop("line_text"), allowMissingColumns=True
+    )
 
 
 def infer_types(delivery: Delivery) -> DataFrame:
@@ -177,10 +187,14 @@ def infer_types(delivery: Delivery) -> DataFrame:
     found = (
         delivery.fields()
         .join(names.selectExpr("file", "size(names) as width"), "file")
-        .selectExpr("file", "posexplode(if(size(fields) = width, fields, null)) as (position, value)")
+        .selectExpr(
+            "file", "posexplode(if(size(fields) = width, fields, null)) as (position, value)"
+        )
         .select("file", "position", kind.alias("kind"))
         .groupBy("file", "position")
-        .agg(F.expr("max(kind) as kind"), F.expr("count(kind) as n_present"), F.expr("count(*) as n"))
+        .agg(
+            F.expr("max(kind) as kind"), F.expr("count(kind) as n_present"), F.expr("count(*) as n")
+        )
     )
     return (
         names.selectExpr("file", "file_name", "posexplode(names) as (position, column_name)")
@@ -189,7 +203,8 @@ def infer_types(delivery: Delivery) -> DataFrame:
             "file_name",
             "position",
             "column_name",
-            "case kind when 0 then 'bigint' when 1 then 'double' else 'string' end as inferred_type",
+            "case kind when 0 then 'bigint' when 1 then 'double'"
+            " else 'string' end as inferred_type",
             "coalesce(n_present, 0) as n_present",
             "coalesce(n - n_present, 0) as n_missing",
         )

@@ -6,7 +6,8 @@ _FIELD = '''(?:"(?:[^"]|"")*"|[^",]*)'''
 SPLIT_LINES = f"""
     with cleaned as (
         select file_name, line_no,
-               regexp_replace(regexp_replace(line_text, '^' || chr(65279), ''), chr(13) || '$', '') line
+               regexp_replace(regexp_replace(line_text, '^' || chr(65279), ''),
+                              chr(13) || '$', '') line
         from sales_file_lines)
     select *,
            case when line <> '' and regexp_full_match(line, '{_FIELD}(,{_FIELD})*')

@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,11 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    fs, location = _resolve(spark, folder)
+    return fs.getContentSummary(location).getLength()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file, such as a saved model."""
     fs, location = _resolve(spark, path)
@@ -70,7 +76,7 @@ def published(spark: SparkSession, path: str) -> Iterator[str]:
     atomically.
     """
     parent, name = posixpath.split(qualified(spark, path))
-    token = uuid.uuid4().hex
+    token = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     draft = f"{parent}/_draft-{token}"
     fs, draft_location = _resolve(spark, draft)
     try:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.units import clip, or_zero
-from shelfcast.operators.ordering import with_row_index
 from shelfcast.schema import LABEL
+from shelfcast.sources.csv_tables import write_csv_table
 from shelfcast.sources.folders import published, visible_names, write_bytes
+from shelfcast.sources.positions import with_file_position
 from shelfcast.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -21,7 +22,7 @@ _DDL = "id bigint, item_cnt_month double"
 
 
 def write_forecast(forecast: DataFrame, path: str, column: str = LABEL) -> None:
-    """Write ``id`` and ``column`` in parallel, as a folder of CSV files that each have the header."""
+    """Write ``id`` and ``column`` in parallel, as a folder of CSV files, each with the header."""
     with published(forecast.sparkSession, path) as draft:
         forecast.select("id", column).toDF(*HEADER.split(",")).write.csv(draft, header=True)
 
@@ -48,10 +49,7 @@ def read_forecast(spark: SparkSession, path: str) -> DataFrame:
 
 def read_forecast_lines(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a single forecast file with ``line_no``, their position in it from 1."""
-    lines = spark.read.text(path).selectExpr(
-        "value", "_metadata.file_block_start as split", "monotonically_increasing_id() as read"
-    )
-    lines, _ = with_row_index(lines, ["split", "read"], "position")
+    lines = with_file_position(spark.read.text(path), "position")
     return lines.where("position > 0").selectExpr(
         "bigint(substring_index(value, ',', 1)) as id",
         "position + 1 as line_no",
@@ -65,43 +63,43 @@ def publish_version(
     """Fill the template with each method's forecast and write ``version=N/METHOD`` for each.
 
     ``forecasts`` has ``id`` and a column per method. Values are clipped; a template id without a
-    forecast gets 0. The ids that only one side has are listed in ``unmatched_ids``. Every output
-    appears whole or not at all, so a stopped run is simply started again. Other versions are not
-    touched. Returns what the files hold: ``method``, ``id``, ``version`` and ``item_cnt_month``.
+    forecast gets 0. Beside the methods, ``unmatched_ids`` lists the ids that only one side has, and
+    ``summary`` their numbers and each method's mean. Every output appears whole or not at all, so a
+    stopped run is simply started again. Other versions are not touched. Returns what the files
+    hold: ``method``, ``id``, ``version`` and ``item_cnt_month``.
     """
     spark = forecasts.sparkSession
     folder = f"{folder}/version={version}"
-    requested = template.selectExpr("id", "true as in_template")
-    offered = forecasts.selectExpr("id", *methods, "true as is_target")
-    matched = requested.join(offered, "id", "full")
-    matched = materialize(matched.withColumns({m: clip(or_zero(m)) for m in methods}), "filled")
-
-    unmatched = matched.where("in_template is null or is_target is null").selectExpr(
-        "id", "if(is_target, 'not_in_template', 'not_a_target') as problem"
-    )
-    with published(spark, f"{folder}/unmatched_ids") as draft:
-        unmatched.write.csv(draft, header=True)
-    filled = matched.where("in_template")
+    matched = materialize(_fill_template(template, forecasts, methods), "filled-template")
+    in_template = "problem is distinct from 'not_in_template'"
     for method in methods:
-        write_forecast(filled, f"{folder}/{method}", method)
-    _log_summary(matched, methods, version)
+        write_forecast(matched.where(in_template), f"{folder}/{method}", method)
+    write_csv_table(matched.select("id", "problem").dropna(), f"{folder}/unmatched_ids")
+
+    totals = matched.selectExpr(
+        "count_if(problem = 'not_in_template') as not_in_template",
+        "count_if(problem = 'not_a_target') as not_a_target",
+        *(f"avg({method}) filter (where {in_template}) as mean_{method}" for method in methods),
+    ).toArrow()
+    write_csv_table(spark.createDataFrame(totals), f"{folder}/summary")
+    log.info("published version %d: %s", version, totals.to_pylist()[0])
 
     files = (
-        read_forecast(spark, f"{folder}/{method}").select(
-            F.lit(method).alias("method"), "id", F.lit(version).alias("version"), LABEL
+        read_forecast(spark, f"{folder}/{method}").selectExpr(
+            f"'{method}' as method", "id", f"{version} as version", LABEL
         )
         for method in methods
     )
     return reduce(DataFrame.unionByName, files)
 
 
-def _log_summary(matched: DataFrame, methods: Sequence[str], version: int) -> None:
-    left_out, unfilled, *means = matched.selectExpr(
-        "count_if(in_template is null)",
-        "count_if(is_target is null)",
-        *(f"avg({method}) filter (where in_template)" for method in methods),
-    ).first()
-    if left_out or unfilled:
-        log.warning("%d targets are not in the template; %d of its ids are no target", left_out, unfilled)
-    for method, mean in zip(methods, means):
-        log.info("version %d of %s has a mean forecast of %s", version, method, mean)
+def _fill_template(template: DataFrame, forecasts: DataFrame, methods: Sequence[str]) -> DataFrame:
+    """The ids of both sides with the values to publish, and a ``problem`` where one lacks it."""
+    requested = template.selectExpr("id", "true as in_template")
+    offered = forecasts.selectExpr("id", *methods, "true as is_target")
+    problem = F.expr(
+        "case when in_template is null then 'not_in_template'"
+        " when is_target is null then 'not_a_target' end as problem"
+    )
+    values = (clip(or_zero(method)).alias(method) for method in methods)
+    return requested.join(offered, "id", "full").select("id", problem, *values)

@@ -8,6 +8,8 @@ from shelfcast import schema
 from shelfcast.operators.lookups import local_frame
 from shelfcast.sources.csv_tables import read_csv_table
 from shelfcast.sources.folders import visible_names
+from shelfcast.sources.positions import with_file_position
+from shelfcast.sources.scratch import materialize
 
 
 class Inputs:
@@ -18,14 +20,16 @@ class Inputs:
         self.folder = folder
         self._entries = set(visible_names(spark, folder))
 
-    def read(self, table: schema.Table, position_as: str | None = None) -> DataFrame:
-        """One table, in its declared types. See ``read_csv_table`` for ``position_as``."""
+    def read(self, table: schema.Table) -> DataFrame:
+        """One table, in its declared types."""
         entry = self._entry(table)
         if entry is None:
-            raise FileNotFoundError(f"{self.folder} has no {table.name}.parquet or {table.name}.csv")
+            raise FileNotFoundError(
+                f"{self.folder} has no {table.name}.parquet or {table.name}.csv"
+            )
         path = f"{self.folder}/{entry}"
         if entry.endswith(".csv"):
-            return read_csv_table(self.spark, path, table, position_as)
+            return read_csv_table(self.spark, path, table)
         return self.spark.read.schema(table.ddl).parquet(path)
 
     def _entry(self, table: schema.Table) -> str | None:
@@ -34,12 +38,18 @@ class Inputs:
 
     @cached_property
     def sales(self) -> DataFrame:
-        return self.read(schema.SALES)
-
-    @cached_property
-    def labelled_sales(self) -> DataFrame:
-        """Sales with ``row_id``. In a CSV file without it, rows are labelled by position from 0."""
-        return self.read(schema.SALES, position_as="row_id")
+        """The daily sales. Jobs scan them several times, so CSV is parsed once and stored.
+
+        In CSV without ``row_id``, rows are labelled by position; without ``loaded_at``, it is null.
+        """
+        sales = self.read(schema.SALES)
+        if self._entry(schema.SALES).endswith(".parquet"):
+            return sales
+        if "loaded_at" not in sales.columns:
+            sales = sales.selectExpr("*", "cast(null as timestamp_ntz) as loaded_at")
+        if "row_id" not in sales.columns:
+            return with_file_position(sales, "row_id")
+        return materialize(sales, "sales")
 
     @cached_property
     def flags(self) -> DataFrame:

@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.folders import new_temporary_folder
 
-# Tables of numbers are written almost twice as fast without dictionaries, and come out no larger.
-NUMERIC_PARQUET = {"parquet.enable.dictionary": "false"}
-
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
@@ -43,7 +40,12 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     The table outlives any executor and cuts the lineage. Later steps read only the columns they
     need, and Spark knows the table's real size when it chooses between broadcast and shuffle.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, purpose)
-    frame.write.options(**NUMERIC_PARQUET).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    path = scratch_path(frame.sparkSession, purpose)
+    write_parquet(frame, path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def write_parquet(frame: DataFrame, path: str) -> None:
+    """Write a new table. One without text skips dictionaries: twice as fast and hardly larger."""
+    has_text = any(kind == "string" for _, kind in frame.dtypes)
+    frame.write.option("parquet.enable.dictionary", has_text).parquet(path)

@@ -6,7 +6,7 @@ job that is run again finds its commit by name. An upsert writes only the change
 each key's newest row.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -14,7 +14,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.folders import published, visible_names
+from shelfcast.sources.folders import published, size_in_bytes, visible_names
 
 REVISION = "revision"
 _SNAPSHOT = "@snapshot"
@@ -68,7 +68,7 @@ class Store:
         return log.groupBy(*keys).agg(*(F.max_by(c, REVISION).alias(c) for c in values))
 
     def last_changes(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """``latest`` with what the last commit did: ``outcome`` and each value's ``NAME_before``."""
+        """``latest`` with what the last commit did: ``outcome`` and each ``NAME_before``."""
         log, last = self._log(table), len(self._commits()) - 1
         values = [column for column in log.columns if column not in (*keys, REVISION)]
         earlier = f"filter (where {REVISION} < {last})"
@@ -81,12 +81,21 @@ class Store:
             ),
         )
 
-    def compact(self, keys: dict[str, Sequence[str]]) -> None:
+    @property
+    def has_doubled(self) -> bool:
+        """Whether later commits outweigh the last compacted state.
+
+        Compacting only then keeps its cost in proportion to what was written in the meantime.
+        """
+        base, *later = (size_in_bytes(self.spark, path) for path in self.commits_to_read)
+        return sum(later) >= base
+
+    def compact(self, keys: Mapping[str, Sequence[str]]) -> None:
         """Write all tables afresh, so that readers can skip the earlier commits.
 
         ``keys`` names the key of each upserted table; the other tables keep all their rows.
         """
-        tables = visible_names(self.spark, f"{self.folder}/{self._commits()[-1]}")
+        tables = visible_names(self.spark, self.commits_to_read[-1])
         with self._next_commit(_SNAPSHOT) as commit:
             for table in tables:
                 current = self.latest(table, keys[table]) if table in keys else self.rows(table)
@@ -94,10 +103,10 @@ class Store:
 
     @property
     def commits_to_read(self) -> list[str]:
-        """The commits from the last compaction on."""
+        """The folders of the commits from the last compaction on."""
         commits = self._commits()
         snapshots = [at for at, entry in enumerate(commits) if entry.endswith(_SNAPSHOT)]
-        return commits[max(snapshots, default=0) :]
+        return [f"{self.folder}/{entry}" for entry in commits[max(snapshots, default=0) :]]
 
     @contextmanager
     def _next_commit(self, suffix: str) -> Iterator[Commit]:
@@ -112,4 +121,4 @@ class Store:
         commits = self.commits_to_read
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        return self.spark.read.parquet(*(f"{self.folder}/{entry}/{table}" for entry in commits))
+        return self.spark.read.parquet(*(f"{commit}/{table}" for commit in commits))

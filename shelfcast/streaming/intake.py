@@ -25,7 +25,9 @@ def watch_deliveries(
     def load(commit: Commit, text: DataFrame) -> None:
         record_delivery(commit, Delivery.from_text(text, folder))
 
-    return start(read_text(file_reader(spark, MAX_BROADCAST_ROWS), folder), store, load, every=every)
+    return start(
+        read_text(file_reader(spark, MAX_BROADCAST_ROWS), folder), store, load, every=every
+    )
 
 
 def validate_sales(
@@ -53,4 +55,6 @@ def deduplicate_sales(sales: DataFrame, store: Store, every: str | None = None)
         .where("is_new")
         .drop("is_new")
     )
-    return start(new_records, store, lambda commit, rows: commit.write("records", rows), every=every)
+    return start(
+        new_records, store, lambda commit, rows: commit.write("records", rows), every=every
+    )

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from shelfcast.schema import SALES
 from shelfcast.sources.store import Commit, Store
 
-# Upserted tables are compacted once a reader would have to merge this many commits.
-COMPACT_AFTER = 24
+# After every so many batches, upserted tables are compacted if they have doubled in size.
+COMPACTION_INTERVAL = 24
 
 # Sales may arrive months late, so no state is ever dropped. It is kept on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -57,8 +57,8 @@ def start(
             return
         with store.commit(name) as commit:
             write(commit, batch)
-        if keys and len(store.commits_to_read) >= COMPACT_AFTER:
-            store.compact(dict(keys))
+        if keys and (number + 1) % COMPACTION_INTERVAL == 0 and store.has_doubled:
+            store.compact(keys)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _unless_set(changes.sparkSession, _STATE_SETTINGS):
@@ -75,7 +75,9 @@ def start_upserts(
     changes: DataFrame, store: Store, table: str, keys: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
     """Start a stream that upserts each batch's changed rows into one table."""
-    return start(changes, store, lambda commit, rows: commit.write(table, rows), {table: keys}, every)
+    return start(
+        changes, store, lambda commit, rows: commit.write(table, rows), {table: keys}, every
+    )
 
 
 @contextmanager

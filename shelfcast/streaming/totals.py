@@ -26,7 +26,9 @@ _ITEM_MONTH = [PERIOD, "item_id"]
 _SHOP_MONTH = [PERIOD, "shop_id"]
 
 
-def track_monthly_labels(sales: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_monthly_labels(
+    sales: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep each cell's row count, net units and training label."""
     return start_upserts(_cell_totals(sales), store, "cells", CELL, every)
 
@@ -38,7 +40,7 @@ def current_monthly_labels(store: Store) -> DataFrame:
 def track_shop_days(
     sales: DataFrame, store: Store, every: str | None = None, grace_days: int = 7
 ) -> StreamingQuery:
-    """Keep each shop's rows and units per day of sale, apart for rows loaded after the grace time."""
+    """Keep each shop's rows and units per day of sale, with late rows counted apart."""
     totals = (
         sales.withColumn("sale_day", parse_day("sale_date"))
         .where("sale_day is not null")
@@ -92,7 +94,9 @@ def track_item_encodings(
         if not store.is_empty:
             siblings = store.latest("cells", CELL, among=changed.select(*_ITEM_MONTH))
             cells = changed.unionByName(siblings.join(changed, CELL, "left_anti"))
-        commit.write("item_months", cells.groupBy(*_ITEM_MONTH).agg(F.sum(LABEL).alias("label_sum")))
+        commit.write(
+            "item_months", cells.groupBy(*_ITEM_MONTH).agg(F.sum(LABEL).alias("label_sum"))
+        )
         commit.write("shop_months", changed.selectExpr(*_SHOP_MONTH, "true as active").distinct())
 
     labels = _cell_totals(in_target_shops(sales, targets)).select(*CELL, LABEL)
@@ -102,7 +106,9 @@ def track_item_encodings(
 
 def current_item_encodings(store: Store, smoothing: float = SMOOTHING) -> DataFrame:
     """Per item, its rows and label sum in the grid and its smoothed encoding."""
-    shops = store.latest("shop_months", _SHOP_MONTH).groupBy(PERIOD).agg(F.count("*").alias("shops"))
+    shops = store.latest("shop_months", _SHOP_MONTH).groupBy(PERIOD).agg(
+        F.count("*").alias("shops")
+    )
     months = attach(store.latest("item_months", _ITEM_MONTH), shops, [PERIOD])
     items = months.groupBy("item_id").agg(
         F.sum("shops").alias("grid_rows"), F.sum("label_sum").alias("label_sum")

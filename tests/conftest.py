@@ -37,7 +37,7 @@ def input_dir(request, odd_dir) -> str:
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """A function that changes session settings for one test."""
     earlier = {}
 
@@ -55,9 +55,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings, monkeypatch):
+def as_if_large(configure, monkeypatch):
     """Make small tables take the ways meant for large ones: no broadcast, many partitions."""
-    settings(
+    configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -29,13 +29,40 @@ _HEADER = "date,date_block_num,shop_id,item_id,item_price,item_cnt_day"
 # Deliveries with deliberately corrupted lines.
 DELIVERIES = {
     "plain.csv": [
-        *(_HEADER, "2.1.2013,0,1,2,3.50,1", "2.1.2013,0,1,2,3.50,1", "", "\r", " ", _HEADER, _HEADER),
+        *(
+            _HEADER,
+            "2.1.2013,0,1,2,3.50,1",
+            "2.1.2013,0,1,2,3.50,1",
+            "",
+            "\r",
+            " ",
+            _HEADER,
+            _HEADER,
+        ),
         *("02.01.2013,-0,007,-2,,NaN", "31.02.2013,x,1,2,3,1", "2.1.2013,0,1,2,3", "a,b,c,d,e,f,"),
-        *("2.1.2013,2147483648,1,2,3,1", "2.1.2013,0,9223372036854775807,2,3,1", "2.1.2013,0,,2,3,1"),
+        *(
+            "2.1.2013,2147483648,1,2,3,1",
+            "2.1.2013,0,9223372036854775807,2,3,1",
+            "2.1.2013,0,,2,3,1",
+        ),
         *("2.1.2013,0,9223372036854775808,2,3,1", "2.1.2013,0,1,2,1e3,1", "2.1.2013,0,1,2,.5,1"),
-        *("2.1.2013,0,1,2,5.,1", "2.1.2013,0,+1,2,5,1", "2.1.2013,0,1,2,5, 1", "2.1.2013,0,1,2,nan,1"),
-        *('2.1.2013,0,1,2,"3,5",1', '"2.1.2013,0,1,2,3,1', '"2.1.2013"x,0,1,2,3,1', '2.1.2013,0,1,2,3",1'),
-        *('"3.1.2013","0","1","2","","-1.5"', "\ufeff4.1.2013,0,1,2,3,1\r", "2.1.2013,0,1,2,3,1\r\r"),
+        *(
+            "2.1.2013,0,1,2,5.,1",
+            "2.1.2013,0,+1,2,5,1",
+            "2.1.2013,0,1,2,5, 1",
+            "2.1.2013,0,1,2,nan,1",
+        ),
+        *(
+            '2.1.2013,0,1,2,"3,5",1',
+            '"2.1.2013,0,1,2,3,1',
+            '"2.1.2013"x,0,1,2,3,1',
+            '2.1.2013,0,1,2,3",1',
+        ),
+        *(
+            '"3.1.2013","0","1","2","","-1.5"',
+            "\ufeff4.1.2013,0,1,2,3,1\r",
+            "2.1.2013,0,1,2,3,1\r\r",
+        ),
     ],
     "_a b/c+%20:ü.csv": [
         '\ufeff"item_id",note,date,shop_id,item_cnt_day,item_price,date_block_num,note\r',
@@ -43,7 +70,11 @@ DELIVERIES = {
         '4,"' + 'long "" text, ' * 5000 + '",6.6.2014,3,2,10,17,x\ry\r',
         "99999999999999999999,,5.6.2014,3,2,10,17,\r",
     ],
-    "lacks_price.csv": ["date,date_block_num,shop_id,item_id,item_cnt_day", "2.1.2013,0,1,2,1", '"'],
+    "lacks_price.csv": [
+        "date,date_block_num,shop_id,item_id,item_cnt_day",
+        "2.1.2013,0,1,2,1",
+        '"',
+    ],
     "twice.csv": [f"{_HEADER},shop_id", "2.1.2013,0,1,2,3,1,1"],
     "capitals.csv": [_HEADER.title(), "2.1.2013,0,1,2,3,1"],
     "broken_header.csv": [f'"{_HEADER}', "2.1.2013,0,1,2,3,1"],
@@ -87,7 +118,9 @@ def write_odd_tables(folder: Path) -> None:
     listed = [*ITEMS[1:], UNSOLD_ITEM, 500, 2000, 2001]
     write_table(folder, schema.ITEMS, zip(listed, AWKWARD_NAMES, categories * 2))
     later = {87: None, 84: "zebra", 85: "Zebra", 86: "Access", 88: "zebra ", 2**36: "🎁", -1: "ｚ"}
-    write_table(folder, schema.CATEGORIES, [*later.items(), (3, None), (0, "a"), (83, "b"), (30, "c")])
+    write_table(
+        folder, schema.CATEGORIES, [*later.items(), (3, None), (0, "a"), (83, "b"), (30, "c")]
+    )
     write_table(folder, schema.SHOPS, zip([*SHOPS[1:], NEW_SHOP], AWKWARD_NAMES[3:]))
 
     pairs = [(s, i) for s in (*SHOPS, NEW_SHOP, EVEN_SHOP) for i in (*ITEMS[:-3], 501, UNSOLD_ITEM)]

@@ -115,7 +115,7 @@ def seasonal_design(periods: Sequence[int]) -> np.ndarray:
     return np.column_stack([periods, np.eye(12)[periods % 12]])
 
 
-def ridge_by_least_squares(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+def ridge_by_least_squares(x, y, penalty: float) -> tuple[np.ndarray, float]:
     """Weights and intercept, with the penalty written as extra rows of the regression."""
     x, y = np.asarray(x, float), np.asarray(y, float)
     rows = np.vstack([x - x.mean(axis=0), np.sqrt(penalty * len(y)) * np.eye(x.shape[1])])

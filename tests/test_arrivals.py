@@ -1,4 +1,4 @@
-"""Stores, deliveries and streams: nothing is lost or doubled by a repeat, a failure or a restart."""
+"""Stores, deliveries and streams: nothing is lost or doubled by a repeat or a failure."""
 
 import os
 from collections import Counter
@@ -84,9 +84,9 @@ def test_compaction_changes_no_table_and_forgets_no_name(spark, tmp_path):
     assert store.has("first/one") and store.has("second_one") and not store.has("one")
 
 
-def test_each_delivered_file_is_loaded_once_however_old(spark, tmp_path, settings, monkeypatch):
+def test_each_delivered_file_is_loaded_once_however_old(spark, tmp_path, configure, monkeypatch):
     job = arrivals.load_delivered_files
-    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
     landing, store = tmp_path / "in box", Store(spark, str(tmp_path / "store"))
     (landing / "late").mkdir(parents=True)
     (landing / "a+ü 1.csv").write_text(f"{HEADER}\n" + "2.1.2013,0,1,2,3,1\n" * 200 + HEADER)
@@ -141,7 +141,13 @@ def test_a_delivery_is_merged_once(spark, tmp_path, monkeypatch):
 def test_refreshed_lags_equal_a_full_rebuild(spark, tmp_path):
     store, targets = Store(spark, str(tmp_path)), targets_frame(spark, [(1, 1), (2, 1)])
     deliveries = {
-        "history": [sale(0, 1, 1, 0.5), sale(0, 1, 2), sale(12, 1, 1), sale(12, 2, 3), sale(6, 2, 4)],
+        "history": [
+            sale(0, 1, 1, 0.5),
+            sale(0, 1, 2),
+            sale(12, 1, 1),
+            sale(12, 2, 3),
+            sale(6, 2, 4),
+        ],
         "late count and late shop": [sale(0, 1, 1, 0.5), sale(0, 2, 3, 7)],
     }
     for name in (*deliveries, "history"):
@@ -151,19 +157,25 @@ def test_refreshed_lags_equal_a_full_rebuild(spark, tmp_path):
     rebuilt = with_lags(Grid.from_sales(everything).rows, [LABEL])
     assert rows_of(store.latest("lags", CELL)) == rows_of(rebuilt)
     changes = store.last_changes("lags", CELL)
-    assert rows_of(changes.where("outcome = 'updated'"), *CELL) == [(0, 1, 1), (12, 1, 1), (12, 2, 3)]
+    updated = rows_of(changes.where("outcome = 'updated'"), *CELL)
+    assert updated == [(0, 1, 1), (12, 1, 1), (12, 2, 3)]
     assert changes.where("outcome = 'inserted'").count() == 4
 
 
 def test_running_totals_survive_both_kinds_of_stop(deliver, tmp_path, monkeypatch):
-    monkeypatch.setattr("shelfcast.streaming.runtime.COMPACT_AFTER", 2)
+    monkeypatch.setattr("shelfcast.streaming.runtime.COMPACTION_INTERVAL", 2)
     job = arrivals.track_monthly_labels
     deliver(job, [sale(9, 1, 1, 25), sale(9, 1, 2, 5)])
     forget_last_batch(tmp_path / "store")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         fail_after_writing(patch, "cells")
         deliver(job, [sale(9, 1, 1, -3), sale(9, 1, 2, -3), sale(0, 1, 1, None)])
-    assert rows_of(deliver(job, [])) == [(0, 1, 1, 1, 0, 0), (9, 1, 1, 2, 22, 20), (9, 1, 2, 2, 2, 5)]
+    assert rows_of(deliver(job, [])) == [
+        (0, 1, 1, 1, 0, 0),
+        (9, 1, 1, 2, 22, 20),
+        (9, 1, 2, 2, 2, 5),
+    ]
+    assert len(list(tmp_path.glob("store/*snapshot"))) == 1
 
 
 def test_copies_are_recognised_after_a_restart(deliver, tmp_path):
@@ -185,8 +197,12 @@ def test_each_row_is_routed_once(spark, deliver, tmp_path):
 
 def test_a_row_is_late_after_seven_days(deliver):
     on_time = sale(0, 1, 1, 2)
-    seventh, eighth = (on_time | {"loaded_at": on_time["loaded_at"].replace(day=d)} for d in (22, 23))
-    totals = deliver(arrivals.track_shop_days, [on_time, seventh, eighth, sale(0, 1, 1, sale_date="")])
+    seventh, eighth = (
+        on_time | {"loaded_at": on_time["loaded_at"].replace(day=d)} for d in (22, 23)
+    )
+    totals = deliver(
+        arrivals.track_shop_days, [on_time, seventh, eighth, sale(0, 1, 1, sale_date="")]
+    )
     assert rows_of(totals) == [(1, date(2013, 1, 15), 2, 1, 4, 2)]
 
 

@@ -5,15 +5,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfcast import cli, schema
 from shelfcast.operators.lookups import local_frame
 from shelfcast.plans import hierarchical, hierarchical_sql
 from shelfcast.sources import forecast_files
-from shelfcast.sources.csv_tables import read_csv_table
+from shelfcast.sources.csv_tables import read_csv_table, write_csv_table
 from shelfcast.sources.folders import published, write_bytes
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.scratch import checkpoint_folder
+from shelfcast.sources.scratch import checkpoint_folder, scratch_path
 from tests.support import assert_same_rows, csv_lines, given_tables, rows_of, run_sql
 
 SALES_CSV = """item_cnt_day,till,item_id,date,shop_id,item_price,date_block_num
@@ -25,10 +27,10 @@ SALES_CSV = """item_cnt_day,till,item_id,date,shop_id,item_price,date_block_num
 def test_columns_are_bound_by_name_and_rows_labelled_by_position(spark, tmp_path):
     (tmp_path / "sales_train.csv").write_text("\ufeff" + SALES_CSV, newline="\r\n")
     inputs = Inputs(spark, str(tmp_path))
-    assert inputs.labelled_sales.dtypes == list(schema.SALES.columns.items())[:-1]
-    assert rows_of(inputs.labelled_sales) == [
-        (0, "02.01.2013", 0, 3, 20, None, 1),
-        (1, "31.02.2013", 1, 3, 21, 9.5, -2),
+    assert inputs.sales.dtypes == list(schema.SALES.columns.items())
+    assert rows_of(inputs.sales) == [
+        (0, "02.01.2013", 0, 3, 20, None, 1, None),
+        (1, "31.02.2013", 1, 3, 21, 9.5, -2, None),
     ]
     assert inputs.flags.isEmpty()
     with pytest.raises(FileNotFoundError, match="forecast_targets"):
@@ -50,11 +52,20 @@ def test_a_table_that_cannot_be_trusted_raises(spark, tmp_path, files, complaint
         read_csv_table(spark, str(tmp_path), schema.TARGETS).collect()
 
 
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(st.text(st.sampled_from('"\\,#\n\r\t \0\x85\ufeff\u2028a🎁')), min_size=200))
+def test_any_name_survives_a_csv_round_trip(spark, names):
+    path = scratch_path(spark, "shops")
+    write_csv_table(local_frame(spark, enumerate(names), schema.SHOPS.ddl), path)
+    loaded = rows_of(read_csv_table(spark, path, schema.SHOPS))
+    assert loaded == [(shop, name or None) for shop, name in enumerate(names)]
+
+
 def test_a_job_runs_from_csv_to_csv_and_replaces_its_output(spark, tmp_path, caplog):
-    given, output = given_tables("sf0.001"), tmp_path / "out"
-    sales = run_sql("select * exclude (row_id, loaded_at) from daily_sales", given).to_pandas()
+    tables, output = given_tables("sf0.001"), tmp_path / "out"
+    sales = run_sql("select * exclude (row_id, loaded_at) from daily_sales", tables).to_pandas()
     sales.rename(columns={"sale_date": "date"}).to_csv(tmp_path / "daily_sales.csv", index=False)
-    targets = run_sql('select item_id, id "ID", shop_id from forecast_targets', given).to_pandas()
+    targets = run_sql('select item_id, id "ID", shop_id from forecast_targets', tables).to_pandas()
     targets.to_csv(tmp_path / "test.csv", index=False)
     (output / "top_down").mkdir(parents=True)
     (output / "top_down" / "stale.csv").write_text("ID,item_cnt_month\n-1,1\n")
@@ -63,19 +74,21 @@ def test_a_job_runs_from_csv_to_csv_and_replaces_its_output(spark, tmp_path, cap
     with caplog.at_level(logging.WARNING):
         forecast = hierarchical.forecast_top_down(spark, str(tmp_path), str(output))
 
-    assert_same_rows(forecast.toArrow(), run_sql(hierarchical_sql.TOP_DOWN_FORECAST, given))
+    assert_same_rows(forecast.toArrow(), run_sql(hierarchical_sql.TOP_DOWN_FORECAST, tables))
     assert {lines[0] for lines in csv_lines(output / "top_down")} == {"ID,item_cnt_month"}
     assert (output / "notes.txt").read_text() == "keep"
     assert "have an invalid date" in caplog.text
     assert len(csv_lines(output / "invalid_dates")[0]) > 1
 
 
-def test_one_file_holds_all_ranges_in_id_order(spark, as_if_large, settings, tmp_path):
-    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+def test_one_file_holds_all_ranges_in_id_order(spark, as_if_large, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
     forecast = spark.range(500).selectExpr("id * 7 % 500 - 9 as id")
     path = tmp_path / "forecast.csv"
     for rows in (forecast.limit(3), forecast):
-        forecast_files.write_forecast_file(rows.selectExpr("id", "id / 3 as item_cnt_month"), str(path))
+        forecast_files.write_forecast_file(
+            rows.selectExpr("id", "id / 3 as item_cnt_month"), str(path)
+        )
     assert path.read_text().splitlines()[:2] == ["ID,item_cnt_month", "-9,-3.0"]
     lines = forecast_files.read_forecast_lines(spark, str(path))
     assert rows_of(lines) == [(id_, id_ + 11, id_ / 3) for id_ in range(-9, 491)]
@@ -91,12 +104,16 @@ def test_a_failed_write_leaves_the_earlier_output_and_no_draft(spark, tmp_path):
 
 
 def test_publishing_survives_a_stop_and_leaves_other_versions(spark, tmp_path, monkeypatch):
-    forecasts = local_frame(spark, [(1, -2, 3), (2, 30, 4), (3, 5, 5)], "id long, a double, b double")
+    forecasts = local_frame(
+        spark, [(1, -2, 3), (2, 30, 4), (3, 5, 5)], "id long, a double, b double"
+    )
     template = local_frame(spark, [(2, 0.5), (1, 0.5), (9, 0.5)], schema.TEMPLATE.ddl)
     write = forecast_files.write_forecast
 
     def publish(version):
-        return forecast_files.publish_version(forecasts, ["a", "b"], template, str(tmp_path), version)
+        return forecast_files.publish_version(
+            forecasts, ["a", "b"], template, str(tmp_path), version
+        )
 
     def write_only_a(rows, path, method):
         write(rows if method == "a" else rows.selectExpr("id", "1 / (id - 9) as b"), path, method)
@@ -106,14 +123,15 @@ def test_publishing_survives_a_stop_and_leaves_other_versions(spark, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         patch.setattr(forecast_files, "write_forecast", write_only_a)
         publish(6)
-    assert sorted(path.name for path in (tmp_path / "version=6").iterdir()) == ["a", "unmatched_ids"]
+    assert [path.name for path in (tmp_path / "version=6").iterdir()] == ["a"]
 
     assert rows_of(publish(6), "method", "id", "item_cnt_month") == [
         *(("a", 1, 0), ("a", 2, 20), ("a", 9, 0)),
         *(("b", 1, 3), ("b", 2, 4), ("b", 9, 0)),
     ]
     unmatched = {line for file in csv_lines(tmp_path / "version=6/unmatched_ids") for line in file}
-    assert unmatched == {"id,problem", "3,not_in_template", "9,not_a_target"}
+    assert unmatched == {"ID,problem", "3,not_in_template", "9,not_a_target"}
+    assert csv_lines(tmp_path / "version=6/summary")[0][1] == f"1,1,{20 / 3},{7 / 3}"
     assert sorted((tmp_path / "version=5").rglob("*")) == earlier
 
 
@@ -128,7 +146,15 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_the_command_line_passes_options_and_stores_a_report(spark, odd_dir, tmp_path):
-    arguments = ["item_horizon_forecast", odd_dir, str(tmp_path), "--horizon", "2", "--months", "20"]
+    arguments = [
+        "item_horizon_forecast",
+        odd_dir,
+        str(tmp_path),
+        "--horizon",
+        "2",
+        "--months",
+        "20",
+    ]
     cli.run(spark, cli.build_parser().parse_args(arguments))
     stored = spark.read.parquet(str(tmp_path / "item_horizon_forecast.parquet"))
     assert set(rows_of(stored, "date_block_num")) == {(20,), (21,)}

@@ -86,7 +86,9 @@ def test_lags_do_not_bridge_gaps(spark):
 
 def test_the_forecast_month_borrows_last_years_dates(spark):
     texts = ["03.11.2014", "3.11.2014", "4.11.2014", "5.12.2014", None]
-    calendar = rows_of(trading_calendar(sales_frame(spark, [sale(22, 1, 1, sale_date=t) for t in texts])))
+    calendar = rows_of(
+        trading_calendar(sales_frame(spark, [sale(22, 1, 1, sale_date=t) for t in texts]))
+    )
     assert calendar[22] == (22, 11, 1, 1, 1, 0, 0, 0, 0, 0, 2)
     assert calendar[34] == (34, 11, 2, 0, 1, 1, 0, 0, 0, 0, 2)
     assert calendar[23] == (23, 12, 1, 0, 0, 0, 0, 0, 0, 0, 0)

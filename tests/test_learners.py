@@ -32,7 +32,9 @@ def examples(spark):
     """A planted signal in four stages and five shards."""
     columns = {"id": np.arange(3000), "stage": STAGE, "y": Y, **dict(zip(FEATURES, X.T))}
     rows = materialize(spark.createDataFrame(pa.table(columns)), "planted")
-    with replace(Examples.tabular(rows, ["id"], FEATURES, "y", "stage"), min_shard_rows=120) as made:
+    with replace(
+        Examples.tabular(rows, ["id"], FEATURES, "y", "stage"), min_shard_rows=120
+    ) as made:
         yield made
 
 
@@ -76,7 +78,9 @@ def best_tree(bins, residuals, depth, min_rows):
     allowed = [left for left in splits if min(left.sum(), (~left).sum()) >= min_rows]
     outputs = np.full(len(residuals), residuals.mean())
     if depth and allowed:
-        left = min(allowed, key=lambda m: sum(side.sum() * residuals[side].var() for side in (m, ~m)))
+        left = min(
+            allowed, key=lambda m: sum(side.sum() * residuals[side].var() for side in (m, ~m))
+        )
         for side in (left, ~left):
             outputs[side] = best_tree(bins[:, side], residuals[side], depth - 1, min_rows)
     return outputs
@@ -99,7 +103,9 @@ def test_trees_of_one_batch_still_correct_each_other_in_turn(examples):
     residuals = np.concatenate([block.labels for block in blocks]).astype(float) - model.base
     assert len(model.trees) == 25
     for tree in model.trees:
-        draws = (learner.drawn_rows(tree.number, (n, 0), len(b.labels)) for n, b in enumerate(blocks))
+        draws = (
+            learner.drawn_rows(tree.number, (n, 0), len(b.labels)) for n, b in enumerate(blocks)
+        )
         drawn, leaves = np.concatenate(list(draws)), tree.leaf_numbers(bins)
         sizes = np.bincount(leaves[drawn])
         assert drawn.mean() == pytest.approx(0.75, abs=0.04)
@@ -113,7 +119,11 @@ def test_trees_of_one_batch_still_correct_each_other_in_turn(examples):
 
 
 @pytest.mark.parametrize(
-    "network", [DenseNetwork(6, 3), RecurrentNetwork(1, (3,), 0.3), RecurrentNetwork(2, (2, 3), 0.5)]
+    "network", [
+        DenseNetwork(6, 3),
+        RecurrentNetwork(1, (3,), 0.3),
+        RecurrentNetwork(2, (2, 3), 0.5),
+    ]
 )
 def test_gradients_match_finite_differences(network):
     rng = np.random.default_rng(3)
@@ -128,7 +138,8 @@ def test_gradients_match_finite_differences(network):
         for at in np.ndindex(part.shape):
             before = forward()[0] @ direction
             part[at] += 1e-7
-            assert (forward()[0] @ direction - before) / 1e-7 == pytest.approx(gradient[at], abs=1e-4)
+            slope = (forward()[0] @ direction - before) / 1e-7
+            assert slope == pytest.approx(gradient[at], abs=1e-4)
             part[at] -= 1e-7
 
 

@@ -38,7 +38,9 @@ def test_the_last_tenth_is_held_out(spark, n_rows, held_out):
 def test_medians_are_exact_on_both_sides_of_the_limit(spark, as_if_large, monkeypatch, limit):
     monkeypatch.setattr(medians, "MAX_SORTED_GROUP_ROWS", limit)
     draw = random.Random(limit)
-    groups = {key: [draw.choice([None, 1.0, draw.random()]) for _ in range(key)] for key in range(1, 30)}
+    groups = {
+        key: [draw.choice([None, 1.0, draw.random()]) for _ in range(key)] for key in range(1, 30)
+    }
     groups |= {98: [None] * 25, 99: [draw.random() for _ in range(2000)], None: [1.0, 2.0] * 15}
     rows = [(key, value) for key, values in groups.items() for value in values]
 
@@ -47,7 +49,10 @@ def test_medians_are_exact_on_both_sides_of_the_limit(spark, as_if_large, monkey
     assert result.count() == len(groups)
     for key, n_rows, median in result.collect():
         present = [value for value in groups[key] if value is not None]
-        assert (n_rows, median) == (len(groups[key]), statistics.median(present) if present else None)
+        assert (n_rows, median) == (
+            len(groups[key]),
+            statistics.median(present) if present else None,
+        )
 
 
 def test_a_repair_uses_only_unflagged_peers(spark):

@@ -10,9 +10,9 @@ from shelfcast.sources.inputs import Inputs
 
 
 @pytest.fixture
-def plan_of(settings, capsys):
+def plan_of(configure, capsys):
     """A function that gives a frame's plan, with no table taken to be small unless checked."""
-    settings(
+    configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     )
 
@@ -25,7 +25,9 @@ def plan_of(settings, capsys):
 
 def shuffle_keys(plan):
     """The key columns of each hash shuffle."""
-    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\), ", plan)]
+    return [
+        re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?)\), ", plan)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -66,7 +68,9 @@ def test_bottom_up_shuffles_each_side_once(spark, odd_dir, plan_of):
     "job", [features.lag_features, features.target_encode_kfold, features.target_encode_past_only]
 )
 def test_the_grid_is_not_shuffled_once_it_is_expanded(spark, odd_dir, plan_of, job):
-    after_expansion, _ = re.split(r"BroadcastHashJoin .* Inner", plan_of(job(spark, odd_dir)), maxsplit=1)
+    after_expansion, _ = re.split(
+        r"BroadcastHashJoin .* Inner", plan_of(job(spark, odd_dir)), maxsplit=1
+    )
     assert "Window" in after_expansion and "Exchange" not in after_expansion
 
 

@@ -75,7 +75,8 @@ def test_the_additive_model_follows_a_bend():
 
 def test_slope_changes_meet_the_conditions_of_an_optimum():
     rng = np.random.default_rng(0)
-    y = np.cumsum(np.cumsum(rng.normal(0, 0.005, (50, 34)), axis=1), axis=1) + rng.normal(0, 0.02, (50, 34))
+    slopes = np.cumsum(rng.normal(0, 0.005, (50, 34)), axis=1)
+    y = np.cumsum(slopes, axis=1) + rng.normal(0, 0.02, (50, 34))
     model = AdditiveModel(34)
     changes = model.slope_changes(y)
     pull = (y @ model.net_bends[:34] - changes @ model.gram) / model.penalty(y)
@@ -121,7 +122,9 @@ def test_additive_series_and_their_intervals(spark, odd_dir):
         )
     )
     assert fits[[*order, "y"]].equals(plain[[*order, "y"]])
-    y, trend, seasonal = (fits[name].to_numpy().reshape(-1, 35) for name in ("y", "trend", "seasonal"))
+    y, trend, seasonal = (
+        fits[name].to_numpy().reshape(-1, 35) for name in ("y", "trend", "seasonal")
+    )
     assert_sound_components(y[:, :34], trend, seasonal)
     np.testing.assert_allclose(fits.yhat, fits.trend + fits.seasonal)
     np.testing.assert_allclose(intervals.yhat, fits.yhat, atol=1e-9)
@@ -157,7 +160,9 @@ def test_additive_bottom_up_fits_each_pairs_own_series(spark, odd_dir):
         f"from forecast_targets left join ({panels_sql.PAIR_MONTH_SUMS}) using (shop_id, item_id)",
         odd_dir,
     )
-    assert (y == sheet.sort_by("id").drop_columns(["id", *PAIR]).to_pandas().fillna(0)).all(axis=None)
+    assert (
+        y == sheet.sort_by("id").drop_columns(["id", *PAIR]).to_pandas().fillna(0)
+    ).all(axis=None)
     assert_sound_components(y, trend, seasonal)
     np.testing.assert_allclose(result[LABEL], np.maximum(trend[:, 34] + seasonal[:, 34], 0))
 
@@ -170,10 +175,14 @@ def test_blends_equal_least_squares_on_the_backtest(spark, input_dir):
         hierarchical_sql.BOTTOM_UP_FORECAST,
     )
     ahead = np.column_stack([run_sql(sql, input_dir).sort_by("id")[LABEL] for sql in statements])
-    result = hierarchical.blend_hierarchical_forecasts(spark, input_dir).toPandas().sort_values("id")
+    result = hierarchical.blend_hierarchical_forecasts(spark, input_dir).toPandas()
     x = backtest[list(hierarchy.METHODS)]
     for blender, penalty in (("linear", 0), ("ridge", 1e-4)):
         weights, intercept = ridge_by_least_squares(x, backtest.actual, penalty)
-        rows = result[result.blender == blender]
-        np.testing.assert_allclose(rows[LABEL], np.clip(ahead @ weights + intercept, 0, 20), atol=1e-8)
-        np.testing.assert_allclose(rows.train_rmse**2, mse(x @ weights + intercept, backtest.actual))
+        rows = result[result.blender == blender].sort_values("id")
+        np.testing.assert_allclose(
+            rows[LABEL], np.clip(ahead @ weights + intercept, 0, 20), atol=1e-8
+        )
+        np.testing.assert_allclose(
+            rows.train_rmse**2, mse(x @ weights + intercept, backtest.actual)
+        )

@@ -14,7 +14,8 @@ def sales(spark):
     return spark.range(0, 150_000, 1, 6).selectExpr(
         "0 as date_block_num",
         "id % 47 as shop_id",
-        "case id % 3 when 0 then -1 when 1 then floor(sqrt(id % 6400)) else id + 100 end as item_id",
+        "case id % 3 when 0 then -1 when 1 then floor(sqrt(id % 6400))"
+        " else id + 100 end as item_id",
         "double(pmod(hash(id), 100000)) as item_price",
     )
 
@@ -59,7 +60,9 @@ def test_frequent_items_among_many_rare_ones(sales):
 def test_the_estimating_jobs(spark, input_dir):
     sales = run_sql("select date_block_num, item_id, item_price from daily_sales", input_dir)
     assert_bands_hold(cleaning.approx_price_bands(spark, input_dir).collect(), sales.to_pandas())
-    assert_frequent_items_hold(panels.approx_top_items(spark, input_dir).collect(), sales.to_pandas())
+    assert_frequent_items_hold(
+        panels.approx_top_items(spark, input_dir).collect(), sales.to_pandas()
+    )
     grid = run_sql(features_sql.MONTHLY_SALES_GRID, input_dir).to_pandas()
     sizes = rows_of(features.approx_grid_size(spark, input_dir), "date_block_num", "grid_rows")
     assert dict(sizes) == grid.date_block_num.value_counts().to_dict()
