@@ -1,10 +1,10 @@
 """Target encodings: a key's value replaced by a mean label of rows that share it.
 
 Every method is a ratio of label sums and row counts: over the whole grid, over the row's fold, or
-over the rows before it. One shop, category or group can hold a large part of the grid, so those
-totals never come from a window over the key. The grid is cut into slices, each key is totalled per
-slice, and the small table of totals is joined back. An item has at most one row per shop and month
-and the grid is already partitioned by item, so plain windows serve for items.
+over the rows before it. One value of a *broad* key, such as a category, can hold a large part of
+the grid, so its totals never come from a window over the key. The grid is cut into slices, and the
+windows run over the key's totals per slice. An item has at most one row per shop and month, and
+while the shops are few the grid is partitioned by item, so then plain windows serve for items.
 """
 
 import math
@@ -23,7 +23,6 @@ from shelfcast.operators.skew import join_to_targets
 from shelfcast.schema import LABEL, PERIOD
 
 KEYS = {"shop": "shop_id", "item": "item_id", "category": "item_category_id", "group": "group_code"}
-BROAD_KEYS = ("shop", "category", "group")
 FOLDS = 5
 # A smoothed encoding adds this many imaginary rows with the overall mean label.
 SMOOTHING = 100
@@ -38,17 +37,11 @@ FORMULAS = {
     "expanding": "try_divide({key}_sum_before, {key}_n_before)",
 }
 
-# Windows over the rows of a key value. The ordered ones are listed under their totals' suffixes.
-_ALL_ROWS = "partition by {key}"
-_EARLIER_PERIODS = (
-    f"{_ALL_ROWS} order by {PERIOD} range between unbounded preceding and 1 preceding"
-)
-_FROM_FIRST_ROW = _ALL_ROWS + " order by {order} rows between unbounded preceding and"
-_ORDERED_SCOPES = {
-    "_before": f"{_FROM_FIRST_ROW} 1 preceding",
-    "": f"{_FROM_FIRST_ROW} unbounded following",
-    "_in_fold": f"{_ALL_ROWS}, fold",
-}
+# Windows over a key value's rows: what follows ``partition by KEY``.
+_ALL_ROWS = ""
+_SAME_FOLD = ", fold"
+_EARLIER_PERIODS = f" order by {PERIOD} range between unbounded preceding and 1 preceding"
+_EARLIER_ROWS = " order by {} rows between unbounded preceding and 1 preceding"
 
 
 class EncodingScore(NamedTuple):
@@ -81,10 +74,9 @@ def label_stats(rows: DataFrame, keys: Mapping[str, str]) -> DataFrame:
 def with_key_means(targets: DataFrame, grid: Grid) -> DataFrame:
     """Add ``KEY_mean`` for each key: its mean label in the grid, null for an unseen value."""
     items = grid.rows.groupBy("item_id").agg(F.avg(LABEL).alias("item_mean"))
-    means = label_stats(grid.rows, _columns_of(BROAD_KEYS)).selectExpr(
-        "key_name", "key_value", "label_mean as mean"
-    )
-    return _join_per_key(join_to_targets(targets, grid.groups, items), means, by=())
+    keys = {key: column for key, column in KEYS.items() if key != "item"}
+    means = label_stats(grid.rows, keys).selectExpr("key_name", "key_value", "label_mean as mean")
+    return _join_per_key(join_to_targets(targets, grid.groups, items), means, keys, by=[])
 
 
 def encode(
@@ -99,10 +91,21 @@ def encode(
     """
     if unknown := set(methods) - set(FORMULAS):
         raise ValueError(f"unknown encoding methods: {sorted(unknown)}")
-    if {"kfold", "expanding"}.isdisjoint(methods):
-        rows = _with_totals(grid.rows, _ALL_ROWS, by=())
-    else:
-        rows = _with_ordered_totals(grid, folds, running="expanding" in methods)
+    rows, windows, slices = grid.rows, {"": _ALL_ROWS}, []
+    if "kfold" in methods or "expanding" in methods:
+        fold = contiguous_fold("row_index", grid.n_rows, folds)
+        rows = grid.numbered_rows.withColumn("fold", fold)
+        windows, slices = windows | {"_in_fold": _SAME_FOLD}, ["fold"]
+    broad = _broad_keys(grid)
+    totals = _slice_totals(rows, broad, windows, slices)
+    if "expanding" in methods:
+        # Folds follow the row order, so one sort serves all of an item's windows.
+        windows = {"_before": _EARLIER_ROWS.format("fold, row_index")} | windows
+    rows = _with_narrow_totals(rows, broad, windows)
+    if "expanding" in methods:
+        rows = _with_running_totals(rows, broad, grid)
+    if set(methods) != {"expanding"}:
+        rows = _join_per_key(rows, totals, broad, slices)
     mean = sql_double(grid.label_mean)
     values = {"label": LABEL, "mean": mean, "smoothing": sql_double(smoothing)}
     return rows.selectExpr(
@@ -127,7 +130,10 @@ def encode_past_only(grid: Grid, smoothing: float = SMOOTHING) -> DataFrame:
         "mean": f"try_element_at(cast(map({means}) as map<int, double>), {PERIOD})",
         "smoothing": sql_double(smoothing),
     }
-    return _with_totals(grid.rows, _EARLIER_PERIODS, by=[PERIOD]).selectExpr(
+    broad, windows = _broad_keys(grid), {"": _EARLIER_PERIODS}
+    totals = _slice_totals(grid.rows, broad, windows, [PERIOD])
+    rows = _with_narrow_totals(grid.rows, broad, windows)
+    return _join_per_key(rows, totals, broad, [PERIOD]).selectExpr(
         *grid.columns,
         *(f"{FORMULAS['smooth'].format(key=key, **values)} as {key}_enc" for key in KEYS),
     )
@@ -170,86 +176,70 @@ def keep_encodings(encoded: DataFrame, choice: Mapping[str, str]) -> DataFrame:
     return kept.drop(*(f"{key}_{method}" for key in KEYS for method in FORMULAS))
 
 
-def _with_totals(rows: DataFrame, window: str, by: Sequence[str]) -> DataFrame:
-    """Add ``KEY_n`` and ``KEY_sum`` for each key, over a window on the columns ``by``."""
-    scopes = {"": window}
-    return _join_per_key(_with_item_totals(rows, scopes), _broad_totals(rows, scopes, by), by)
-
-
-def _with_ordered_totals(grid: Grid, folds: int, running: bool) -> DataFrame:
-    """Add each key's totals in all ``_ORDERED_SCOPES``; those before a row only if ``running``.
-
-    The slices are task-sized blocks, cut again by the folds. For a broad key, what lies before a
-    row is the earlier slices plus the row's predecessors in its own slice. Only the latter needs a
-    shuffle of the grid, and all keys share it.
-    """
-    block_rows = max(1, math.ceil(grid.n_rows / grid.tasks))
-    slices = {
-        "fold": contiguous_fold("row_index", grid.n_rows, folds),
-        "block": F.expr(f"int(row_index div {block_rows})"),
-    }
-    rows = grid.numbered_rows.withColumns(slices)
-    totals = _broad_totals(rows, _ORDERED_SCOPES, list(slices))
-    rows = _with_item_totals(rows, _ORDERED_SCOPES)
-    if not running:
-        return _join_per_key(rows, totals, list(slices))
-    in_slice = {"_in_slice": _ORDERED_SCOPES["_before"]}
-    rows = rows.repartitionById(grid.tasks, "block")
-    for key in BROAD_KEYS:
-        rows = _with_windows(rows, f"{key}_", in_slice, f"{KEYS[key]}, block, fold", "row_index")
-    names = [f"{key}_{total}" for key in BROAD_KEYS for total in ("n", "sum")]
-    return _join_per_key(rows, totals, list(slices)).withColumns(
-        {f"{name}_before": F.expr(f"{name}_before + {name}_in_slice") for name in names}
-    )
+def _broad_keys(grid: Grid) -> dict[str, str]:
+    """The keys of which one value may hold too many rows for a task."""
+    return {key: column for key, column in KEYS.items() if key != "item" or not grid.has_few_shops}
 
 
-def _with_item_totals(rows: DataFrame, scopes: Mapping[str, str]) -> DataFrame:
-    return _with_windows(rows, "item_", scopes, "item_id", "fold, row_index")
+def _window_totals(
+    key: str, windows: Mapping[str, str], count: str, label: str, prefix: str = ""
+) -> list[str]:
+    """SQL for the row count ``n`` and the label ``sum`` over each window, with its suffix."""
+    return [
+        f"coalesce(sum({value}) over (partition by {key}{window}), 0) as {prefix}{name}{suffix}"
+        for suffix, window in windows.items()
+        for name, value in (("n", count), ("sum", label))
+    ]
 
 
-def _broad_totals(rows: DataFrame, scopes: Mapping[str, str], by: Sequence[str]) -> DataFrame:
-    """One row per broad key value and slice, with the value's totals in each scope."""
-    slices = key_totals(rows, _columns_of(BROAD_KEYS), by)
-    tallies = ("n_rows", "label_sum")
-    return _with_windows(
-        slices, "", scopes, "key_name, key_value", ", ".join(by), tallies
-    ).drop(*tallies)
+def _with_narrow_totals(
+    rows: DataFrame, broad: Mapping[str, str], windows: Mapping[str, str]
+) -> DataFrame:
+    """Add the totals of the keys that are not broad, by windows over the rows themselves."""
+    for key in KEYS.keys() - broad.keys():
+        rows = rows.selectExpr("*", *_window_totals(KEYS[key], windows, "1", LABEL, f"{key}_"))
+    return rows
 
 
-def _with_windows(
-    rows: DataFrame,
-    prefix: str,
-    scopes: Mapping[str, str],
-    key: str,
-    order: str,
-    tallies: tuple[str, str] = ("1", LABEL),
+def _slice_totals(
+    rows: DataFrame, keys: Mapping[str, str], windows: Mapping[str, str], by: Sequence[str]
 ) -> DataFrame:
-    """Add the row count ``n`` and the label ``sum`` over each window, named after its suffix."""
-    return rows.selectExpr(
-        "*",
-        *(
-            f"coalesce(sum({tally}) over ({window.format(key=key, order=order)}), 0)"
-            f" as {prefix}{name}{suffix}"
-            for suffix, window in scopes.items()
-            for name, tally in zip(("n", "sum"), tallies)
-        ),
-    )
+    """One row per key value and slice, with the value's totals over each window."""
+    totals = _window_totals("key_name, key_value", windows, "n_rows", "label_sum")
+    return key_totals(rows, keys, by).selectExpr("key_name", "key_value", *by, *totals)
 
 
-def _columns_of(keys: Sequence[str]) -> dict[str, str]:
-    return {key: KEYS[key] for key in keys}
+def _with_running_totals(rows: DataFrame, keys: Mapping[str, str], grid: Grid) -> DataFrame:
+    """Add each key's totals over all earlier rows, with one shuffle of the grid for all keys.
 
-
-def _join_per_key(rows: DataFrame, lookup: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the lookup's columns once per broad key, prefixed by its name. Null matches null."""
+    Each task gets one block of consecutive rows. Ahead of them it gets, per key value, an opening
+    row that carries the totals of all earlier blocks, so nothing has to be joined or broadcast.
+    """
+    block_rows = max(1, math.ceil(grid.n_rows / grid.tasks))
+    rows = rows.withColumn("block", F.expr(f"int(row_index div {block_rows})"))
+    opening = _slice_totals(rows, keys, {"_carried": _EARLIER_ROWS.format("block")}, ["block"])
+    blocks = rows.unionByName(opening, allowMissingColumns=True)
+    blocks = blocks.repartitionById(grid.tasks, "block")
+    window = {"_before": ", block" + _EARLIER_ROWS.format("row_index nulls first")}
+    for key, column in keys.items():
+        count = f"if(key_name = '{key}', n_carried, int(key_name is null))"
+        label = f"if(key_name = '{key}', sum_carried, {LABEL})"
+        value = f"coalesce(key_value, {column})"
+        blocks = blocks.selectExpr("*", *_window_totals(value, window, count, label, f"{key}_"))
+    return blocks.where("key_name is null")
+
+
+def _join_per_key(
+    rows: DataFrame, lookup: DataFrame, keys: Mapping[str, str], by: Sequence[str]
+) -> DataFrame:
+    """Add the lookup's columns once per key, prefixed by its name. Null matches null."""
     lookup = as_lookup(lookup)
-    for key in BROAD_KEYS:
+    for key, column in keys.items():
         of_key = lookup.where(f"key_name = '{key}'").selectExpr(
-            *(f"{column} as {key}_{column}" for column in lookup.columns if column != "key_name")
+            *(f"{name} as {key}_{name}" for name in lookup.columns if name != "key_name")
         )
-        same = [f"{KEYS[key]} <=> {key}_key_value", *(f"{c} = {key}_{c}" for c in by)]
+        same = [f"{column} <=> {key}_key_value", *(f"{name} = {key}_{name}" for name in by)]
         rows = rows.join(of_key, F.expr(" and ".join(same)), "left")
-        rows = rows.drop(*(f"{key}_{column}" for column in ("key_value", *by)))
     return rows
 
 

@@ -1,9 +1,9 @@
 """The training grid: each month's active shops times its active items, labelled with units.
 
-The grid is mostly zeros and several times larger than the sales it comes from, so it is neither
-stored nor joined to them. What is stored is one row per item and month, which carries that item's
-non-zero labels. Those rows are partitioned by item and then expanded in place by the month's shops.
-Everything that works per item or per pair, such as lags, therefore needs no shuffle of the grid.
+The grid is mostly zeros and several times larger than the sales it comes from, so it is not joined
+to them. The sales become one row per item and month, which carries that item's non-zero labels.
+Those rows are partitioned by item and then expanded in place by the month's shops. Everything that
+works per item or per pair, such as lags, therefore needs no shuffle of the grid.
 """
 
 import math
@@ -22,10 +22,11 @@ from shelfcast.operators.skew import list_in_shops
 from shelfcast.schema import CELL, LABEL, PAIR, PERIOD
 from shelfcast.sources.scratch import materialize
 
-ROWS_PER_TASK = 4_000_000
-# Up to this many shops in a month, the shops are broadcast and an item's labels travel as one map.
-# Beyond it, both are joined.
-MAX_SHOPS_PER_MAP = 2_000
+ROWS_PER_TASK = 500_000
+MAX_TASKS_PER_CORE = 32
+# Up to this many shops in a month, the shops are broadcast and one task holds an item's rows.
+# Beyond it, shops and labels are joined and an item is spread like any other key.
+FEW_SHOPS = 2_000
 
 
 class Month(NamedTuple):
@@ -88,11 +89,20 @@ class Grid:
         """The mean label, zeros included; 0 for an empty grid."""
         return sum(month.label_sum for month in self.months) / max(self.n_rows, 1)
 
+    @property
+    def has_few_shops(self) -> bool:
+        return all(month.n_shops <= FEW_SHOPS for month in self.months)
+
     @cached_property
     def tasks(self) -> int:
-        """How many partitions the rows need. Spark would size them by the unexpanded bytes."""
-        cores = self.cells.sparkSession.sparkContext.defaultParallelism
-        return max(cores, math.ceil(self.n_rows / ROWS_PER_TASK))
+        """How many partitions the rows need; Spark would size them by the unexpanded bytes.
+
+        Small tasks sort in memory. A huge grid gets larger ones rather than millions of them.
+        """
+        spark = self.cells.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        most = max(cores * MAX_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return min(cores * max(1, math.ceil(self.n_rows / ROWS_PER_TASK / cores)), most)
 
     @property
     def columns(self) -> list[str]:
@@ -102,8 +112,7 @@ class Grid:
     @cached_property
     def rows(self) -> DataFrame:
         """Every period, shop and item of the grid with its label, partitioned by item."""
-        items = self._item_months(self.cells.repartition(self.tasks, "item_id"))
-        return self._expand(items, self.shop_months).select(self.columns)
+        return self._expand(self._item_months(), self.shop_months).select(self.columns)
 
     @cached_property
     def numbered_rows(self) -> DataFrame:
@@ -112,8 +121,7 @@ class Grid:
         A month is a full product, so a position follows from the ranks of shop and item. Only the
         item-months are sorted, never the grid.
         """
-        items = self._item_months(self.cells.repartition(self.tasks, "item_id"))
-        items, _ = with_row_index(items, [PERIOD, "item_id"], "item_index")
+        items, _ = with_row_index(self._item_months(), [PERIOD, "item_id"], "item_index")
         # The item index runs on from month to month, so it already counts one shop of each.
         other_shops = accumulate((month.n_rows - month.n_items for month in self.months), initial=0)
         starts = local_frame(
@@ -123,35 +131,35 @@ class Grid:
         )
         shop_rank = f"row_number() over (partition by {PERIOD} order by shop_id) - 1"
         shops = self.shop_months.selectExpr("*", f"{shop_rank} as shop_rank")
-        items = items.repartition(self.tasks, "item_id").join(F.broadcast(starts), PERIOD)
+        items = self._spread(items).join(F.broadcast(starts), PERIOD)
         return self._expand(items, shops).selectExpr(
             *self.columns, "earlier_rows + shop_rank * n_items + item_index as row_index"
         )
 
     def scoring_rows(self, targets: DataFrame, period: int) -> DataFrame:
         """Each distinct target pair as a row of ``period`` with the placeholder label 0."""
-        pairs = targets.select(*PAIR).distinct().repartition(self.tasks, "item_id")
+        pairs = self._spread(targets.select(*PAIR).distinct())
         rows = pairs.selectExpr(f"{period} as {PERIOD}", *PAIR, f"0 as {LABEL}")
         return self._with_groups(rows).select(self.columns)
 
-    @property
-    def _labels_fit_a_map(self) -> bool:
-        return all(month.n_shops <= MAX_SHOPS_PER_MAP for month in self.months)
-
-    def _item_months(self, cells: DataFrame) -> DataFrame:
-        if not self._labels_fit_a_map:
-            return self._with_groups(cells.select(PERIOD, "item_id").distinct())
-        labels = f"map_from_entries(collect_list(if({LABEL} > 0, struct(shop_id, {LABEL}), null)))"
-        return self._with_groups(
-            cells.groupBy("item_id", PERIOD).agg(F.expr(f"{labels} as labels"))
-        )
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Partition by item, or by the whole key if an item's rows have no proven bound."""
+        keys = ["item_id"] if self.has_few_shops else [key for key in CELL if key in rows.columns]
+        return rows.repartition(self.tasks, *keys)
+
+    def _item_months(self) -> DataFrame:
+        if not self.has_few_shops:
+            return self._spread(self._with_groups(self.cells.select(PERIOD, "item_id").distinct()))
+        sold = f"if({LABEL} > 0, struct(shop_id, {LABEL}), null)"
+        labels = F.expr(f"map_from_entries(collect_list({sold})) as labels")
+        return self._with_groups(self._spread(self.cells).groupBy("item_id", PERIOD).agg(labels))
 
     def _expand(self, item_months: DataFrame, shop_months: DataFrame) -> DataFrame:
-        if self._labels_fit_a_map:
-            label = F.expr("coalesce(try_element_at(labels, shop_id), 0)")
-            return item_months.join(F.broadcast(shop_months), PERIOD).withColumn(LABEL, label)
-        rows = list_in_shops(item_months, shop_months, [PERIOD])
-        return rows.join(self.cells, CELL, "left").fillna(0, LABEL)
+        if not self.has_few_shops:
+            rows = list_in_shops(item_months, shop_months, [PERIOD])
+            return rows.join(self.cells, CELL, "left").fillna(0, LABEL)
+        label = F.expr("coalesce(try_element_at(labels, shop_id), 0)")
+        return item_months.join(F.broadcast(shop_months), PERIOD).withColumn(LABEL, label)
 
     def _with_groups(self, rows: DataFrame) -> DataFrame:
         return rows if self.groups is None else rows.join(self.groups, "item_id", "left")

@@ -35,7 +35,16 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     and would shuffle the other side on a handful of hot keys. Beyond the size limit the frame is
     stored instead, and the join becomes a shuffle whose hot partitions adaptive execution splits.
     """
+    return _lookup(frame, fetch_if_small(frame))
+
+
+def as_lookup_unless_empty(frame: DataFrame) -> DataFrame | None:
+    """``as_lookup``, or None for a frame without rows, so that the join can be left out."""
     rows = fetch_if_small(frame)
+    return _lookup(frame, rows) if rows is None or rows.num_rows else None
+
+
+def _lookup(frame: DataFrame, rows: pa.Table | None) -> DataFrame:
     if rows is None:
         return materialize(frame, "lookup")
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.lookups import as_lookup
+from shelfcast.operators.lookups import as_lookup, as_lookup_unless_empty
 from shelfcast.schema import PAIR
 
 MAX_TARGETS_PER_LANE = 10_000
@@ -15,8 +15,7 @@ ITEM_LANES = 64
 def large_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """A lookup of the keys with more than ``limit`` rows and their ``n_rows``; None if none has."""
     sizes = frame.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    large = as_lookup(sizes.where(f"n_rows > {limit}").dropna())
-    return None if large.isEmpty() else large
+    return as_lookup_unless_empty(sizes.where(f"n_rows > {limit}").dropna())
 
 
 def join_to_targets(targets: DataFrame, *tables: DataFrame) -> DataFrame:

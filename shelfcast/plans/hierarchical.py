@@ -117,7 +117,7 @@ def additive_series_forecast(
 def additive_forecast_intervals(
     spark: SparkSession, input_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
-    """Give those fits 80% intervals, which for next month allow for further changes of trend."""
+    """Give the bending-trend fits 80% intervals that allow for noise and for further bends."""
     series = panels.company_and_shop_series(Job(spark, input_dir).sales, timeline)
     return additive.decompose(series, timeline).drop("trend", "seasonal")
 

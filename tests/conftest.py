@@ -66,5 +66,5 @@ def as_if_large(configure, monkeypatch):
     )
     monkeypatch.setattr("shelfcast.operators.lookups.MAX_BROADCAST_ROWS", 2)
     monkeypatch.setattr("shelfcast.operators.medians.MAX_SORTED_GROUP_ROWS", 3)
-    monkeypatch.setattr("shelfcast.operators.grid.MAX_SHOPS_PER_MAP", 2)
+    monkeypatch.setattr("shelfcast.operators.grid.FEW_SHOPS", 2)
     monkeypatch.setattr("shelfcast.models.tasks.FAN_IN", 2)

@@ -74,6 +74,12 @@ def test_the_grid_is_not_shuffled_once_it_is_expanded(spark, odd_dir, plan_of, j
     assert "Window" in after_expansion and "Exchange" not in after_expansion
 
 
+def test_running_means_shuffle_the_grid_once_and_join_nothing_to_it(spark, odd_dir, plan_of):
+    plan = plan_of(features.target_encode_expanding(spark, odd_dir))
+    after_expansion, _ = re.split(r"BroadcastHashJoin .* Inner", plan, maxsplit=1)
+    assert after_expansion.count("Exchange") == 1 and "Join" not in after_expansion
+
+
 def test_price_extremes_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(cleaning.item_price_review(spark, odd_dir))
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2
