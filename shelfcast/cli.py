@@ -31,6 +31,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with the job's docstring as help and its parameters as options."""
     parser = argparse.ArgumentParser("shelfcast", description="Retail demand forecasting on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, function in jobs().items():

@@ -81,7 +81,9 @@ class TreeEnsemble:
     trees: list[Tree] = field(default_factory=list)
 
     def bins(self, inputs: np.ndarray) -> np.ndarray:
-        return np.array([np.searchsorted(e, x) for e, x in zip(self.edges, inputs.T)], np.uint8)
+        """``[feature, row]``: how many of the feature's edges lie below the row's value."""
+        columns = zip(self.edges, np.ascontiguousarray(inputs.T))
+        return np.stack([(x > edges[:, None]).sum(axis=0, dtype=np.uint8) for edges, x in columns])
 
     def predict_bins(self, bins: np.ndarray) -> np.ndarray:
         outputs = np.full(bins.shape[1], self.base)
@@ -115,6 +117,7 @@ class BoostedTrees:
             raise ValueError("max_bins must be between 2 and 256")
 
     def fit(self, examples: Examples, before: int) -> TreeEnsemble:
+        """Per batch of trees: one pass for each level and one for the leaf values."""
         model = TreeEnsemble(self._bin_edges(examples, before), examples.label_mean(before))
         for first in range(0, self.n_trees, self.trees_per_batch):
             numbers = range(first, min(first + self.trees_per_batch, self.n_trees))
@@ -131,6 +134,7 @@ class BoostedTrees:
         return model
 
     def drawn_features(self, tree: int, n_features: int) -> np.ndarray:
+        """The features that a tree may split on."""
         count = max(1, round(self.feature_fraction * n_features))
         return np.sort(np.random.default_rng([self.seed, tree]).permutation(n_features)[:count])
 

@@ -111,11 +111,15 @@ class Examples:
 
 
 class Model(Protocol):
+    """What a learner returns."""
+
     def score(self, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
         """Add the model's output on ``features`` as the column ``name``."""
 
 
 class Learner(Protocol):
+    """Anything that the walk-forward can train. Its ``repr`` should state its settings."""
+
     def fit(self, examples: Examples, before: int) -> Model:
         """Train on the examples of earlier stages, of which there must be some."""
 

@@ -65,6 +65,7 @@ class Grid:
 
     @classmethod
     def from_sales(cls, sales: DataFrame, groups: DataFrame | None = None) -> "Grid":
+        """Aggregate the sales once. A shop or item is active in a period if it has any row."""
         cells = materialize(cell_labels(sales), "cells")
         return cls(cells, as_lookup(cells.select(PERIOD, "shop_id").distinct()), groups)
 

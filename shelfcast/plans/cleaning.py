@@ -34,6 +34,11 @@ def parse_sale_dates(
     return quality.date_parts(Job(spark, input_dir).sales, timeline)
 
 
+def invalid_sale_dates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List each date text that names no day with its row count, so that its source can be fixed."""
+    return quality.invalid_dates(Job(spark, input_dir).sales)
+
+
 def repeated_sales_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the sales records that were delivered more than once and so inflate every total."""
     return quality.repeated_records(Job(spark, input_dir).sales)
@@ -70,6 +75,12 @@ def flag_outlier_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     return repair.suspect_cells(Job(spark, input_dir).sales)
 
 
+def unmatched_flags(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the flags that a repair would ignore, because their row or their field is unknown."""
+    job = Job(spark, input_dir)
+    return repair.unmatched_flags(job.sales, job.flags)
+
+
 def repair_flagged_sales(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

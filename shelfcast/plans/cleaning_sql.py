@@ -39,6 +39,9 @@ SALE_DATE_PARTS = f"""
            (loaded_at::date - sale_day)::int days_to_load
     from ({DATED_SALES})"""
 
+INVALID_SALE_DATES = f"""
+    select sale_date, count(*) n_rows from ({DATED_SALES}) where sale_day is null group by all"""
+
 REPEATED_SALES_ROWS = """
     select min(row_id) first_row_id, date_block_num, shop_id, item_id, count(*) n_copies,
            (count(*) - 1) * coalesce(item_cnt_day, 0) extra_units
@@ -88,6 +91,14 @@ SUSPECT_CELLS = """
            median(item_cnt_day) over (partition by item_id) item_median
     from daily_sales qualify item_cnt_day > 20 and item_cnt_day > 10 * item_median"""
 
+UNMATCHED_FLAGS = """
+    select row_id, field_name,
+           case when row_id not in (select row_id from daily_sales) then 'unknown_row'
+                when (field_name in ('item_price', 'item_cnt_day')) is not true then 'unknown_field'
+           end problem,
+           count(*) n_flags
+    from flagged_cells group by all having problem is not null"""
+
 REPAIRED_SALES_WITH_DATES = """
     with marked as (
         select *,

@@ -18,6 +18,7 @@ from shelfcast.operators.lookups import local_frame
 from shelfcast.operators.ordering import contiguous_fold
 from shelfcast.plans.job import Job
 from shelfcast.schema import CELL, LABEL, PERIOD
+from shelfcast.sources.scratch import short_lived_tables
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 log = logging.getLogger(__name__)
@@ -144,12 +145,13 @@ def scaled_features(
 
 def stored_features(job: Job, timeline: Timeline, past_only: bool = False) -> DataFrame:
     """Build and store the features, and report the encoding chosen for each key."""
-    rows, scores = build_features(
-        job.sales, job.flags, job.targets, job.item_groups, timeline, past_only
-    )
+    inputs = job.sales, job.flags, job.targets, job.item_groups
+    with short_lived_tables(job.spark):
+        rows, scores = build_features(*inputs, timeline, past_only)
+        table = job.store("features", rows)
     log.info("chosen encodings: %s", {s.key_name: s.method for s in scores if s.is_best})
     job.report("encodings", local_frame(job.spark, scores, ENCODING_SCORE_DDL).coalesce(1))
-    return job.store("features", rows)
+    return table
 
 
 class ScaledFeatures:

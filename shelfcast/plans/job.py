@@ -3,8 +3,7 @@
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.catalog import item_groups
 from shelfcast.operators.quality import invalid_dates
@@ -40,11 +39,10 @@ class Job(Inputs):
 
     def check_dates(self) -> None:
         """List the sale dates that are not valid in the report ``invalid_dates``."""
-        found = Observation()
-        dates = invalid_dates(self.sales).observe(found, F.sum("n_rows").alias("rows"))
-        path = self.report("invalid_dates", dates)
-        if rows := found.get.get("rows"):
-            log.warning("%d sales rows have an invalid date; see %s", rows, path)
+        path = self.report("invalid_dates", invalid_dates(self.sales))
+        listed = self.spark.read.csv(path, "sale_date string", header=True)
+        if not listed.isEmpty():
+            log.warning("some sales rows have an invalid date; see %s", path)
 
     def report(self, name: str, rows: DataFrame) -> str:
         """Write rows for people to read, as headered CSV, and return the path."""

@@ -4,7 +4,7 @@ A *period* is a month number (``date_block_num``), a *pair* is a shop with an it
 pair in one period, and a *target* is a request to forecast a pair.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 PERIOD = "date_block_num"
@@ -14,8 +14,8 @@ CELL = [PERIOD, *PAIR]
 # Two sales rows that agree in these columns are copies of one record.
 SALES_RECORD = ["sale_date", *CELL, "item_price", "item_cnt_day"]
 
-# Columns that CSV headers usually spell differently.
-CSV_SPELLINGS = {"sale_date": "date", "id": "ID"}
+# Columns that files often spell differently. CSV output uses these spellings.
+FILE_SPELLINGS = {"sale_date": "date", "id": "ID"}
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,17 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {sql_type}" for column, sql_type in self.columns.items())
 
+    def bind(self, fields: Sequence[str]) -> dict[str, str]:
+        """Match a file's fields to the columns they hold, in table order; others are ignored."""
+        columns = {}
+        for column in self.columns:
+            field = column if column in fields else FILE_SPELLINGS.get(column)
+            if field in fields:
+                columns[field] = column
+            elif column not in self.optional:
+                raise ValueError(f"{self.name} lacks the column {column}; it has {list(fields)}")
+        return columns
+
 
 SALES = Table(
     ("daily_sales", "sales_train"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.schema import CSV_SPELLINGS, Table
+from shelfcast.schema import FILE_SPELLINGS, Table
 from shelfcast.sources.folders import published
 
 # Standard CSV: a quote is escaped by doubling it, and spaces are part of the value.
@@ -27,7 +27,7 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=table.has_free_text)
     header = reader.csv(path).columns
-    columns = _columns_in(header, table, path)
+    columns = table.bind(header)
     types = {field: table.columns[column] for field, column in columns.items()}
     ddl = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in header)
     values = (
@@ -40,16 +40,4 @@ def read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def write_csv_table(frame: DataFrame, path: str) -> None:
     """Write a folder of headered CSV files from which any text reads back unchanged."""
     with published(frame.sparkSession, path) as draft:
-        frame.withColumnsRenamed(CSV_SPELLINGS).write.csv(draft, **CSV_DIALECT)
-
-
-def _columns_in(header: list[str], table: Table, path: str) -> dict[str, str]:
-    """The header fields that hold the table's columns, each with its column, in table order."""
-    columns = {}
-    for column in table.columns:
-        field = column if column in header else CSV_SPELLINGS.get(column)
-        if field in header:
-            columns[field] = column
-        elif column not in table.optional:
-            raise ValueError(f"{path} lacks the column {column}; its header is {header}")
-    return columns
+        frame.withColumnsRenamed(FILE_SPELLINGS).write.csv(draft, **CSV_DIALECT)

@@ -58,15 +58,26 @@ def write_bytes(spark: SparkSession, path: str, content: bytes, tail: Sequence[s
                 source.transferTo(target)
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder that goes away when the application ends."""
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    path = f"{parent}/{_unique_name(prefix)}"
     fs, location = _resolve(spark, path)
     fs.mkdirs(location)
     fs.deleteOnExit(location)
     return qualified(spark, path)
 
 
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Yield the path of a new, uniquely named folder that goes away when the block ends."""
+    path = f"{parent}/{_unique_name(prefix)}"
+    fs, location = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        fs.delete(location, True)
+
+
 @contextmanager
 def published(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, and rename it to ``path`` once the block has succeeded.
@@ -76,16 +87,15 @@ def published(spark: SparkSession, path: str) -> Iterator[str]:
     atomically.
     """
     parent, name = posixpath.split(qualified(spark, path))
-    token = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    draft = f"{parent}/_draft-{token}"
-    fs, draft_location = _resolve(spark, draft)
-    try:
+    with folder_for_block(spark, parent, "_draft") as draft:
         yield f"{draft}/{name}"
         if exists(spark, path):
-            _move(spark, path, f"{parent}/_previous/{name}-{token}")
+            _move(spark, path, f"{parent}/_previous/{_unique_name(name)}")
         _move(spark, f"{draft}/{name}", path)
-    finally:
-        fs.delete(draft_location, True)
+
+
+def _unique_name(prefix: str) -> str:
+    return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

@@ -21,7 +21,7 @@ class Inputs:
         self._entries = set(visible_names(spark, folder))
 
     def read(self, table: schema.Table) -> DataFrame:
-        """One table, in its declared types."""
+        """One table, in its declared types. A missing column raises."""
         entry = self._entry(table)
         if entry is None:
             raise FileNotFoundError(
@@ -30,7 +30,9 @@ class Inputs:
         path = f"{self.folder}/{entry}"
         if entry.endswith(".csv"):
             return read_csv_table(self.spark, path, table)
-        return self.spark.read.schema(table.ddl).parquet(path)
+        rows = self.spark.read.parquet(path)
+        bound = table.bind(rows.columns).items()
+        return rows.selectExpr(*(f"cast({f} as {table.columns[c]}) as {c}" for f, c in bound))
 
     def _entry(self, table: schema.Table) -> str | None:
         entries = (f"{name}.{kind}" for name in table.names for kind in ("parquet", "csv"))
@@ -40,16 +42,15 @@ class Inputs:
     def sales(self) -> DataFrame:
         """The daily sales. Jobs scan them several times, so CSV is parsed once and stored.
 
-        In CSV without ``row_id``, rows are labelled by position; without ``loaded_at``, it is null.
+        Without ``row_id``, rows are labelled by position; without ``loaded_at``, it is null.
         """
         sales = self.read(schema.SALES)
-        if self._entry(schema.SALES).endswith(".parquet"):
-            return sales
         if "loaded_at" not in sales.columns:
             sales = sales.selectExpr("*", "cast(null as timestamp_ntz) as loaded_at")
         if "row_id" not in sales.columns:
             return with_file_position(sales, "row_id")
-        return materialize(sales, "sales")
+        is_csv = self._entry(schema.SALES).endswith(".csv")
+        return materialize(sales, "sales") if is_csv else sales
 
     @cached_property
     def flags(self) -> DataFrame:

@@ -3,24 +3,35 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.folders import new_temporary_folder
+from shelfcast.sources.folders import folder_for_block, folder_until_exit
 
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
+    return _unused_path(_run_folder(spark), purpose)
+
+
+def _unused_path(folder: str, purpose: str) -> str:
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _run_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _run_folders:
-            _run_folders[application] = new_temporary_folder(
-                spark, checkpoint_folder(spark), "shelfcast"
-            )
-    return f"{_run_folders[application]}/{purpose}-{uuid.uuid4().hex[:12]}"
+            shared = checkpoint_folder(spark)
+            _run_folders[application] = folder_until_exit(spark, shared, "shelfcast")
+        return _run_folders[application]
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -40,11 +51,22 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     The table outlives any executor and cuts the lineage. Later steps read only the columns they
     need, and Spark knows the table's real size when it chooses between broadcast and shuffle.
     """
-    path = scratch_path(frame.sparkSession, purpose)
+    path = _unused_path(_table_folder.get() or _run_folder(frame.sparkSession), purpose)
     write_parquet(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes inside the block as soon as the block ends."""
+    with folder_for_block(spark, _run_folder(spark), "tables") as folder:
+        outer = _table_folder.set(folder)
+        try:
+            yield
+        finally:
+            _table_folder.reset(outer)
+
+
 def write_parquet(frame: DataFrame, path: str) -> None:
     """Write a new table. One without text skips dictionaries: twice as fast and hardly larger."""
     has_text = any(kind == "string" for _, kind in frame.dtypes)

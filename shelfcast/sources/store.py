@@ -52,6 +52,8 @@ class Store:
     @contextmanager
     def commit(self, name: str) -> Iterator[Commit]:
         """All that is written inside the block becomes visible when it ends without an error."""
+        if self.has(name):
+            raise FileExistsError(f"{self.folder} already has a commit named {name!r}")
         with self._next_commit(quote(name, safe="")) as commit:
             yield commit
 

@@ -34,6 +34,7 @@ def track_monthly_labels(
 
 
 def current_monthly_labels(store: Store) -> DataFrame:
+    """One row per cell that has arrived so far."""
     return store.latest("cells", CELL)
 
 
@@ -57,6 +58,7 @@ def track_shop_days(
 
 
 def current_shop_days(store: Store) -> DataFrame:
+    """One row per shop and day of sale that has arrived so far."""
     return store.latest("shop_days", _SHOP_DAY)
 
 

@@ -82,6 +82,8 @@ def test_compaction_changes_no_table_and_forgets_no_name(spark, tmp_path):
     assert rows_of(store.latest("keyed", ["key"])) == [(1, "a"), (2, None), (3, "c")]
     assert rows_of(store.rows("appended")) == [(1, "a"), (2, None), (2, "b"), (3, "c")]
     assert store.has("first/one") and store.has("second_one") and not store.has("one")
+    with pytest.raises(FileExistsError):
+        commit("first/one", [])
 
 
 def test_each_delivered_file_is_loaded_once_however_old(spark, tmp_path, configure, monkeypatch):

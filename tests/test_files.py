@@ -3,7 +3,10 @@
 import logging
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +18,12 @@ from shelfcast.sources import forecast_files
 from shelfcast.sources.csv_tables import read_csv_table, write_csv_table
 from shelfcast.sources.folders import published, write_bytes
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.scratch import checkpoint_folder, scratch_path
+from shelfcast.sources.scratch import (
+    checkpoint_folder,
+    materialize,
+    scratch_path,
+    short_lived_tables,
+)
 from tests.support import assert_same_rows, csv_lines, given_tables, rows_of, run_sql
 
 SALES_CSV = """item_cnt_day,till,item_id,date,shop_id,item_price,date_block_num
@@ -37,6 +45,17 @@ def test_columns_are_bound_by_name_and_rows_labelled_by_position(spark, tmp_path
         inputs.read(schema.TARGETS)
 
 
+def test_parquet_columns_are_checked_and_widened(spark, tmp_path):
+    narrow = {"item_id": pa.array([3], pa.int16()), "ID": [1], "shop_id": [2]}
+    for name in ("forecast_targets", "item_catalog"):
+        pq.write_table(pa.table(narrow), tmp_path / f"{name}.parquet")
+    inputs = Inputs(spark, str(tmp_path))
+    assert inputs.targets.dtypes == list(schema.TARGETS.columns.items())
+    assert rows_of(inputs.targets) == [(1, 2, 3)]
+    with pytest.raises(ValueError, match="lacks the column item_name"):
+        inputs.read(schema.ITEMS)
+
+
 @pytest.mark.parametrize(
     ("files", "complaint"),
     [
@@ -135,6 +154,16 @@ def test_publishing_survives_a_stop_and_leaves_other_versions(spark, tmp_path, m
     assert sorted((tmp_path / "version=5").rglob("*")) == earlier
 
 
+def test_short_lived_tables_end_with_their_block(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with short_lived_tables(spark):
+        inner = materialize(earlier, "inner")
+        files = [Path(urlparse(url).path) for url in inner.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+    assert materialize(earlier, "later").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
