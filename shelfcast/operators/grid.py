@@ -19,7 +19,7 @@ from shelfcast.functions.units import clipped_units, training_label
 from shelfcast.operators.lookups import as_lookup, local_frame
 from shelfcast.operators.ordering import with_row_index
 from shelfcast.operators.skew import list_in_shops
-from shelfcast.schema import CELL, LABEL, PAIR, PERIOD
+from shelfcast.schema import CELL, ITEM_MONTH, LABEL, PAIR, PERIOD, SHOP_MONTH
 from shelfcast.sources.scratch import materialize
 
 ROWS_PER_TASK = 500_000
@@ -67,7 +67,7 @@ class Grid:
     def from_sales(cls, sales: DataFrame, groups: DataFrame | None = None) -> "Grid":
         """Aggregate the sales once. A shop or item is active in a period if it has any row."""
         cells = materialize(cell_labels(sales), "cells")
-        return cls(cells, as_lookup(cells.select(PERIOD, "shop_id").distinct()), groups)
+        return cls(cells, as_lookup(cells.select(SHOP_MONTH).distinct()), groups)
 
     def before(self, period: int) -> "Grid":
         """The part of the grid that lies before a period."""
@@ -122,7 +122,7 @@ class Grid:
         A month is a full product, so a position follows from the ranks of shop and item. Only the
         item-months are sorted, never the grid.
         """
-        items, _ = with_row_index(self._item_months(), [PERIOD, "item_id"], "item_index")
+        items, _ = with_row_index(self._item_months(), ITEM_MONTH, "item_index")
         # The item index runs on from month to month, so it already counts one shop of each.
         other_shops = accumulate((month.n_rows - month.n_items for month in self.months), initial=0)
         starts = local_frame(
@@ -150,7 +150,7 @@ class Grid:
 
     def _item_months(self) -> DataFrame:
         if not self.has_few_shops:
-            return self._spread(self._with_groups(self.cells.select(PERIOD, "item_id").distinct()))
+            return self._spread(self._with_groups(self.cells.select(ITEM_MONTH).distinct()))
         sold = f"if({LABEL} > 0, struct(shop_id, {LABEL}), null)"
         labels = F.expr(f"map_from_entries(collect_list({sold})) as labels")
         return self._with_groups(self._spread(self.cells).groupBy("item_id", PERIOD).agg(labels))

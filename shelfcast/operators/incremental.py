@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.units import clipped_units, training_label
 from shelfcast.operators.grid import Grid, in_target_shops
-from shelfcast.operators.lags import with_lags
+from shelfcast.operators.lags import LAGS, with_lags
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.panels import monthly_units
-from shelfcast.schema import CELL, LABEL, PERIOD
-from shelfcast.sources.scratch import materialize
+from shelfcast.schema import CELL, ITEM_MONTH, LABEL, PAIR, PERIOD, SHOP_MONTH
+from shelfcast.sources.scratch import materialize, short_lived_tables
 from shelfcast.sources.store import Commit, Store
 
-_SHOP_MONTH = [PERIOD, "shop_id"]
-
 
 def merge_monthly_units(store: Store, delivery: DataFrame, name: str) -> None:
     """Add a delivery's sales to the store's table ``monthly_units``, which is keyed by cell."""
     if not store.has(name):
-        with store.commit(name) as commit:
+        with store.commit(name) as commit, short_lived_tables(store.spark):
             _add_to_cells(store, commit, "monthly_units", monthly_units(delivery))
 
 
@@ -37,21 +35,15 @@ def refresh_lags(store: Store, delivery: DataFrame, targets: DataFrame, name: st
     if store.has(name):
         return
     added = in_target_shops(delivery, targets).groupBy(*CELL).agg(clipped_units().alias("units"))
-    with store.commit(name) as commit:
-        cells = _add_to_cells(store, commit, "cells", added)
-        shops = cells.select(*_SHOP_MONTH).distinct()
+    with store.commit(name) as commit, short_lived_tables(store.spark):
+        delivered = _labels(_add_to_cells(store, commit, "cells", added))
+        shops = delivered.select(*SHOP_MONTH).distinct()
         if store.is_empty:
-            commit.write("lags", _lag_rows(cells, commit.write("shop_months", shops)))
-            return
-        known_shops = store.rows("shop_months")
-        new_shops = commit.write("shop_months", shops.join(known_shops, _SHOP_MONTH, "left_anti"))
-        widened = F.broadcast(new_shops.select(PERIOD).distinct())
-        items = cells.unionByName(store.rows("cells").join(widened, PERIOD, "left_semi"))
-        items = materialize(items.select("item_id").distinct(), "changed-items")
-        untouched = store.latest("cells", CELL, among=items).join(cells, CELL, "left_anti")
-        item_cells = materialize(cells.unionByName(untouched), "cells")
-        rows = _lag_rows(item_cells, known_shops.unionByName(new_shops))
-        commit.write("lags", _changed(rows, store.latest("lags", CELL, among=items)))
+            rows = _lag_rows(delivered, commit.write("shop_months", shops))
+        else:
+            new_shops = shops.join(store.rows("shop_months"), SHOP_MONTH, "left_anti")
+            rows = _changed_rows(store, delivered, commit.write("shop_months", new_shops))
+        commit.write("lags", rows)
 
 
 def _add_to_cells(store: Store, commit: Commit, table: str, added: DataFrame) -> DataFrame:
@@ -63,13 +55,45 @@ def _add_to_cells(store: Store, commit: Commit, table: str, added: DataFrame) ->
     return commit.write(table, both.groupBy(*CELL).agg(F.sum("units").alias("units")))
 
 
-def _lag_rows(cells: DataFrame, shop_months: DataFrame) -> DataFrame:
-    labels = cells.select(*CELL, training_label(F.col("units")).alias(LABEL))
+def _labels(cells: DataFrame) -> DataFrame:
+    return cells.select(*CELL, training_label(F.col("units")).alias(LABEL))
+
+
+def _lag_rows(labels: DataFrame, shop_months: DataFrame) -> DataFrame:
     return with_lags(Grid(labels, as_lookup(shop_months)).rows, [LABEL])
 
 
-def _changed(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that ``stored`` lacks or holds with other values."""
-    values = f"array({', '.join(column for column in rows.columns if column not in CELL)})"
-    compared = rows.join(stored.selectExpr(*CELL, f"{values} as stored"), CELL, "left")
-    return compared.where(f"not stored <=> {values}").drop("stored")
+def _changed_rows(store: Store, delivered: DataFrame, new_shops: DataFrame) -> DataFrame:
+    """The rows that a delivery adds or alters, found without reading the stored lags.
+
+    A row is new if its shop or its item is new in its month. It is altered if its pair's label
+    changed in that month or one of the lags before it.
+    """
+    widened = F.broadcast(new_shops.select(PERIOD).distinct())
+    in_widened = store.rows("cells").join(widened, PERIOD, "left_semi")
+    items = delivered.select("item_id").union(in_widened.select("item_id")).distinct()
+    stored = store.latest("cells", CELL, among=materialize(items, "items"))
+    stored = materialize(_labels(stored), "stored-labels")
+
+    new_items = delivered.select(*ITEM_MONTH).distinct().join(stored, ITEM_MONTH, "left_anti")
+    reached = ", ".join(f"{PERIOD} + {lag}" for lag in (0, *LAGS))
+    altered = (
+        delivered.join(stored.withColumnRenamed(LABEL, "before"), CELL, "left")
+        .where(f"{LABEL} != coalesce(before, 0)")
+        .selectExpr(f"explode(array({reached})) as {PERIOD}", *PAIR)
+        .distinct()
+    )
+    labels = delivered.unionByName(stored.join(delivered, CELL, "left_anti"))
+    rows = _lag_rows(labels, store.rows("shop_months").unionByName(new_shops))
+    return _matching_any(
+        rows, new_shops, materialize(new_items, "new-items"), materialize(altered, "altered")
+    )
+
+
+def _matching_any(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
+    """The rows that match a row in at least one of some tables of distinct keys."""
+    marks = [f"_in_{number}" for number in range(len(key_sets))]
+    matched = rows
+    for mark, keys in zip(marks, key_sets):
+        matched = matched.join(keys.withColumn(mark, F.lit(True)), keys.columns, "left")
+    return matched.where(" or ".join(marks)).select(rows.columns)

@@ -98,9 +98,8 @@ def check_sales(
 def check_items(items: DataFrame, categories: DataFrame) -> DataFrame:
     """Count the items without a listed category."""
     listed = categories.selectExpr("item_category_id", "true as listed")
-    per_category = items.groupBy("item_category_id").count().join(
-        listed, "item_category_id", "left"
-    )
+    sizes = items.groupBy("item_category_id").count()
+    per_category = sizes.join(listed, "item_category_id", "left")
     return _tally(per_category, "sum(count)", {"no_category": "sum(if(listed, 0, count))"})
 
 
@@ -119,12 +118,8 @@ def check_requests(targets: DataFrame, template: DataFrame) -> DataFrame:
 
 def _tally(frame: DataFrame, checked: str, failures: Mapping[str, str]) -> DataFrame:
     """One row per check from whole-table aggregates, also when the table is empty."""
-    totals = frame.selectExpr(
-        *(
-            f"coalesce({total}, 0) as {name}"
-            for name, total in {"n_checked": checked, **failures}.items()
-        )
-    )
+    counts = {"n_checked": checked, **failures}
+    totals = frame.selectExpr(*(f"coalesce({n}, 0) as {name}" for name, n in counts.items()))
     rows = totals.unpivot("n_checked", list(failures), "check_name", "n_failed")
     return rows.select("check_name", "n_checked", "n_failed")
 

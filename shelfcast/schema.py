@@ -11,6 +11,8 @@ PERIOD = "date_block_num"
 LABEL = "item_cnt_month"
 PAIR = ["shop_id", "item_id"]
 CELL = [PERIOD, *PAIR]
+SHOP_MONTH = [PERIOD, "shop_id"]
+ITEM_MONTH = [PERIOD, "item_id"]
 # Two sales rows that agree in these columns are copies of one record.
 SALES_RECORD = ["sale_date", *CELL, "item_price", "item_cnt_day"]
 

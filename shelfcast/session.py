@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def build_session(
     return SparkSession.builder.appName(name).config(
         map=SETTINGS | dict(settings or {})
     ).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session leaves open."""
+    applied = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

@@ -23,8 +23,8 @@ from shelfcast.schema import CELL, SALES
 from shelfcast.sources.folders import qualified
 from shelfcast.sources.store import Commit, Store
 
-# The header names that a delivery must have, each exactly once.
 AMOUNTS = ["item_price", "item_cnt_day"]
+# The header names that a delivery must have, each exactly once.
 REQUIRED = ["date", *CELL, *AMOUNTS]
 TYPED = ["sale_day", *CELL, *AMOUNTS]
 STATUSES = ["ok", "bad_header", "bad_width", "bad_date", "bad_number"]
@@ -58,17 +58,14 @@ class Delivery(NamedTuple):
             .withColumn("file_name", _relative_path(text.sparkSession, folder))
         )
         lines = text.join(headers, "file")
+        like_header = F.expr("is_first_split and line_text = header")
         recurring = (
-            lines.where("line_text = header")
+            lines.where(like_header)
             .groupBy("file", "line_text")
             .count()
-            .where("count > 1")
-            .withColumn("copy", F.expr("explode(sequence(2, count))"))
-        )
-        others = lines.where("line_text != header")
-        return cls(
-            headers, others.select("file", "line_text").union(recurring.drop("count", "copy"))
+            .selectExpr("file", "explode(array_repeat(line_text, int(count) - 1))")
         )
+        return cls(headers, lines.where(~like_header).select("file", "line_text").union(recurring))
 
     def names(self) -> DataFrame:
         """Each file's header ``names``; null if the header is empty or badly quoted."""
@@ -169,9 +166,8 @@ def _ledger(delivery: Delivery, judged: DataFrame) -> DataFrame:
 def loaded_lines(store: Store) -> DataFrame:
     """Accepted and quarantined lines together; the latter have no typed values."""
     accepted = store.rows("sales").selectExpr("file_name", "'ok' as status", *TYPED)
-    return accepted.unionByName(
-        store.rows("quarantine").drop("line_text"), allowMissingColumns=True
-    )
+    rejected = store.rows("quarantine").drop("line_text")
+    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
 def infer_types(delivery: Delivery) -> DataFrame:

@@ -1,18 +1,19 @@
 """Starting streams that write to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfcast.schema import SALES
+from shelfcast.session import default_settings
 from shelfcast.sources.store import Commit, Store
 
 # After every so many batches, upserted tables are compacted if they have doubled in size.
 COMPACTION_INTERVAL = 24
 
 # Sales may arrive months late, so no state is ever dropped. It is kept on disk, not on the heap.
+# A stream copies these settings when it starts.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,7 +62,7 @@ def start(
             store.compact(keys)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _unless_set(changes.sparkSession, _STATE_SETTINGS):
+    with default_settings(changes.sparkSession, _STATE_SETTINGS):
         return (
             changes.writeStream.outputMode("update")
             .foreachBatch(commit_batch)
@@ -78,16 +79,3 @@ def start_upserts(
     return start(
         changes, store, lambda commit, rows: commit.write(table, rows), {table: keys}, every
     )
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)

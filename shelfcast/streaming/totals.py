@@ -16,14 +16,12 @@ from shelfcast.operators.encodings import SMOOTHING
 from shelfcast.operators.grid import in_target_shops
 from shelfcast.operators.lookups import attach
 from shelfcast.operators.skew import join_to_targets
-from shelfcast.schema import CELL, LABEL, PAIR, PERIOD
+from shelfcast.schema import CELL, ITEM_MONTH, LABEL, PAIR, PERIOD, SHOP_MONTH
 from shelfcast.sources.store import Commit, Store
 from shelfcast.streaming.runtime import start, start_upserts
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 _SHOP_DAY = ["shop_id", "sale_day"]
-_ITEM_MONTH = [PERIOD, "item_id"]
-_SHOP_MONTH = [PERIOD, "shop_id"]
 
 
 def track_monthly_labels(
@@ -94,24 +92,24 @@ def track_item_encodings(
     def update(commit: Commit, changed: DataFrame) -> None:
         cells = changed = commit.write("cells", changed)
         if not store.is_empty:
-            siblings = store.latest("cells", CELL, among=changed.select(*_ITEM_MONTH))
+            siblings = store.latest("cells", CELL, among=changed.select(*ITEM_MONTH))
             cells = changed.unionByName(siblings.join(changed, CELL, "left_anti"))
         commit.write(
-            "item_months", cells.groupBy(*_ITEM_MONTH).agg(F.sum(LABEL).alias("label_sum"))
+            "item_months", cells.groupBy(*ITEM_MONTH).agg(F.sum(LABEL).alias("label_sum"))
         )
-        commit.write("shop_months", changed.selectExpr(*_SHOP_MONTH, "true as active").distinct())
+        commit.write("shop_months", changed.selectExpr(*SHOP_MONTH, "true as active").distinct())
 
     labels = _cell_totals(in_target_shops(sales, targets)).select(*CELL, LABEL)
-    keys = {"cells": CELL, "item_months": _ITEM_MONTH, "shop_months": _SHOP_MONTH}
+    keys = {"cells": CELL, "item_months": ITEM_MONTH, "shop_months": SHOP_MONTH}
     return start(labels, store, update, keys, every)
 
 
 def current_item_encodings(store: Store, smoothing: float = SMOOTHING) -> DataFrame:
     """Per item, its rows and label sum in the grid and its smoothed encoding."""
-    shops = store.latest("shop_months", _SHOP_MONTH).groupBy(PERIOD).agg(
+    shops = store.latest("shop_months", SHOP_MONTH).groupBy(PERIOD).agg(
         F.count("*").alias("shops")
     )
-    months = attach(store.latest("item_months", _ITEM_MONTH), shops, [PERIOD])
+    months = attach(store.latest("item_months", ITEM_MONTH), shops, [PERIOD])
     items = months.groupBy("item_id").agg(
         F.sum("shops").alias("grid_rows"), F.sum("label_sum").alias("label_sum")
     )
