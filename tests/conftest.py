@@ -1,12 +1,19 @@
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from shelfcast.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import given_tables
 
+# Each example is a Spark job over a list of many values, so a few fixed ones are enough.
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=[*HealthCheck]
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

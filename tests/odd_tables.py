@@ -21,6 +21,7 @@ ODD_DATES = [
 ]
 
 AWKWARD_NAMES = [
+    'NUL \0" before a quote',
     *(None, "", " ", "  outer spaces ", 'a "quoted", name', "back\\slash\\", '\\"', '""', "#hash"),
     *("line\nfeed", "ends\n", "both\r\nkinds", "lone\rreturn", "null", "Жёлтый 🎁 箱", "x" * 30_000),
 ]
@@ -115,7 +116,7 @@ def write_odd_tables(folder: Path) -> None:
     write_table(folder, schema.FLAGS, [*flags, *flags[:9], (1, "item_price", "no such row")])
 
     categories = [3, 3, 3, 3, 0, 83, 84, 85, 86, 87, None, 999, 2**36]
-    listed = [*ITEMS[1:], UNSOLD_ITEM, 500, 2000, 2001]
+    listed = [*ITEMS[1:], UNSOLD_ITEM, 500, 2000, 2001, 2002]
     write_table(folder, schema.ITEMS, zip(listed, AWKWARD_NAMES, categories * 2))
     later = {87: None, 84: "zebra", 85: "Zebra", 86: "Access", 88: "zebra ", 2**36: "🎁", -1: "ｚ"}
     write_table(

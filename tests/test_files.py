@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfcast import cli, schema
@@ -71,7 +71,6 @@ def test_a_table_that_cannot_be_trusted_raises(spark, tmp_path, files, complaint
         read_csv_table(spark, str(tmp_path), schema.TARGETS).collect()
 
 
-@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text(st.sampled_from('"\\,#\n\r\t \0\x85\ufeff\u2028a🎁')), min_size=200))
 def test_any_name_survives_a_csv_round_trip(spark, names):
     path = scratch_path(spark, "shops")

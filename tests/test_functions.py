@@ -4,7 +4,7 @@ import re
 from datetime import date
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -15,8 +15,6 @@ from shelfcast.timeline import Timeline
 from tests.odd_tables import ODD_DATES
 from tests.support import sale, sales_frame
 
-few_examples = settings(max_examples=8, deadline=None, database=None)
-
 
 def evaluate(spark, function, values, sql_type="string"):
     frame = local_frame(spark, [(value,) for value in values], f"value {sql_type}")
@@ -31,7 +29,6 @@ def day_by_hand(text):
         return None
 
 
-@few_examples
 @given(st.lists(st.from_regex(r" ?[0-3]?[0-9][./][01]?[0-9]\.[0-9]{3,4}\n?", fullmatch=True)))
 def test_parse_day_accepts_exactly_the_real_days(spark, texts):
     texts = ODD_DATES + texts
@@ -69,7 +66,6 @@ def test_a_label_clips_days_and_then_the_month(spark, counts, net, label):
     assert tuple(totals.first()) == (net, label)
 
 
-@few_examples
 @given(st.lists(st.lists(st.text('a,"\\ é'), min_size=2), min_size=20), st.booleans())
 def test_fields_written_as_csv_split_back(spark, records, quote_all):
     text = io.StringIO()
@@ -83,7 +79,6 @@ def test_broken_quoting_gives_no_fields(spark):
     assert evaluate(spark, csv_lines.split_fields, broken) == [None] * len(broken)
 
 
-@few_examples
 @given(st.lists(st.floats(allow_nan=False), min_size=1))
 def test_literals_keep_every_bit(spark, values):
     row = spark.sql(f"select {sql_doubles(values)} as a, {sql_double(values[0])} as b").first()
