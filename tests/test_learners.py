@@ -158,6 +158,15 @@ def test_one_plain_gradient_step_is_the_same_for_any_shards(examples, min_shard_
     assert model.history[0].loss == pytest.approx(squared_error / 2250)
 
 
+@pytest.mark.parametrize(
+    ("batch", "shards", "local_batch", "rate"),
+    [(4096, 1, 4096, 0.01), (4096, 8, 512, 0.01), (128, 9, 128, 0.03), (32, 10_000, 32, 0.08)],
+)
+def test_the_rate_makes_up_for_fewer_steps(batch, shards, local_batch, rate):
+    local = replace(DENSE, batch=batch).per_shard(shards)
+    assert (local.batch, local.optimiser.rate) == (local_batch, pytest.approx(rate))
+
+
 def test_a_network_learns_and_reports_its_validation_loss(examples):
     model = replace(DENSE, stopping=EarlyStopping()).fit(examples, 3)
     held_out = mse(scores(model, examples)[~TRAINS], Y[~TRAINS])
