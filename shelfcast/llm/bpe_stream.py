@@ -7,6 +7,9 @@ and van der Merwe, 2023). The encoder holds back that stretch and emits everythi
 import codecs
 import heapq
 import json
+import re
+import sys
+import unicodedata
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,11 +17,12 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import regex
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfcast.llm.words import flat_bytes
 
 # The byte-level pre-tokenizer's pattern. No merge crosses the border between two of its pieces.
-PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECES = r"'(?:[stmd]|re|ve|ll)| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 # The end of a piece is final once this many characters follow it.
 _PIECE_LOOKAHEAD = 2
 
@@ -88,6 +92,28 @@ def sufficient_lookahead(merges: Sequence[tuple[str, str]]) -> int:
     return max(reach.values(), default=0)
 
 
+class Splitter:
+    """Cuts text into pieces.
+
+    Letters and digits that Unicode gained after the ``tokenizers`` library was built are symbols to
+    that library. Text that may hold one takes a slower pattern, which treats them the same way.
+    """
+
+    def __init__(self) -> None:
+        too_new = _letters_unknown_to_tokenizers()
+        runs = np.split(too_new, np.flatnonzero(np.diff(too_new) > 1) + 1)
+        ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs if len(run))
+        older = {kind: rf"[\p{{{kind}}}--[\s{ranges}]]" for kind in "LN"}
+        self._careful = regex.compile(_PIECES.format(**older), regex.VERSION1)
+        self._usual = regex.compile(_PIECES.format(L=r"\p{L}", N=r"\p{N}"))
+        in_first_plane = "".join(chr(point) for point in too_new if point <= 0xFFFF)
+        self._suspect = re.compile(f"[{in_first_plane}\U00010000-\U0010ffff]")
+
+    def pieces(self, text: str) -> list[str]:
+        needs_care = not text.isascii() and self._suspect.search(text)
+        return (self._careful if needs_care else self._usual).findall(text)
+
+
 class Encoder:
     """Turns chunks of text into token ids, as packed unsigned 32-bit integers.
 
@@ -100,13 +126,13 @@ class Encoder:
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
         self._special_lookahead = max(map(len, specials), default=1) - 1
-        self._known = _PieceCache(vocabulary)
+        self._splitter, self._known = Splitter(), _PieceCache(vocabulary)
 
     def encode(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """Yield the ids of the text that the chunks form, each as soon as it is stable."""
         run, unsplit = _LongPiece(self.vocabulary), ""
         for text, closing in self._between_specials(chunks):
-            pieces, unsplit, unfinished = PIECES.findall(unsplit + text), "", ""
+            pieces, unsplit, unfinished = self._splitter.pieces(unsplit + text), "", ""
             while closing is None and pieces and len(unsplit) < _PIECE_LOOKAHEAD:
                 unfinished = pieces.pop()
                 unsplit = unfinished + unsplit
@@ -201,6 +227,14 @@ class Decoder:
         yield machine.decode(b"", final=True)
 
 
+def _letters_unknown_to_tokenizers() -> list[int]:
+    """The recent letters and digits that the library joins with a symbol before them."""
+    library = ByteLevel(add_prefix_space=False)
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = (letter for letter in letters if unicodedata.category(letter) == "Cn")
+    return [ord(letter) for letter in recent if len(library.pre_tokenize_str(f"!{letter}")) == 1]
+
+
 def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
