@@ -6,12 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType
 
 from shelfcast.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
+_FIXED_WIDTH = (NumericType, BooleanType, DateType)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
@@ -22,7 +23,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 
 
 def fetch_if_small(frame: DataFrame) -> pa.Table | None:
-    """All rows of a frame, or None if they are too many or too large to broadcast."""
+    """All rows of a frame, or None if they are too many or too large to broadcast.
+
+    Numbers are bounded by their count. Texts and arrays are measured in Spark before any is fetched.
+    """
+    unbounded = [f.name for f in frame.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
+    if unbounded:
+        sizes = (F.sum(F.octet_length(F.col(name).cast("string"))) for name in unbounded)
+        if sum(size or 0 for size in frame.agg(*sizes).first()) > MAX_BROADCAST_BYTES:
+            return None
     rows = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     is_small = rows.num_rows <= MAX_BROADCAST_ROWS and rows.nbytes <= MAX_BROADCAST_BYTES
     return rows if is_small else None

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
@@ -94,8 +95,35 @@ def published(spark: SparkSession, path: str) -> Iterator[str]:
         _move(spark, f"{draft}/{name}", path)
 
 
+@contextmanager
+def published_once(spark: SparkSession, path: str) -> Iterator[str]:
+    """As ``published`` for a folder, but raise FileExistsError rather than replace anything."""
+    with folder_for_block(spark, posixpath.dirname(qualified(spark, path)), "_draft") as draft:
+        yield draft
+        if not exists(spark, path):
+            _move(spark, draft, path)
+            # Had another writer won in between, the rename would have put the draft inside its folder.
+            astray = f"{path}/{posixpath.basename(draft)}"
+            if not exists(spark, astray):
+                return
+            _move(spark, astray, draft)
+        raise FileExistsError(f"another writer has published {path}")
+
+
+def expired_outputs(spark: SparkSession, folder: str, keep: int = 1) -> list[str]:
+    """The replaced outputs in a folder, but for the ``keep`` most recent ones of each name.
+
+    No job reads them again. The library never deletes what an earlier run wrote, so hand these
+    paths to whatever applies your retention policy.
+    """
+    versions = defaultdict(list)
+    for entry in reversed(visible_names(spark, f"{folder}/_previous")):
+        versions[entry.rsplit("-", 2)[0]].append(f"{folder}/_previous/{entry}")
+    return sorted(path for newest_first in versions.values() for path in newest_first[keep:])
+
+
 def _unique_name(prefix: str) -> str:
-    return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
+    return f"{prefix}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:16]}"
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:

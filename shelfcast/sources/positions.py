@@ -1,28 +1,29 @@
 """The position of each row in the text files that it was read from."""
 
-from itertools import accumulate
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.lookups import as_lookup, local_frame
+from shelfcast.operators.lookups import as_lookup
+from shelfcast.operators.ordering import with_row_index
 from shelfcast.sources.scratch import materialize
 
+SPLITS_PER_RUN = 4096
+
 
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
     """Store the rows of a text or CSV scan, numbered from 0 in the order of files and lines.
 
     Tasks number their rows as they read them, and one offset per input split puts the splits in
-    order. The rows are neither sorted nor shuffled.
+    order. The offsets are running sums within runs of splits, plus the totals of the earlier runs.
     """
     split = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
     stored = materialize(scan.withColumns(split | {name: F.monotonically_increasing_id()}), "lines")
-    splits = sorted(stored.groupBy(*split).agg(F.min(name), F.count("*")).collect())
-    rows_before = accumulate((n_rows for *_, n_rows in splits), initial=0)
-    offsets = local_frame(
-        scan.sparkSession,
-        ((file, start, n - first) for (file, start, first, _), n in zip(splits, rows_before)),
-        "_file string, _start bigint, _offset bigint",
+    splits = stored.groupBy(*split).agg(F.min(name).alias("first"), F.count("*").alias("n"))
+    splits, _ = with_row_index(splits, list(split), "place")
+    splits = splits.withColumn("run", F.expr(f"place div {SPLITS_PER_RUN}"))
+    runs = splits.groupBy("run").agg(F.expr("sum(sum(n)) over (order by run) - sum(n) as before"))
+    offsets = splits.join(runs, "run").selectExpr(
+        *split, "before + sum(n) over (partition by run order by place) - n - first as _offset"
     )
     numbered = stored.join(as_lookup(offsets), list(split))
     return numbered.selectExpr(f"{name} + _offset as {name}", *scan.columns)

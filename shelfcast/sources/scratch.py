@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared checkpoint folder."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -18,14 +17,15 @@ _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach. It lasts until the application ends."""
-    return _unused_path(_run_folder(spark), purpose)
+    return _unused_path(application_folder(spark), purpose)
 
 
 def _unused_path(folder: str, purpose: str) -> str:
     return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _run_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The application's own part of the shared folder, which goes away when it ends."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _run_folders:
@@ -35,23 +35,34 @@ def _run_folder(spark: SparkSession) -> str:
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then works in the folder of its SQL warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master == "local" or context.master.startswith("local["):
-        return tempfile.gettempdir()
+        return spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark's own checkpoints go to the shared folder, unless they already have a place."""
+    folder = application_folder(spark)
+    with _lock:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once, as a Parquet table in the shared folder, and return a scan of it.
 
     The table outlives any executor and cuts the lineage. Later steps read only the columns they
     need, and Spark knows the table's real size when it chooses between broadcast and shuffle.
     """
-    path = _unused_path(_table_folder.get() or _run_folder(frame.sparkSession), purpose)
+    path = _unused_path(_table_folder.get() or application_folder(frame.sparkSession), purpose)
     write_parquet(frame, path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -59,7 +70,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     """Remove what ``materialize`` writes inside the block as soon as the block ends."""
-    with folder_for_block(spark, _run_folder(spark), "tables") as folder:
+    with folder_for_block(spark, application_folder(spark), "tables") as folder:
         outer = _table_folder.set(folder)
         try:
             yield

@@ -16,7 +16,7 @@ from shelfcast.operators.lookups import local_frame
 from shelfcast.plans import hierarchical, hierarchical_sql
 from shelfcast.sources import forecast_files
 from shelfcast.sources.csv_tables import read_csv_table, write_csv_table
-from shelfcast.sources.folders import published, write_bytes
+from shelfcast.sources.folders import expired_outputs, published, write_bytes
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.scratch import (
     checkpoint_folder,
@@ -45,6 +45,18 @@ def test_columns_are_bound_by_name_and_rows_labelled_by_position(spark, tmp_path
         inputs.read(schema.TARGETS)
 
 
+def test_positions_run_on_across_files_and_splits(spark, tmp_path, as_if_large, configure, monkeypatch):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    monkeypatch.setattr("shelfcast.sources.positions.SPLITS_PER_RUN", 3)
+    (tmp_path / "daily_sales.csv").mkdir()
+    for part in range(2):
+        lines = (f"1,c,{item},1.1.2013,3,9.5,0\n" for item in range(100 * part, 100 * part + 100))
+        content = SALES_CSV.splitlines(keepends=True)[0] + "".join(lines)
+        (tmp_path / "daily_sales.csv" / f"{part}.csv").write_text(content)
+    sales = Inputs(spark, str(tmp_path)).sales
+    assert rows_of(sales, "row_id", "item_id") == [(n, n) for n in range(200)]
+
+
 def test_parquet_columns_are_checked_and_widened(spark, tmp_path):
     narrow = {"item_id": pa.array([3], pa.int16()), "ID": [1], "shop_id": [2]}
     for name in ("forecast_targets", "item_catalog"):
@@ -121,6 +133,15 @@ def test_a_failed_write_leaves_the_earlier_output_and_no_draft(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [path] and path.read_text() == "earlier"
 
 
+def test_all_but_the_most_recent_replaced_outputs_expire(spark, tmp_path):
+    for run in range(4):
+        for name in ("top-down", "top"):
+            with published(spark, str(tmp_path / name)) as draft:
+                write_bytes(spark, draft, f"{name} {run}".encode())
+    expired = [Path(path).read_text() for path in expired_outputs(spark, str(tmp_path), keep=1)]
+    assert expired == ["top 0", "top 1", "top-down 0", "top-down 1"]
+
+
 def test_publishing_survives_a_stop_and_leaves_other_versions(spark, tmp_path, monkeypatch):
     forecasts = local_frame(
         spark, [(1, -2, 3), (2, 30, 4), (3, 5, 5)], "id long, a double, b double"
@@ -164,13 +185,14 @@ def test_short_lived_tables_end_with_their_block(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    def cluster(conf):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    def cluster(conf, master="yarn"):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=conf, sparkContext=context)
 
     assert checkpoint_folder(cluster({"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(cluster({}))
+    assert checkpoint_folder(cluster({"spark.sql.warehouse.dir": "/tables"}, "local[2]")) == "/tables"
 
 
 def test_the_command_line_passes_options_and_stores_a_report(spark, odd_dir, tmp_path):
