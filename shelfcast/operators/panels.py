@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_day, period_start
 from shelfcast.functions.literals import sql_double
-from shelfcast.functions.units import daily_statistic, total_units, units_in
+from shelfcast.functions.units import clip, daily_statistic, total_units, units_in
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.skew import list_in_shops
-from shelfcast.schema import CELL, PAIR, PERIOD
+from shelfcast.schema import CELL, PAIR, PERIOD, SHOP_MONTH
+from shelfcast.sources.scratch import materialize
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 _SHEET_COLUMN = re.compile(r"m_[0-9]+")
 
 
 def hierarchy_totals(sales: DataFrame) -> DataFrame:
-    """Units and row counts per period for the company, each shop and each pair, in one shuffle."""
-    level = "case grouping_id() when 0 then 'pair' when 1 then 'shop' else 'total' end as level"
-    return (
-        sales.groupingSets([CELL, [PERIOD, "shop_id"], [PERIOD]], *CELL)
-        .agg(F.expr(level), total_units().alias("units"), F.count("*").alias("n_rows"))
-        .select("level", *CELL, "units", "n_rows")
+    """Units and row counts per period for the company, each shop and each pair.
+
+    The sales are summed to cells once, and both upper levels come from that same shuffle.
+    """
+    cells = sales.groupBy(*CELL).agg(total_units().alias("units"), F.count("*").alias("n_rows"))
+    totals = [F.sum(column).alias(column) for column in ("units", "n_rows")]
+    shops = cells.groupBy(*SHOP_MONTH).agg(*totals)
+    upper = shops.groupingSets([SHOP_MONTH, [PERIOD]], *SHOP_MONTH).agg(
+        F.expr("if(grouping_id() = 0, 'shop', 'total') as level"), *totals
     )
+    return cells.selectExpr("'pair' as level", "*").unionByName(upper, allowMissingColumns=True)
 
 
 def monthly_units(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
@@ -131,24 +136,26 @@ def unpivot_sheet(sheet: DataFrame) -> DataFrame:
 def minmax_scale(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add each column scaled to 0-1 under a new name. A constant column gives 0."""
     ranges = frame.selectExpr(*(f"array(min({c}), max({c}))" for c in columns)).first()
-    scaled = []
-    for (column, name), (low, high) in zip(columns.items(), ranges):
-        if low == high:
-            scaled.append(f"if({column} is null, null, 0D) as {name}")
-        else:
-            scaled.append(f"({column} - {sql_double(low)}) / {sql_double(high - low)} as {name}")
-    return frame.selectExpr("*", *scaled)
+    return frame.withColumns(
+        {name: _scaled(column, *ends) for (column, name), ends in zip(columns.items(), ranges)}
+    )
+
+
+def _scaled(column: str, low: float | None, high: float | None) -> Column:
+    if low == high:
+        return F.expr(f"if({column} is null, null, 0D)")
+    return clip(F.expr(f"({column} - {sql_double(low)}) / {sql_double(high - low)}"), 0.0, 1.0)
 
 
 def calendar_panel(sales: DataFrame) -> DataFrame:
     """``units`` and mean ``scaled_price`` per pair and ``month`` of sale, given as its first day.
 
-    Prices are scaled over all rows, before those without a valid date are set aside.
+    Prices are scaled over all rows, before those without a valid date are set aside. Scaling is
+    linear, so it is applied to the means, and the sales are read only once.
     """
-    return (
-        minmax_scale(sales, {"item_price": "scaled_price"})
-        .withColumn("month", F.trunc(parse_day("sale_date"), "month"))
-        .where("month is not null")
-        .groupBy("month", *PAIR)
-        .agg(total_units().alias("units"), F.avg("scaled_price").alias("scaled_price"))
-    )
+    month = F.trunc(parse_day("sale_date"), "month").alias("month")
+    prices = (F.expr(f"{name}(item_price) as {name}_price") for name in ("min", "max", "mean"))
+    cells = sales.groupBy(month, *PAIR).agg(total_units().alias("units"), *prices)
+    cells = materialize(cells, "calendar-cells")
+    scaled = _scaled("mean_price", *cells.selectExpr("min(min_price)", "max(max_price)").first())
+    return cells.dropna(subset="month").select("month", *PAIR, "units", scaled.alias("scaled_price"))

@@ -11,6 +11,7 @@ from shelfcast.functions.dates import month_label, parse_day, period_of, shift_y
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.skew import join_to_targets
 from shelfcast.schema import CELL, PAIR, PERIOD, SALES_RECORD
+from shelfcast.sources.scratch import materialize
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 _INTEGER_BITS = {"smallint": 16, "int": 32, "bigint": 64}
@@ -129,8 +130,9 @@ def describe_targets(targets: DataFrame, sales: DataFrame, groups: DataFrame) ->
     pairs = sales.groupBy(*PAIR).agg(
         F.count_distinct(PERIOD).alias("active_periods"), F.max(PERIOD).alias("last_period")
     )
-    items = sales.select("item_id").distinct().selectExpr("item_id", "true as item_seen")
-    shops = sales.select("shop_id").distinct().selectExpr("shop_id", "true as shop_seen")
+    pairs = materialize(pairs, "pair-histories")
+    items = pairs.select("item_id").distinct().selectExpr("item_id", "true as item_seen")
+    shops = pairs.select("shop_id").distinct().selectExpr("shop_id", "true as shop_seen")
     return (
         join_to_targets(targets, groups, items, pairs)
         .join(as_lookup(shops), "shop_id", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.units import MAX_UNITS
+from shelfcast.operators.bloom import join_few
 from shelfcast.operators.medians import group_medians
 from shelfcast.schema import CELL, PERIOD
 from shelfcast.sources.scratch import materialize
@@ -60,35 +61,36 @@ def suspect_cells(sales: DataFrame, factor: float = 10) -> DataFrame:
     )
 
 
-def repair_patches(sales: DataFrame, flags: DataFrame) -> DataFrame:
-    """One row per flagged sales row: its markers, and ``new_price`` and ``new_count``.
+def named_rows(sales: DataFrame, flags: DataFrame) -> DataFrame:
+    """The stored ``row_id``, cell and markers of each sales row that any flag names."""
+    markers = (F.expr(f"bool_or(field_name <=> '{c}') as {name}") for c, name in MARKERS.items())
+    marks = materialize(flags.groupBy("row_id").agg(*markers), "marks")
+    return materialize(join_few(sales.select("row_id", *CELL), marks, ["row_id"]), "named-rows")
+
+
+def repair(sales: DataFrame, flags: DataFrame) -> DataFrame:
+    """All sales rows with flagged cells replaced, plus ``price_flagged`` and ``count_flagged``.
 
     A new value is the median of the column's unflagged cells in the same shop, item and period,
-    or null if there are none. Counts are rounded to whole units, halves to even. Medians are taken
-    only in the cells that hold a flagged row.
+    or null if there are none. Counts are rounded to whole units, halves to even.
     """
-    marks = (
-        flags.where(F.col("field_name").isin(*MARKERS))
-        .groupBy("row_id")
-        .agg(*(F.expr(f"bool_or(field_name = '{c}') as {marker}") for c, marker in MARKERS.items()))
-    )
-    flagged = materialize(sales.select("row_id", *CELL).join(marks, "row_id"), "flagged-rows")
+    return repair_named(sales, named_rows(sales, flags))
+
+
+def repair_named(sales: DataFrame, named: DataFrame) -> DataFrame:
+    """``repair`` from the result of ``named_rows``. Only they and their peers are ever shuffled."""
+    flagged = named.where(" or ".join(MARKERS.values()))
     peers = (
-        sales.join(flagged, CELL, "left_semi")
+        join_few(sales, flagged.select(*CELL), CELL, "left_semi")
         .join(flagged.drop(*CELL), "row_id", "left")
         .selectExpr(*CELL, *(f"if({marker}, null, {c}) as {c}" for c, marker in MARKERS.items()))
     )
     medians = group_medians(materialize(peers, "peer-rows"), CELL, list(MARKERS))
-    return flagged.join(materialize(medians, "cell-medians"), CELL).selectExpr(
+    patches = flagged.join(materialize(medians, "cell-medians"), CELL).selectExpr(
         "row_id", *MARKERS.values(), "item_price as new_price", "rint(item_cnt_day) as new_count"
     )
-
-
-def repair(sales: DataFrame, flags: DataFrame) -> DataFrame:
-    """All sales rows with flagged cells replaced, plus ``price_flagged`` and ``count_flagged``."""
-    patches = materialize(repair_patches(sales, flags), "patches")
     return (
-        sales.join(patches, "row_id", "left")
+        join_few(sales, materialize(patches, "patches"), ["row_id"], "left")
         .fillna(False, list(MARKERS.values()))
         .withColumn("item_price", F.expr("if(price_flagged, new_price, item_price)"))
         .withColumn("item_cnt_day", F.expr("if(count_flagged, new_count, item_cnt_day)"))
@@ -96,19 +98,21 @@ def repair(sales: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_flags(sales: DataFrame, flags: DataFrame) -> DataFrame:
-    """The distinct flags that name no cell, with the ``problem`` and how often each was given."""
+def unmatched_flags(named: DataFrame, flags: DataFrame) -> DataFrame:
+    """The distinct flags that name no cell, with the ``problem`` and how often each was given.
+
+    ``named`` is the result of ``named_rows``, or any other sales rows that include those.
+    """
     repairable = F.col("field_name").isin(*MARKERS)
     problem = (
         F.when(F.col("known").isNull(), "unknown_row")
         .when(repairable, None)
         .otherwise("unknown_field")
     )
-    known = sales.join(flags.select("row_id").distinct(), "row_id", "left_semi")
     return (
         flags.groupBy("row_id", "field_name")
         .agg(F.count("*").alias("n_flags"))
-        .join(known.selectExpr("row_id", "true as known"), "row_id", "left")
+        .join(named.selectExpr("row_id", "true as known"), "row_id", "left")
         .select("row_id", "field_name", problem.alias("problem"), "n_flags")
         .where("problem is not null")
     )

@@ -78,7 +78,7 @@ def flag_outlier_sales(spark: SparkSession, input_dir: str) -> DataFrame:
 def unmatched_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the flags that a repair would ignore, because their row or their field is unknown."""
     job = Job(spark, input_dir)
-    return repair.unmatched_flags(job.sales, job.flags)
+    return repair.unmatched_flags(repair.named_rows(job.sales, job.flags), job.flags)
 
 
 def repair_flagged_sales(
@@ -90,8 +90,10 @@ def repair_flagged_sales(
     flags that name no cell in the report ``unmatched_flags``.
     """
     job = Job(spark, input_dir, output_dir)
-    job.report("unmatched_flags", repair.unmatched_flags(job.sales, job.flags))
-    return job.store("repaired_sales", job.repaired_sales).drop("sale_date", "loaded_at")
+    named = repair.named_rows(job.sales, job.flags)
+    job.report("unmatched_flags", repair.unmatched_flags(named, job.flags))
+    repaired = job.store("repaired_sales", repair.repair_named(job.sales, named))
+    return repaired.drop("sale_date", "loaded_at")
 
 
 def infer_sales_file_types(spark: SparkSession, input_dir: str) -> DataFrame:

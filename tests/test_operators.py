@@ -7,9 +7,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import lookups, medians, ordering, panels, repair, skew
+from shelfcast.operators import bloom, lookups, medians, ordering, panels, repair, skew
 from shelfcast.operators.lookups import local_frame
 from shelfcast.schema import FLAGS
+from shelfcast.sources.scratch import materialize
 from tests.support import rows_of, sale, sales_frame, targets_frame
 
 
@@ -86,6 +87,21 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, as_if_large, capsys,
     assert joined.count() == n_rows
 
 
+def test_long_texts_are_measured_before_they_are_fetched(spark, monkeypatch):
+    texts = spark.range(3).selectExpr("repeat('x', 400) as header")
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.delattr(type(texts), "toArrow")
+    assert lookups.fetch_if_small(texts) is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left"])
+def test_an_overfull_bloom_filter_changes_no_join(spark, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(bloom, "MAX_PAGES", 1)
+    rows = spark.range(3000).selectExpr("nullif(id % 2000, 5) as id")
+    few = materialize(spark.range(0, 4000, 7).selectExpr("id", "-id as value"), "few")
+    assert rows_of(bloom.join_few(rows, few, ["id"], how)) == rows_of(rows.join(few, "id", how))
+
+
 def test_a_much_requested_pair_is_spread_over_tasks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "MAX_TARGETS_PER_LANE", 10)
     targets = targets_frame(spark, [(1, 7)] * 500 + [(2, 7), (1, 8), (1, 9)])

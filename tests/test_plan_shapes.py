@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from shelfcast.operators import hierarchy
+from shelfcast.operators import hierarchy, repair
 from shelfcast.plans import cleaning, features, hierarchical, panels, sequence
 from shelfcast.sources.inputs import Inputs
+from tests.support import given_tables
 
 
 @pytest.fixture
@@ -80,6 +81,37 @@ def test_running_means_shuffle_the_grid_once_and_join_nothing_to_it(spark, odd_d
     assert after_expansion.count("Exchange") == 1 and "Join" not in after_expansion
 
 
+def shuffled_rows(node) -> int:
+    """How many rows the exchanges of an executed plan have written."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_repair_shuffles_little_more_than_the_flagged_rows(spark, as_if_large, monkeypatch):
+    inputs, steps, store = Inputs(spark, given_tables("sf0.01")), [], repair.materialize
+
+    def record(step, purpose):
+        steps.append(step)
+        return store(step, purpose)
+
+    monkeypatch.setattr(repair, "materialize", record)
+    steps.append(repair.repair(inputs.sales, inputs.flags))
+    assert steps[-1].count() == inputs.sales.count()
+    for step in steps:
+        step.collect()
+        assert 0 < shuffled_rows(step._jdf.queryExecution().executedPlan()) < 0.1 * inputs.sales.count()
+
+
+def test_price_samples_start_from_one_stored_pass_over_the_sales(spark, odd_dir):
+    files = sequence.sequence_price_samples(spark, odd_dir).inputFiles()
+    assert not any("daily_sales" in file for file in files)
+
+
 def test_price_extremes_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(cleaning.item_price_review(spark, odd_dir))
     assert len(re.findall("WindowGroupLimit .* Partial", plan)) == 2
