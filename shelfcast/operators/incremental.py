@@ -1,7 +1,8 @@
 """Stored monthly tables that take in deliveries of sales, late rows for old months included.
 
-A delivery is merged from its own rows and the stored totals; earlier sales rows are never read
-again. Each has a name and is one commit, so taking it in again, or after a failure, is harmless.
+A delivery is merged from its own rows and the stored totals of the periods and items that it can
+affect; earlier sales rows are never read again. Each has a name and is one commit, so taking it in
+again, or after a failure, is harmless.
 """
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,13 @@ from shelfcast.schema import CELL, ITEM_MONTH, LABEL, PAIR, PERIOD, SHOP_MONTH
 from shelfcast.sources.scratch import materialize, short_lived_tables
 from shelfcast.sources.store import Commit, Store
 
+_KEYS = dict.fromkeys(["monthly_units", "cells", "lags"], CELL)
+
 
 def merge_monthly_units(store: Store, delivery: DataFrame, name: str) -> None:
     """Add a delivery's sales to the store's table ``monthly_units``, which is keyed by cell."""
     if not store.has(name):
+        store.tidy(_KEYS)
         with store.commit(name) as commit, short_lived_tables(store.spark):
             _add_to_cells(store, commit, "monthly_units", monthly_units(delivery))
 
@@ -29,11 +33,12 @@ def refresh_lags(store: Store, delivery: DataFrame, targets: DataFrame, name: st
 
     A row depends only on its own item's sales and on which shops are active in each month. So only
     two kinds of item are rebuilt: those in the delivery, and those active in a month that gains a
-    shop. Of their rows, only the new and changed ones are written. ``targets`` must name the same
-    shops in every refresh.
+    shop. They are rebuilt only in the months that a delivered month is a lag of, and only new and
+    changed rows are written. ``targets`` must name the same shops in every refresh.
     """
     if store.has(name):
         return
+    store.tidy(_KEYS)
     added = in_target_shops(delivery, targets).groupBy(*CELL).agg(clipped_units().alias("units"))
     with store.commit(name) as commit, short_lived_tables(store.spark):
         delivered = _labels(_add_to_cells(store, commit, "cells", added))
@@ -48,11 +53,11 @@ def refresh_lags(store: Store, delivery: DataFrame, targets: DataFrame, name: st
 
 def _add_to_cells(store: Store, commit: Commit, table: str, added: DataFrame) -> DataFrame:
     """Upsert the cells in ``added`` with their ``units`` raised by what is stored for them."""
-    if store.is_empty:
-        return commit.write(table, added)
-    added = materialize(added, "delivered-cells")
-    both = added.unionByName(store.latest(table, CELL, among=added.select(*CELL)))
-    return commit.write(table, both.groupBy(*CELL).agg(F.sum("units").alias("units")))
+    if not store.is_empty:
+        added = materialize(added, "delivered-cells")
+        both = added.unionByName(store.latest(table, CELL, among=added.select(*CELL)))
+        added = both.groupBy(*CELL).agg(F.sum("units").alias("units"))
+    return commit.write(table, added, partitioned=True)
 
 
 def _labels(cells: DataFrame) -> DataFrame:
@@ -69,10 +74,11 @@ def _changed_rows(store: Store, delivered: DataFrame, new_shops: DataFrame) -> D
     A row is new if its shop or its item is new in its month. It is altered if its pair's label
     changed in that month or one of the lags before it.
     """
-    widened = F.broadcast(new_shops.select(PERIOD).distinct())
-    in_widened = store.rows("cells").join(widened, PERIOD, "left_semi")
+    shop_months = store.rows("shop_months").unionByName(new_shops)
+    affected = _shifted(_periods(delivered), +1) & _periods(shop_months)
+    in_widened = store.rows("cells", _periods(new_shops))
     items = delivered.select("item_id").union(in_widened.select("item_id")).distinct()
-    stored = store.latest("cells", CELL, among=materialize(items, "items"))
+    stored = store.latest("cells", CELL, materialize(items, "items"), _shifted(affected, -1))
     stored = materialize(_labels(stored), "stored-labels")
 
     new_items = delivered.select(*ITEM_MONTH).distinct().join(stored, ITEM_MONTH, "left_anti")
@@ -84,12 +90,21 @@ def _changed_rows(store: Store, delivered: DataFrame, new_shops: DataFrame) -> D
         .distinct()
     )
     labels = delivered.unionByName(stored.join(delivered, CELL, "left_anti"))
-    rows = _lag_rows(labels, store.rows("shop_months").unionByName(new_shops))
+    rows = _lag_rows(labels, shop_months).where(F.col(PERIOD).isin(affected))
     return _matching_any(
         rows, new_shops, materialize(new_items, "new-items"), materialize(altered, "altered")
     )
 
 
+def _periods(rows: DataFrame) -> set[int]:
+    return {period for (period,) in rows.select(PERIOD).distinct().collect()}
+
+
+def _shifted(periods: set[int], direction: int) -> set[int]:
+    """The periods, and those that lie one of the lags after or before them."""
+    return {period + direction * lag for period in periods for lag in (0, *LAGS)}
+
+
 def _matching_any(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
     """The rows that match a row in at least one of some tables of distinct keys."""
     marks = [f"_in_{number}" for number in range(len(key_sets))]

@@ -28,6 +28,7 @@ AMOUNTS = ["item_price", "item_cnt_day"]
 REQUIRED = ["date", *CELL, *AMOUNTS]
 TYPED = ["sale_day", *CELL, *AMOUNTS]
 STATUSES = ["ok", "bad_header", "bad_width", "bad_date", "bad_number"]
+_COPIES_AT_ONCE = 10_000
 
 
 class Delivery(NamedTuple):
@@ -55,7 +56,7 @@ class Delivery(NamedTuple):
             .withColumn("read", F.monotonically_increasing_id())
             .groupBy("file")
             .agg(F.min_by("line_text", "read").alias("header"))
-            .withColumn("file_name", _relative_path(text.sparkSession, folder))
+            .withColumn("file_name", relative_path(text.sparkSession, folder))
         )
         lines = text.join(headers, "file")
         like_header = F.expr("is_first_split and line_text = header")
@@ -63,7 +64,10 @@ class Delivery(NamedTuple):
             lines.where(like_header)
             .groupBy("file", "line_text")
             .count()
-            .selectExpr("file", "explode(array_repeat(line_text, int(count) - 1))")
+            .where("count > 1")
+            .selectExpr("*", f"explode(sequence(1, count - 1, {_COPIES_AT_ONCE})) as done")
+            .selectExpr("*", f"explode(sequence(1, least(count - done, {_COPIES_AT_ONCE})))")
+            .select("file", "line_text")
         )
         return cls(headers, lines.where(~like_header).select("file", "line_text").union(recurring))
 
@@ -87,7 +91,7 @@ def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     )
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
+def relative_path(spark: SparkSession, folder: str) -> Column:
     """The URL in ``file`` as a plain path below a folder."""
     prefix = qualified(spark, folder).partition(":")[2].strip("/") + "/"
     without_scheme = "regexp_replace(url_decode(replace(file, '+', '%2B')), '^[^:]*:/*', '')"
@@ -137,22 +141,25 @@ def _status() -> Column:
     )
 
 
-def record_delivery(commit: Commit, delivery: Delivery) -> None:
-    """Write a delivery's ``sales``, ``quarantine`` and ``ledger`` rows, which commit together."""
+def record_delivery(commit: Commit, delivery: Delivery, files: DataFrame) -> None:
+    """Write a delivery's ``sales``, ``quarantine`` and ``ledger`` rows, which commit together.
+
+    Each ``file_name`` in ``files`` gets a ledger row, even if it has no line at all.
+    """
     judged = judge_lines(delivery).persist()
     try:
         commit.write("sales", judged.where("status = 'ok'").select("file_name", *TYPED))
         rejected = judged.where("status != 'ok'").select("file_name", "line_text", "status")
         commit.write("quarantine", rejected)
-        commit.write("ledger", _ledger(delivery, judged))
+        commit.write("ledger", _ledger(files, judged))
     finally:
         judged.unpersist()
 
 
-def _ledger(delivery: Delivery, judged: DataFrame) -> DataFrame:
+def _ledger(files: DataFrame, judged: DataFrame) -> DataFrame:
     """What each file held. A row without a status stands in for a file that has no data lines."""
     return (
-        judged.unionByName(delivery.headers.select("file_name"), allowMissingColumns=True)
+        judged.unionByName(files, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             *(F.expr(f"count_if(status = '{status}') as n_{status}") for status in STATUSES),

@@ -1,77 +1,114 @@
 """Parquet tables that grow by whole, named commits.
 
-A commit is a folder ``NUMBER_NAME`` with one subfolder per table, and it appears by a single
-rename. Several tables thus change together, an interrupted commit leaves no trace in them, and a
-job that is run again finds its commit by name. An upsert writes only the changed rows; readers take
-each key's newest row.
+A commit is a numbered folder with one subfolder per table, and it appears by a single rename that
+fails if the number is taken. Several tables thus change together, an interrupted commit leaves no
+trace in them, and a job that is run again finds its commit by name. An upsert writes only the
+changed rows; readers take each key's newest row.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.folders import published, size_in_bytes, visible_names
+from shelfcast.schema import PERIOD
+from shelfcast.sources.folders import (
+    exists,
+    published_once,
+    read_bytes,
+    size_in_bytes,
+    visible_names,
+    write_bytes,
+)
 
 REVISION = "revision"
-_SNAPSHOT = "@snapshot"
+ITEM_BUCKETS = 4
+# With this many commits for readers to open, ``Store.tidy`` merges some.
+MAX_LIVE_COMMITS = 24
+_MANIFEST = "_commit.json"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """A commit that is being written. Every commit of a store must write the same tables."""
+    """A commit. Every commit of a store must write the same tables.
+
+    One that merges earlier commits has no ``name``, and stands for all from revision ``first`` on.
+    """
 
     folder: str
     revision: int
+    first: int
+    name: str | None
+    schemas: dict[str, str] = field(default_factory=dict)
+    item_buckets: dict[str, int] = field(default_factory=dict)
+
+    def write(self, table: str, rows: DataFrame, partitioned: bool = False) -> DataFrame:
+        """Add rows to a table, and return them as read from the files.
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as read from the files."""
-        path = f"{self.folder}/{table}"
-        rows.withColumn(REVISION, F.lit(self.revision)).write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        A ``partitioned`` table has a folder for each period and bucket of items, so that later
+        commits need to read only the ones that they touch.
+        """
+        path, stamped = f"{self.folder}/{table}", rows.withColumn(REVISION, F.lit(self.revision))
+        self.schemas[table] = stamped.schema.toDDL()
+        if partitioned:
+            self.item_buckets[table] = ITEM_BUCKETS
+            parts = stamped.withColumn("part", F.concat_ws("-", PERIOD, _item_bucket(ITEM_BUCKETS)))
+            ordered = parts.hint("rebalance", "part").sortWithinPartitions("part", "item_id")
+            ordered.write.partitionBy("part").parquet(path)
+        else:
+            stamped.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
 class Store:
-    """The tables under one folder. One job at a time may write to it."""
+    """The tables under one folder. Of two jobs that write at once, the slower one fails."""
 
     spark: SparkSession
     folder: str
+    _known: dict[int, Commit] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def is_empty(self) -> bool:
-        return not self._commits()
+        return self._last_revision() < 0
 
     def has(self, name: str) -> bool:
         """Whether a commit of this name is complete."""
-        return any(entry.partition("_")[2] == quote(name, safe="") for entry in self._commits())
+        is_live = any(commit.name == name for commit in self.commits_to_read)
+        return is_live or exists(self.spark, self._merged_name(name))
 
     @contextmanager
     def commit(self, name: str) -> Iterator[Commit]:
         """All that is written inside the block becomes visible when it ends without an error."""
+        revision = self._last_revision() + 1
         if self.has(name):
             raise FileExistsError(f"{self.folder} already has a commit named {name!r}")
-        with self._next_commit(quote(name, safe="")) as commit:
+        with self._new_commit(revision, revision, name) as commit:
             yield commit
 
-    def rows(self, table: str) -> DataFrame:
-        """All rows that were appended to a table."""
-        return self._log(table).drop(REVISION)
-
-    def latest(self, table: str, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    def rows(self, table: str, periods: Collection[int] | None = None) -> DataFrame:
+        """All rows that were appended to a table, or those of some periods."""
+        return self._log(self.commits_to_read, table, periods).drop(REVISION)
+
+    def latest(
+        self,
+        table: str,
+        keys: Sequence[str],
+        among: DataFrame | None = None,
+        periods: Collection[int] | None = None,
+    ) -> DataFrame:
         """Each key's newest row. ``among`` keeps only rows that match one of its own."""
-        log = self._log(table)
-        if among is not None:
-            log = log.join(among, among.columns, "left_semi")
-        values = [column for column in log.columns if column not in (*keys, REVISION)]
-        return log.groupBy(*keys).agg(*(F.max_by(c, REVISION).alias(c) for c in values))
+        log = self._log(self.commits_to_read, table, periods, among)
+        return _newest(log if among is None else log.join(among, among.columns, "left_semi"), keys)
 
     def last_changes(self, table: str, keys: Sequence[str]) -> DataFrame:
         """``latest`` with what the last commit did: ``outcome`` and each ``NAME_before``."""
-        log, last = self._log(table), len(self._commits()) - 1
+        commits = self.commits_to_read
+        log, last = self._log(commits, table), commits[-1].revision
         values = [column for column in log.columns if column not in (*keys, REVISION)]
         earlier = f"filter (where {REVISION} < {last})"
         return log.groupBy(*keys).agg(
@@ -83,44 +120,110 @@ class Store:
             ),
         )
 
-    @property
-    def has_doubled(self) -> bool:
-        """Whether later commits outweigh the last compacted state.
+    def tidy(self, keys: Mapping[str, Sequence[str]]) -> None:
+        """Merge the newest commits if there are too many.
 
-        Compacting only then keeps its cost in proportion to what was written in the meantime.
+        A commit takes part only once the later ones outweigh it, so a row is rewritten only
+        logarithmically often.
         """
-        base, *later = (size_in_bytes(self.spark, path) for path in self.commits_to_read)
-        return sum(later) >= base
+        commits = self.commits_to_read
+        if len(commits) >= MAX_LIVE_COMMITS:
+            sizes = [size_in_bytes(self.spark, commit.folder) for commit in commits]
+            outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            self.compact(keys, skip=next(outweighed, len(commits) - 2))
 
-    def compact(self, keys: Mapping[str, Sequence[str]]) -> None:
-        """Write all tables afresh, so that readers can skip the earlier commits.
+    def compact(self, keys: Mapping[str, Sequence[str]], skip: int = 0) -> None:
+        """Merge all commits but the ``skip`` oldest into one, which readers take in their place.
 
         ``keys`` names the key of each upserted table; the other tables keep all their rows.
         """
-        tables = visible_names(self.spark, self.commits_to_read[-1])
-        with self._next_commit(_SNAPSHOT) as commit:
-            for table in tables:
-                current = self.latest(table, keys[table]) if table in keys else self.rows(table)
-                commit.write(table, current)
+        merged = self.commits_to_read[skip:]
+        for marker in (self._merged_name(old.name) for old in merged if old.name is not None):
+            if not exists(self.spark, marker):
+                write_bytes(self.spark, marker, b"")
+        with self._new_commit(merged[-1].revision + 1, merged[0].first, None) as commit:
+            for table in merged[-1].schemas:
+                log = self._log(merged, table)
+                rows = _newest(log, keys[table]) if table in keys else log.drop(REVISION)
+                commit.write(table, rows, partitioned=table in merged[-1].item_buckets)
 
     @property
-    def commits_to_read(self) -> list[str]:
-        """The folders of the commits from the last compaction on."""
-        commits = self._commits()
-        snapshots = [at for at, entry in enumerate(commits) if entry.endswith(_SNAPSHOT)]
-        return [f"{self.folder}/{entry}" for entry in commits[max(snapshots, default=0) :]]
+    def commits_to_read(self) -> list[Commit]:
+        """The commits that no later one has merged, oldest first."""
+        commits, revision = [], self._last_revision()
+        while revision >= 0:
+            commits.insert(0, self._known.get(revision) or self._read_commit(revision))
+            revision = commits[0].first - 1
+        self._known.clear()
+        self._known.update({commit.revision: commit for commit in commits})
+        return commits
+
+    def _last_revision(self) -> int:
+        """The folder is listed once; after that, new commits are found by their numbers."""
+        last = max(self._known or map(int, visible_names(self.spark, self.folder)), default=-1)
+        while exists(self.spark, self._path(last + 1)):
+            last += 1
+        return last
+
+    def _path(self, revision: int) -> str:
+        return f"{self.folder}/{revision:08d}"
+
+    def _merged_name(self, name: str) -> str:
+        return f"{self.folder}/_merged/name={quote(name, safe='')}"
+
+    def _read_commit(self, revision: int) -> Commit:
+        manifest = json.loads(read_bytes(self.spark, f"{self._path(revision)}/{_MANIFEST}"))
+        return Commit(self._path(revision), **manifest)
 
     @contextmanager
-    def _next_commit(self, suffix: str) -> Iterator[Commit]:
-        revision = len(self._commits())
-        with published(self.spark, f"{self.folder}/{revision:08d}_{suffix}") as draft:
-            yield Commit(draft, revision)
-
-    def _commits(self) -> list[str]:
-        return visible_names(self.spark, self.folder)
-
-    def _log(self, table: str) -> DataFrame:
-        commits = self.commits_to_read
+    def _new_commit(self, revision: int, first: int, name: str | None) -> Iterator[Commit]:
+        with published_once(self.spark, self._path(revision)) as draft:
+            commit = Commit(draft, revision, first, name)
+            yield commit
+            manifest = {key: value for key, value in asdict(commit).items() if key != "folder"}
+            write_bytes(self.spark, f"{draft}/{_MANIFEST}", json.dumps(manifest).encode())
+
+    def _log(
+        self,
+        commits: Sequence[Commit],
+        table: str,
+        periods: Collection[int] | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
+        """A table's rows with their revision, without partitions that cannot hold a wanted one."""
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.folder}")
-        return self.spark.read.parquet(*(f"{commit}/{table}" for commit in commits))
+        layouts = {commit.item_buckets.get(table) for commit in commits} - {None}
+        touched = {buckets: _touched_parts(among, buckets) for buckets in layouts}
+
+        def paths(commit: Commit) -> Iterator[str]:
+            folder, buckets = f"{commit.folder}/{table}", commit.item_buckets.get(table)
+            if buckets is None or (periods is None and among is None):
+                yield folder
+                return
+            for name in visible_names(self.spark, folder):
+                period, bucket = map(int, name.removeprefix("part=").rsplit("-", 1))
+                is_touched = touched[buckets] & {(period, bucket), (None, bucket)}
+                if is_touched and (periods is None or period in periods):
+                    yield f"{folder}/{name}"
+
+        reader = self.spark.read.schema(commits[-1].schemas[table])
+        log = reader.parquet(*(path for c in commits for path in paths(c)), recursiveFileLookup=True)
+        return log if periods is None else log.where(F.col(PERIOD).isin(list(periods)))
+
+
+def _item_bucket(buckets: int) -> Column:
+    return F.pmod(F.hash(F.col("item_id").cast("bigint")), buckets)
+
+
+def _touched_parts(among: DataFrame | None, buckets: int) -> set[tuple[int | None, int]]:
+    """The periods and item buckets of some rows, of which there are few. None is any period."""
+    if among is None or "item_id" not in among.columns:
+        return {(None, bucket) for bucket in range(buckets)}
+    period = PERIOD if PERIOD in among.columns else F.lit(None)
+    return set(map(tuple, among.select(period, _item_bucket(buckets)).distinct().collect()))
+
+
+def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [column for column in log.columns if column not in (*keys, REVISION)]
+    return log.groupBy(*keys).agg(*(F.max_by(c, REVISION).alias(c) for c in values))

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.operators.lookups import MAX_BROADCAST_ROWS
 from shelfcast.operators.quality import with_status
 from shelfcast.schema import SALES_RECORD
-from shelfcast.sources.deliveries import Delivery, read_text, record_delivery
+from shelfcast.sources.deliveries import Delivery, read_text, record_delivery, relative_path
 from shelfcast.sources.store import Commit, Store
-from shelfcast.streaming.runtime import file_reader, start
+from shelfcast.streaming.runtime import file_reader, files_of_batch, start
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
@@ -23,7 +23,8 @@ def watch_deliveries(
     """
 
     def load(commit: Commit, text: DataFrame) -> None:
-        record_delivery(commit, Delivery.from_text(text, folder))
+        files = files_of_batch(store, commit).select(relative_path(spark, folder).alias("file_name"))
+        record_delivery(commit, Delivery.from_text(text, folder), files)
 
     return start(
         read_text(file_reader(spark, MAX_BROADCAST_ROWS), folder), store, load, every=every
@@ -36,8 +37,12 @@ def validate_sales(
     """Append each row to the table ``clean``, or whole and with its status to ``quarantine``."""
 
     def route(commit: Commit, rows: DataFrame) -> None:
-        commit.write("clean", rows.where("status = 'ok'"))
-        commit.write("quarantine", rows.where("status != 'ok'"))
+        rows.persist()
+        try:
+            commit.write("clean", rows.where("status = 'ok'"))
+            commit.write("quarantine", rows.where("status != 'ok'"))
+        finally:
+            rows.unpersist()
 
     return start(with_status(sales, timeline), store, route, every=every)
 

@@ -1,5 +1,6 @@
 """Starting streams that write to a store exactly once."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,10 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfcast.schema import SALES
 from shelfcast.session import default_settings
+from shelfcast.sources.folders import exists, read_bytes
 from shelfcast.sources.store import Commit, Store
 
-# After every so many batches, upserted tables are compacted if they have doubled in size.
-COMPACTION_INTERVAL = 24
+_BATCH_PREFIX = "batch-"
 
 # Sales may arrive months late, so no state is ever dropped. It is kept on disk, not on the heap.
 # A stream copies these settings when it starts.
@@ -52,26 +53,49 @@ def start(
     """
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        name = f"batch-{number}"
+        name = f"{_BATCH_PREFIX}{number}"
         if store.has(name):
             batch.write.format("noop").mode("append").save()
             return
         with store.commit(name) as commit:
             write(commit, batch)
-        if keys and (number + 1) % COMPACTION_INTERVAL == 0 and store.has_doubled:
-            store.compact(keys)
+        store.tidy(keys or {})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with default_settings(changes.sparkSession, _STATE_SETTINGS):
         return (
             changes.writeStream.outputMode("update")
             .foreachBatch(commit_batch)
-            .option("checkpointLocation", f"{store.folder}/_checkpoint")
+            .option("checkpointLocation", _checkpoint(store))
             .trigger(**trigger)
             .start()
         )
 
 
+def files_of_batch(store: Store, commit: Commit) -> DataFrame:
+    """The ``file`` URLs that a stream of files took for a commit, as its checkpoint records them.
+
+    Unlike the batch's rows, this also shows the files without a single byte.
+    """
+    spark, number = store.spark, int(commit.name.removeprefix(_BATCH_PREFIX))
+
+    def listings_through(batch: int) -> int:
+        if batch < 0:
+            return 0
+        offsets = read_bytes(spark, f"{_checkpoint(store)}/offsets/{batch}")
+        return json.loads(offsets.splitlines()[-1])["logOffset"] + 1
+
+    listings = range(listings_through(number - 1), listings_through(number))
+    plain = (f"{_checkpoint(store)}/sources/0/{listing}" for listing in listings)
+    paths = [path if exists(spark, path) else f"{path}.compact" for path in plain]
+    entries = spark.read.json(paths, "path string, batchId bigint")
+    return entries.where(f"batchId >= {listings.start}").selectExpr("path as file")
+
+
+def _checkpoint(store: Store) -> str:
+    return f"{store.folder}/_checkpoint"
+
+
 def start_upserts(
     changes: DataFrame, store: Store, table: str, keys: Sequence[str], every: str | None = None
 ) -> StreamingQuery:

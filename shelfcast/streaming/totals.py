@@ -90,7 +90,7 @@ def track_item_encodings(
     """
 
     def update(commit: Commit, changed: DataFrame) -> None:
-        cells = changed = commit.write("cells", changed)
+        cells = changed = commit.write("cells", changed, partitioned=True)
         if not store.is_empty:
             siblings = store.latest("cells", CELL, among=changed.select(*ITEM_MONTH))
             cells = changed.unionByName(siblings.join(changed, CELL, "left_anti"))

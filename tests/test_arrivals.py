@@ -1,6 +1,7 @@
 """Stores, deliveries and streams: nothing is lost or doubled by a repeat or a failure."""
 
 import os
+import re
 from collections import Counter
 from datetime import date
 
@@ -34,8 +35,8 @@ HEADER = "date,date_block_num,shop_id,item_id,item_price,item_cnt_day"
 def fail_after_writing(patch, table):
     write = Commit.write
 
-    def write_and_fail(commit, name, rows):
-        written = write(commit, name, rows)
+    def write_and_fail(commit, name, rows, **options):
+        written = write(commit, name, rows, **options)
         if name == table:
             raise ConnectionError("a failure made up for the test")
         return written
@@ -86,6 +87,67 @@ def test_compaction_changes_no_table_and_forgets_no_name(spark, tmp_path):
         commit("first/one", [])
 
 
+def test_the_slower_of_two_writers_fails(spark, tmp_path):
+    slow, fast = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    with pytest.raises(FileExistsError), slow.commit("slow") as pending:
+        pending.write("numbers", spark.range(5))
+        with fast.commit("fast") as winner:
+            winner.write("numbers", spark.range(1))
+    assert rows_of(slow.rows("numbers")) == [(0,)]
+    assert slow.has("fast") and not slow.has("slow")
+    assert [path.name for path in tmp_path.iterdir()] == ["00000000"]
+
+
+def test_small_commits_are_merged_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.store.MAX_LIVE_COMMITS", 4)
+    store = Store(spark, str(tmp_path))
+    for number, n_rows in enumerate([100_000, *[1] * 7]):
+        with store.commit(f"delivery {number}") as pending:
+            pending.write("appended", spark.range(n_rows, numPartitions=1))
+        store.tidy({})
+        assert len(store.commits_to_read) < 4
+    reopened = Store(spark, str(tmp_path))
+    assert reopened.commits_to_read[0].name == "delivery 0"
+    assert reopened.rows("appended").count() == 100_007
+    assert all(reopened.has(f"delivery {number}") for number in range(8))
+
+
+@pytest.mark.parametrize(
+    ("table", "periods"), [("monthly_units", {33}), ("cells", {21, 29, 30, 31, 32, 33})]
+)
+def test_a_delivery_reads_only_the_partitions_it_can_affect(spark, tmp_path, monkeypatch, table, periods):
+    store, targets = Store(spark, str(tmp_path)), targets_frame(spark, [(1, 1)])
+    read, log = set(), Store._log
+
+    def take_in(name, sales):
+        if table == "cells":
+            incremental.refresh_lags(store, sales_frame(spark, sales), targets, name)
+        else:
+            incremental.merge_monthly_units(store, sales_frame(spark, sales), name)
+
+    def watch(*arguments):
+        rows = log(*arguments)
+        read.update(re.findall(rf"/{table}/part=(\d+)-(\d+)/", " ".join(rows.inputFiles())))
+        return rows
+
+    take_in("history", [sale(period, 1, item) for period in range(34) for item in range(12)])
+    monkeypatch.setattr(Store, "_log", watch)
+    take_in("latest", [sale(33, 1, 7, 4)])
+    assert {int(period) for period, _ in read} == periods
+    assert len({bucket for _, bucket in read}) == 1
+    assert rows_of(store.latest(table, CELL).where("units > 1")) == [(33, 1, 7, 5)]
+
+
+def test_a_file_of_no_bytes_gets_a_ledger_row(spark, tmp_path, configure):
+    configure({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
+    (tmp_path / "in").mkdir()
+    for name in ("a 1.csv", "b.csv", "c.csv"):
+        (tmp_path / "in" / name).touch()
+        ledger = arrivals.load_delivered_files(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+    nothing = (0, 0, 0, 0, 0, 0, None, None)
+    assert rows_of(ledger) == [("a 1.csv", *nothing), ("b.csv", *nothing), ("c.csv", *nothing)]
+
+
 def test_each_delivered_file_is_loaded_once_however_old(spark, tmp_path, configure, monkeypatch):
     job = arrivals.load_delivered_files
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
@@ -164,8 +226,8 @@ def test_refreshed_lags_equal_a_full_rebuild(spark, tmp_path):
     assert changes.where("outcome = 'inserted'").count() == 4
 
 
-def test_running_totals_survive_both_kinds_of_stop(deliver, tmp_path, monkeypatch):
-    monkeypatch.setattr("shelfcast.streaming.runtime.COMPACTION_INTERVAL", 2)
+def test_running_totals_survive_both_kinds_of_stop(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.store.MAX_LIVE_COMMITS", 2)
     job = arrivals.track_monthly_labels
     deliver(job, [sale(9, 1, 1, 25), sale(9, 1, 2, 5)])
     forget_last_batch(tmp_path / "store")
@@ -177,7 +239,7 @@ def test_running_totals_survive_both_kinds_of_stop(deliver, tmp_path, monkeypatc
         (9, 1, 1, 2, 22, 20),
         (9, 1, 2, 2, 2, 5),
     ]
-    assert len(list(tmp_path.glob("store/*snapshot"))) == 1
+    assert [commit.name for commit in Store(spark, str(tmp_path / "store")).commits_to_read] == [None]
 
 
 def test_copies_are_recognised_after_a_restart(deliver, tmp_path):
