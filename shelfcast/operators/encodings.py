@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import sql_double
@@ -21,6 +21,7 @@ from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.ordering import contiguous_fold
 from shelfcast.operators.skew import join_to_targets
 from shelfcast.schema import LABEL, PERIOD
+from shelfcast.sources.scratch import materialize
 
 KEYS = {"shop": "shop_id", "item": "item_id", "category": "item_category_id", "group": "group_code"}
 FOLDS = 5
@@ -40,6 +41,7 @@ FORMULAS = {
 # Windows over a key value's rows: what follows ``partition by KEY``.
 _ALL_ROWS = ""
 _SAME_FOLD = ", fold"
+_FOLD_WINDOWS = {"": _ALL_ROWS, "_in_fold": _SAME_FOLD}
 _EARLIER_PERIODS = f" order by {PERIOD} range between unbounded preceding and 1 preceding"
 _EARLIER_ROWS = " order by {} rows between unbounded preceding and 1 preceding"
 
@@ -56,13 +58,15 @@ class EncodingScore(NamedTuple):
 ENCODING_SCORE_DDL = "key_name string, method string, correlation double, is_best boolean"
 
 
-def key_totals(rows: DataFrame, keys: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def key_totals(
+    rows: DataFrame, keys: Mapping[str, str], by: Sequence[str] = (), *more: Column
+) -> DataFrame:
     """``n_rows`` and ``label_sum`` per ``key_name`` and ``key_value``, for all keys in one pass."""
     values = rows.selectExpr(*by, LABEL, *(f"bigint({v}) as `{name}`" for name, v in keys.items()))
     return (
         values.unpivot([*by, LABEL], list(keys), "key_name", "key_value")
         .groupBy("key_name", "key_value", *by)
-        .agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias("label_sum"))
+        .agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias("label_sum"), *more)
     )
 
 
@@ -85,7 +89,7 @@ def encode(
     folds: int = FOLDS,
     smoothing: float = SMOOTHING,
 ) -> DataFrame:
-    """The grid's rows with a column ``KEY_METHOD`` for each key and method.
+    """The grid's rows with a column ``KEY_METHOD`` for each key and method, and any ``fold``.
 
     Where a method has no rows to go by, it gives the grid's mean label.
     """
@@ -95,7 +99,7 @@ def encode(
     if "kfold" in methods or "expanding" in methods:
         fold = contiguous_fold("row_index", grid.n_rows, folds)
         rows = grid.numbered_rows.withColumn("fold", fold)
-        windows, slices = windows | {"_in_fold": _SAME_FOLD}, ["fold"]
+        windows, slices = _FOLD_WINDOWS, ["fold"]
     broad = _broad_keys(grid)
     totals = _slice_totals(rows, broad, windows, slices)
     if "expanding" in methods:
@@ -106,16 +110,18 @@ def encode(
         rows = _with_running_totals(rows, broad, grid)
     if set(methods) != {"expanding"}:
         rows = _join_per_key(rows, totals, broad, slices)
-    mean = sql_double(grid.label_mean)
-    values = {"label": LABEL, "mean": mean, "smoothing": sql_double(smoothing)}
-    return rows.selectExpr(
-        *grid.columns,
-        *(
-            f"coalesce({FORMULAS[method].format(key=key, **values)}, {mean}) as {key}_{method}"
-            for key in KEYS
-            for method in methods
-        ),
+    formulas = (
+        f"{_formula(key, method, grid, smoothing)} as {key}_{method}"
+        for key in KEYS
+        for method in methods
     )
+    return rows.selectExpr(*grid.columns, *slices, *formulas)
+
+
+def _formula(key: str, method: str, grid: Grid, smoothing: float = SMOOTHING) -> str:
+    mean = sql_double(grid.label_mean)
+    values = {"key": key, "label": LABEL, "mean": mean, "smoothing": sql_double(smoothing)}
+    return f"coalesce({FORMULAS[method].format(**values)}, {mean})"
 
 
 def encode_past_only(grid: Grid, smoothing: float = SMOOTHING) -> DataFrame:
@@ -139,37 +145,104 @@ def encode_past_only(grid: Grid, smoothing: float = SMOOTHING) -> DataFrame:
     )
 
 
-def score_encodings(encoded: DataFrame, label_mean: float) -> list[EncodingScore]:
-    """Each method's correlation with the label per key; the highest signed one is best.
+def score_encodings(grid: Grid) -> list[EncodingScore]:
+    """Each method's correlation with the label per key; the highest signed one is best."""
+    expanding = encode(grid, ["expanding"])
+    rows = grid.numbered_rows.withColumn("fold", contiguous_fold("row_index", grid.n_rows, FOLDS))
+    return _scores(grid, expanding, _fold_totals(rows))
+
 
-    Spark's ``corr`` raises on a constant column, and sixteen of them are too wide for generated
-    code. Plain means of products serve, and do not cancel, as all encodings centre on the mean
-    label.
+def encode_best(grid: Grid) -> tuple[DataFrame, list[EncodingScore]]:
+    """The grid's rows, partitioned by item, with each key's best encoding as ``KEY_enc``.
+
+    Only the expanding encodings need the rows in order, so only they are stored. The other methods
+    are scored from totals per key value and fold, and are built only where they win.
     """
-    names = [f"{key}_{method}" for key in KEYS for method in FORMULAS]
-    centred = encoded.selectExpr(
-        *(f"{c} - {sql_double(label_mean)} as {c}" for c in (LABEL, *names))
+    expanding = materialize(encode(grid, ["expanding"]), "expanding-encodings")
+    totals = materialize(_fold_totals(expanding), "fold-totals")
+    scores = _scores(grid, expanding, totals)
+    best = {score.key_name: score.method for score in scores if score.is_best}
+
+    broad = _broad_keys(grid)
+    joined = {key: column for key, column in broad.items() if best[key] != "expanding"}
+    rows = _with_narrow_totals(grid.spread(expanding), broad, _FOLD_WINDOWS)
+    rows = _join_per_key(rows, totals.where(F.col("key_name").isin([*joined])), joined, ["fold"])
+    stored = {key: f"{key}_expanding" for key in KEYS if best[key] == "expanding"}
+    winners = (f"{stored.get(key) or _formula(key, best[key], grid)} as {key}_enc" for key in KEYS)
+    return rows.selectExpr(*grid.columns, *winners), scores
+
+
+def _fold_totals(rows: DataFrame) -> DataFrame:
+    """Per key value and fold, its totals in the fold and in all, and the fold's squared labels."""
+    squares = F.expr(f"sum({LABEL} * {LABEL}) as squares_in_fold")
+    totals = _window_totals("key_name, key_value", _FOLD_WINDOWS, "n_rows", "label_sum")
+    return key_totals(rows, KEYS, ["fold"], squares).selectExpr(
+        "key_name", "key_value", "fold", "squares_in_fold", *totals
     )
-    n, label_squares, *sums = centred.selectExpr(
-        "count(*)",
-        f"sum({LABEL} * {LABEL})",
-        *(f"array(sum({c}), sum({c} * {c}), sum({c} * {LABEL}))" for c in names),
+
+
+def _scores(grid: Grid, expanding: DataFrame, totals: DataFrame) -> list[EncodingScore]:
+    """Spark's ``corr`` raises on a constant column, so correlations come from sums of products.
+
+    Those do not cancel, as label and encodings are first centred on the mean label.
+    """
+    n, mean = grid.n_rows, sql_double(grid.label_mean)
+    of_rows = expanding.selectExpr(
+        *(_product_sums(f"({key}_expanding - {mean})", f"({LABEL} - {mean})") for key in KEYS)
     ).first()
+    of_totals = {row.key_name: row for row in _sums_from_totals(grid, totals).collect()}
 
-    def correlation(total: float, squares: float, products: float) -> float | None:
-        if not label_squares or squares - total**2 / n <= n * TIE**2:
+    def correlation(key: str, method: str) -> float | None:
+        if not n or not (label_squares := of_totals[key].label[1]):
             return None
-        return products / math.sqrt((squares - total**2 / n) * label_squares)
+        sums = of_rows[list(KEYS).index(key)] if method == "expanding" else of_totals[key][method]
+        total, squares, products = sums
+        spread = squares - total**2 / n
+        return products / math.sqrt(spread * label_squares) if spread > n * TIE**2 else None
 
-    correlations = {name: correlation(*parts) for name, parts in zip(names, sums)}
     scores = []
     for key in KEYS:
-        of_key = {method: correlations[f"{key}_{method}"] for method in FORMULAS}
+        of_key = {method: correlation(key, method) for method in FORMULAS}
         best = _highest(of_key)
         scores += [EncodingScore(key, method, r, method == best) for method, r in of_key.items()]
     return scores
 
 
+def _sums_from_totals(grid: Grid, totals: DataFrame) -> DataFrame:
+    """Per key, the ``_product_sums`` of the label and of each method that ignores row order.
+
+    Within a key value and fold such an encoding is a straight line in the row's own label. Its sums
+    therefore follow from its value at the mean label there, its slope and the labels' scatter.
+    """
+    mean = sql_double(grid.label_mean)
+    cells = totals.selectExpr(
+        "key_name",
+        *(f"{name} as own_{name}" for name in ("n", "sum", "n_in_fold", "sum_in_fold")),
+        f"sum_in_fold / n_in_fold as {LABEL}",
+        "squares_in_fold - sum_in_fold / n_in_fold * sum_in_fold as scatter",
+    )
+    lines = {
+        "label": (LABEL, "1"),
+        "kfold": (_formula("own", "kfold", grid), "0"),
+        "loo": (_formula("own", "loo", grid), "coalesce(try_divide(-1, own_n - 1), 0)"),
+        "smooth": (_formula("own", "smooth", grid), "0"),
+    }
+    label = f"({LABEL} - {mean})"
+    sums = {
+        name: _product_sums(f"({value} - {mean})", label, "own_n_in_fold", slope, "scatter")
+        for name, (value, slope) in lines.items()
+    }
+    return cells.groupBy("key_name").agg(*(F.expr(f"{sql} as {name}") for name, sql in sums.items()))
+
+
+def _product_sums(value: str, label: str, n: str = "1", slope: str = "0", scatter: str = "0") -> str:
+    """SQL for the sums of an encoding, of its square and of its product with the label."""
+    return (
+        f"array(sum({n} * {value}), sum({n} * {value} * {value} + {slope} * {slope} * {scatter}),"
+        f" sum({n} * {value} * {label} + {slope} * {scatter}))"
+    )
+
+
 def keep_encodings(encoded: DataFrame, choice: Mapping[str, str]) -> DataFrame:
     """Keep each key's chosen method as ``KEY_enc`` and drop the others."""
     kept = encoded.withColumnsRenamed({f"{key}_{m}": f"{key}_enc" for key, m in choice.items()})
@@ -233,9 +306,11 @@ def _join_per_key(
     rows: DataFrame, lookup: DataFrame, keys: Mapping[str, str], by: Sequence[str]
 ) -> DataFrame:
     """Add the lookup's columns once per key, prefixed by its name. Null matches null."""
-    lookup = as_lookup(lookup)
+    # With numbers for names, the lookup's size follows from its row count.
+    numbers = F.array_position(F.array(*map(F.lit, KEYS)), F.col("key_name"))
+    lookup = as_lookup(lookup.withColumn("key_name", numbers))
     for key, column in keys.items():
-        of_key = lookup.where(f"key_name = '{key}'").selectExpr(
+        of_key = lookup.where(f"key_name = {list(KEYS).index(key) + 1}").selectExpr(
             *(f"{name} as {key}_{name}" for name in lookup.columns if name != "key_name")
         )
         same = [f"{column} <=> {key}_key_value", *(f"{name} = {key}_{name}" for name in by)]

@@ -23,7 +23,6 @@ from shelfcast.schema import CELL, ITEM_MONTH, LABEL, PAIR, PERIOD, SHOP_MONTH
 from shelfcast.sources.scratch import materialize
 
 ROWS_PER_TASK = 500_000
-MAX_TASKS_PER_CORE = 32
 # Up to this many shops in a month, the shops are broadcast and one task holds an item's rows.
 # Beyond it, shops and labels are joined and an item is spread like any other key.
 FEW_SHOPS = 2_000
@@ -98,12 +97,10 @@ class Grid:
     def tasks(self) -> int:
         """How many partitions the rows need; Spark would size them by the unexpanded bytes.
 
-        Small tasks sort in memory. A huge grid gets larger ones rather than millions of them.
+        Tasks of this size sort in memory. A small grid is still spread over all cores.
         """
-        spark = self.cells.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        most = max(cores * MAX_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return min(cores * max(1, math.ceil(self.n_rows / ROWS_PER_TASK / cores)), most)
+        cores = self.cells.sparkSession.sparkContext.defaultParallelism
+        return max(math.ceil(self.n_rows / ROWS_PER_TASK), cores)
 
     @property
     def columns(self) -> list[str]:
@@ -132,28 +129,28 @@ class Grid:
         )
         shop_rank = f"row_number() over (partition by {PERIOD} order by shop_id) - 1"
         shops = self.shop_months.selectExpr("*", f"{shop_rank} as shop_rank")
-        items = self._spread(items).join(F.broadcast(starts), PERIOD)
+        items = self.spread(items).join(F.broadcast(starts), PERIOD)
         return self._expand(items, shops).selectExpr(
             *self.columns, "earlier_rows + shop_rank * n_items + item_index as row_index"
         )
 
     def scoring_rows(self, targets: DataFrame, period: int) -> DataFrame:
         """Each distinct target pair as a row of ``period`` with the placeholder label 0."""
-        pairs = self._spread(targets.select(*PAIR).distinct())
+        pairs = self.spread(targets.select(*PAIR).distinct())
         rows = pairs.selectExpr(f"{period} as {PERIOD}", *PAIR, f"0 as {LABEL}")
         return self._with_groups(rows).select(self.columns)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame) -> DataFrame:
         """Partition by item, or by the whole key if an item's rows have no proven bound."""
         keys = ["item_id"] if self.has_few_shops else [key for key in CELL if key in rows.columns]
         return rows.repartition(self.tasks, *keys)
 
     def _item_months(self) -> DataFrame:
         if not self.has_few_shops:
-            return self._spread(self._with_groups(self.cells.select(ITEM_MONTH).distinct()))
+            return self.spread(self._with_groups(self.cells.select(ITEM_MONTH).distinct()))
         sold = f"if({LABEL} > 0, struct(shop_id, {LABEL}), null)"
         labels = F.expr(f"map_from_entries(collect_list({sold})) as labels")
-        return self._with_groups(self._spread(self.cells).groupBy("item_id", PERIOD).agg(labels))
+        return self._with_groups(self.spread(self.cells).groupBy("item_id", PERIOD).agg(labels))
 
     def _expand(self, item_months: DataFrame, shop_months: DataFrame) -> DataFrame:
         if not self.has_few_shops:

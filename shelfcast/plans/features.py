@@ -83,8 +83,7 @@ def target_encode_past_only(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def select_best_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the four encodings of each key by their correlation with the label."""
-    grid = _grid_with_groups(Job(spark, input_dir))
-    scores = encodings.score_encodings(encodings.encode(grid), grid.label_mean)
+    scores = encodings.score_encodings(_grid_with_groups(Job(spark, input_dir)))
     return local_frame(spark, scores, ENCODING_SCORE_DDL)
 
 

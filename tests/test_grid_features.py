@@ -47,7 +47,7 @@ def test_encodings_and_their_choice(spark):
     assert columns["item_smooth"] == pytest.approx([smoothed[item] for item in ITEMS])
     assert columns["item_expanding"] == pytest.approx([2.4, 2.4, 2, 0, 3, 2.4, 2, 0.5, 3, 1 / 3])
 
-    scores = {score[:2]: score for score in encodings.score_encodings(encoded, grid.label_mean)}
+    scores = {score[:2]: score for score in encodings.score_encodings(grid)}
     of_item = [scores["item", method] for method in encodings.FORMULAS]
     expected = [0.122912, 0.122912, 0.549319, 0.162102]
     assert [score.correlation for score in of_item] == pytest.approx(expected, abs=1e-6)
@@ -55,6 +55,22 @@ def test_encodings_and_their_choice(spark):
     assert scores["shop", "smooth"].correlation is None
 
 
+def test_only_the_winning_encodings_are_built(spark):
+    grid = one_row_per_period(spark)
+    rows, scores = encodings.encode_best(grid)
+    best, every = in_time_order(rows), in_time_order(encodings.encode(grid))
+    for key, method, _, _ in (score for score in scores if score.is_best):
+        assert best[f"{key}_enc"] == pytest.approx(every[f"{key}_{method}"])
+    stored = spark.read.parquet(*rows.inputFiles()).columns
+    assert stored == [*grid.columns, "fold", *(f"{key}_expanding" for key in encodings.KEYS)]
+
+
+def test_the_number_of_tasks_follows_the_grids_rows_without_a_cap(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.grid.ROWS_PER_TASK", 2)
+    sales = sales_frame(spark, [sale(0, n, n) for n in range(200)])
+    assert Grid.from_sales(sales).tasks == 20_000
+
+
 def test_kfold_leaves_out_the_whole_fold(spark):
     columns = in_time_order(encodings.encode(one_row_per_period(spark), ["kfold"], folds=2))
     assert columns["item_kfold"] == pytest.approx([4.5, 1.5, 4.5, 1.5, 4.5, 2.4, 2, 0.5, 2, 0.5])
@@ -62,7 +78,7 @@ def test_kfold_leaves_out_the_whole_fold(spark):
 
 def test_the_first_method_wins_when_labels_are_constant(spark):
     grid = one_row_per_period(spark, [3] * 10)
-    scores = encodings.score_encodings(encodings.encode(grid), grid.label_mean)
+    scores = encodings.score_encodings(grid)
     assert {score.correlation for score in scores} == {None}
     assert [score.method for score in scores if score.is_best] == ["kfold"] * 4
 
