@@ -8,7 +8,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans import arrivals, cleaning, features, hierarchical, panels, sequence, stacked
+from shelfcast.plans import (
+    arrivals,
+    cleaning,
+    comparison,
+    features,
+    hierarchical,
+    panels,
+    sequence,
+    stacked,
+)
 from shelfcast.plans.job import Job
 from shelfcast.session import build_session
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
@@ -16,13 +25,14 @@ from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 # A job's own parameters of these types become options of its command.
 _OPTION_TYPES = {int: int, float: float, str: str, str | None: str}
 _PREVIEW_ROWS = 40
+_JOB_MODULES = (hierarchical, sequence, stacked, comparison, features, panels, cleaning, arrivals)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``shelfcast.plans`` that take a session and an input folder."""
     return {
         name: function
-        for module in (hierarchical, sequence, stacked, features, panels, cleaning, arrivals)
+        for module in _JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

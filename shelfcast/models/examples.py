@@ -2,9 +2,9 @@
 
 import math
 import pickle
-import threading
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -15,30 +15,34 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.moments import Moments, moments_by, total
 from shelfcast.models.tasks import as_matrix, as_vector, ship_package
-
-BLOCK_ROWS = 1 << 17
-MAX_SHARD_ROWS = 1 << 21
+from shelfcast.operators.ordering import with_row_index
+from shelfcast.sources.scratch import short_lived_tables
 
 
 class Block(NamedTuple):
-    """Up to ``BLOCK_ROWS`` examples of one shard."""
+    """Some examples as arrays."""
 
     inputs: np.ndarray
     labels: np.ndarray
-    stages: np.ndarray
 
     def where(self, keep: np.ndarray) -> "Block":
         return Block(*(values[keep] for values in self))
 
 
-@dataclass
+class Shards(NamedTuple):
+    """Examples as pickled blocks, with one partition per shard."""
+
+    blocks: DataFrame
+    count: int
+
+
+@dataclass(frozen=True)
 class Examples:
     """A stored table with unique ``keys``, model inputs, a label and a ``stage``.
 
     The stage is a small number, such as the period. A model that is fitted ``before`` a stage sees
-    only rows of lower ones, so walk-forward fits and holdouts share one copy of the rows.
-    ``moments`` holds at least the label's moments per stage. Use as a context manager to release
-    the cached shards.
+    only rows of lower ones, so walk-forward fits and holdouts share one table. ``moments`` holds at
+    least the label's moments per stage.
     """
 
     rows: DataFrame
@@ -47,10 +51,6 @@ class Examples:
     label: str
     stage: str
     moments: Mapping[int, Moments]
-    # The fewest rows that are worth a task of their own.
-    min_shard_rows: int = 16_384
-    _blocks: DataFrame | None = field(default=None, init=False, repr=False)
-    _lock: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False)
 
     @classmethod
     def tabular(
@@ -59,13 +59,15 @@ class Examples:
         """Examples whose features are plain numbers."""
         return cls(rows, keys, features, label, stage, moments_by(rows, stage, [*features, label]))
 
-    def __enter__(self) -> "Examples":
-        return self
+    @property
+    def n_rows(self) -> int:
+        return sum(part.n for part in self.moments.values())
 
-    def __exit__(self, *_) -> None:
-        if self._blocks is not None:
-            self._blocks.unpersist()
-            self._blocks = None
+    def between(self, first: int, end: int) -> "Examples":
+        """The examples from one stage up to, but without, another."""
+        rows = self.rows.where(f"int({self.stage}) between {first} and {end - 1}")
+        moments = {stage: part for stage, part in self.moments.items() if first <= stage < end}
+        return Examples(rows, self.keys, self.features, self.label, self.stage, moments)
 
     def before(self, stage: int) -> Moments | None:
         """The moments of the rows that train for a stage; None if there are none."""
@@ -76,38 +78,30 @@ class Examples:
         moments = self.before(before)
         return float(np.float32(moments.select([self.label]).mean[0])) if moments else 0.0
 
-    @property
-    def shards(self) -> int:
-        """How many tasks share the rows.
-
-        Shards grow in number and in size alike, because each one's partial result has to be merged
-        after every pass. The number depends on the data alone, so results do not change with the
-        cluster's size.
-        """
-        n = sum(part.n for part in self.moments.values())
-        return max(1, math.ceil(math.sqrt(n / self.min_shard_rows)), math.ceil(n / MAX_SHARD_ROWS))
-
-    @property
-    def blocks(self) -> DataFrame:
-        """The rows as pickled blocks, one cached partition per shard.
+    @contextmanager
+    def in_shards(self, shard_rows: int) -> Iterator[Shards]:
+        """Cache the rows, shuffled, in shards of exactly ``shard_rows``; only the last has fewer.
 
         A hash of the keys fixes each row's shard and position, so a lost partition is rebuilt
-        exactly as it was.
+        exactly as it was, and results do not depend on the cluster.
         """
-        with self._lock:
-            if self._blocks is None:
-                ship_package(self.rows.sparkSession)
-                values = as_vector(self.rows, [self.stage, self.label, *self.features], "float")
-                self._blocks = (
-                    self.rows.select(*self.keys, values.alias("_values"))
-                    .repartition(self.shards, *self.keys)
-                    .sortWithinPartitions(F.xxhash64(*self.keys), *self.keys)
-                    .select("_values")
-                    .mapInArrow(_pack, "block binary")
-                    .persist(StorageLevel.MEMORY_AND_DISK)
-                )
-                self._blocks.count()
-            return self._blocks
+        spark, count = self.rows.sparkSession, max(1, math.ceil(self.n_rows / shard_rows))
+        ship_package(spark)
+        with short_lived_tables(spark):
+            values = as_vector(self.rows, [self.label, *self.features], "float").alias("_values")
+            drawn = self.rows.select(*self.keys, values, F.xxhash64(*self.keys).alias("_draw"))
+            numbered, _ = with_row_index(drawn, ["_draw", *self.keys], "_position")
+            blocks = (
+                numbered.repartitionById(count, F.expr(f"int(_position div {shard_rows})"))
+                .sortWithinPartitions("_position")
+                .select("_values")
+                .mapInArrow(_pack, "block binary")
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            )
+            try:
+                yield Shards(blocks, count)
+            finally:
+                blocks.unpersist()
 
 
 class Model(Protocol):
@@ -124,27 +118,13 @@ class Learner(Protocol):
         """Train on the examples of earlier stages, of which there must be some."""
 
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """The pickled objects in the first column of each batch."""
-    for batch in batches:
-        for value in batch.column(0):
-            yield pickle.loads(value.as_buffer())
+def unpack(batches: Iterator[pa.RecordBatch]) -> Block | None:
+    """All examples of a shard; None if it has none."""
+    blocks = [pickle.loads(value.as_buffer()) for batch in batches for value in batch["block"]]
+    return Block(*map(np.concatenate, zip(*blocks))) if blocks else None
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for matrix in _even_chunks(as_matrix(batch.column(0)) for batch in batches):
-        block = Block(matrix[:, 2:].copy(), matrix[:, 1].copy(), matrix[:, 0].astype(np.int32))
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-
-def _even_chunks(matrices: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """Regroup rows into chunks of ``BLOCK_ROWS``, whatever the size of Spark's Arrow batches."""
-    waiting: list[np.ndarray] = []
-    for matrix in matrices:
-        waiting.append(matrix)
-        while sum(map(len, waiting)) > BLOCK_ROWS:
-            rows = np.vstack(waiting)
-            yield rows[:BLOCK_ROWS]
-            waiting = [rows[BLOCK_ROWS:]]
-    if waiting:
-        yield np.vstack(waiting)
+    for batch in batches:
+        matrix = as_matrix(batch["_values"])
+        yield pa.record_batch({"block": [pickle.dumps(Block(matrix[:, 1:], matrix[:, 0]))]})

@@ -13,7 +13,7 @@ from shelfcast.sources.csv_tables import write_csv_table
 from shelfcast.sources.folders import published
 from shelfcast.sources.forecast_files import read_forecast, write_forecast
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.scratch import materialize, scratch_path, write_parquet
+from shelfcast.sources.scratch import application_folder, materialize, scratch_path, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,11 @@ class Job(Inputs):
     def output_dir(self) -> str:
         return self._output_dir or scratch_path(self.spark, "output")
 
+    @property
+    def work_dir(self) -> str:
+        """Where finished work waits for other jobs; without ``output_dir``, for this application's."""
+        return self._output_dir or application_folder(self.spark)
+
     @cached_property
     def repaired_sales(self) -> DataFrame:
         return repair(self.sales, self.flags)

@@ -4,17 +4,18 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml.regression import LinearRegression
 
-from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.examples import Block, Examples, unpack
 from shelfcast.models.linear import Ridge
 from shelfcast.models.mllib import MLlibLearner
 from shelfcast.models.moments import Moments, total
 from shelfcast.models.networks import DenseNetwork, RecurrentNetwork
-from shelfcast.models.stacking import fingerprint, walk_forward
+from shelfcast.models.stacking import fingerprint, learner_errors, walk_forward
 from shelfcast.models.training import Adam, EarlyStopping, NetworkLearner
+from shelfcast.plans import sequence, stacked
 from shelfcast.sources.scratch import materialize
 from tests.support import mse, ridge_by_least_squares, rows_of
 
@@ -24,18 +25,17 @@ X = np.column_stack([_rng.normal(size=(3000, 2)).round(1), _rng.poisson(0.3, 300
 Y = (2 + X[:, 0] + 2 * (X[:, 1] > 0) * X[:, 2] + _rng.normal(0, 0.3, 3000)).astype(np.float32)
 STAGE = np.arange(3000) % 4
 TRAINS = STAGE < 3
-DENSE = NetworkLearner(DenseNetwork(4), epochs=4, batch=32, optimiser=Adam(0.01, nesterov=True))
+DENSE = NetworkLearner(
+    DenseNetwork(4), epochs=4, batch=32, batches_per_shard=30, optimiser=Adam(0.01, nesterov=True)
+)
 
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    """A planted signal in four stages and five shards."""
+    """A planted signal in four stages."""
     columns = {"id": np.arange(3000), "stage": STAGE, "y": Y, **dict(zip(FEATURES, X.T))}
     rows = materialize(spark.createDataFrame(pa.table(columns)), "planted")
-    with replace(
-        Examples.tabular(rows, ["id"], FEATURES, "y", "stage"), min_shard_rows=120
-    ) as made:
-        yield made
+    return Examples.tabular(rows, ["id"], FEATURES, "y", "stage")
 
 
 def scores(model, examples):
@@ -66,56 +66,45 @@ def test_collinear_inputs_get_the_smallest_weights(examples):
 
 
 def test_an_mllib_regressor_serves_as_a_learner(examples):
-    model = MLlibLearner(LinearRegression()).fit(examples, 3)
+    model = MLlibLearner(LinearRegression).fit(examples, 3)
     expected = scores(Ridge(0).fit(examples, 3), examples)
     np.testing.assert_allclose(scores(model, examples), expected, atol=1e-3)
-    assert repr(MLlibLearner(LinearRegression())) == repr(MLlibLearner(LinearRegression()))
+    assert repr(MLlibLearner(LinearRegression)) == repr(MLlibLearner(LinearRegression))
 
 
-def best_tree(bins, residuals, depth, min_rows):
-    """Each row's leaf mean in a tree found by trying every split."""
-    splits = (column <= last for column in bins for last in np.unique(column))
-    allowed = [left for left in splits if min(left.sum(), (~left).sum()) >= min_rows]
-    outputs = np.full(len(residuals), residuals.mean())
-    if depth and allowed:
-        left = min(
-            allowed, key=lambda m: sum(side.sum() * residuals[side].var() for side in (m, ~m))
-        )
-        for side in (left, ~left):
-            outputs[side] = best_tree(bins[:, side], residuals[side], depth - 1, min_rows)
-    return outputs
+def test_boosting_repeats_however_its_input_is_partitioned(examples, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.mllib.PARTITION_ROWS", 1000)
+    learner = replace(stacked.BOOSTED_TREES, settings=stacked.BOOSTED_TREES.settings | {"maxIter": 4})
+    shuffled = replace(examples, rows=examples.rows.repartition(5, "a"))
+    first, second = (scores(learner.fit(rows, 3), examples) for rows in (examples, shuffled))
+    np.testing.assert_allclose(first, second, atol=1e-9)
+    assert mse(first[~TRAINS], Y[~TRAINS]) < Y.var()
 
 
-def test_one_tree_per_batch_is_classic_boosting(examples, as_if_large):
-    learner = BoostedTrees(2, 0.5, 3, 100, row_fraction=1, feature_fraction=1, trees_per_batch=1)
-    model = learner.fit(examples, 3)
-    bins, expected = model.bins(X[TRAINS].astype(np.float32)), Y[TRAINS].mean(dtype=float)
-    for _ in range(2):
-        expected = expected + 0.5 * best_tree(bins, Y[TRAINS] - expected, 3, 100)
-    np.testing.assert_allclose(scores(model, examples)[TRAINS], expected, atol=1e-5)
-
-
-def test_trees_of_one_batch_still_correct_each_other_in_turn(examples):
-    learner = BoostedTrees(n_trees=25, learning_rate=0.2, max_depth=4, min_leaf_rows=20)
-    model = replace(learner, trees_per_batch=15).fit(examples, 3)
-    blocks = [b.where(b.stages < 3) for b in unpack(examples.blocks.toArrow().to_batches())]
-    bins = model.bins(np.vstack([block.inputs for block in blocks]))
-    residuals = np.concatenate([block.labels for block in blocks]).astype(float) - model.base
-    assert len(model.trees) == 25
-    for tree in model.trees:
-        draws = (
-            learner.drawn_rows(tree.number, (n, 0), len(b.labels)) for n, b in enumerate(blocks)
-        )
-        drawn, leaves = np.concatenate(list(draws)), tree.leaf_numbers(bins)
-        sizes = np.bincount(leaves[drawn])
-        assert drawn.mean() == pytest.approx(0.75, abs=0.04)
-        assert len(sizes) <= 16 and sizes.min() >= 20
-        assert len({feature for feature, _ in tree.splits.values()} | set(tree.features)) == 3
-        means = np.bincount(leaves[drawn], residuals[drawn]) / sizes
-        np.testing.assert_allclose(tree.leaf_values, 0.2 * means, atol=1e-5)
-        residuals -= tree.leaf_values[leaves]
-    linear = Ridge().fit(examples, 3).rmse(examples.moments[3], "y") ** 2
-    assert mse(scores(model, examples)[~TRAINS], Y[~TRAINS]) < 0.5 * linear
+def test_the_networks_have_their_documented_settings():
+    def settings(learner):
+        return learner.network, learner.epochs, learner.batch, learner.optimiser, learner.stopping
+
+    nadam = Adam(0.002, nesterov=True)
+    units, price = RecurrentNetwork(1, (64,), 0.3), RecurrentNetwork(2, (16, 32), 0.5)
+    assert settings(stacked.LEARNERS["net_pred"]) == (DenseNetwork(32, 20), 5, 55_000, nadam, None)
+    assert settings(sequence.UNITS_NETWORK) == (units, 10, 4096, Adam(), None)
+    assert settings(sequence.PRICE_NETWORK) == (price, 10, 128, Adam(), EarlyStopping(0.001, 3))
+
+
+@pytest.mark.parametrize(
+    ("nesterov", "directions"),
+    [(False, [2, 0.08 / 0.19]), (True, [0.18 / 0.19 + 2, 0.072 / 0.271 - 0.1 / 0.19])],
+)
+def test_two_optimiser_steps_worked_out_by_hand(nesterov, directions):
+    # The gradients 2 and -1 give the first moments 0.2 and 0.08, and the second 0.004 and 0.004996.
+    spreads = [2, (0.004996 / 0.001999) ** 0.5]
+    state, expected = np.array([[1.0], [0], [0]]), 1.0
+    for count, gradient in enumerate((2.0, -1.0)):
+        Adam(0.1, nesterov).step(state, np.array([gradient]), count + 1)
+        expected -= 0.1 * directions[count] / spreads[count]
+        assert state[0, 0] == pytest.approx(expected)
+    assert state[1:, 0] == pytest.approx([0.08, 0.004996])
 
 
 @pytest.mark.parametrize(
@@ -143,28 +132,38 @@ def test_gradients_match_finite_differences(network):
             part[at] -= 1e-7
 
 
-@pytest.mark.parametrize("min_shard_rows", [120, 3000])
-def test_one_plain_gradient_step_is_the_same_for_any_shards(examples, min_shard_rows):
+@pytest.mark.parametrize("batch", [500, 3000])
+def test_one_plain_gradient_step_is_the_same_for_any_shards(examples, batch):
     # With a huge epsilon and no momentum, Adam's step is the rate over epsilon times the gradient.
     plain = Adam(rate=1e8, momentum=0, epsilon=1e9)
-    learner = NetworkLearner(DenseNetwork(4), epochs=1, batch=10**6, optimiser=plain)
+    learner = NetworkLearner(DenseNetwork(4), 1, batch, batches_per_shard=1, optimiser=plain)
     start = replace(learner, epochs=0).fit(examples, 3)
-    whole = Block(X[TRAINS].astype(np.float32), Y[TRAINS], STAGE[TRAINS])
+    whole = Block(X[TRAINS].astype(np.float32), Y[TRAINS])
     gradient, squared_error = start.gradient(whole, np.random.default_rng())
-    with replace(examples, min_shard_rows=min_shard_rows) as resharded:
-        model = learner.fit(resharded, 3)
+    model = learner.fit(examples, 3)
     np.testing.assert_allclose(model.state[0], start.state[0] - 0.1 * gradient, atol=1e-6)
     assert model.history[0].train_rows == 2250
     assert model.history[0].loss == pytest.approx(squared_error / 2250)
 
 
-@pytest.mark.parametrize(
-    ("batch", "shards", "local_batch", "rate"),
-    [(4096, 1, 4096, 0.01), (4096, 8, 512, 0.01), (128, 9, 128, 0.03), (32, 10_000, 32, 0.08)],
-)
-def test_the_rate_makes_up_for_fewer_steps(batch, shards, local_batch, rate):
-    local = replace(DENSE, batch=batch).per_shard(shards)
-    assert (local.batch, local.optimiser.rate) == (local_batch, pytest.approx(rate))
+@pytest.mark.parametrize("before", [1, 4])
+def test_every_step_has_the_same_batch_and_rate_at_any_table_size(examples, before):
+    # Without momentum or memory, a step moves each weight that has a gradient by exactly the rate.
+    signs = Adam(rate=0.01, momentum=0, memory=0, epsilon=1e-30)
+
+    class Probe:
+        def step(self, state, gradient, count):
+            start = state[0, -1]
+            signs.step(state, gradient, count)
+            state[1] = abs(state[0, -1] - start)
+
+    model = NetworkLearner(DenseNetwork(4), 1, 50, 5, Probe()).fit(examples, before)
+    with examples.between(0, before).in_shards(50 * 5) as shards:
+        by_shard = shards.blocks.selectExpr("*", "spark_partition_id() as shard").toArrow()
+    parts = (by_shard.filter(pc.field("shard") == n).to_batches() for n in range(shards.count))
+    assert [len(unpack(part).labels) for part in parts] == [250] * 3 * before
+    assert (model.history[0].train_rows, model.steps) == (750 * before, 5)
+    assert model.state[1, 0] == pytest.approx(0.01)
 
 
 def test_a_network_learns_and_reports_its_validation_loss(examples):
@@ -184,11 +183,11 @@ def test_stopping_counts_epochs_since_the_last_real_improvement(examples):
 
 
 def test_resumed_training_equals_unbroken_training_even_after_losing_the_cache(examples, tmp_path):
-    learner = NetworkLearner(RecurrentNetwork(1, (4,), 0.3), epochs=3, batch=64)
+    learner = NetworkLearner(RecurrentNetwork(1, (4,), 0.3), epochs=3, batch=64, batches_per_shard=8)
     unbroken = learner.fit(examples, 3)
     learner.resume(examples, 3, str(tmp_path), max_epochs=2)
-    with replace(examples) as rebuilt:
-        resumed = learner.resume(rebuilt, 3, str(tmp_path))
+    rebuilt = replace(examples, rows=examples.rows.repartition(3))
+    resumed = learner.resume(rebuilt, 3, str(tmp_path))
     assert [epoch.run_no for epoch in resumed.history] == [1, 1, 2]
     assert [epoch.loss for epoch in resumed.history] == [epoch.loss for epoch in unbroken.history]
     assert (resumed.state == unbroken.state).all()
@@ -218,6 +217,19 @@ def test_a_stopped_walk_forward_does_only_what_is_missing(examples, tmp_path):
     assert [prediction is None for *_, prediction in rows] == (STAGE == 0).tolist()
 
 
+def test_errors_are_read_from_a_finished_walk_forward(examples, tmp_path):
+    walk_forward(examples, {"p": Ridge()}, range(5), str(tmp_path))
+    unused = RecordingRidge()
+    errors = list(learner_errors(examples, {"p": unused}, range(5), str(tmp_path)))
+    weights, intercept = ridge_by_least_squares(X[TRAINS], Y[TRAINS], 1e-4)
+    predictions = (np.full(3000, Y[TRAINS].mean()), X @ weights + intercept)
+    expected = [mse(p[side], Y[side]) ** 0.5 for p in predictions for side in (TRAINS, ~TRAINS)]
+    assert unused.fitted == []
+    assert errors[0] == ("p", 0, 0, 750, None, None, None, None, None)
+    assert errors[3][2:-1] == pytest.approx((2250, 750, *expected))
+    assert errors[4][3::2] == (0, None, None)
+
+
 def test_a_fingerprint_follows_rows_and_settings_but_not_their_order(examples):
     rows = examples.rows
     same = fingerprint(rows, Ridge())
