@@ -1,10 +1,12 @@
 """Groups of near-duplicate documents, by b-bit MinHash with exact confirmation.
 
 Documents with the same shingle set are reduced to one, and those that share a band meet in a bucket.
-Two passes then cover every pair of a bucket without listing its pairs:
+Three passes then cover every pair of a bucket without listing its pairs:
 
 1. Each member is compared with its bucket's leader. That is linear, and joins most of any group.
-2. Where a bucket still holds several components, those outside the largest are compared with all.
+2. In a crowded bucket, each member that is still apart is compared with some blocks of the others.
+   That is linear too, and joins a large group whose leader happens to lie at its fringe.
+3. Where a bucket still holds several components, those outside the largest are compared with all.
 
 Comparisons run in tiles of bounded size, twice. On signatures alone a tile is reduced to the members
 that may have a partner; only those fetch their text, and the tile returns a forest of exact links.
@@ -82,7 +84,7 @@ def _components(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
         F.explode("bands").alias("bucket"), "member"
     )
     shared = summarise(bands, "bucket", min_rows=2, leader=F.min("member"))
-    buckets = stored(salted_join(bands, shared, "bucket", "member").drop("n_rows"), "buckets")
+    buckets = stored(salted_join(bands, shared, "bucket", "member"), "buckets")
 
     weight = F.greatest("n_shingles", F.lit(MIN_DOCUMENT_SHINGLES)).alias("weight")
     members = (
@@ -94,6 +96,10 @@ def _components(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
 
     star = stored(_links(_leader_tiles(buckets, members), members, minhash), "leader-links")
     known = connected_components(star)
+    crowded = buckets.where(F.col("n_rows") > TILE_SHINGLES // MIN_DOCUMENT_SHINGLES)
+    if not crowded.isEmpty():
+        some = _remaining_tiles(crowded, members, known, all_pairs=False)
+        known = connected_components(known.union(_links(some, members, minhash)))
     rest = _links(_remaining_tiles(buckets, members, known), members, minhash)
     return connected_components(known.union(rest).union(copies.select("doc_id", "root")))
 
@@ -118,11 +124,14 @@ def _leader_tiles(buckets: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(buckets: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+def _remaining_tiles(
+    buckets: DataFrame, members: DataFrame, roots: DataFrame, all_pairs: bool = True
+) -> DataFrame:
     """Tiles that cover all pairs of each bucket but those within its largest component.
 
     The members outside that component fill the first blocks, and those inside the others. There is
-    a tile for each outside block with itself and with each later block.
+    a tile for each outside block with itself and with each later block. Without ``all_pairs`` a
+    block meets only itself, the first outside block and the first inside one.
     """
     labelled = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
         "member", "weight", F.coalesce("root", "doc_id").alias("component")
@@ -151,11 +160,14 @@ def _remaining_tiles(buckets: DataFrame, members: DataFrame, roots: DataFrame) -
         "if(component = largest, outside + pmod(xxhash64(member), inside),"
         " pmod(xxhash64(member), outside))"
     )
-    partner = "explode(sequence(0, if(block < outside, outside + inside, outside) - 1))"
+    partners = "sequence(0, if(block < outside, outside + inside, outside) - 1)"
+    if not all_pairs:
+        few = "if(block < outside, array(0, block, outside), array())"
+        partners = f"if(block in (0, outside), {partners}, {few})"
     return (
         salted_join(rows, stored(mixed, "mixed-buckets"), "bucket", "member")
         .withColumn("block", F.expr(block))
-        .withColumn("partner", F.expr(partner))
+        .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr(
             "bucket as group",
             "least(block, partner) as row",
