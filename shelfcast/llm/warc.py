@@ -13,6 +13,7 @@ import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import chain
 from urllib.parse import quote
 
 import numpy as np
@@ -81,15 +82,17 @@ def write_warc(
 
 
 def _write_file(
-    batches: Iterable[pa.RecordBatch], folder: str, date: str, compress: bool
+    batches: Iterator[pa.RecordBatch], folder: str, date: str, compress: bool
 ) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name and rename, so that a task's retry leaves one whole file."""
+    if (first := next(batches, None)) is None:
+        return
     task = TaskContext.get()
     name = f"part-{task.partitionId():06d}.warc{'.gz' if compress else ''}"
     files, path = _locate(folder)
     attempt, n_records = f"{path}/_attempt-{task.taskAttemptId()}", 0
     with files.open_output_stream(attempt, compression=None) as target:
-        for batch in batches:
+        for batch in chain([first], batches):
             records = (page_record(**page, date=date) for page in batch.to_pylist())
             target.write(b"".join(map(gzip_member, records) if compress else records))
             n_records += batch.num_rows
