@@ -260,7 +260,9 @@ def _require_plain_byte_bpe(description: dict) -> None:
         "added tokens that depend on their context": any(
             token["single_word"] or token["lstrip"] or token["rstrip"] for token in added
         ),
-        "added tokens within one another": any(a != b and a in b for a in contents for b in contents),
+        "added tokens within one another": any(
+            a != b and a in b for a in contents for b in contents
+        ),
     } | {option: model.get(option) for option in model_options}
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"only plain byte-level BPE is supported; found {', '.join(found)}")

@@ -12,6 +12,7 @@ whether they are equal. They guard against chance collisions, not against an att
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfcast.functions.units import floor_at_zero
 from shelfcast.llm.columns import bind, or_empty
 
 LANES = 64
@@ -73,7 +74,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     def dice(lanes: Column) -> Column:
         apart = F.aggregate(lanes, F.lit(0.0), lambda s, x: s + (x.a - x.b) * (x.a - x.b))
         both = F.aggregate(lanes, F.lit(0.0), lambda s, x: s + x.a * x.a + x.b * x.b)
-        return bind(1 - apart / F.greatest(both, F.lit(1.0)), lambda x: F.when(x < 0, 0).otherwise(x))
+        return bind(1 - apart / F.greatest(both, F.lit(1.0)), floor_at_zero)
 
     lanes = F.zip_with(
         first, second, lambda a, b: F.struct(signed(a).alias("a"), signed(b).alias("b"))

@@ -101,7 +101,9 @@ NOTICES = (
     ),
     Template("mit", "SPDX-License-[Identifier: MIT]"),
     Template("mpl-2.0", "the [Mozilla Public License], v. [2.0]"),
-    Template("unlicense", "This is [free and unencumbered software] released into the public domain"),
+    Template(
+        "unlicense", "This is [free and unencumbered software] released into the public domain"
+    ),
     Template(
         "zlib",
         "Permission is granted to anyone to use this software for any purpose, including"

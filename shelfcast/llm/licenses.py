@@ -49,14 +49,18 @@ def scan_licenses(
     return carried.restore(scanned, n_words=F.col("n_words"), notices=F.col("notices"))
 
 
-def inverse_document_frequencies(docs: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
+def inverse_document_frequencies(
+    docs: DataFrame, templates: Sequence[Template]
+) -> dict[str, float]:
     """How rare each word of the templates is, over all documents."""
     vocabulary = sorted({word for template in templates for word in template.words})
     present = F.array_distinct(F.filter(_words(), lambda word: word.isin(vocabulary)))
     # Every document also counts once for the empty word, which gives their number.
     counted = docs.select(F.explode(F.array_append(present, "")).alias("word"))
     found = dict(counted.groupBy("word").count().collect())
-    return {word: math.log((1 + found.get("", 0)) / (1 + found.get(word, 0))) for word in vocabulary}
+    return {
+        word: math.log((1 + found.get("", 0)) / (1 + found.get(word, 0))) for word in vocabulary
+    }
 
 
 def rare_word_index(
@@ -116,7 +120,9 @@ def _verified(words: Column, candidates: Column, templates: Sequence[Template])
         passage = F.transform(template.words, lambda _, at: F.get(words, start + at))
         spaced = F.concat(F.lit(" "), F.array_join(passage, " "), F.lit(" "))
         has_key_phrases = F.forall(template.key_phrases, lambda phrase: spaced.contains(phrase))
-        in_place = F.size(F.filter(template.words, lambda word, at: word == F.get(words, start + at)))
+        in_place = F.size(
+            F.filter(template.words, lambda word, at: word == F.get(words, start + at))
+        )
         return F.when(
             (in_place >= template.min_words) & has_key_phrases,
             F.struct(

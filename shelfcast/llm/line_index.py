@@ -94,7 +94,9 @@ class LineIndex:
     def _write(self, run: Run, lines: DataFrame) -> None:
         writer = lines.write.bucketBy(run.buckets, "line_hash").sortBy("line_hash")
         with published(self.spark, f"{self.folder}/{run.name}") as draft, self._table() as table:
-            writer.option("parquet.enable.dictionary", False).saveAsTable(table, "parquet", path=draft)
+            writer.option("parquet.enable.dictionary", False).saveAsTable(
+                table, "parquet", path=draft
+            )
 
     def _read(self, run: Run) -> DataFrame:
         location = f"{self.folder}/{run.name}".replace("\\", "\\\\").replace("'", "\\'")

@@ -64,7 +64,9 @@ class MinHash:
         rows = np.arange(len(texts) + 1)
         columns = {
             "n_shingles": np.diff(offsets),
-            "digest": [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())],
+            "digest": [
+                xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())
+            ],
             "bands": pa.ListArray.from_arrays(rows * self.bands, keys.ravel()),
             "signature": binaries(signatures.ravel(), rows * signatures.shape[1]),
         }

@@ -52,9 +52,9 @@ def mix_sources(
 
     The result has a row for each use of a document, with its ``epoch``, its source's
     ``target_share``, its ``block`` and that block's ``release``, ``deadline`` and ``slot``. Sort by
-    ``position`` to read the mix in order. Blocks count documents, or else the ``size`` of each, such
-    as its tokens; a document then goes with the block in which it starts, and counts at least 1. A
-    source's last block may be short.
+    ``position`` to read the mix in order. Blocks count documents, or else the ``size`` of each,
+    such as its tokens; a document then goes with the block in which it starts, and counts at least
+    1. A source's last block may be short.
 
     The weight under None is for a null source and all unnamed ones together. Sources without a
     weight or without documents get no slots. Rows that share an id, or have none, are all used, one
@@ -65,7 +65,9 @@ def mix_sources(
     spark = docs.sparkSession
     sources = sorted(weights, key=lambda source: (source is None, source))
     carried = Carried(docs, "doc_id", "source")
-    sized = docs.select("*", F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("bigint"))
+    sized = docs.select(
+        "*", F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("bigint")
+    )
     rows = _shuffled(sized.toDF(*carried.rows.columns, "size"), sources, seed)
 
     shards = stored(rows.groupBy("stream", "shard").agg(F.sum("size").alias("total")), "shards")
@@ -139,15 +141,17 @@ def _one_period(spark: SparkSession, parts: Sequence[int]) -> DataFrame:
 
     def fill(state: Column, slot: Column) -> Column:
         released = F.filter(F.transform(state.served, bid), lambda block: block.release <= slot)
-        return bind(
-            F.array_min(released).stream,
-            lambda chosen: F.struct(
-                F.transform(state.served, lambda n, s: n + (s == chosen).cast("int")).alias("served"),
-                F.concat(state.chosen, F.array(chosen)).alias("chosen"),
-            ),
-        )
 
-    start = constant({"served": [0] * len(parts), "chosen": []}, "served array<int>, chosen array<int>")
+        def serve(chosen: Column) -> Column:
+            served = F.transform(state.served, lambda n, stream: n + (stream == chosen).cast("int"))
+            so_far = F.concat(state.chosen, F.array(chosen))
+            return F.struct(served.alias("served"), so_far.alias("chosen"))
+
+        return bind(F.array_min(released).stream, serve)
+
+    start = constant(
+        {"served": [0] * len(parts), "chosen": []}, "served array<int>, chosen array<int>"
+    )
     slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
     order = F.posexplode(F.aggregate(slots, start, fill).chosen).alias("slot", "stream")
     turn = F.row_number().over(Window.partitionBy("stream").orderBy("slot")) - 1
@@ -165,7 +169,9 @@ def _shuffled(rows: DataFrame, sources: Sequence[str | None], seed: int) -> Data
     stream = F.try_element_at(constant(numbers, "map<string, int>"), F.col("source").cast("string"))
     shard_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     return (
-        rows.withColumns({"stream": F.coalesce(stream, pool), "draw": F.xxhash64(F.lit(seed), "doc_id")})
+        rows.withColumns(
+            {"stream": F.coalesce(stream, pool), "draw": F.xxhash64(F.lit(seed), "doc_id")}
+        )
         .withColumn("shard", F.shiftright("draw", 64 - shard_bits))
         .where(F.col("stream").isNotNull())
     )

@@ -1,15 +1,16 @@
 """Groups of near-duplicate documents, by b-bit MinHash with exact confirmation.
 
-Documents with the same shingle set are reduced to one, and those that share a band meet in a bucket.
-Three passes then cover every pair of a bucket without listing its pairs:
+Documents with the same shingle set are reduced to one, and those that share a band meet in a
+bucket. Three passes then cover every pair of a bucket without listing its pairs:
 
 1. Each member is compared with its bucket's leader. That is linear, and joins most of any group.
 2. In a crowded bucket, each member that is still apart is compared with some blocks of the others.
    That is linear too, and joins a large group whose leader happens to lie at its fringe.
 3. Where a bucket still holds several components, those outside the largest are compared with all.
 
-Comparisons run in tiles of bounded size, twice. On signatures alone a tile is reduced to the members
-that may have a partner; only those fetch their text, and the tile returns a forest of exact links.
+Comparisons run in tiles of bounded size, twice. On signatures alone a tile is reduced to the
+members that may have a partner; only those fetch their text, and the tile returns a forest of exact
+links.
 """
 
 import numpy as np
@@ -40,8 +41,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest id that a chain of similar texts reaches, and only that document
-    is kept. A text without words is linked to nothing, and so is a row without an id, which is kept.
-    Rows that share an id are one node, with the links of all their texts.
+    is kept. A text without words is linked to nothing, and so is a row without an id, which is
+    kept. Rows that share an id are one node, with the links of all their texts.
     """
     prepare_workers(docs.sparkSession)
 
@@ -52,7 +53,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     texts = docs.select(F.col("doc_id").cast("bigint"), text_tag("text").alias("tag"), "text")
     sketches = texts.select("doc_id", "tag", sketch("text").alias("sketch"))
     sketches = stored(
-        sketches.select("doc_id", "tag", "sketch.*", F.monotonically_increasing_id().alias("member")),
+        sketches.select(
+            "doc_id", "tag", "sketch.*", F.monotonically_increasing_id().alias("member")
+        ),
         "sketches",
     )
     roots = _components(sketches.where("n_shingles > 0 and doc_id is not null"), texts, minhash)
@@ -70,14 +73,19 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     carried = Carried(docs, "doc_id", "text")
     survivors = carried.rows.join(losers, "doc_id", "left_anti")
     copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return carried.restore(survivors.withColumn("copy", F.row_number().over(copies)).where("copy = 1"))
+    numbered = survivors.withColumn("copy", F.row_number().over(copies))
+    return carried.restore(numbered.where("copy = 1"))
 
 
 def _components(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     same_set = summarise(sketches, "digest", min_rows=2, first=F.min(F.struct("doc_id", "member")))
-    copies = salted_join(sketches.select("digest", "doc_id", "member"), same_set, "digest", "member")
+    copies = salted_join(
+        sketches.select("digest", "doc_id", "member"), same_set, "digest", "member"
+    )
     copies = stored(
-        copies.where("member != first.member").selectExpr("member", "doc_id", "first.doc_id as root"),
+        copies.where("member != first.member").selectExpr(
+            "member", "doc_id", "first.doc_id as root"
+        ),
         "exact-copies",
     )
     bands = sketches.join(copies, "member", "left_anti").select(
@@ -211,7 +219,9 @@ def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
     texts = tile["text"].combine_chunks()
     sets = [minhash.shingle_sets(texts[part]) for part in slices(texts)]
     sizes = np.concatenate([np.diff(offsets) for _, offsets in sets])
-    distinct, shingles = np.unique(np.concatenate([hashes for hashes, _ in sets]), return_inverse=True)
+    distinct, shingles = np.unique(
+        np.concatenate([hashes for hashes, _ in sets]), return_inverse=True
+    )
     offsets, ids = offsets_of(sizes), tile["doc_id"].to_numpy()
     components, links = tile["component"].to_numpy().copy(), []
     for own, is_plausible in zip(left, plausible):

@@ -1,11 +1,12 @@
 """Writing pages as WARC archives, and reading archives of any size in parallel.
 
-A task that starts in the middle of a file cannot tell a record from one that is quoted in a payload.
-So each task only lists candidates, with the offset at which their successor would begin. The true
-records are the chain that starts at the file's first byte. Pointer jumping finds it: first within
-each byte range, and then across the ranges in logarithmically many joins.
+A task that starts in the middle of a file cannot tell a record from one that is quoted in a
+payload. So each task only lists candidates, with the offset at which their successor would begin.
+The true records are the chain that starts at the file's first byte. Pointer jumping finds it: first
+within each byte range, and then across the ranges in logarithmically many joins.
 
-Tasks open the files through PyArrow, which reaches shared mounts, HDFS and the common object stores.
+Tasks open the files through PyArrow, which reaches shared mounts, HDFS and the common object
+stores.
 """
 
 import io
@@ -59,8 +60,8 @@ def write_warc(
 
     Of pages with the same payload of at least ``min_revisit_bytes``, those with the smallest id
     become responses and the others revisits; a null id counts as the largest. Null html is an empty
-    payload, and a null url or id leaves its field out. Other columns are ignored. The folder appears
-    when all files are whole, and is empty if there are no pages.
+    payload, and a null url or id leaves its field out. Other columns are ignored. The folder
+    appears when all files are whole, and is empty if there are no pages.
     """
     spark = pages.sparkSession
     prepare_workers(spark)
@@ -76,7 +77,8 @@ def write_warc(
     with published(spark, folder) as draft:
         # Spark's own writer makes the folder, by putting the list of finished files into it.
         written = records.mapInArrow(
-            lambda batches: _write_file(batches, draft, stamp, compress), "file string, records bigint"
+            lambda batches: _write_file(batches, draft, stamp, compress),
+            "file string, records bigint",
         )
         written.write.parquet(f"{draft}/_manifest")
 
@@ -106,8 +108,9 @@ def read_warc(
     """The records of the plain or per-record gzipped archives at a path.
 
     Each has its ``file`` and ``offset``, its header ``fields`` by lower-cased name, its
-    ``http_header`` if any, and its ``payload``. An empty file or folder has none. A file whose chain
-    breaks before its end raises ValueError; with ``allow_damage`` it gives the records up to there.
+    ``http_header`` if any, and its ``payload``. An empty file or folder has none. A file whose
+    chain breaks before its end raises ValueError; with ``allow_damage`` it gives the records up to
+    there.
     """
     prepare_workers(spark)
     files = spark.read.format("binaryFile").load(path).where("length > 0")
@@ -153,7 +156,8 @@ def _candidates(file: str, length: int, start: int, size: int) -> pa.RecordBatch
 def _reachable(candidates: DataFrame, max_hops: int) -> DataFrame:
     """The candidates at which the chain from a file's start enters a range.
 
-    After ``k`` steps, ``jump`` leads ``2 ** k`` ranges on, and the first ``2 ** k`` are ``reached``.
+    After ``k`` steps, ``jump`` leads ``2 ** k`` ranges on, and the first ``2 ** k`` are
+    ``reached``.
     """
     place = ["file", "offset"]
     exits = candidates.select("file", F.explode(F.array("exit", F.lit(0))).alias("offset"))

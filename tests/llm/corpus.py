@@ -80,7 +80,9 @@ def odd_documents() -> list[Document]:
 def documents_with_odd_ids() -> list[Document]:
     """A repeated row, one id with two texts, and rows without an id."""
     first, second = paragraph("first", 80), paragraph("second", 80)
-    return [(1, first), (2, first), (2, first), (2, second), (3, first), (None, first), (None, None)]
+    return [
+        (1, first), (2, first), (2, first), (2, second), (3, first), (None, first), (None, None)
+    ]
 
 
 def documents_frame(spark: SparkSession, documents: Iterable[Document]) -> DataFrame:
@@ -100,7 +102,12 @@ def assert_clashing_columns_survive(result: DataFrame) -> None:
 def write_documents(folder: Path, documents: Sequence[Document]) -> str:
     sources = ["web", "web", "books", "web", None, "web", "news"]
     rows = [
-        {"doc_id": id_, "text": text, "source": sources[n % 7], "n_chars": text and len(text) or None}
+        {
+            "doc_id": id_,
+            "text": text,
+            "source": sources[n % 7],
+            "n_chars": text and len(text) or None,
+        }
         for n, (id_, text) in enumerate(documents)
     ]
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENT_SCHEMA), folder / "documents.parquet")

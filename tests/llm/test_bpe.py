@@ -45,7 +45,9 @@ def test_report_matches_the_tokenizers_library(spark, corpus_dir, library):
             id_,
             len(tokens.ids),
             hashlib.sha256(np.array(tokens.ids, "<u4")).hexdigest(),
-            hashlib.sha256(library.decode(tokens.ids, skip_special_tokens=False).encode()).hexdigest(),
+            hashlib.sha256(
+                library.decode(tokens.ids, skip_special_tokens=False).encode()
+            ).hexdigest(),
         )
         for id_, tokens in zip(ids, library.encode_batch(texts, add_special_tokens=False))
     ]
@@ -95,7 +97,9 @@ def test_decoding_token_by_token_repairs_bytes_as_the_library_does(encoder, libr
 
 
 def test_columns_round_trip_through_a_stored_table(spark, tmp_path):
-    documents, codec = corpus.odd_documents() + corpus.documents_with_odd_ids(), BytePairCodec(spark)
+    documents, codec = corpus.odd_documents() + corpus.documents_with_odd_ids(), BytePairCodec(
+        spark
+    )
     docs = corpus.with_clashing_columns(corpus.documents_frame(spark, documents), "ids")
     docs.withColumn("ids", codec.encode("text")).write.parquet(str(tmp_path / "ids"))
     decoded = spark.read.parquet(str(tmp_path / "ids")).select("doc_id", codec.decode("ids"))

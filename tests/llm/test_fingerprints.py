@@ -35,7 +35,9 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark, shared):
     def text(pair: int, side: str) -> str:
         return "\n".join(f"{pair} {n} {side * (n >= shared)}" for n in range(20))
 
-    pairs = local_frame(spark, [(text(n, "a"), text(n, "b")) for n in range(60)], "a string, b string")
+    pairs = local_frame(
+        spark, [(text(n, "a"), text(n, "b")) for n in range(60)], "a string, b string"
+    )
     found = [row[0] for row in pairs.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
     assert np.mean(found) == pytest.approx(shared / 20, abs=0.07)
     assert all(0 <= value <= 1 and (value == 1) == (shared == 20) for value in found)

@@ -64,7 +64,9 @@ def test_the_index_misses_no_damaged_notice_whatever_words_are_rare(spark, idf):
         )
         for _ in range(80)
     ]
-    scanned = scan_licenses(corpus.documents_frame(spark, enumerate(texts)), templates, idf).collect()
+    scanned = scan_licenses(
+        corpus.documents_frame(spark, enumerate(texts)), templates, idf
+    ).collect()
     assert sum(len(row.notices) for row in scanned) > 100
     for row in scanned:
         assert [tuple(notice) for notice in row.notices] == notices(row.text, templates)
@@ -90,7 +92,9 @@ def test_key_phrases_tell_similar_licences_apart(spark):
 
 
 def test_words_that_the_corpus_uses_often_are_not_indexed(spark):
-    docs = corpus.documents_frame(spark, enumerate(["all of the public", "the rights", "all", None]))
+    docs = corpus.documents_frame(
+        spark, enumerate(["all of the public", "the rights", "all", None])
+    )
     index = rare_word_index(BASE_PHRASES, inverse_document_frequencies(docs, BASE_PHRASES))
     assert index.keys() == {"cc", "by", "general", "license", "rights", "reserved"}
 

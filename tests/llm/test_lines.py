@@ -60,7 +60,9 @@ def test_odd_ids_and_clashing_columns(spark):
 
 
 def hashes(spark, start: int, end: int, doc_id: int):
-    return spark.range(start, end).selectExpr("unhex(md5(string(id))) line_hash", f"{doc_id}L doc_id")
+    return spark.range(start, end).selectExpr(
+        "unhex(md5(string(id))) line_hash", f"{doc_id}L doc_id"
+    )
 
 
 def test_runs_are_compacted_by_level_and_survive_reopening(spark, tmp_path):

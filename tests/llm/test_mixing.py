@@ -39,7 +39,9 @@ def assert_within_one_block(rows) -> None:
     assert len({row.position for row in rows}) == len(rows)
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 1}, {"a": 13} | dict.fromkeys("bcdefg", 2)])
+@pytest.mark.parametrize(
+    "weights", [{"a": 5, "b": 3, "c": 1}, {"a": 13} | dict.fromkeys("bcdefg", 2)]
+)
 def test_slots_match_a_simulation(spark, weights):
     rows = mix_sources(sourced(spark, dict.fromkeys(weights, 120)), weights, block_size=3).collect()
     order = [source for _, source in sorted({(row.slot, row.source) for row in rows})]
@@ -53,7 +55,9 @@ def test_report_keeps_every_source_within_one_block(spark, corpus_dir):
     corpus.assert_native(mix)
     rows = mix.collect()
     assert_within_one_block(rows)
-    assert len({row.doc_id for row in rows}) == len(rows) >= 0.7 * len(corpus.read_documents(corpus_dir))
+    assert len({row.doc_id for row in rows}) == len(rows) >= 0.7 * len(
+        corpus.read_documents(corpus_dir)
+    )
 
 
 def test_the_mix_does_not_depend_on_partitioning(spark, configure):
@@ -74,7 +78,9 @@ def test_small_sources_repeat_and_unnamed_ones_are_pooled_or_left_out(spark):
 
 def test_weights_can_count_tokens(spark):
     size = F.when(F.col("source") == "long", 10).otherwise(2)
-    mix = mix_sources(sourced(spark, {"long": 100, "short": 200}), {"long": 1, "short": 1}, 20, size)
+    mix = mix_sources(
+        sourced(spark, {"long": 100, "short": 200}), {"long": 1, "short": 1}, 20, size
+    )
     assert corpus.tally(mix, "source") == {("long",): 42, ("short",): 200}
 
 

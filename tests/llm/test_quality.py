@@ -28,7 +28,9 @@ def test_word_measures_match_brute_force(spark, corpus_dir):
     rows = quality_verdicts(spark, corpus_dir).collect()
     expected = [(id_, *word_measures(text)) for id_, text in corpus.read_documents(corpus_dir)]
     assert Counter(row[:7] for row in rows) == Counter(expected)
-    assert all(row.kept == (row.reason is None) and not (row.kept and row.base_failed) for row in rows)
+    assert all(
+        row.kept == (row.reason is None) and not (row.kept and row.base_failed) for row in rows
+    )
 
 
 def test_compression_rejects_junk_that_the_word_rules_miss(spark):
@@ -55,6 +57,8 @@ def test_documents_labelled_as_good_pass_the_bands(spark):
 
 def test_odd_ids_and_clashing_columns(spark):
     documents = corpus.documents_with_odd_ids()
-    judged = judge_quality(corpus.with_clashing_columns(corpus.documents_frame(spark, documents), "Kept"))
+    judged = judge_quality(
+        corpus.with_clashing_columns(corpus.documents_frame(spark, documents), "Kept")
+    )
     corpus.assert_clashing_columns_survive(judged)
     assert corpus.tally(judged, "doc_id", "kept") == Counter((i, bool(t)) for i, t in documents)

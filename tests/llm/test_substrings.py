@@ -67,7 +67,9 @@ def test_overlapping_matches_among_many_documents(spark, as_if_skewed):
 
 def test_layout_stays_outside_the_removed_spans(spark):
     passage = corpus.paragraph("passage", 55)
-    docs = corpus.documents_frame(spark, [(1, passage), (2, f" Title\n\n{passage}\nmid\tdle {passage}")])
+    docs = corpus.documents_frame(
+        spark, [(1, passage), (2, f" Title\n\n{passage}\nmid\tdle {passage}")]
+    )
     row = remove_repeated_passages(docs).where("doc_id = 2").first()
     assert row.text == " Title\n\nmid\tdle "
     assert [tuple(span) for span in row.removed_spans] == [(1, 56), (58, 113)]

@@ -16,7 +16,7 @@ PAGES_DDL = "page_id bigint, url string, html string"
 
 
 def record(block: bytes) -> bytes:
-    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: folded\r\n line\r\ncontent-length: %d\r\n\r\n"
+    header = b"WARC/1.0\r\nNote: folded\r\n line\r\ncontent-length: %d\r\n\r\n"
     return header % len(block) + block + b"\r\n\r\n"
 
 
@@ -25,14 +25,23 @@ def odd_pages() -> list[tuple]:
     payloads = [None, "", "é\x00\r\n\r\n", record(b"quoted").decode() * 3, "x" * 3_000_000]
     pages = [(9 - n, f"http://example.com/{n}", html) for n, html in enumerate(payloads * 2)]
     copies = [(100 + n, None, "<p>copy</p>") for n in range(12)]
-    return [*pages, *copies, copies[0], copies[1], (None, "a b\r\nWARC-Type: x", "<p>copy</p>"), (None, "", "lone")]
+    return [
+        *pages,
+        *copies,
+        copies[0],
+        copies[1],
+        (None, "a b\r\nWARC-Type: x", "<p>copy</p>"),
+        (None, "", "lone"),
+    ]
 
 
 def expected_report(pages) -> Counter:
     rows = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        ids = [other for other, _, text in pages if (text or "") == (html or "") and other is not None]
+        ids = [
+            other for other, _, text in pages if (text or "") == (html or "") and other is not None
+        ]
         first = min(ids, default=None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = ("response", None) if page_id == first else ("revisit", first)
@@ -55,7 +64,9 @@ def test_awkward_pages_round_trip(spark, tmp_path, as_if_skewed, pages):
 
 
 @pytest.mark.parametrize("compress", [False, True])
-def test_small_payloads_are_never_revisits_and_revisits_name_their_response(spark, tmp_path, compress):
+def test_small_payloads_are_never_revisits_and_revisits_name_their_response(
+    spark, tmp_path, compress
+):
     pages = [(n, f"http://example.com/{n}", html) for n, html in enumerate(["tiny", "larger"] * 2)]
     write_warc(local_frame(spark, pages, PAGES_DDL), str(tmp_path / "out"), 5, compress)
     rows = read_warc(spark, str(tmp_path / "out")).collect()
@@ -68,7 +79,9 @@ def test_small_payloads_are_never_revisits_and_revisits_name_their_response(spar
 
 @pytest.mark.parametrize("range_bytes", [97, 1 << 20])
 @pytest.mark.parametrize("compress", [False, True])
-def test_archives_quoted_in_payloads_are_not_mistaken_for_records(spark, tmp_path, compress, range_bytes):
+def test_archives_quoted_in_payloads_are_not_mistaken_for_records(
+    spark, tmp_path, compress, range_bytes
+):
     def member(block: bytes) -> bytes:
         return gzip.compress(record(block), compresslevel=0) if compress else record(block)
 
