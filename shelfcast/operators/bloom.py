@@ -19,8 +19,8 @@ _PAGE_WORDS = 16
 def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, semi or left join to a stored table of numbers and truth values.
 
-    ``few`` is broadcast if it is short enough. Otherwise a Bloom filter of its keys is, and only the
-    rows that pass it go on to the exact join. Keys must have the same types on both sides.
+    ``few`` is broadcast if it is short enough. Otherwise a Bloom filter of its keys is, and only
+    the rows that pass it go on to the exact join. Keys must have the same types on both sides.
     """
     n_keys = few.count()
     if n_keys <= lookups.MAX_BROADCAST_ROWS:

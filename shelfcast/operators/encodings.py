@@ -232,10 +232,14 @@ def _sums_from_totals(grid: Grid, totals: DataFrame) -> DataFrame:
         name: _product_sums(f"({value} - {mean})", label, "own_n_in_fold", slope, "scatter")
         for name, (value, slope) in lines.items()
     }
-    return cells.groupBy("key_name").agg(*(F.expr(f"{sql} as {name}") for name, sql in sums.items()))
+    return cells.groupBy("key_name").agg(
+        *(F.expr(f"{sql} as {name}") for name, sql in sums.items())
+    )
 
 
-def _product_sums(value: str, label: str, n: str = "1", slope: str = "0", scatter: str = "0") -> str:
+def _product_sums(
+    value: str, label: str, n: str = "1", slope: str = "0", scatter: str = "0"
+) -> str:
     """SQL for the sums of an encoding, of its square and of its product with the label."""
     return (
         f"array(sum({n} * {value}), sum({n} * {value} * {value} + {slope} * {slope} * {scatter}),"

@@ -25,7 +25,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 def fetch_if_small(frame: DataFrame) -> pa.Table | None:
     """All rows of a frame, or None if they are too many or too large to broadcast.
 
-    Numbers are bounded by their count. Texts and arrays are measured in Spark before any is fetched.
+    Numbers are bounded by their count. Texts and arrays are measured in Spark before any is
+    fetched.
     """
     unbounded = [f.name for f in frame.schema if not isinstance(f.dataType, _FIXED_WIDTH)]
     if unbounded:

@@ -158,4 +158,6 @@ def calendar_panel(sales: DataFrame) -> DataFrame:
     cells = sales.groupBy(month, *PAIR).agg(total_units().alias("units"), *prices)
     cells = materialize(cells, "calendar-cells")
     scaled = _scaled("mean_price", *cells.selectExpr("min(min_price)", "max(max_price)").first())
-    return cells.dropna(subset="month").select("month", *PAIR, "units", scaled.alias("scaled_price"))
+    return cells.dropna(subset="month").select(
+        "month", *PAIR, "units", scaled.alias("scaled_price")
+    )

@@ -31,7 +31,7 @@ class Job(Inputs):
 
     @property
     def work_dir(self) -> str:
-        """Where finished work waits for other jobs; without ``output_dir``, for this application's."""
+        """Where finished work waits for later jobs, by default those of this application."""
         return self._output_dir or application_folder(self.spark)
 
     @cached_property

@@ -102,7 +102,7 @@ def published_once(spark: SparkSession, path: str) -> Iterator[str]:
         yield draft
         if not exists(spark, path):
             _move(spark, draft, path)
-            # Had another writer won in between, the rename would have put the draft inside its folder.
+            # If another writer won in between, the rename has put the draft inside its folder.
             astray = f"{path}/{posixpath.basename(draft)}"
             if not exists(spark, astray):
                 return

@@ -208,7 +208,9 @@ class Store:
                     yield f"{folder}/{name}"
 
         reader = self.spark.read.schema(commits[-1].schemas[table])
-        log = reader.parquet(*(path for c in commits for path in paths(c)), recursiveFileLookup=True)
+        log = reader.parquet(
+            *(path for c in commits for path in paths(c)), recursiveFileLookup=True
+        )
         return log if periods is None else log.where(F.col(PERIOD).isin(list(periods)))
 
 

@@ -23,7 +23,9 @@ def watch_deliveries(
     """
 
     def load(commit: Commit, text: DataFrame) -> None:
-        files = files_of_batch(store, commit).select(relative_path(spark, folder).alias("file_name"))
+        files = files_of_batch(store, commit).select(
+            relative_path(spark, folder).alias("file_name")
+        )
         record_delivery(commit, Delivery.from_text(text, folder), files)
 
     return start(

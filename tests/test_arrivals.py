@@ -115,7 +115,9 @@ def test_small_commits_are_merged_without_rewriting_a_large_one(spark, tmp_path,
 @pytest.mark.parametrize(
     ("table", "periods"), [("monthly_units", {33}), ("cells", {21, 29, 30, 31, 32, 33})]
 )
-def test_a_delivery_reads_only_the_partitions_it_can_affect(spark, tmp_path, monkeypatch, table, periods):
+def test_a_delivery_reads_only_the_partitions_it_can_affect(
+    spark, tmp_path, monkeypatch, table, periods
+):
     store, targets = Store(spark, str(tmp_path)), targets_frame(spark, [(1, 1)])
     read, log = set(), Store._log
 
@@ -239,7 +241,9 @@ def test_running_totals_survive_both_kinds_of_stop(spark, deliver, tmp_path, mon
         (9, 1, 1, 2, 22, 20),
         (9, 1, 2, 2, 2, 5),
     ]
-    assert [commit.name for commit in Store(spark, str(tmp_path / "store")).commits_to_read] == [None]
+    assert [
+        commit.name for commit in Store(spark, str(tmp_path / "store")).commits_to_read
+    ] == [None]
 
 
 def test_copies_are_recognised_after_a_restart(deliver, tmp_path):

@@ -45,7 +45,9 @@ def test_columns_are_bound_by_name_and_rows_labelled_by_position(spark, tmp_path
         inputs.read(schema.TARGETS)
 
 
-def test_positions_run_on_across_files_and_splits(spark, tmp_path, as_if_large, configure, monkeypatch):
+def test_positions_run_on_across_files_and_splits(
+    spark, tmp_path, as_if_large, configure, monkeypatch
+):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
     monkeypatch.setattr("shelfcast.sources.positions.SPLITS_PER_RUN", 3)
     (tmp_path / "daily_sales.csv").mkdir()
@@ -192,7 +194,9 @@ def test_a_cluster_must_name_its_shared_folder():
     assert checkpoint_folder(cluster({"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(cluster({}))
-    assert checkpoint_folder(cluster({"spark.sql.warehouse.dir": "/tables"}, "local[2]")) == "/tables"
+    assert checkpoint_folder(
+        cluster({"spark.sql.warehouse.dir": "/tables"}, "local[2]")
+    ) == "/tables"
 
 
 def test_the_command_line_passes_options_and_stores_a_report(spark, odd_dir, tmp_path):

@@ -74,7 +74,9 @@ def test_an_mllib_regressor_serves_as_a_learner(examples):
 
 def test_boosting_repeats_however_its_input_is_partitioned(examples, monkeypatch):
     monkeypatch.setattr("shelfcast.models.mllib.PARTITION_ROWS", 1000)
-    learner = replace(stacked.BOOSTED_TREES, settings=stacked.BOOSTED_TREES.settings | {"maxIter": 4})
+    learner = replace(
+        stacked.BOOSTED_TREES, settings=stacked.BOOSTED_TREES.settings | {"maxIter": 4}
+    )
     shuffled = replace(examples, rows=examples.rows.repartition(5, "a"))
     first, second = (scores(learner.fit(rows, 3), examples) for rows in (examples, shuffled))
     np.testing.assert_allclose(first, second, atol=1e-9)
@@ -183,7 +185,9 @@ def test_stopping_counts_epochs_since_the_last_real_improvement(examples):
 
 
 def test_resumed_training_equals_unbroken_training_even_after_losing_the_cache(examples, tmp_path):
-    learner = NetworkLearner(RecurrentNetwork(1, (4,), 0.3), epochs=3, batch=64, batches_per_shard=8)
+    learner = NetworkLearner(
+        RecurrentNetwork(1, (4,), 0.3), epochs=3, batch=64, batches_per_shard=8
+    )
     unbroken = learner.fit(examples, 3)
     learner.resume(examples, 3, str(tmp_path), max_epochs=2)
     rebuilt = replace(examples, rows=examples.rows.repartition(3))

@@ -104,7 +104,9 @@ def test_a_repair_shuffles_little_more_than_the_flagged_rows(spark, as_if_large,
     assert steps[-1].count() == inputs.sales.count()
     for step in steps:
         step.collect()
-        assert 0 < shuffled_rows(step._jdf.queryExecution().executedPlan()) < 0.1 * inputs.sales.count()
+        assert 0 < shuffled_rows(
+            step._jdf.queryExecution().executedPlan()
+        ) < 0.1 * inputs.sales.count()
 
 
 def test_price_samples_start_from_one_stored_pass_over_the_sales(spark, odd_dir):

@@ -53,7 +53,11 @@ def forecasts(shop: int, item: int, t: int) -> dict[str, float]:
 
 def squared_errors(method: str, keep=lambda shop, item, t: True) -> list[float]:
     cells = [(shop, item, t) for _, shop, item in TARGETS for t in range(27, 34)]
-    return [(forecasts(*cell)[method] - forecasts(*cell)["actual"]) ** 2 for cell in cells if keep(*cell)]
+    return [
+        (forecasts(*cell)[method] - forecasts(*cell)["actual"]) ** 2
+        for cell in cells
+        if keep(*cell)
+    ]
 
 
 def test_a_sheet_loses_its_blank_cells_but_not_its_zeros(spark):
@@ -66,14 +70,25 @@ def test_middle_out_gives_nothing_to_a_shop_that_nets_to_zero(spark, inputs):
     best_seller = (78 * 66 / 76, 78 * 66 / 99)
     assert_rows(
         hierarchical.forecast_middle_out(spark, inputs()),
-        [(0, *best_seller), (1, 78 * 10 / 76, 78), (2, 0, 33 / 99), (3, 0, 1), (4, 0, 0), (5, *best_seller)],
+        [
+            (0, *best_seller),
+            (1, 78 * 10 / 76, 78),
+            (2, 0, 33 / 99),
+            (3, 0, 1),
+            (4, 0, 0),
+            (5, *best_seller),
+        ],
     )
 
 
 def test_coherence_floors_only_the_pairs(spark, inputs):
     assert_rows(
         hierarchical.hierarchy_coherence(spark, inputs()),
-        [("shop", 1, 79 * 54 / 43, 78, 78), ("shop", 2, 79 * -11 / 43, 1, 34), ("total", None, 79, 79, 112)],
+        [
+            ("shop", 1, 79 * 54 / 43, 78, 78),
+            ("shop", 2, 79 * -11 / 43, 1, 34),
+            ("total", None, 79, 79, 112),
+        ],
     )
 
 
@@ -82,9 +97,12 @@ def test_backtest_metrics_count_a_repeated_target_twice(spark, inputs):
     assert len(metrics) == 3 * (1 + 7 + 2)
     for row in metrics:
         errors = squared_errors(
-            row.method, lambda shop, _, t: {"all": None, "period": t, "shop": shop}[row.scope] == row.scope_id
+            row.method,
+            lambda shop, _, t: {"all": None, "period": t, "shop": shop}[row.scope] == row.scope_id,
+        )
+        assert row[3:] == pytest.approx(
+            (len(errors), np.mean(errors), np.mean(errors) ** 0.5), abs=1e-8
         )
-        assert row[3:] == pytest.approx((len(errors), np.mean(errors), np.mean(errors) ** 0.5), abs=1e-8)
 
 
 def test_each_item_gets_the_method_with_its_lowest_error(spark, inputs):
@@ -97,7 +115,9 @@ def test_each_item_gets_the_method_with_its_lowest_error(spark, inputs):
             for method in ("top_down", "middle_out", "bottom_up")
         }
         assert min(errors, key=errors.get) == winners[item]
-        expected.append((id_, winners[item], min(errors.values()), forecasts(shop, item, 34)[winners[item]]))
+        expected.append(
+            (id_, winners[item], min(errors.values()), forecasts(shop, item, 34)[winners[item]])
+        )
     assert_rows(hierarchical.forecast_best_method(spark, inputs()), expected)
 
 
@@ -114,7 +134,9 @@ def test_shares_of_a_total_of_zero_are_null(spark, inputs):
 
 
 def test_outliers_lie_strictly_beyond_ten_times_the_median(spark, inputs):
-    cells = [(0, 21), (9, 20), (10, 1), (100, 1), (1000, 1), (1001, 1), (100, 1), (100, 1), (None, None)]
+    cells = [
+        (0, 21), (9, 20), (10, 1), (100, 1), (1000, 1), (1001, 1), (100, 1), (100, 1), (None, None)
+    ]
     sales = [sale(0, 1, 1, count, item_price=price) for price, count in cells]
     assert rows_of(cleaning.flag_outlier_sales(spark, inputs(sales))) == [
         (0, "item_cnt_day", 1, 21, 1),
