@@ -1,14 +1,13 @@
 """The hashes of all lines seen so far, kept as levelled sorted runs.
 
 A run is a Parquet table that is bucketed and sorted by the hash. Spark therefore merge-joins a new
-batch against the runs, and compacts them, without shuffling them again.
+batch against the runs without shuffling or sorting them again.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +70,7 @@ class LineIndex:
         runs = self.runs()
         number = runs[-1].last + 1 if runs else 0
         added = Run(number, number, 0, runs[0].buckets if runs else shuffle_partitions(self.spark))
-        fresh = _one_owner(lines)
+        fresh = lines.groupBy("line_hash").agg(F.max("doc_id").cast("bigint").alias("doc_id"))
         with default_settings(self.spark, _TRUST_SORTED_BUCKETS | RELEASE_SHUFFLES):
             for run in runs:
                 fresh = fresh.join(self._read(run).hint("merge"), "line_hash", "left_anti")
@@ -84,12 +83,10 @@ class LineIndex:
             if newest[0].level != newest[-1].level:
                 return
             merged = newest[0]._replace(last=newest[-1].last, level=newest[0].level + 1)
-            self._write(merged, _one_owner(self._union(newest)))
+            self._write(merged, self._union(newest).repartition(merged.buckets, "line_hash"))
 
     def _union(self, runs: Sequence[Run]) -> DataFrame:
-        if not runs:
-            return self.spark.createDataFrame([], _DDL)
-        return reduce(DataFrame.unionByName, map(self._read, runs))
+        return self.spark.read.schema(_DDL).parquet(*(f"{self.folder}/{run.name}" for run in runs))
 
     def _write(self, run: Run, lines: DataFrame) -> None:
         writer = lines.write.bucketBy(run.buckets, "line_hash").sortBy("line_hash")
@@ -115,7 +112,3 @@ class LineIndex:
             yield name
         finally:
             self.spark.sql(f"drop table if exists {name}")
-
-
-def _one_owner(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("line_hash").agg(F.max("doc_id").cast("bigint").alias("doc_id"))

@@ -73,6 +73,8 @@ def test_runs_are_compacted_by_level_and_survive_reopening(spark, tmp_path):
         levels.append([run.level for run in index.runs()])
     assert levels == [[0], [1], [1, 0], [2], [2, 0]]
     assert corpus.tally(index.owners(), "doc_id") == {(batch,): 10 for batch in range(5)}
+    merged = index.runs()[0]
+    assert len(list((tmp_path / merged.name).glob("part-*"))) <= merged.buckets
     assert not spark.catalog.listTables()
 
 
