@@ -1,5 +1,6 @@
 """Byte-level BPE encoding and decoding as column functions."""
 
+import codecs
 import os
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -15,7 +16,7 @@ from shelfcast.llm.runtime import prepare_workers
 from shelfcast.sources.folders import read_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-# How many characters or ids a transducer takes at a time.
+# How many bytes or ids a transducer takes at a time.
 CHUNK = 1 << 14
 
 
@@ -37,7 +38,8 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text; none for a null or empty one.
 
-        A special token that is spelled out in the text becomes its id. None is added.
+        A special token that is spelled out in the text becomes its id. None is added. Bytes that
+        are not UTF-8 count as U+FFFD.
         """
 
         @F.arrow_udf("array<int>")
@@ -73,8 +75,9 @@ def _chunks(sequence: Sequence) -> Iterator[Sequence]:
 
 def _encode(encoder: Encoder, texts: pa.Array) -> pa.ListArray:
     packed, offsets = bytearray(), [0]
-    for text in texts:
-        for ids in encoder.encode(_chunks(text.as_py() or "")):
+    for text in texts.fill_null(""):
+        chunks = codecs.iterdecode(_chunks(memoryview(text.as_buffer())), "utf-8", "replace")
+        for ids in encoder.encode(chunks):
             packed += ids
         offsets.append(len(packed) // 4)
     return pa.ListArray.from_arrays(offsets, np.frombuffer(packed, np.int32))

@@ -92,4 +92,8 @@ def _without(lines: Column, dropped: Column) -> Column:
     """The stretches of ``lines`` between the ascending positions ``dropped``, joined again."""
     after = F.concat(F.array(F.lit(-1)), dropped)
     before = F.concat(dropped, F.array(F.size(lines)))
-    return F.flatten(F.zip_with(after, before, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+
+    def stretches(known: Column) -> Column:
+        return F.zip_with(after, before, lambda a, b: F.slice(known, a + 2, b - a - 1))
+
+    return F.flatten(bind(lines, stretches))

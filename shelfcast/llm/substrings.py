@@ -198,6 +198,6 @@ def _cut(texts: pa.Array, at: pa.ListArray, window: int) -> pa.StructArray:
         pa.StructArray.from_arrays([first - origin, end - origin], ["start", "end"]),
     )
     return pa.StructArray.from_arrays(
-        [kept.cast(pa.string()), words.counts, run_sums(removed, words.bounds), spans],
+        [kept.view(pa.string()), words.counts, run_sums(removed, words.bounds), spans],
         ["text", "n_words", "n_removed", "removed_spans"],
     )

@@ -108,6 +108,12 @@ def test_columns_round_trip_through_a_stored_table(spark, tmp_path):
     assert corpus.tally(odd.select(codec.decode("ids"))) == {("ab",): 1, ("",): 1}
 
 
+def test_bytes_that_are_not_text_are_replaced(spark):
+    # A text that is corrupted on purpose for the test.
+    broken = spark.sql("select string(x'61ff62') as text")
+    assert broken.select(BytePairCodec(spark).round_trip("text")).first()[0].decoded == "a\ufffdb"
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="only plain byte-level BPE"):
         Vocabulary((FOLDER / "word_bpe_49k.json").read_bytes())

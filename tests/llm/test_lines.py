@@ -59,6 +59,13 @@ def test_odd_ids_and_clashing_columns(spark):
     assert outcome(cleaned) == Counter(without_shared_lines(documents))
 
 
+def test_a_very_long_copy_is_split_once_even_under_a_filter(spark):
+    text = "\n".join(f"line number {n} of a very long text" for n in range(60_000))
+    docs = corpus.documents_frame(spark, [(1, f"own\n{text}"), (2, text), (3, text)])
+    cleaned = drop_shared_lines(docs, batches=1).where("text = 'own'")
+    assert corpus.tally(cleaned, "doc_id", "n_dropped") == {(1, 60_000): 1}
+
+
 def hashes(spark, start: int, end: int, doc_id: int):
     return spark.range(start, end).selectExpr(
         "unhex(md5(string(id))) line_hash", f"{doc_id}L doc_id"
