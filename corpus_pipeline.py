@@ -1,7 +1,11 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All
-but the last return documents with the columns that they were given.
+but the last return documents with the columns that they were given, whatever their names.
+
+Texts of any length are processed whole, and an empty table stays empty. A null text counts as an
+empty one, and a null source goes with the small sources. A row without an id is no duplicate of a
+row with one. Repeated rows share their fate until near-deduplication keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
