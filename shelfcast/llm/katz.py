@@ -10,35 +10,31 @@ The model is a folder of hash-partitioned tables. It is never collected or broad
 import json
 import math
 from collections.abc import Mapping
-from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.ngram_tables import Route, Row, Table, for_each_row, sum_by_key
-from shelfcast.llm.packed import CELL_DDL, from_cells, to_cells
+from shelfcast.llm.ngram_tables import SHARD_DDL, Route, Row, Table, for_each_row, sum_by_key
+from shelfcast.llm.packed import CELL_DDL, pack, unpack
 from shelfcast.llm.runtime import stored, stored_at, stored_briefly
-from shelfcast.llm.token_blocks import (
-    FIRST_ID,
-    Tokens,
-    hashed_blocks,
-    numbered_blocks,
-    word_counts,
-    word_route,
-)
+from shelfcast.llm.token_blocks import FIRST_ID, Tokens, hashed_blocks, numbered_blocks
 from shelfcast.llm.words import run_sums
 from shelfcast.sources.folders import published, read_bytes, write_bytes
 from shelfcast.sources.scratch import scratch_path
 
 SHARD_TOKENS = 1 << 20
+BASE_SMOOTHING = 0.1
 # Discounts are whole multiples of one part in this many, so that sums of them are exact.
 _UNIT = 1 << 24
+_COUNTED_DDL = f"{SHARD_DDL}, frequencies array<bigint>"
 _SCORES_DDL = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
+Numbers = np.ndarray | float
+
 
 def good_turing_discounts(frequencies: Mapping[int, int], max_count: int) -> list[int]:
     """What an n-gram loses for each count from 0 to ``max_count + 1``, in units.
@@ -74,7 +70,7 @@ class Summary:
         return Route(tokens.ngrams(order), self.shards)
 
     def context_route(self, order: int, tokens: Tokens) -> Route:
-        return Route(tokens.ngrams(order)[:-1], self.shards)
+        return Route(tokens.contexts(order), self.shards)
 
     @property
     def word_denominator(self) -> int:
@@ -84,29 +80,31 @@ class Summary:
         """Per token: its n-gram's count, and its context's denominator and backoff weight."""
         (counts,) = self.ngram_route(order, tokens).receive(tokens.block[f"ngrams_{order}"], 1)
         context = self.context_route(order, tokens).receive(tokens.block[f"contexts_{order}"], 2)
-        weights = np.where(context[0] > 0, context[1].view(np.float64), 1)
-        return counts, np.maximum(context[0], 1), weights
+        denominators, weights = tokens.by_context(order, context)
+        weights = np.where(denominators, weights.view(np.float64), 1)
+        return counts, np.maximum(denominators, 1), weights
 
     def probabilities(self, order: int, tokens: Tokens) -> np.ndarray:
         """Each token's probability given the ``order - 1`` tokens before it."""
+
+        def discounted(counts: np.ndarray, denominators: Numbers, unseen: Numbers) -> np.ndarray:
+            kept = counts - self.losses(order, counts) / _UNIT
+            return np.where(counts, kept / denominators, unseen)
+
         if order == 1:
-            counts, denominators = tokens.counts, self.word_denominator
-            unseen = _left_over(denominators, self.n_tokens, self.unknown_loss)
-        else:
-            counts, denominators, weights = self.statistics(order, tokens)
-            unseen = weights * self.probabilities(order - 1, tokens)
-        seen = (counts - self.losses(order, counts) / _UNIT) / denominators
-        return np.where(counts > 0, seen, unseen)
+            unknown = _left_over(self.word_denominator, self.n_tokens, self.unknown_loss)
+            of_words = discounted(tokens.word_counts, self.word_denominator, unknown)
+            return of_words.take(tokens.numbers)
+        counts, denominators, weights = self.statistics(order, tokens)
+        return discounted(counts, denominators, weights * self.probabilities(order - 1, tokens))
 
 
-def _denominator(total: np.ndarray | int, loss: np.ndarray | int) -> np.ndarray | int:
+def _denominator(total: Numbers, loss: Numbers) -> Numbers:
     """A context that lost nothing counts one more event, so that no word is impossible."""
     return total + (loss == 0)
 
 
-def _left_over(
-    denominator: np.ndarray | int, total: np.ndarray | int, loss: np.ndarray | int
-) -> np.ndarray | float:
+def _left_over(denominator: Numbers, total: Numbers, loss: Numbers) -> Numbers:
     """The probability that remains beside n-grams with this total count and loss."""
     return (denominator - total + loss / _UNIT) / denominator
 
@@ -123,51 +121,62 @@ class KatzModel:
     def fit(
         cls, docs: DataFrame, order: int = 2, max_discounted: int = 5, folder: str | None = None
     ) -> "KatzModel":
-        """Learn from all texts. A null or empty one is just an end, and a repeated row counts again.
+        """Learn from all texts. A null or empty one is just an end; a repeated row counts again.
 
         Without any rows, every token is unknown and has probability 1.
         """
-        if order < 1:
-            raise ValueError("the order must be at least 1")
-        spark = docs.sparkSession
-        folder = folder or scratch_path(spark, "language-model")
-        with published(spark, folder) as draft, ExitStack() as until_done:
-            with stored_briefly(hashed_blocks(docs), "hashed-blocks") as hashed:
-                model = cls._fit_words(hashed, draft, max_discounted)
-                blocks = until_done.enter_context(stored_briefly(model._numbered(hashed), "blocks"))
-            for next_order in range(2, order + 1):
-                model = model._fit_order(blocks, next_order, max_discounted)
-            write_bytes(spark, f"{draft}/summary.json", json.dumps(asdict(model.summary)).encode())
-        return cls.load(spark, folder)
+        return cls._fit(docs, F.lit(True), order, max_discounted, folder)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls,
+        docs: DataFrame,
+        trains: Column,
+        order: int = 2,
+        max_discounted: int = 5,
+        folder: str | None = None,
+    ) -> tuple["KatzModel", DataFrame]:
+        """``fit`` to the rows for which ``trains`` is true and ``score`` all, reading them once."""
+        model, blocks = cls._fit(docs, trains, order, max_discounted, folder)
+        return model, model._score(blocks)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
-        return cls(spark, folder, Summary(**json.loads(read_bytes(spark, f"{folder}/summary.json"))))
+        return cls(
+            spark, folder, Summary(**json.loads(read_bytes(spark, f"{folder}/summary.json")))
+        )
 
-    def score(self, docs: DataFrame, smoothing: float = 0.1) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known`` and the text's log10 probability ``score``.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``n_tokens``, ``n_known`` and the log10 probability ``score``.
 
-        ``base_score`` is the same under a model of single words with additive ``smoothing``. A null
-        or empty text has its end as only token, and ids are passed on as they are.
+        ``base_score`` is the same under a model of single words that adds ``BASE_SMOOTHING`` to
+        each count. A null or empty text has its end as only token, and ids are passed on as they
+        are.
         """
-        summary, order = self.summary, len(self.summary.discounts)
-        with stored_briefly(hashed_blocks(docs), "hashed-blocks") as hashed:
-            blocks = stored(self._numbered(hashed), "blocks")
-
-        def evaluate(block: Row) -> pa.Table:
-            tokens = Tokens(block)
-            base = (tokens.counts + smoothing) / (summary.n_tokens + smoothing * (summary.n_types + 1))
-            return pa.table(
-                {
-                    "doc_id": block["doc_ids"].values,
-                    "n_tokens": np.diff(tokens.offsets),
-                    "n_known": run_sums(tokens.counts > 0, tokens.offsets),
-                    "base_score": run_sums(np.log10(base), tokens.offsets),
-                    "score": run_sums(np.log10(summary.probabilities(order, tokens)), tokens.offsets),
-                }
-            )
-
-        return for_each_row(self._with_statistics(blocks, 2, order), evaluate, _SCORES_DDL)
+        with stored_briefly(hashed_blocks(docs, F.lit(False)), "hashed-blocks") as hashed:
+            blocks = self._numbered(hashed)
+        return self._score(blocks)
+
+    def _score(self, blocks: DataFrame) -> DataFrame:
+        answered = self._with_statistics(blocks, 2, len(self.summary.discounts))
+        return for_each_row(answered, partial(_evaluate, self.summary), _SCORES_DDL)
+
+    @classmethod
+    def _fit(
+        cls, docs: DataFrame, trains: Column, order: int, max_discounted: int, folder: str | None
+    ) -> tuple["KatzModel", DataFrame]:
+        if order < 1:
+            raise ValueError("the order must be at least 1")
+        spark = docs.sparkSession
+        folder = folder or scratch_path(spark, "language-model")
+        with published(spark, folder) as draft:
+            with stored_briefly(hashed_blocks(docs, trains), "hashed-blocks") as hashed:
+                model = cls._fit_words(hashed.where("trains"), draft, max_discounted)
+                blocks = model._numbered(hashed)
+            for next_order in range(2, order + 1):
+                model = model._fit_order(blocks.where("trains"), next_order, max_discounted)
+            write_bytes(spark, f"{draft}/summary.json", json.dumps(asdict(model.summary)).encode())
+        return cls.load(spark, folder), blocks
 
     @classmethod
     def _fit_words(cls, hashed: DataFrame, folder: str, max_discounted: int) -> "KatzModel":
@@ -175,41 +184,57 @@ class KatzModel:
         shards = max(1, math.ceil(n_tokens / SHARD_TOKENS))
 
         def send(block: Row) -> pa.Table:
-            return word_route(block, shards).send(0, summed=[word_counts(block)])
+            words = unpack(block["words"], 2)
+            route = Route(words[:1], shards)
+            return route.send(route.sums(words[1:]))
 
-        def with_ids(shard: int, rows: np.ndarray) -> np.ndarray:
+        def with_ids(shard: int, rows: np.ndarray) -> dict[str, pa.Array]:
             """Common words get small ids, which pack into few bytes."""
-            ranks = np.argsort(np.argsort(-rows[1], kind="stable"))
-            return np.stack([rows[0], FIRST_ID + ranks * shards + shard, rows[1]])
-
-        words = sum_by_key(for_each_row(hashed, send, CELL_DDL), 1, 0, 1, with_ids)
-        frequencies = _frequencies(stored_at(words, f"{folder}/words"), 3, max_discounted)
+            hashes, counts = rows
+            ids = FIRST_ID + np.argsort(np.argsort(-counts, kind="stable")) * shards + shard
+            return {
+                "cell": pack([hashes, ids, counts]), "frequencies": _tally(counts, max_discounted)
+            }
+
+        sent = for_each_row(hashed.select("words"), send, CELL_DDL)
+        words = stored_at(sum_by_key(sent, (1, 0, 1), with_ids, _COUNTED_DDL), f"{folder}/words")
+        frequencies = _frequencies(words)
         discounts = good_turing_discounts(frequencies, max_discounted)
         loss = sum(lost * frequencies.get(count, 0) for count, lost in enumerate(discounts))
         summary = Summary(n_tokens, shards, sum(frequencies.values()), loss, [discounts])
         return cls(hashed.sparkSession, folder, summary)
 
     def _fit_order(self, blocks: DataFrame, order: int, max_discounted: int) -> "KatzModel":
-        """Count the next order's n-grams, each with the count and denominator one order lower."""
+        """Count the next order's n-grams, and from them weigh their contexts."""
+
+        def split(shard: int, rows: np.ndarray) -> dict[str, pa.Array]:
+            return {
+                "cell": pack([*rows[:order], rows[-1]]),
+                "frequencies": _tally(rows[-1], max_discounted),
+                "lower": pack(rows[order:-1]),
+            }
+
         known = self._with_statistics(blocks, max(order - 1, 2), order - 1)
         sent = for_each_row(known, partial(_send_ngrams, self.summary, order), CELL_DDL)
-        with stored_briefly(sum_by_key(sent, order, 2, 1), "ngrams") as ngrams:
-            frequencies = _frequencies(ngrams, order + 3, max_discounted)
-            discounts = good_turing_discounts(frequencies, max_discounted)
+        widths = order, _n_lower_values(order), 1
+        counted = sum_by_key(sent, widths, split, f"{_COUNTED_DDL}, lower binary")
+        with stored_briefly(counted, "ngrams") as ngrams:
+            discounts = good_turing_discounts(_frequencies(ngrams), max_discounted)
             summary = replace(self.summary, discounts=[*self.summary.discounts, discounts])
             sent = for_each_row(ngrams, partial(_send_context_sums, summary, order), CELL_DDL)
-            contexts = sum_by_key(sent, order - 1, 1, 4, partial(_backoff_weights, summary))
+            widths = order - 1, _n_lower_values(order) - 1, 4
+            contexts = sum_by_key(sent, widths, partial(_backoff_weights, summary, order))
             stored_at(contexts, f"{self.folder}/contexts_{order}")
-            counts = for_each_row(ngrams, partial(_counts_only, order), CELL_DDL)
-            stored_at(counts, f"{self.folder}/ngrams_{order}")
+            stored_at(ngrams.select("address", "cell"), f"{self.folder}/ngrams_{order}")
         return replace(self, summary=summary)
 
     def _table(self, name: str, key_width: int, n_values: int) -> Table:
-        cells = self.spark.read.schema(CELL_DDL).parquet(f"{self.folder}/{name}")
+        cells = self.spark.read.schema(SHARD_DDL).parquet(f"{self.folder}/{name}")
         return Table(cells, key_width, n_values)
 
     def _numbered(self, hashed: DataFrame) -> DataFrame:
-        return numbered_blocks(hashed, self._table("words", 1, 2), self.summary.shards)
+        vocabulary = self._table("words", 1, 2)
+        return stored(numbered_blocks(hashed, vocabulary, self.summary.shards), "blocks")
 
     def _with_statistics(self, blocks: DataFrame, lowest: int, highest: int) -> DataFrame:
         """The blocks with what the tables of these orders say about their tokens."""
@@ -225,47 +250,59 @@ class KatzModel:
         return joined
 
 
-def _shard_rows(shard: Row, width: int) -> np.ndarray:
-    return from_cells(pa.repeat(shard["cell"], 1), width)
+def _tally(counts: np.ndarray, max_count: int) -> pa.Array:
+    """How many of a shard's rows have each count; all beyond ``max_count + 1`` as one."""
+    return pa.array([np.bincount(np.minimum(counts, max_count + 2))])
 
 
-def _frequencies(cells: DataFrame, width: int, max_count: int) -> dict[int, int]:
-    """How many rows have each count in their last column; all beyond ``max_count + 1`` as one."""
+def _frequencies(shards: DataFrame) -> dict[int, int]:
+    return dict(shards.select(F.posexplode("frequencies")).groupBy("pos").sum("col").collect())
 
-    def tally(shard: Row) -> pa.Table:
-        found = np.bincount(np.minimum(_shard_rows(shard, width)[-1], max_count + 2))
-        return pa.table({"count": np.arange(len(found)), "n": found})
 
-    return dict(for_each_row(cells, tally, "count bigint, n bigint").groupBy("count").sum("n").collect())
+def _n_lower_values(order: int) -> int:
+    """An n-gram travels with its count one order lower, and the denominator unless all share it."""
+    return 1 if order == 2 else 2
 
 
 def _send_ngrams(summary: Summary, order: int, block: Row) -> pa.Table:
-    """The denominator of single words is the same for all, so it travels as 0."""
     tokens = Tokens(block)
     if order == 2:
-        lower = tokens.counts, np.zeros_like(tokens.counts)
+        lower = [tokens.word_counts.take(tokens.numbers)]
     else:
         lower = summary.statistics(order - 1, tokens)[:2]
-    return summary.ngram_route(order, tokens).send(0, lower, [np.ones_like(tokens.ids)])
+    route = summary.ngram_route(order, tokens)
+    return route.send([*route.distinct(lower), route.counts])
 
 
 def _send_context_sums(summary: Summary, order: int, shard: Row) -> pa.Table:
-    rows = _shard_rows(shard, order + 3)
-    lower_counts, lower_denominators, counts = rows[order:]
-    sums = counts, summary.losses(order, counts), lower_counts, summary.losses(order - 1, lower_counts)
-    return Route(rows[: order - 1], summary.shards).send(0, [lower_denominators], sums)
+    *context, _, counts = unpack(shard["cell"], order + 1)
+    lower, *denominators = unpack(shard["lower"], _n_lower_values(order))
+    route = Route(context, summary.shards)
+    summed = counts, summary.losses(order, counts), lower, summary.losses(order - 1, lower)
+    return route.send([*route.distinct(denominators), *route.sums(summed)])
 
 
-def _backoff_weights(summary: Summary, shard: int, rows: np.ndarray) -> np.ndarray:
+def _backoff_weights(summary: Summary, order: int, shard: int, rows: np.ndarray) -> dict:
     """Each context with its denominator and the bits of its weight."""
-    *context, lower_denominator, total, loss, lower_total, lower_loss = rows
-    lower_denominator = np.where(lower_denominator, lower_denominator, summary.word_denominator)
+    total, loss, lower_total, lower_loss = rows[-4:]
+    lower_denominator = summary.word_denominator if order == 2 else rows[order - 1]
     denominator = _denominator(total, loss)
     weights = _left_over(denominator, total, loss)
     weights /= _left_over(lower_denominator, lower_total, lower_loss)
-    return np.stack([*context, denominator, weights.view(np.int64)])
+    return {"cell": pack([*rows[: order - 1], denominator, weights.view(np.int64)])}
 
 
-def _counts_only(order: int, shard: Row) -> pa.Table:
-    rows, number = _shard_rows(shard, order + 3), shard["address"].as_py()
-    return to_cells(rows[[*range(order), -1]], np.full(rows.shape[1], number), number)
+def _evaluate(summary: Summary, block: Row) -> pa.Table:
+    tokens = Tokens(block)
+    total = summary.n_tokens + BASE_SMOOTHING * (summary.n_types + 1)
+    base = np.log10((tokens.word_counts + BASE_SMOOTHING) / total)
+    katz = np.log10(summary.probabilities(len(summary.discounts), tokens))
+    return pa.table(
+        {
+            "doc_id": block["doc_ids"].values,
+            "n_tokens": np.diff(tokens.offsets),
+            "n_known": run_sums((tokens.word_counts > 0).take(tokens.numbers), tokens.offsets),
+            "base_score": run_sums(base.take(tokens.numbers), tokens.offsets),
+            "score": run_sums(katz, tokens.offsets),
+        }
+    )

@@ -12,15 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.packed import (
-    CELL_DDL,
-    distinct_rows,
-    find_rows,
-    from_cells,
-    row_codes,
-    shards_of,
-    to_cells,
-)
+from shelfcast.llm.packed import CELL_DDL, Matrix, row_hashes, to_cells, unpack
 from shelfcast.llm.words import run_starts
 
 # A shard sums what it has received whenever this many rows are waiting.
@@ -28,6 +20,8 @@ MAX_WAITING_ROWS = 1 << 20
 # One task answers at most about this many blocks; beyond that a shard is copied to more tasks.
 BLOCKS_PER_LANE = 1 << 18
 
+SHARD_DDL = "address bigint, cell binary"
+
 Row = dict[str, pa.Scalar]
 
 
@@ -43,67 +37,76 @@ def for_each_row(rows: DataFrame, work: Callable[[Row], pa.Table], ddl: str) ->
 
 
 class Route:
-    """Sends each distinct row of some keys to its shard, and spreads the answers over all rows."""
-
-    def __init__(self, keys: np.ndarray, shards: int) -> None:
-        positions, inverse = distinct_rows(keys)
-        addresses = shards_of(keys[:, positions], shards)
-        order = np.argsort(addresses.astype(np.min_scalar_type(shards)), kind="stable")
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        self._keys, self._sent = keys, positions[order]
-        self._addresses, self._places = addresses[order], places[inverse]
-
-    def send(
-        self, sender: int, carried: Iterable[np.ndarray] = (), summed: Iterable[np.ndarray] = ()
-    ) -> pa.Table:
-        """Cells with the keys, the ``carried`` values that they determine, and sums per key."""
-        columns = [column[self._sent] for column in (*self._keys, *carried)]
-        for values in summed:
-            columns.append(np.zeros(len(self._sent), np.int64))
-            np.add.at(columns[-1], self._places, values)
-        return to_cells(np.stack(columns), self._addresses, sender)
+    """Sends each distinct row of some keys to its shard, and spreads the answers over all rows.
+
+    A shard is a range of row hashes, so one sort finds the distinct rows and orders them by shard.
+    """
+
+    def __init__(self, keys: Matrix, shards: int = 1) -> None:
+        hashes = row_hashes(keys)
+        self._keys, self._shards, self._order = keys, shards, np.argsort(hashes)
+        self._hashes = hashes.take(self._order)
+        self._starts = run_starts(self._hashes)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """How often each distinct row occurs."""
+        return np.diff(self._starts, append=len(self._order))
+
+    def distinct(self, columns: Matrix) -> list[np.ndarray]:
+        """The values of columns that the keys determine, once for each distinct row."""
+        positions = self._order.take(self._starts)
+        return [column.take(positions) for column in columns]
+
+    def sums(self, columns: Matrix) -> list[np.ndarray]:
+        return [np.add.reduceat(column.take(self._order), self._starts) for column in columns]
+
+    def send(self, values: Matrix = (), sender: int = 0) -> pa.Table:
+        """Cells with the distinct rows, each followed by its ``values``."""
+        addresses = (self._hashes.take(self._starts) >> 32) * np.uint64(self._shards) >> 32
+        return to_cells([*self.distinct(self._keys), *values], addresses.view(np.int64), sender)
 
     def receive(self, answers: pa.ListScalar, width: int) -> np.ndarray:
         """The values that ``Table.look_up`` found, for every row of the keys."""
-        return from_cells(answers.values, width)[:, self._places]
+        places = np.empty_like(self._order)
+        places[self._order] = np.repeat(np.arange(len(self._starts)), self.counts)
+        return unpack(answers.values, width).take(places, axis=1)
 
 
 def sum_by_key(
     sent: DataFrame,
-    key_width: int,
-    n_carried: int,
-    n_summed: int,
-    finish: Callable[[int, np.ndarray], np.ndarray] = lambda shard, rows: rows,
+    widths: tuple[int, int, int],
+    finish: Callable[[int, np.ndarray], dict[str, pa.Array]],
+    ddl: str = SHARD_DDL,
 ) -> DataFrame:
-    """One cell per shard: what ``finish`` makes of the sorted totals of all that was sent to it."""
-    n_fixed = key_width + n_carried
+    """One row per shard, with the columns that ``finish`` makes of its totals, sorted by hash.
 
-    def add(totals: np.ndarray, cells: list[pa.Array]) -> np.ndarray:
-        rows = np.hstack([totals, *(from_cells(part, len(totals)) for part in cells)])
-        codes = row_codes(rows[:key_width])
-        order = np.argsort(codes, kind="stable")
-        starts = run_starts(codes[order])
-        sums = np.add.reduceat(rows[n_fixed:, order], starts, axis=1)
-        return np.vstack([rows[:n_fixed, order[starts]], sums])
+    ``widths`` are the numbers of key columns, of columns that those determine, and of summed ones.
+    """
+    n_keys, n_fixed = widths[0], widths[0] + widths[1]
+
+    def add(totals: list[np.ndarray], cells: list[pa.Array]) -> np.ndarray:
+        rows = unpack(pa.chunked_array(cells), sum(widths))
+        rows = np.hstack([*totals, rows]) if totals else rows
+        route = Route(rows[:n_keys])
+        return np.stack([*route.distinct(rows[:n_fixed]), *route.sums(rows[n_fixed:])])
 
     def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, waiting, n_waiting = np.zeros((n_fixed + n_summed, 0), np.int64), [], 0
+        totals, waiting, n_waiting = [], [], 0
         for batch in batches:
             shard = batch["address"][0].as_py()
             if n_waiting >= MAX_WAITING_ROWS:
-                totals, waiting, n_waiting = add(totals, waiting), [], 0
+                totals, waiting, n_waiting = [add(totals, waiting)], [], 0
             waiting.append(batch["cell"])
             n_waiting += batch["n_rows"].to_numpy().sum()
-        rows = finish(shard, add(totals, waiting))
-        yield from to_cells(rows, np.full(rows.shape[1], shard), shard).to_batches()
+        yield pa.record_batch({"address": [shard]} | finish(shard, add(totals, waiting)))
 
-    return sent.groupBy("address").applyInArrow(per_shard, CELL_DDL)
+    return sent.groupBy("address").applyInArrow(per_shard, ddl)
 
 
 @dataclass(frozen=True)
 class Table:
-    """One cell per shard, whose rows are sorted keys followed by their values."""
+    """One cell per shard, whose rows are keys followed by their values, sorted by hash."""
 
     cells: DataFrame
     key_width: int
@@ -116,14 +119,21 @@ class Table:
         def answer(asked: pa.Table, own: pa.Table) -> pa.Table:
             if not asked.num_rows:
                 return asked.drop_columns("lane")
-            rows = from_cells(own["cell"], width)
-            found = find_rows(rows[:key_width], from_cells(asked["cell"], key_width))
-            values = np.pad(rows[key_width:], ((0, 0), (0, 1)))[:, found]
+            rows = np.pad(unpack(own["cell"], width), ((0, 0), (0, 1)))
+            known = row_hashes(rows[:key_width])
+            wanted = row_hashes(unpack(asked["cell"], key_width))
+            # Sorted, the questions walk through the shard once instead of leaping about in it.
+            order = np.argsort(wanted)
+            found = np.empty_like(order)
+            found[order] = np.searchsorted(known[:-1], wanted.take(order))
+            values = rows[key_width:].take(found, axis=1) * (known.take(found) == wanted)
             senders = np.repeat(asked["sender"].to_numpy(), asked["n_rows"].to_numpy())
             return to_cells(values, senders, asked["address"][0].as_py())
 
         lanes = blocks.count() // BLOCKS_PER_LANE + 1
-        asked = for_each_row(blocks, lambda row: route(row).send(row["block"].as_py()), CELL_DDL)
+        asked = for_each_row(
+            blocks, lambda row: route(row).send((), row["block"].as_py()), CELL_DDL
+        )
         asked = asked.withColumn("lane", F.pmod(F.hash("sender"), lanes))
         copies = self.cells.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         together = asked.groupBy("address", "lane").cogroup(copies.groupBy("address", "lane"))

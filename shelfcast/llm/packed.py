@@ -1,86 +1,96 @@
 """Rows of small integers, packed so that Spark can shuffle and store many of them as one.
 
 An n-gram takes about two bytes per word this way, and some thirty as a Spark row of its own. A
-*cell* holds all rows that one task sends to one address. Matrices here have one row per column of
+*cell* holds all rows that one task sends to one address. A matrix here has one array per column of
 the table, and all values are non-negative 64-bit integers.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.llm.words import binaries, flat_bytes, offsets_of, run_starts, scramble
+from shelfcast.llm.words import binaries, flat_bytes, offsets_of, run_starts
 
 CELL_DDL = "address bigint, sender bigint, n_rows bigint, cell binary"
 
-
-def to_cells(matrix: np.ndarray, addresses: np.ndarray, sender: int) -> pa.Table:
-    """A cell for each run of equal addresses. Values take seven bits per byte (LEB128)."""
-    values = matrix.T.ravel()
-    sizes = np.ones(len(values), np.uint8)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << shift
-    offsets = offsets_of(sizes)
-    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        goes_on = values > 0x7F
-        data[at] = values.astype(np.uint8) & 0x7F | goes_on.view(np.uint8) << 7
-        longer = np.flatnonzero(goes_on)
-        values, at = values[longer] >> 7, at[longer] + 1
+Matrix = np.ndarray | Sequence[np.ndarray]
+
+# Rows are coded in runs that fit the CPU's cache.
+_RUN_ROWS = 1 << 13
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+
+def pack(matrix: Matrix, bounds: Sequence[int] | None = None) -> pa.Array:
+    """The rows between each bound and the next as a cell; by default all rows as one."""
+    n_rows = len(matrix[0])
+    parts, row_ends = [np.empty(0, np.uint8)], [np.zeros(1, np.int64)]
+    for start in range(0, n_rows, _RUN_ROWS):
+        values = np.column_stack([column[start : start + _RUN_ROWS] for column in matrix])
+        data, offsets = _encode(values.ravel())
+        parts.append(data)
+        row_ends.append(row_ends[-1][-1] + offsets[len(matrix) :: len(matrix)])
+    offsets = np.concatenate(row_ends)[[0, n_rows] if bounds is None else bounds]
+    return binaries(np.concatenate(parts), offsets)
+
+
+def unpack(cells: pa.Scalar | pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The rows of one or many cells, in order."""
+    if isinstance(cells, pa.Scalar):
+        data = np.frombuffer(cells.as_buffer(), np.uint8)
+    else:
+        data, _ = flat_bytes(pa.chunked_array(cells).combine_chunks())
+    ends = np.flatnonzero(data < 0x80)
+    matrix = np.empty((width, len(ends) // width), np.int64)
+    for start in range(0, matrix.shape[1], _RUN_ROWS):
+        values = _decode(data, ends[start * width : (start + _RUN_ROWS) * width])
+        matrix[:, start : start + _RUN_ROWS] = values.reshape(-1, width).T
+    return matrix
+
+
+def to_cells(matrix: Matrix, addresses: np.ndarray, sender: int) -> pa.Table:
+    """A cell for each run of equal addresses."""
     bounds = np.append(run_starts(addresses), len(addresses))
     return pa.table(
         {
             "address": addresses[bounds[:-1]],
             "sender": np.full(len(bounds) - 1, sender),
             "n_rows": np.diff(bounds),
-            "cell": binaries(data, offsets[bounds * len(matrix)]),
+            "cell": pack(matrix, bounds),
         }
     )
 
 
-def from_cells(cells: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The rows of all cells, in order."""
-    data, _ = flat_bytes(cells.combine_chunks() if isinstance(cells, pa.ChunkedArray) else cells)
-    goes_on = data > 0x7F
-    at = np.flatnonzero(~goes_on)
-    values = data[at].astype(np.int64)
-    # The byte before the first is the last, which never goes on.
-    longer = np.flatnonzero(goes_on[at - 1])
-    at = at[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[at] & 0x7F
-        more = np.flatnonzero(goes_on[at - 1])
-        longer, at = longer[more], at[more] - 1
-    return values.reshape(-1, width).T
-
-
-def shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each row, by a hash of all its columns."""
-    hashes = np.zeros(keys.shape[1], np.uint64)
-    for column in keys:
-        hashes = scramble(hashes + column.astype(np.uint64) + 1)
-    return (hashes % np.uint64(shards)).astype(np.int64)
-
-
-def row_codes(keys: np.ndarray) -> np.ndarray:
-    """One number per row that sorts as the rows do, and is equal only for equal rows."""
-    codes = keys[0]
+def row_hashes(keys: Matrix) -> np.ndarray:
+    """A 64-bit hash that stands for each row. It is unique for one value, or two below 2 ** 32."""
+    hashes = keys[0].view(np.uint64)
     for column in keys[1:]:
-        if (int(codes.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 1 << 63:
-            codes, column = (np.unique(part, return_inverse=True)[1] for part in (codes, column))
-        codes = codes * (column.max(initial=0) + 1) + column
-    return codes
+        hashes = ((hashes << 32 | hashes >> 32) ^ column.view(np.uint64)) * _GOLDEN_RATIO
+    return hashes * _GOLDEN_RATIO
 
 
-def distinct_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct row, in sorted order, and each row's number among them."""
-    distinct, inverse = np.unique(row_codes(keys), return_inverse=True)
-    positions = np.empty(len(distinct), np.int64)
-    positions[inverse] = np.arange(len(inverse))
-    return positions, inverse
+def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """LEB128: seven bits per byte, lowest first, and the top bit set on all but the last."""
+    sizes = np.ones(len(values), np.uint8)
+    for shift in range(7, int(values.max()).bit_length(), 7):
+        sizes += values >= 1 << shift
+    offsets = offsets_of(sizes)
+    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        goes_on = values > 0x7F
+        data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) * np.uint8(0x80)
+        longer = np.flatnonzero(goes_on)
+        values, at = values.take(longer) >> 7, at.take(longer) + 1
+    return data, offsets
 
 
-def find_rows(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted row among distinct sorted rows, or -1."""
-    known, wanted = np.split(row_codes(np.hstack([sorted_keys, wanted])), [sorted_keys.shape[1]])
-    at = np.searchsorted(known, wanted)
-    return np.where(np.append(known, -1)[at] == wanted, at, -1)
+def _decode(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Read backwards from each value's last byte. The byte before the first is the last of all."""
+    values = data.take(ends).astype(np.int64)
+    longer = np.flatnonzero(data.take(ends - 1) > 0x7F)
+    at = ends.take(longer) - 1
+    while len(longer):
+        values[longer] = values.take(longer) << 7 | data.take(at) & 0x7F
+        more = np.flatnonzero(data.take(at - 1) > 0x7F)
+        longer, at = longer.take(more), at.take(more) - 1
+    return values

@@ -40,10 +40,11 @@ def archived_pages(spark: SparkSession, input_dir: str, folder: str | None = Non
     is_revisit = field("WARC-Type") == "revisit"
     stated_bytes = F.regexp_extract("http_header", r"Content-Length: (\d+)", 1).cast("bigint")
     stated_digest = F.substring_index(field("WARC-Payload-Digest"), ":", -1)
+    own_digest = _base32(F.sha1("payload"))
     return read_warc(spark, folder).select(
         field(PAGE_ID).cast("bigint").alias("page_id"),
         F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
-        F.when(is_revisit, stated_digest).otherwise(_base32(F.sha1("payload"))).alias("payload_digest"),
+        F.when(is_revisit, stated_digest).otherwise(own_digest).alias("payload_digest"),
         field("WARC-Type").alias("record_type"),
         field(ORIGINAL_PAGE_ID).cast("bigint").alias("refers_to"),
         field("WARC-Target-URI").alias("url"),
@@ -53,7 +54,9 @@ def archived_pages(spark: SparkSession, input_dir: str, folder: str | None = Non
 def _base32(hex_digits: Column) -> Column:
     """RFC 4648 base32: every ten hexadecimal digits become eight."""
     groups = F.regexp_extract_all(hex_digits, F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(groups, lambda group: F.lpad(F.conv(group, 16, 32), 8, "0")), "")
+    digits = F.array_join(
+        F.transform(groups, lambda group: F.lpad(F.conv(group, 16, 32), 8, "0")), ""
+    )
     plain = (string.digits + string.ascii_uppercase)[:32]
     return F.translate(digits, plain, string.ascii_uppercase + "234567")
 
@@ -62,7 +65,9 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words each document loses to passages that an earlier one has."""
     cut = remove_repeated_passages(read_documents(spark, input_dir))
     single_spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
 
 
 def shared_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -78,7 +83,9 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     return mix_sources(docs, damped_weights(docs))
 
 
-def token_round_trip(spark: SparkSession, input_dir: str, tokenizer: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, input_dir: str, tokenizer: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
 
     @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
@@ -124,8 +131,8 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score all documents by a model of nine tenths of them. Rows without an id are held out."""
     docs = read_documents(spark, input_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
-    model = KatzModel.fit(docs.where(~held_out))
-    return model.score(docs).select(
+    model, scores = KatzModel.fit_and_score(docs, trains=~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

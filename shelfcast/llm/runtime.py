@@ -14,6 +14,8 @@ ARROW_BATCH_BYTES = 8 << 20
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Rows can be megabytes long and hardly repeat, and a reader holds a whole row group of them.
 _PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
     "parquet.block.size": 32 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,

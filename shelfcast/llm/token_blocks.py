@@ -1,111 +1,121 @@
 """Documents as blocks of numbered tokens: their words with A-Z lower-cased, and then an end."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.ngram_tables import Route, Row, Table, for_each_row
-from shelfcast.llm.packed import from_cells, to_cells
+from shelfcast.llm.packed import Matrix, pack, unpack
 from shelfcast.llm.runtime import prepare_workers
 from shelfcast.llm.words import Words, offsets_of, sliced_batches
 
-BLOCK_TOKENS = 1 << 20
-# Ids: of an unknown word, of the padding before a text, and of the first known word.
-UNKNOWN, START, FIRST_ID = 0, 1, 2
+BLOCK_BYTES = 6 << 20
+# Id 0 is for unknown words. These are for the padding before a text and for the first known word.
+START, FIRST_ID = 1, 2
 
 _END_HASH = 0
 _BLOCK_DDL = (
-    "n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, words binary, tokens binary"
+    "trains boolean, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>,"
+    " words binary, tokens binary"
 )
 
 
-def hashed_blocks(docs: DataFrame) -> DataFrame:
-    """Whole documents, about ``BLOCK_TOKENS`` tokens to a row. Store them to fix their numbers.
+def hashed_blocks(docs: DataFrame, trains: Column) -> DataFrame:
+    """Whole documents, about ``BLOCK_BYTES`` of text to a row. Store them to fix their numbers.
 
-    ``words`` has the 63-bit hashes of a block's distinct tokens, commonest first, and ``tokens``
-    their numbers in reading order.
+    ``words`` has a 63-bit hash and the count of each distinct token of a block, commonest first,
+    and ``tokens`` their numbers in reading order. ``trains`` is the same for all of its documents.
     """
     prepare_workers(docs.sparkSession)
-    limit = BLOCK_TOKENS
 
     def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n_tokens = [], 0
+        waiting = defaultdict(list)
         for batch in sliced_batches(batches):
-            words = Words(batch["text"], lower=True)
-            hashes = np.insert((words.hashes() >> 1).view(np.int64), words.bounds[1:], _END_HASH)
-            if waiting and n_tokens + len(hashes) > limit:
-                yield _block(*zip(*waiting))
-                waiting, n_tokens = [], 0
-            waiting.append((batch["doc_id"], words.counts + 1, hashes))
-            n_tokens += len(hashes)
-        if waiting:
-            yield _block(*zip(*waiting))
-
-    blocks = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(per_task, _BLOCK_DDL)
-    return blocks.withColumn("block", F.monotonically_increasing_id())
-
-
-def word_route(block: Row, shards: int) -> Route:
-    """The route of a hashed block's distinct tokens to the vocabulary."""
-    return Route(_unpack(block["words"]), shards)
+            kinds = batch["trains"].to_numpy(zero_copy_only=False)
+            for kind in np.unique(kinds):
+                waiting[kind].append(batch.filter(kinds == kind))
+                if sum(part.nbytes for part in waiting[kind]) >= BLOCK_BYTES:
+                    yield _block(pa.concat_batches(waiting.pop(kind)))
+        yield from (_block(pa.concat_batches(parts)) for parts in waiting.values())
+
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), "text", trains.eqNullSafe(True).alias("trains")
+    )
+    return texts.mapInArrow(per_task, _BLOCK_DDL).withColumn(
+        "block", F.monotonically_increasing_id()
+    )
 
 
-def word_counts(block: Row) -> np.ndarray:
-    return np.bincount(_unpack(block["tokens"])[0])
+def _block(docs: pa.RecordBatch) -> pa.RecordBatch:
+    words, bounds = Words(docs["text"], lower=True), [0, docs.num_rows]
+    numbers, digests = words.dictionary
+    hashes = np.append((digests[:, 0] >> 1).view(np.int64), _END_HASH)
+    tokens = np.insert(numbers, words.bounds[1:], len(digests))
+    counts = np.bincount(tokens)
+    by_count = np.argsort(-counts)
+    ranks = np.empty_like(tokens, shape=len(counts))
+    ranks[by_count] = np.arange(len(counts))
+    return pa.record_batch(
+        {
+            "trains": docs["trains"][:1],
+            "n_tokens": [len(tokens)],
+            "doc_ids": pa.ListArray.from_arrays(bounds, docs["doc_id"]),
+            "lengths": pa.ListArray.from_arrays(bounds, words.counts + 1),
+            "words": pack([hashes[by_count], counts[by_count]]),
+            "tokens": pack([ranks.take(tokens)]),
+        }
+    )
 
 
 def numbered_blocks(blocks: DataFrame, vocabulary: Table, shards: int) -> DataFrame:
-    """Hashed blocks in which each hash is replaced by the vocabulary's id and count."""
+    """Hashed blocks whose ``words`` are replaced by the vocabulary's id and count."""
+
+    def route(block: Row) -> Route:
+        return Route(unpack(block["words"], 2)[:1], shards)
 
     def number(block: Row) -> pa.Table:
-        entries = word_route(block, shards).receive(block.pop("entries"), 2)
+        entries = route(block).receive(block.pop("entries"), 2)
         unchanged = {name: pa.repeat(value, 1) for name, value in block.items()}
-        return pa.table(unchanged | {"words": _pack(entries)})
+        return pa.table(unchanged | {"words": pack(entries)})
 
-    entries = vocabulary.look_up(blocks, lambda block: word_route(block, shards), "entries")
+    entries = vocabulary.look_up(blocks.select("block", "words"), route, "entries")
     return for_each_row(blocks.join(entries, "block"), number, f"block bigint, {_BLOCK_DDL}")
 
 
 class Tokens:
-    """A numbered block, unpacked: the id and the training count of every token."""
+    """A numbered block, unpacked as far as it is needed. The padding is its last word."""
 
     def __init__(self, block: Row) -> None:
         self.block = block
         self.offsets = offsets_of(block["lengths"].values.to_numpy())
-        numbers = _unpack(block["tokens"])[0]
-        self.ids, self.counts = (column[numbers] for column in _unpack(block["words"], 2))
-
-    def ngrams(self, order: int) -> np.ndarray:
-        """The n-gram that ends with each token. It does not reach into the text before."""
-        ngrams = np.empty((order, len(self.ids)), np.int64)
-        ngrams[-1] = self.ids
-        for place in reversed(range(order - 1)):
-            ngrams[place, 1:] = ngrams[place + 1, :-1]
-            ngrams[place, self.offsets[:-1]] = START
-        return ngrams
-
-
-def _block(ids: tuple, lengths: tuple, hashes: tuple) -> pa.RecordBatch:
-    encoded = pa.array(np.concatenate(hashes)).dictionary_encode()
-    tokens, bounds = encoded.indices.to_numpy(), [0, sum(map(len, ids))]
-    by_count = np.argsort(-np.bincount(tokens), kind="stable")
-    return pa.record_batch(
-        {
-            "n_tokens": [len(tokens)],
-            "doc_ids": pa.ListArray.from_arrays(bounds, pa.concat_arrays(ids)),
-            "lengths": pa.ListArray.from_arrays(bounds, np.concatenate(lengths)),
-            "words": _pack(encoded.dictionary.to_numpy()[None, by_count]),
-            "tokens": _pack(np.argsort(by_count)[None, tokens]),
-        }
-    )
-
-
-def _pack(matrix: np.ndarray) -> pa.Array:
-    return to_cells(matrix, np.zeros(matrix.shape[1], np.int8), 0)["cell"].combine_chunks()
-
-
-def _unpack(cell: pa.BinaryScalar, width: int = 1) -> np.ndarray:
-    return from_cells(pa.repeat(cell, 1), width)
+        self.word_ids, self.word_counts = np.hstack([unpack(block["words"], 2), [[START], [0]]])
+
+    @cached_property
+    def numbers(self) -> np.ndarray:
+        """Each token's place among the block's words."""
+        return unpack(self.block["tokens"], 1)[0]
+
+    def earlier(self, distance: int) -> np.ndarray:
+        """The ``numbers`` so many tokens earlier. They do not reach into the text before."""
+        numbers = self.numbers
+        for _ in range(distance):
+            numbers = np.roll(numbers, 1)
+            numbers[self.offsets[:-1]] = len(self.word_ids) - 1
+        return numbers
+
+    def ngrams(self, order: int) -> Matrix:
+        """The ids of the n-gram that ends with each token."""
+        return [self.word_ids.take(self.earlier(distance)) for distance in reversed(range(order))]
+
+    def contexts(self, order: int) -> Matrix:
+        """The context of each n-gram; for word pairs, each word only once."""
+        return [self.word_ids] if order == 2 else self.ngrams(order)[:-1]
+
+    def by_context(self, order: int, values: np.ndarray) -> np.ndarray:
+        """Values that belong to ``contexts``, for each token."""
+        return values.take(self.earlier(1), axis=1) if order == 2 else values
