@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources.folders import folder_for_block, folder_until_exit
 
 _run_folders: dict[str, str] = {}
+_local_folder: str | None = None
 _lock = threading.Lock()
 _table_folder: ContextVar[str | None] = ContextVar("table_folder", default=None)
 
@@ -34,17 +35,24 @@ def application_folder(spark: SparkSession) -> str:
         return _run_folders[application]
 
 
+def set_local_folder(folder: str | None) -> None:
+    """Name the folder for local sessions that others start without ``spark.checkpoint.dir``."""
+    global _local_folder
+    _local_folder = folder
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset. It then works in the folder of its SQL warehouse.
+    Only a local session may leave it unset. It then works in the folder given to
+    ``set_local_folder``, or else in its SQL warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master == "local" or context.master.startswith("local["):
-        return spark.conf.get("spark.sql.warehouse.dir")
+        return _local_folder or spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 

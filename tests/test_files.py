@@ -22,6 +22,7 @@ from shelfcast.sources.scratch import (
     checkpoint_folder,
     materialize,
     scratch_path,
+    set_local_folder,
     short_lived_tables,
 )
 from tests.support import assert_same_rows, csv_lines, given_tables, rows_of, run_sql
@@ -186,17 +187,19 @@ def test_short_lived_tables_end_with_their_block(spark):
     assert materialize(earlier, "later").count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
     def cluster(conf, master="yarn"):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=conf, sparkContext=context)
 
+    local = cluster({"spark.sql.warehouse.dir": "/tables"}, "local[2]")
+    monkeypatch.setattr("shelfcast.sources.scratch._local_folder", None)
+    assert checkpoint_folder(local) == "/tables"
+    set_local_folder("/local")
+    assert checkpoint_folder(local) == "/local"
     assert checkpoint_folder(cluster({"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(cluster({}))
-    assert checkpoint_folder(
-        cluster({"spark.sql.warehouse.dir": "/tables"}, "local[2]")
-    ) == "/tables"
 
 
 def test_the_command_line_passes_options_and_stores_a_report(spark, odd_dir, tmp_path):
