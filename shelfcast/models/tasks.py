@@ -99,7 +99,7 @@ def reduce_partitions(
         parts = summarise(batches)
         first = next(parts, None)
         if first is not None:
-            partial = _encode(reduce(combine, parts, first))
+            partial = pickle.dumps(reduce(combine, parts, first))
             yield pa.record_batch({"task": [TaskContext.get().partitionId()], "partial": [partial]})
 
     partials = frame.mapInArrow(per_partition, "task bigint, partial binary")
@@ -119,11 +119,11 @@ def _merge_partials(partials: DataFrame, combine: Callable[[T, T], T], tasks: in
     """
 
     def merged(table: pa.Table) -> T:
-        return reduce(combine, map(_decode, table.sort_by("task")["partial"].to_pylist()))
+        return reduce(combine, map(pickle.loads, table.sort_by("task")["partial"].to_pylist()))
 
     def merge_group(table: pa.Table) -> pa.Table:
         parent = table["task"][0].as_py() // fan_in
-        return pa.table({"task": [parent], "partial": [_encode(merged(table))]})
+        return pa.table({"task": [parent], "partial": [pickle.dumps(merged(table))]})
 
     fan_in = FAN_IN
     while tasks > fan_in:
@@ -136,13 +136,3 @@ def _merge_partials(partials: DataFrame, combine: Callable[[T, T], T], tasks: in
         )
     table = partials.toArrow()
     return merged(table) if table.num_rows else None
-
-
-def _encode(partial: object) -> bytes:
-    """Pickle and compress. Histograms are mostly zeros."""
-    content = pickle.dumps(partial, pickle.HIGHEST_PROTOCOL)
-    return len(content).to_bytes(8, "big") + pa.compress(content, "zstd", asbytes=True)
-
-
-def _decode(encoded: bytes) -> object:
-    return pickle.loads(pa.decompress(encoded[8:], int.from_bytes(encoded[:8], "big"), "zstd"))
