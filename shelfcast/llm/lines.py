@@ -7,7 +7,7 @@ adds it to the index, so the largest id owns it, and in any other document the l
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.columns import WHITESPACE, Carried, ascii_lower, or_empty, text_tag
+from shelfcast.llm.columns import WHITESPACE, Carried, ascii_lower, bind, or_empty, text_tag
 from shelfcast.llm.groups import salted_join, summarise
 from shelfcast.llm.line_index import LineIndex
 from shelfcast.llm.runtime import stored
