@@ -15,7 +15,7 @@ links.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.columns import Carried, text_tag
@@ -112,15 +112,11 @@ def _components(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
     return connected_components(known.union(rest).union(copies.select("doc_id", "root")))
 
 
-def _blocks(weight: Column | str) -> Column:
-    return F.ceil(F.sum(weight) / TILE_SHINGLES)
-
-
 def _leader_tiles(buckets: DataFrame, members: DataFrame) -> DataFrame:
     """Each leader against all its followers, in however many buckets they follow it."""
     pairs = buckets.where("member != leader").select("leader", "member").distinct()
     pairs = stored(pairs.join(members.select("member", "weight"), "member"), "followers")
-    sizes = summarise(pairs, "leader", blocks=_blocks("weight"))
+    sizes = summarise(pairs, "leader", blocks=F.ceil(F.sum("weight") / TILE_SHINGLES))
     seats = salted_join(pairs, sizes, "leader", "member").selectExpr(
         "leader as group",
         "0L as row",
@@ -145,25 +141,6 @@ def _remaining_tiles(
         "member", "weight", F.coalesce("root", "doc_id").alias("component")
     )
     rows = stored(buckets.select("bucket", "member").join(labelled, "member"), "labelled-buckets")
-    parts = rows.groupBy("bucket", "component").agg(
-        F.count("*").alias("n_rows"), F.sum("weight").alias("weight")
-    )
-    mixed = (
-        parts.groupBy("bucket")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("weight").alias("total"),
-            F.max(F.struct("weight", "component")).alias("largest"),
-        )
-        .where("largest.weight < total")
-        .selectExpr(
-            "bucket",
-            "n_rows",
-            "largest.component as largest",
-            f"ceil((total - largest.weight) / {TILE_SHINGLES}) as outside",
-            f"ceil(largest.weight / {TILE_SHINGLES}) as inside",
-        )
-    )
     block = (
         "if(component = largest, outside + pmod(xxhash64(member), inside),"
         " pmod(xxhash64(member), outside))"
@@ -173,7 +150,7 @@ def _remaining_tiles(
         few = "if(block < outside, array(0, block, outside), array())"
         partners = f"if(block in (0, outside), {partners}, {few})"
     return (
-        salted_join(rows, stored(mixed, "mixed-buckets"), "bucket", "member")
+        salted_join(rows, _mixed_buckets(rows), "bucket", "member")
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr(
@@ -188,6 +165,34 @@ def _remaining_tiles(
     )
 
 
+def _mixed_buckets(rows: DataFrame) -> DataFrame:
+    """Buckets with several components: the ``largest``, and the blocks inside and outside it.
+
+    Texts that just miss the threshold meet in many buckets. Of buckets with the same members, one
+    is enough.
+    """
+    parts = rows.groupBy("bucket", "component").agg(
+        F.count("*").alias("n_rows"),
+        F.sum("weight").alias("weight"),
+        F.bit_xor(F.xxhash64("member")).alias("roster"),
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("weight").alias("total"),
+        F.bit_xor("roster").alias("roster"),
+        F.max(F.struct("weight", "component")).alias("largest"),
+    )
+    mixed = buckets.where("largest.weight < total").dropDuplicates(["largest", "total", "roster"])
+    blocks = mixed.selectExpr(
+        "bucket",
+        "n_rows",
+        "largest.component as largest",
+        f"ceil((total - largest.weight) / {TILE_SHINGLES}) as outside",
+        f"ceil(largest.weight / {TILE_SHINGLES}) as inside",
+    )
+    return stored(blocks, "mixed-buckets")
+
+
 def _links(seats: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
     """Links that connect whatever similar left and right members each tile has."""
 
