@@ -1,9 +1,10 @@
 """Connected components of a graph that stays on the executors.
 
 Large-star and small-star steps (Kiveris et al., 2014) move every link towards the smallest node of
-its component. Between them each task contracts the links that it holds, which saves most steps.
+its component. Between them each task contracts about a million links, which saves most steps.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,8 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     prepare_workers(links.sparkSession)
     links = links.toDF("node", "root").where("node != root")
     while True:
-        nearby = links.distinct().mapInArrow(_contract_in_chunks, LINK_DDL)
-        links = stored(nearby, "components")
+        links = stored(links.distinct(), "links")
+        full_tasks = links.coalesce(max(1, math.ceil(links.count() / CONTRACTED_LINKS)))
+        links = stored(full_tasks.mapInArrow(_contract_in_chunks, LINK_DDL), "components")
         if _is_star_forest(links):
             return links
         links = _small_star(stored(_large_star(links), "large-star"))
