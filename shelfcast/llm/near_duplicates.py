@@ -1,12 +1,15 @@
 """Groups of near-duplicate documents, by b-bit MinHash with exact confirmation.
 
 Documents with the same shingle set are reduced to one, and those that share a band meet in a
-bucket. Three passes then cover every pair of a bucket without listing its pairs:
+bucket. Four passes then cover every pair of a bucket without listing its pairs:
 
 1. Each member is compared with its bucket's leader. That is linear, and joins most of any group.
 2. In a crowded bucket, each member that is still apart is compared with some blocks of the others.
    That is linear too, and joins a large group whose leader happens to lie at its fringe.
-3. Where a bucket still holds several components, those outside the largest are compared with all.
+3. A passage that many unlike texts quote leaves a crowd of components in one bucket. Counting their
+   shingles proves which members have too much text of their own to be similar to any other. The
+   rest are compared with the member that has the least. That is linear again.
+4. Where a bucket still holds several components, those outside the largest are compared with all.
 
 Comparisons run in tiles of bounded size, twice. On signatures alone a tile is reduced to the
 members that may have a partner; only those fetch their text, and the tile returns a forest of exact
@@ -28,6 +31,8 @@ from shelfcast.llm.words import flat_bytes, offsets_of, slices
 # One side of a tile holds about this many shingles, and a document counts at least the second.
 TILE_SHINGLES = 1 << 20
 MIN_DOCUMENT_SHINGLES = 1 << 10
+# With up to this many blocks outside a bucket's largest component, tiles cost less than counting.
+FEW_BLOCKS = 2
 
 _TILE = ["group", "row", "column"]
 _SEAT_DDL = (
@@ -98,18 +103,33 @@ def _components(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
     members = (
         sketches.join(buckets.select("member").distinct(), "member", "left_semi")
         .join(texts, ["doc_id", "tag"])
-        .select("member", "doc_id", weight, "signature", "text")
+        .select("member", "doc_id", "n_shingles", weight, "signature", "text")
     )
     members = stored(members.dropDuplicates(["member"]), "candidates")
 
+    links = _links_within(buckets, members, minhash)
+    return connected_components(links.union(copies.select("doc_id", "root")))
+
+
+def _links_within(buckets: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+    """The four passes: links that connect all similar members of each bucket."""
     star = stored(_links(_leader_tiles(buckets, members), members, minhash), "leader-links")
     known = connected_components(star)
+
     crowded = buckets.where(F.col("n_rows") > TILE_SHINGLES // MIN_DOCUMENT_SHINGLES)
     if not crowded.isEmpty():
-        some = _remaining_tiles(crowded, members, known, all_pairs=False)
+        some = _remaining_tiles(_unsettled(crowded, members, known), all_pairs=False)
         known = connected_components(known.union(_links(some, members, minhash)))
-    rest = _links(_remaining_tiles(buckets, members, known), members, minhash)
-    return connected_components(known.union(rest).union(copies.select("doc_id", "root")))
+
+    rows, is_scattered = _unsettled(buckets, members, known), F.col("outside") > FEW_BLOCKS
+    if not rows.where(is_scattered).isEmpty():
+        hopeful = _hopeful_members(rows.where(is_scattered), members, minhash)
+        some = _leader_tiles(hopeful, members)
+        known = connected_components(known.union(_links(some, members, minhash)))
+        others = rows.where(~is_scattered).select("bucket", "member")
+        rows = _unsettled(others.union(hopeful.select("bucket", "member")), members, known)
+
+    return known.union(_links(_remaining_tiles(rows), members, minhash))
 
 
 def _leader_tiles(buckets: DataFrame, members: DataFrame) -> DataFrame:
@@ -128,19 +148,57 @@ def _leader_tiles(buckets: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(
-    buckets: DataFrame, members: DataFrame, roots: DataFrame, all_pairs: bool = True
-) -> DataFrame:
-    """Tiles that cover all pairs of each bucket but those within its largest component.
+def _unsettled(buckets: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the ``_mixed_buckets``, each with its ``component`` so far."""
+    labelled = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
+        "member", "weight", F.coalesce("root", "doc_id").alias("component")
+    )
+    rows = stored(buckets.select("bucket", "member").join(labelled, "member"), "labelled-buckets")
+    return stored(salted_join(rows, _mixed_buckets(rows), "bucket", "member"), "unsettled")
+
+
+def _hopeful_members(rows: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each bucket's members that may still gain a link, and the ``leader`` to try first.
+
+    A shingle that no other component has is a member's own. Two members of different components
+    have at most the other shingles of either in common, and differ in at least the own ones of
+    both. So a member is left out only if even the bucket's fewest own shingles are too many for it.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        sets = (minhash.shingle_sets(texts[part]) for part in slices(texts))
+        return pa.concat_arrays(
+            [pa.ListArray.from_arrays(offsets, hashes.view(np.int64)) for hashes, offsets in sets]
+        )
+
+    shingles = members.join(rows.select("member", "component").distinct(), "member").select(
+        "member", "component", "n_shingles", F.explode(shingles_of("text")).alias("shingle")
+    )
+    spread = F.min("component") < F.max("component")
+    shared = summarise(shingles, "shingle", min_rows=2, is_shared=spread).where("is_shared")
+    counts = (
+        salted_join(shingles, shared, "shingle", "member")
+        .groupBy("member", "n_shingles")
+        .agg(F.count("*").alias("n_shared"))
+        .selectExpr("member", "n_shared", "n_shingles - n_shared as n_own")
+    )
+    counted = stored(rows.select("bucket", "member").join(counts, "member"), "shingle-counts")
+    plainest = summarise(counted, "bucket", least=F.min(F.struct("n_own", "member")))
+    union = F.col("n_shared") + F.col("n_own") + F.col("least.n_own")
+    hopeful = salted_join(counted, plainest, "bucket", "member").where(
+        100 * F.col("n_shared") >= minhash.percent * union
+    )
+    return stored(hopeful.selectExpr("bucket", "member", "least.member as leader"), "hopeful")
+
+
+def _remaining_tiles(rows: DataFrame, all_pairs: bool = True) -> DataFrame:
+    """Tiles that cover all pairs of each unsettled bucket but those within its largest component.
 
     The members outside that component fill the first blocks, and those inside the others. There is
     a tile for each outside block with itself and with each later block. Without ``all_pairs`` a
     block meets only itself, the first outside block and the first inside one.
     """
-    labelled = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
-        "member", "weight", F.coalesce("root", "doc_id").alias("component")
-    )
-    rows = stored(buckets.select("bucket", "member").join(labelled, "member"), "labelled-buckets")
     block = (
         "if(component = largest, outside + pmod(xxhash64(member), inside),"
         " pmod(xxhash64(member), outside))"
@@ -150,8 +208,7 @@ def _remaining_tiles(
         few = "if(block < outside, array(0, block, outside), array())"
         partners = f"if(block in (0, outside), {partners}, {few})"
     return (
-        salted_join(rows, _mixed_buckets(rows), "bucket", "member")
-        .withColumn("block", F.expr(block))
+        rows.withColumn("block", F.expr(block))
         .withColumn("partner", F.explode(F.expr(partners)))
         .selectExpr(
             "bucket as group",
