@@ -30,12 +30,16 @@ def damped_weights(docs: DataFrame, exponent: float = 0.5, min_share: float = 0.
 
     A source weighs its number of documents. If it is ``x`` times as large as the mean source, it
     weighs only ``x ** exponent`` times the mean. Sources below ``min_share`` of the documents are
-    pooled under None, so there are at most ``1 / min_share`` others.
+    pooled under None, so there are at most ``1 / min_share`` others. A pool that is too small to
+    be scheduled takes in the smallest of those, so that its documents are still used.
     """
     sizes = stored(docs.groupBy("source").count(), "source-sizes")
     total = sizes.agg(F.sum("count")).first()[0] or 0
     named = F.when(F.col("count") >= min_share * total, F.col("source"))
     pooled = dict(sizes.groupBy(named).agg(F.sum("count")).collect())
+    if pooled.get(None, total) * MAX_PERIOD <= total and len(pooled) > 1:
+        smallest = min(pooled.keys() - {None}, key=lambda source: (pooled[source], source))
+        pooled[None] += pooled.pop(smallest)
     mean = total / max(len(pooled), 1)
     return {source: min(n, mean * (n / mean) ** exponent) for source, n in pooled.items()}
 
@@ -57,8 +61,8 @@ def mix_sources(
     1. A source's last block may be short.
 
     The weight under None is for a null source and all unnamed ones together. Sources without a
-    weight or without documents get no slots. Rows that share an id, or have none, are all used, one
-    after another.
+    weight or without documents get no slots, and a share below ``1 / MAX_PERIOD`` raises
+    ValueError. Rows that share an id, or have none, are all used, one after another.
     """
     if block_size < 1 or epochs < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("block_size and epochs must be positive, and no weight negative")
@@ -115,6 +119,8 @@ def whole_parts(weights: Sequence[float]) -> list[int]:
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
     shares = [weight / total for weight in exact]
+    if any(0 < share * MAX_PERIOD < 1 for share in shares):
+        raise ValueError(f"a share below 1/{MAX_PERIOD} would get no slot; pool it under None")
     period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
     return [math.floor(share * period) for share in shares]
 

@@ -92,6 +92,19 @@ def test_damping_thins_only_the_large_source(spark):
     assert {"stray": 0} | used == pytest.approx({"hot": 693, "a": 199, "b": 200, "stray": 1}, abs=4)
 
 
+def test_no_source_is_too_rare_to_be_used(spark):
+    docs = sourced(spark, {"a": 9_000, "b": 8_999, None: 1})
+    weights = damped_weights(docs)
+    assert weights == {"a": 9_000, None: 9_000}
+    assert corpus.tally(mix_sources(docs, weights), "source") == corpus.tally(docs, "source")
+
+
+def test_a_weight_that_would_get_no_slot_is_refused():
+    assert whole_parts([MAX_PERIOD - 1, 1]) == [MAX_PERIOD - 1, 1]
+    with pytest.raises(ValueError, match="no slot"):
+        whole_parts([MAX_PERIOD, 1])
+
+
 def test_weights_are_exact_while_the_period_allows():
     assert whole_parts([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_parts([10, 20, 40, 0]) == [1, 2, 4, 0]
