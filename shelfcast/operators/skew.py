@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.lookups import as_lookup, as_lookup_unless_empty
+from shelfcast.operators.lookups import as_lookup_unless_empty, fetch_if_small
 from shelfcast.schema import PAIR
 
 MAX_TARGETS_PER_LANE = 10_000
-ITEM_LANES = 64
+LANES_PER_PARTITION = 4
 
 
 def large_groups(frame: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
@@ -46,9 +46,15 @@ def join_to_targets(targets: DataFrame, *tables: DataFrame) -> DataFrame:
 def list_in_shops(items: DataFrame, shops: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The assortment: each item in each shop that shares its values of ``within``.
 
-    Items are dealt into lanes and every shop joins every lane, so the work stays spread even if the
-    shops are too many to broadcast.
+    This is a product. Shops that are measured to be few are broadcast, and the items stay where
+    they are. Otherwise items are dealt into several lanes per shuffle partition and every shop
+    joins every lane, so that all tasks get a part.
     """
-    shops = shops.withColumn("_lane", F.expr(f"explode(sequence(0, {ITEM_LANES - 1}))"))
-    items = items.withColumn("_lane", F.expr(f"pmod(hash(item_id), {ITEM_LANES})"))
-    return items.join(as_lookup(shops), [*within, "_lane"]).drop("_lane")
+    spark, few = shops.sparkSession, fetch_if_small(shops)
+    if few is None:
+        lanes = LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        lanes, shops = 1, F.broadcast(spark.createDataFrame(few, shops.schema))
+    shops = shops.withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    items = items.withColumn("_lane", F.expr(f"pmod(hash(item_id), {lanes})"))
+    return items.join(shops, [*within, "_lane"]).drop("_lane")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfcast.operators import hierarchy, repair
+from shelfcast.operators import hierarchy, lookups, repair, skew
 from shelfcast.plans import cleaning, features, hierarchical, panels, sequence
 from shelfcast.sources.inputs import Inputs
 from tests.support import given_tables
@@ -52,6 +52,15 @@ def test_no_product_no_row_wise_python_and_no_shuffle_by_shop(spark, odd_dir, pl
     assert ["shop_id"] not in shuffle_keys(plan)
 
 
+def test_thousands_of_shops_are_broadcast_and_more_go_in_lanes(spark, plan_of, monkeypatch):
+    items, shops = spark.range(7).toDF("item_id"), spark.range(3_000).toDF("shop_id")
+    assert not shuffle_keys(plan_of(skew.list_in_shops(items, shops)))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 2_999)
+    assortment = skew.list_in_shops(items, shops)
+    assert shuffle_keys(plan_of(assortment)) == [["_lane"]] * 2
+    assert sorted(assortment.collect()) == [(i, s) for i in range(7) for s in range(3_000)]
+
+
 def test_top_down_reads_pairs_of_the_base_month_only(spark, odd_dir, plan_of):
     inputs = Inputs(spark, odd_dir)
     plan = plan_of(hierarchy.top_down(inputs.sales, inputs.targets))
