@@ -5,49 +5,53 @@ source with share ``w`` is released at slot ``floor(j / w)`` and due before ``ce
 Every slot takes the released block with the earliest deadline. All deadlines are then met, so after
 any number of slots each source is less than one block from its share (Baruah et al., 1996).
 
-With whole-number weights the schedule repeats after their sum. One such period is worked out, and
-every block finds its slot from it by arithmetic.
+Shares are exact ratios of whole numbers. Sources and blocks stay in tables, so there may be any
+number of both.
 """
 
 import math
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.columns import Carried, bind, constant
+from shelfcast.llm.columns import Carried
 from shelfcast.llm.runtime import shuffle_partitions, stored
+from shelfcast.llm.timetable import with_slots
+from shelfcast.operators.lookups import local_frame
 
-# The most slots in a period. It bounds the timetable, and is the resolution of the weights.
-MAX_PERIOD = 10_000
+BLOCK_SIZE = 4
+# A source's blocks are listed in pieces of this many, which spreads a large one over the tasks.
+_PIECE_BLOCKS = 1024
+_WHOLE = "decimal(38, 0)"
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, min_share: float = 0.001) -> Weights:
-    """Weights that keep large sources from dominating, and do not stretch small ones.
+def damped_weights(
+    docs: DataFrame, exponent: float = 0.5, *, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """A ``weight`` for each ``source`` that keeps large ones from dominating and small ones whole.
 
     A source weighs its number of documents. If it is ``x`` times as large as the mean source, it
-    weighs only ``x ** exponent`` times the mean. Sources below ``min_share`` of the documents are
-    pooled under None, so there are at most ``1 / min_share`` others. A pool that is too small to
-    be scheduled takes in the smallest of those, so that its documents are still used.
+    weighs only ``x ** exponent`` times the mean. A null source is one like any other.
+
+    ``block_size`` is that of the mix. A short last block takes a whole slot, so it weighs as much
+    as a full one, and no source weighs less than a block.
     """
     sizes = stored(docs.groupBy("source").count(), "source-sizes")
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    named = F.when(F.col("count") >= min_share * total, F.col("source"))
-    pooled = dict(sizes.groupBy(named).agg(F.sum("count")).collect())
-    if pooled.get(None, total) * MAX_PERIOD <= total and len(pooled) > 1:
-        smallest = min(pooled.keys() - {None}, key=lambda source: (pooled[source], source))
-        pooled[None] += pooled.pop(smallest)
-    mean = total / max(len(pooled), 1)
-    return {source: min(n, mean * (n / mean) ** exponent) for source, n in pooled.items()}
+    n, mean = F.col("count"), sizes.agg(F.avg("count")).first()[0] or 1
+    kept = F.least(F.pow(n / mean, exponent - 1), F.lit(1))
+    weight = F.greatest(kept * F.ceil(n / block_size), F.lit(1)) * block_size
+    return sizes.select("source", weight.alias("weight"))
 
 
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
-    block_size: int = 4,
+    block_size: int = BLOCK_SIZE,
     size: Column | None = None,
     epochs: int = 1,
     seed: int = 0,
@@ -60,126 +64,122 @@ def mix_sources(
     such as its tokens; a document then goes with the block in which it starts, and counts at least
     1. A source's last block may be short.
 
-    The weight under None is for a null source and all unnamed ones together. Sources without a
-    weight or without documents get no slots, and a share below ``1 / MAX_PERIOD`` raises
-    ValueError. Rows that share an id, or have none, are all used, one after another.
+    ``weights`` is a mapping, or a table with one row per ``source``, whose ``weight`` is read to 16
+    decimal places. The weight under None is for a null source and all unnamed ones together.
+    Sources without a weight or without documents get no slots. Rows that share an id, or have none,
+    are all used, one after another.
     """
-    if block_size < 1 or epochs < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("block_size and epochs must be positive, and no weight negative")
-    spark = docs.sparkSession
-    sources = sorted(weights, key=lambda source: (source is None, source))
+    if block_size < 1 or epochs < 1:
+        raise ValueError("block_size and epochs must be positive")
+    parts = _parts(docs.sparkSession, weights)
     carried = Carried(docs, "doc_id", "source")
     sized = docs.select(
         "*", F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("bigint")
     )
-    rows = _shuffled(sized.toDF(*carried.rows.columns, "size"), sources, seed)
+    rows = _shuffled(sized.toDF(*carried.rows.columns, "size"), parts, seed)
 
     shards = stored(rows.groupBy("stream", "shard").agg(F.sum("size").alias("total")), "shards")
-    totals = dict(shards.groupBy("stream").agg(F.sum("total")).collect())
-    lengths = [totals.get(stream, 0) for stream in range(len(sources))]
-    parts = whole_parts([weights[source] if n else 0 for source, n in zip(sources, lengths)])
-    timetable = stored(_one_period(spark, parts), "timetable")
-
-    def of_stream(values: Sequence[int]) -> Column:
-        return constant(list(values), "array<bigint>")[F.col("stream")]
-
-    def scheduled(blocks: DataFrame) -> DataFrame:
-        return (
-            blocks.withColumn("part", F.nullif(of_stream(parts), F.lit(0)))
-            .withColumn("turn", F.col("block") % F.col("part"))
-            .join(F.broadcast(timetable), ["stream", "turn"])
-            .withColumn("slot", F.expr(f"block div part * {sum(parts)} + slot"))
-        )
-
-    n_blocks = [-(-epochs * length // block_size) for length in lengths]
-    first_missing = timetable.where("turn = 0").select("stream", of_stream(n_blocks).alias("block"))
-    end = scheduled(first_missing).agg(F.min("slot")).first()[0] or 0
-
+    streams = stored(
+        shards.groupBy("stream")
+        .agg(F.sum("total").alias("length"))
+        .join(parts.where("part > 0"), "stream")
+        .selectExpr("*", f"({epochs} * length + {block_size - 1}) div {block_size} as n_blocks"),
+        "streams",
+    )
     uses = (
         _with_starts(rows, shards)
+        .join(streams.select("stream", "length"), "stream")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("start", F.col("start") + F.col("epoch") * of_stream(lengths))
+        .withColumn("start", F.col("start") + F.col("epoch") * F.col("length"))
         .withColumn("block", F.expr(f"start div {block_size}"))
     )
-    block, part = F.col("block"), F.col("part")
+    results = "epoch", "target_share", "block", "release", "deadline", "slot"
     return carried.restore(
-        scheduled(uses).where(F.col("slot") < end),
-        epoch=F.col("epoch"),
-        target_share=part / max(sum(parts), 1),
-        block=block,
-        release=_release(block, part, sum(parts)),
-        deadline=_deadline(block, part, sum(parts)),
-        slot=F.col("slot"),
+        uses.join(_schedule(streams), ["stream", "block"]),
+        **{name: F.col(name) for name in results},
         position=F.col("slot") * block_size + F.col("start") % block_size,
     )
 
 
 def whole_parts(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the ratio of the weights; rounded down if they exceed ``MAX_PERIOD``."""
+    """The smallest whole numbers in exactly the ratio of the weights."""
     exact = [Fraction(str(weight)) for weight in weights]
-    total = sum(exact) or 1
+    total = sum(map(abs, exact)) or 1
     shares = [weight / total for weight in exact]
-    if any(0 < share * MAX_PERIOD < 1 for share in shares):
-        raise ValueError(f"a share below 1/{MAX_PERIOD} would get no slot; pool it under None")
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [math.floor(share * period) for share in shares]
-
-
-def _release(block: Column, part: Column, period: int) -> Column:
-    return F.call_function("div", block * period, part)
-
-
-def _deadline(block: Column, part: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + part - 1, part)
-
-
-def _one_period(spark: SparkSession, parts: Sequence[int]) -> DataFrame:
-    """The ``slot`` of each ``turn`` of each ``stream`` within a period. Ties go to the first."""
-    period, known = sum(parts), constant(list(parts), "array<bigint>")
-
-    def bid(served: Column, stream: Column) -> Column:
-        part = F.nullif(known[stream], F.lit(0))
-        return F.struct(
-            _deadline(served, part, period).alias("deadline"),
-            stream.alias("stream"),
-            _release(served, part, period).alias("release"),
+    whole = math.lcm(*(share.denominator for share in shares))
+    return [int(share * whole) for share in shares]
+
+
+def _stream(source: Column) -> Column:
+    """A key that is never null. It sorts as the sources do, and a null source last."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("~"))
+
+
+def _parts(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``stream`` with its weight as a whole number, its ``part``."""
+    if isinstance(weights, DataFrame):
+        part = F.col("weight").cast("decimal(38, 16)") * 10**16
+        table = weights.select("source", part.cast(_WHOLE).alias("part"))
+    else:
+        numbers = map(Decimal, whole_parts(list(weights.values())))
+        table = local_frame(spark, zip(weights, numbers), f"source string, part {_WHOLE}")
+    parts = table.select(_stream(F.col("source")).alias("stream"), "part")
+    is_sound = F.expr("count(*) = 1 and count_if(part >= 0) = 1").alias("is_sound")
+    if not parts.groupBy("stream").agg(is_sound).where("not is_sound").isEmpty():
+        raise ValueError("a source takes a single weight, which must not be null or negative")
+    return parts
+
+
+def _schedule(streams: DataFrame) -> DataFrame:
+    """Each ``block`` of each ``stream`` whose ``slot`` comes before any stream has run out."""
+    whole, most_blocks, pace = streams.selectExpr(
+        "coalesce(sum(part), 1)",
+        "coalesce(max(n_blocks), 0)",
+        "coalesce(max((n_blocks + 1) / double(part)), 0)",
+    ).first()
+    whole = int(whole)
+    if (most_blocks + 2) * whole >= 10**38 or pace * whole >= 2**62:
+        raise ValueError("the weights are too far apart for exact release times and deadlines")
+
+    def deadline(block: str) -> str:
+        return f"(({block} + 1) * {whole}BD + part - 1) div part"
+
+    # The mix ends at the first slot that goes to a block beyond the last of its stream.
+    n_slots = streams.selectExpr(f"min({deadline('n_blocks')})").first()[0] or 0
+    piece = f"sequence(first, least(first + {_PIECE_BLOCKS - 1}, last))"
+    blocks = (
+        streams.selectExpr("*", f"least(n_blocks, {n_slots} * part div {whole}BD) as last")
+        .selectExpr("*", f"explode(sequence(0L, last, {_PIECE_BLOCKS}L)) as first")
+        .repartition(shuffle_partitions(streams.sparkSession), "stream", "first")
+        .selectExpr("*", f"explode({piece}) as block")
+        .selectExpr(
+            "stream",
+            "block",
+            "block = n_blocks as is_missing",
+            f"double(part) / {whole}D as target_share",
+            f"block * {whole}BD div part as release",
+            f"{deadline('block')} as deadline",
         )
-
-    def fill(state: Column, slot: Column) -> Column:
-        released = F.filter(F.transform(state.served, bid), lambda block: block.release <= slot)
-
-        def serve(chosen: Column) -> Column:
-            served = F.transform(state.served, lambda n, stream: n + (stream == chosen).cast("int"))
-            so_far = F.concat(state.chosen, F.array(chosen))
-            return F.struct(served.alias("served"), so_far.alias("chosen"))
-
-        return bind(F.array_min(released).stream, serve)
-
-    start = constant(
-        {"served": [0] * len(parts), "chosen": []}, "served array<int>, chosen array<int>"
     )
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    order = F.posexplode(F.aggregate(slots, start, fill).chosen).alias("slot", "stream")
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("slot")) - 1
-    return spark.range(1, numPartitions=1).select(order).withColumn("turn", turn.cast("bigint"))
+    timetable = stored(with_slots(blocks, n_slots), "timetable")
+    end = timetable.where("is_missing").agg(F.min("slot")).first()[0] or 0
+    return timetable.where(F.col("slot") < end).drop("is_missing")
 
 
-def _shuffled(rows: DataFrame, sources: Sequence[str | None], seed: int) -> DataFrame:
-    """Add the number of each row's source as ``stream``, a random ``draw`` and its ``shard``.
+def _shuffled(rows: DataFrame, parts: DataFrame, seed: int) -> DataFrame:
+    """Add the ``stream`` that each row's source feeds, a random ``draw`` and its ``shard``.
 
     Shards are ranges of draws. They spread a large source over all tasks, and their number has no
     effect on the order.
     """
-    numbers = {source: number for number, source in enumerate(sources)}
-    pool = F.lit(numbers.pop(None, None)).cast("int")
-    stream = F.try_element_at(constant(numbers, "map<string, int>"), F.col("source").cast("string"))
     shard_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
+    stream = _stream(F.when(F.col("part").isNotNull(), F.col("source")))
     return (
-        rows.withColumns(
-            {"stream": F.coalesce(stream, pool), "draw": F.xxhash64(F.lit(seed), "doc_id")}
-        )
+        rows.withColumn("stream", _stream(F.col("source")))
+        .join(parts, "stream", "left")
+        .withColumns({"stream": stream, "draw": F.xxhash64(F.lit(seed), "doc_id")})
         .withColumn("shard", F.shiftright("draw", 64 - shard_bits))
-        .where(F.col("stream").isNotNull())
+        .drop("part")
     )
 
 

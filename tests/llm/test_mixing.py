@@ -1,10 +1,11 @@
+import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.mixing import MAX_PERIOD, damped_weights, mix_sources, whole_parts
+from shelfcast.llm.mixing import damped_weights, mix_sources, whole_parts
 from shelfcast.llm.queries import source_mix
 from shelfcast.operators.lookups import local_frame
 from tests.llm import corpus
@@ -86,29 +87,57 @@ def test_weights_can_count_tokens(spark):
 
 def test_damping_thins_only_the_large_source(spark):
     docs = sourced(spark, {"hot": 1200, "a": 199, "b": 200, "stray": 1})
-    weights = damped_weights(docs, min_share=0.01)
-    assert weights == {"hot": pytest.approx(400 * 3**0.5), "a": 199, "b": 200, None: 1}
+    weights = damped_weights(docs, block_size=1)
+    small = {"a": 199, "b": 200, "stray": 1}
+    assert dict(weights.collect()) == {"hot": pytest.approx(400 * 3**0.5)} | small
     used = dict(mix_sources(docs, weights, block_size=1).groupBy("source").count().collect())
-    assert {"stray": 0} | used == pytest.approx({"hot": 693, "a": 199, "b": 200, "stray": 1}, abs=4)
+    assert used == {"hot": pytest.approx(693, abs=4)} | small
+
+
+def test_a_long_tail_of_small_sources_is_kept_whole(spark):
+    small = {f"site{n}": 1 + n % 7 for n in range(1200)}
+    docs = sourced(spark, {"hot": 2400} | small)
+    rows = mix_sources(docs, damped_weights(docs)).collect()
+    used, mean = Counter(row.source for row in rows), docs.count() / 1201
+    assert used.pop("hot") == pytest.approx((mean * 2400) ** 0.5, abs=8)
+    assert used == small
+    assert_within_one_block(rows)
 
 
 def test_no_source_is_too_rare_to_be_used(spark):
     docs = sourced(spark, {"a": 9_000, "b": 8_999, None: 1})
     weights = damped_weights(docs)
-    assert weights == {"a": 9_000, None: 9_000}
+    damped = pytest.approx((6_000 * 9_000) ** 0.5, abs=1)
+    assert dict(weights.collect()) == {"a": damped, "b": damped, None: 4}
     assert corpus.tally(mix_sources(docs, weights), "source") == corpus.tally(docs, "source")
 
 
-def test_a_weight_that_would_get_no_slot_is_refused():
-    assert whole_parts([MAX_PERIOD - 1, 1]) == [MAX_PERIOD - 1, 1]
-    with pytest.raises(ValueError, match="no slot"):
-        whole_parts([MAX_PERIOD, 1])
+def test_slots_match_a_simulation_over_many_passes(spark, as_if_skewed, monkeypatch):
+    for name, value in {"FAN_OUT": 4, "BAND_BLOCKS": 16, "RUN_EVENTS": 7}.items():
+        monkeypatch.setattr(f"shelfcast.llm.timetable.{name}", value)
+    monkeypatch.setattr("shelfcast.llm.mixing._PIECE_BLOCKS", 5)
+    rng = random.Random(0)
+    weights = {f"site{n}": int(1_000 * 300 ** rng.random()) for n in range(30)}
+    sizes = {source: weight // 4_000 + rng.randint(1, 4) for source, weight in weights.items()}
+    rows = mix_sources(sourced(spark, sizes), weights, block_size=1).orderBy("slot").collect()
+    assert [row.source for row in rows] == earliest_deadline_first(weights, sizes)
+    assert_within_one_block(rows)
+
+
+def test_weights_that_cannot_be_met_are_refused(spark):
+    docs = sourced(spark, {"a": 1, "b": 1})
+    with pytest.raises(ValueError, match="negative"):
+        mix_sources(docs, {"a": -1, "b": -1})
+    with pytest.raises(ValueError, match="too far apart"):
+        mix_sources(docs, {"a": 1, "b": 1e-20})
 
 
-def test_weights_are_exact_while_the_period_allows():
+def test_weights_are_exact():
     assert whole_parts([0.5, 0.3, 0.2]) == [5, 3, 2]
     assert whole_parts([10, 20, 40, 0]) == [1, 2, 4, 0]
-    assert MAX_PERIOD - 2 <= sum(whole_parts([2**0.5, 1])) <= MAX_PERIOD
+    assert whole_parts([9_999, 1]) == [9_999, 1]
+    assert whole_parts([10_000, 1]) == [10_000, 1]
+    assert Fraction(*whole_parts([2**0.5, 1])) == Fraction(str(2**0.5))
 
 
 def test_odd_ids_and_clashing_columns(spark):
