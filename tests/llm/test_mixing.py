@@ -124,6 +124,15 @@ def test_slots_match_a_simulation_over_many_passes(spark, as_if_skewed, monkeypa
     assert_within_one_block(rows)
 
 
+def test_shares_are_not_rounded(spark):
+    sizes = {"large": 49_936, "medium": 1_090, "small": 10, "single": 1}
+    rows = mix_sources(sourced(spark, sizes), sizes, block_size=1).collect()
+    assert Counter(row.source for row in rows) == sizes
+    shares = {source: n / sum(sizes.values()) for source, n in sizes.items()}
+    assert {row.source: row.target_share for row in rows} == shares
+    assert_within_one_block(rows)
+
+
 def test_weights_that_cannot_be_met_are_refused(spark):
     docs = sourced(spark, {"a": 1, "b": 1})
     with pytest.raises(ValueError, match="negative"):
