@@ -18,17 +18,22 @@ from shelfcast.llm.runtime import prepare_workers
 from shelfcast.llm.words import Words, covered, run_sums, scramble, slices
 
 # Bytes of text, and the lowest and highest ratio of compressed to plain size that pass at that
-# length with zstandard level 3. They leave room for scripts with several bytes per letter. Base64
-# never gets below 0.75.
+# length with zstandard level 3. From 128 bytes on, the highest lies between ASCII prose and base64,
+# which never gets below 0.75. Shorter prose often does not compress at all.
 PROSE_BANDS = (
     (64, 0.45, 1.30),
-    (256, 0.35, 1.06),
-    (1024, 0.25, 0.85),
+    (128, 0.40, 1.02),
+    (256, 0.35, 0.90),
+    (512, 0.30, 0.80),
+    (1024, 0.25, 0.75),
     (2048, 0.22, 0.74),
     (4096, 0.20, 0.70),
     (16384, 0.16, 0.66),
     (65536, 0.13, 0.62),
 )
+# Bytes of text, and what the highest ratio gains at two or more bytes per character. Scripts with
+# many letters need a longer text before they compress.
+MULTI_BYTE_ALLOWANCES = ((128, 0.16), (256, 0.16), (512, 0.155), (1024, 0.10), (2048, 0.0))
 SYMBOLS = b"#*$%&|<>"
 
 _MEASURES = {
@@ -56,12 +61,20 @@ class QualityRules:
     chunk_bytes: int = 2048
     max_odd_chunk_share: float = 0.3
     level: int = 3
+    multi_byte_allowances: tuple[tuple[int, float], ...] = MULTI_BYTE_ALLOWANCES
 
-    def band(self, n_bytes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    def band(
+        self, n_bytes: np.ndarray | int, bytes_per_char: np.ndarray | float = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest ratio that pass. Below the first length any ratio does."""
         lengths, lowest, highest = zip(*self.bands)
         at, known = np.log(np.maximum(n_bytes, 1)), np.log(lengths)
-        return np.interp(at, known, lowest, left=0), np.interp(at, known, highest, left=np.inf)
+        sizes, allowances = zip(*self.multi_byte_allowances)
+        allowance = np.interp(at, np.log(sizes), allowances) * np.clip(bytes_per_char - 1, 0, 1)
+        return (
+            np.interp(at, known, lowest, left=0),
+            np.interp(at, known, highest, left=np.inf) + allowance,
+        )
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -88,7 +101,9 @@ def _measure(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
     contents = texts.fill_null("").cast(pa.large_binary()).to_pylist()
     n_repeat_words = _repeated_words(words, rules.repeat_window)
     ratios, odd_shares = _compression(contents, rules)
-    lowest, highest = rules.band(np.diff(words.offsets))
+    starts_code_point = (words.data & 0xC0) != 0x80
+    n_bytes, n_chars = np.diff(words.offsets), run_sums(starts_code_point, words.offsets)
+    lowest, highest = rules.band(n_bytes, n_bytes / np.maximum(n_chars, 1))
     faults = {
         "too_few_words": words.counts < rules.min_words,
         "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * words.counts,
@@ -98,7 +113,6 @@ def _measure(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
     }
     reasons = np.select(list(faults.values()), list(faults), "")
     kept = reasons == ""
-    starts_code_point = (words.data & 0xC0) != 0x80
     columns = [
         words.counts,
         run_sums(words.in_word & starts_code_point, words.offsets),

@@ -1,5 +1,6 @@
 import base64
 import random
+import textwrap
 from collections import Counter
 
 from shelfcast.llm.quality import QualityRules, judge_quality
@@ -43,6 +44,24 @@ def test_compression_rejects_junk_that_the_word_rules_miss(spark):
     assert [row.reason for row in verdicts.collect()] == reasons
 
 
+def test_short_random_text_is_rejected(spark):
+    # Junk that is made up for the test: random bytes in base64, cut into words.
+    noise = base64.b64encode(random.Random(0).randbytes(1500)).decode()
+    texts = [" ".join(textwrap.wrap(noise, 8))[:n] for n in (200, 256, 512, 1024, 1500)]
+    verdicts = judge_quality(corpus.documents_frame(spark, enumerate(texts)))
+    assert corpus.tally(verdicts, "reason") == {("incompressible",): len(texts)}
+
+
+def test_short_text_in_a_large_script_has_more_room(spark):
+    # Words that are made up for the test, from 2,000 different ideographs.
+    rng = random.Random(0)
+    letters = "".join(chr(0x4E00 + 7 * rng.randrange(2000)) for _ in range(78))
+    text = " ".join(textwrap.wrap(letters, 3))
+    verdict = judge_quality(corpus.documents_frame(spark, [(0, text)])).first()
+    assert verdict.kept
+    assert verdict.compression_ratio > QualityRules().band(len(text.encode()))[1]
+
+
 def test_the_band_narrows_and_sinks_with_length():
     (short_low, short_high), (long_low, long_high) = map(QualityRules().band, (300, 30_000))
     assert long_low < short_low < long_high < short_high
