@@ -1,5 +1,6 @@
 """Monthly views of daily sales: totals, shares, vectors and wide sheets."""
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
@@ -15,6 +16,7 @@ from shelfcast.schema import CELL, PAIR, PERIOD
 from shelfcast.sources.scratch import materialize
 from shelfcast.timeline import DEFAULT_TIMELINE, Timeline
 
+SHEET_SALES_PER_TASK = 250_000
 _SHEET_COLUMN = re.compile(r"m_[0-9]+")
 
 
@@ -111,10 +113,15 @@ def month_sheet(
 ) -> DataFrame:
     """One row per pair and a column ``m_NN`` per period with the sum or mean of its daily counts.
 
-    A cell without any count is null.
+    A cell without any count is null. A pair's cells meet before they are widened, so its wide row
+    is built once and never shuffled. Spark would size the tasks by the narrow cells' bytes, so
+    their number follows the sales rows instead.
     """
-    by_month = sales.groupBy(*PAIR).pivot(PERIOD, list(timeline.history))
-    sheet = by_month.agg(daily_statistic(statistic))
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(sales.count() / SHEET_SALES_PER_TASK), cores)
+    cells = sales.groupBy(*CELL).agg(daily_statistic(statistic).alias("value"))
+    by_month = cells.repartition(tasks, *PAIR).groupBy(*PAIR).pivot(PERIOD, list(timeline.history))
+    sheet = by_month.agg(F.first("value"))
     return sheet.toDF(*PAIR, *(f"m_{period:02d}" for period in timeline.history))
 
 
