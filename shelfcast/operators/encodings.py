@@ -332,13 +332,24 @@ def _open_blocks_in_place(
     block = ", ".join(by)
     window = {"_carried": _EARLIER_ROWS.format(block)}
     carried = _window_totals("key_name, key_value", window, "n_rows", "label_sum")
-    opening = (
-        key_totals(rows, keys, by)
-        .repartition(grid.tasks, "key_name", "key_value")
-        .selectExpr("key_name", "key_value", *by, *carried)
-    )
+    value = ["key_name", "key_value"]
+    bundle = [*value, *grid.range_columns]
+    totals = _packed(key_totals(rows, keys, by), bundle).repartition(grid.tasks, *value)
+    opening = _packed(_unpacked(totals, bundle).selectExpr(*value, *by, *carried), bundle)
     opening = materialize(opening, "opening-totals").repartition(grid.tasks, *grid.range_columns)
-    return rows.unionByName(opening, allowMissingColumns=True), block
+    return rows.unionByName(_unpacked(opening, bundle), allowMissingColumns=True), block
+
+
+def _packed(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with its totals per period and shop as arrays, which compress better."""
+    others = totals.drop(*keys).columns
+    blocks = F.sort_array(F.collect_list(F.struct(*others))).alias("blocks")
+    arrays = (f"blocks.{name} as {name}" for name in others)
+    return totals.groupBy(*keys).agg(blocks).selectExpr(*keys, *arrays)
+
+
+def _unpacked(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return packed.select(*keys, F.inline(F.arrays_zip(*packed.drop(*keys).columns)))
 
 
 def _join_per_key(
