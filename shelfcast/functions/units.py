@@ -40,9 +40,20 @@ def units_in(period: int) -> Column:
 
 def daily_statistic(name: str) -> Column:
     """Aggregate: the ``sum`` or the ``mean`` of the daily counts; null if there is none."""
+    _check_statistic(name)
+    return F.expr(f"{name}(item_cnt_day)")
+
+
+def pooled_statistic(name: str, period: int) -> Column:
+    """Aggregate: one period's ``daily_statistic``, from parts with a ``total`` of ``n_counts``."""
+    _check_statistic(name)
+    total, n = (f"sum(if(date_block_num = {period}, {c}, null))" for c in ("total", "n_counts"))
+    return F.expr(total if name == "sum" else f"try_divide({total}, {n})")
+
+
+def _check_statistic(name: str) -> None:
     if name not in ("sum", "mean"):
         raise ValueError(f"the statistic must be 'sum' or 'mean', not {name!r}")
-    return F.expr(f"{name}(item_cnt_day)")
 
 
 def clipped_units() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_day, period_start
 from shelfcast.functions.literals import sql_double
-from shelfcast.functions.units import clip, daily_statistic, total_units, units_in
+from shelfcast.functions.units import clip, pooled_statistic, total_units, units_in
 from shelfcast.operators.lookups import as_lookup
 from shelfcast.operators.skew import list_in_shops
 from shelfcast.schema import CELL, PAIR, PERIOD
@@ -115,14 +115,20 @@ def month_sheet(
 
     A cell without any count is null. A pair's cells meet before they are widened, so its wide row
     is built once and never shuffled. Spark would size the tasks by the narrow cells' bytes, so
-    their number follows the sales rows instead.
+    in both aggregations their number follows the sales rows instead. The first sums a cell per
+    input partition, which spreads a cell with very many rows.
     """
     cores = sales.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(sales.count() / SHEET_SALES_PER_TASK), cores)
-    cells = sales.groupBy(*CELL).agg(daily_statistic(statistic).alias("value"))
-    by_month = cells.repartition(tasks, *PAIR).groupBy(*PAIR).pivot(PERIOD, list(timeline.history))
-    sheet = by_month.agg(F.first("value"))
-    return sheet.toDF(*PAIR, *(f"m_{period:02d}" for period in timeline.history))
+    part = [*CELL, "source"]
+    parts = (
+        sales.select(*CELL, "item_cnt_day", F.spark_partition_id().alias("source"))
+        .repartition(tasks, *part)
+        .groupBy(*part)
+        .agg(F.sum("item_cnt_day").alias("total"), F.count("item_cnt_day").alias("n_counts"))
+    )
+    months = (pooled_statistic(statistic, p).alias(f"m_{p:02d}") for p in timeline.history)
+    return parts.repartition(tasks, *PAIR).groupBy(*PAIR).agg(*months)
 
 
 def unpivot_sheet(sheet: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The wide sheet is built in tasks of bounded size."""
 
+import re
+
 import pytest
 
 from shelfcast.operators import panels
@@ -21,3 +23,22 @@ def test_tasks_follow_the_sales_and_shuffle_no_wide_row(
     assert "pivotfirst" not in before_last_shuffle
     assert sheet.rdd.getNumPartitions() == len(items)
     assert rows_of(sheet) == [(0, item, value, None, None) for item in items]
+
+
+@pytest.mark.parametrize(("statistic", "value"), [("sum", 820), ("mean", 20.5)])
+def test_every_aggregation_is_sized_by_the_sales_and_pools_a_spread_cell(
+    spark, monkeypatch, capsys, statistic, value
+):
+    monkeypatch.setattr(panels, "SHEET_SALES_PER_TASK", 3)
+    sales = spark.range(0, 41, numPartitions=3).selectExpr(
+        "int(id div 99) as date_block_num",
+        "id div 99 as shop_id",
+        "id div 98 as item_id",
+        "double(nullif(id, 0)) as item_cnt_day",
+    )
+    sheet = panels.month_sheet(sales, statistic, Timeline(months=2))
+    sheet.explain()
+    plan, tasks = capsys.readouterr().out, max(14, spark.sparkContext.defaultParallelism)
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [str(tasks)] * 2
+    assert "ENSURE_REQUIREMENTS" not in plan
+    assert rows_of(sheet) == [(0, 0, value, None)]
