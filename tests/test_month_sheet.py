@@ -42,3 +42,12 @@ def test_every_aggregation_is_sized_by_the_sales_and_pools_a_spread_cell(
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [str(tasks)] * 2
     assert "ENSURE_REQUIREMENTS" not in plan
     assert rows_of(sheet) == [(0, 0, value, None)]
+
+
+def test_unpivoting_the_sheet_adds_no_shuffle_of_unbounded_size(spark, capsys):
+    counts = [(0, 1), (0, -1), (1, None), (2, -3)]
+    sales = sales_frame(spark, [sale(period, 4, 5, n) for period, n in counts])
+    cells = panels.unpivot_sheet(panels.month_sheet(sales, timeline=Timeline(months=3)))
+    cells.explain()
+    assert "ENSURE_REQUIREMENTS" not in capsys.readouterr().out
+    assert rows_of(cells) == [(4, 5, 0, "m_00", 0), (4, 5, 2, "m_02", -3)]
