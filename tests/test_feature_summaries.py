@@ -49,3 +49,8 @@ def test_one_pass_gives_all_moments_and_one_groups_rows(spark, monkeypatch, n_ro
 def test_scoring_stores_only_the_targets_features(spark, odd_dir, features_path):
     expected = stacked.score_with_saved_model(spark, odd_dir, features_path=features_path)
     assert_same_rows(stacked.score_with_saved_model(spark, odd_dir).toArrow(), expected.toArrow())
+
+
+def test_ridge_weights_need_no_stored_features(spark, odd_dir, features_path):
+    expected = stacked.fit_ridge(spark, odd_dir, features_path=features_path)
+    assert_same_rows(stacked.fit_ridge(spark, odd_dir).toArrow(), expected.toArrow())
