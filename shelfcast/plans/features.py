@@ -126,7 +126,7 @@ def feature_statistics(
     spark: SparkSession, input_dir: str, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Give each model input's mean, scale and correlation with the label in the known months."""
-    features = ScaledFeatures(stored_features(Job(spark, input_dir), timeline), timeline.next)
+    features = summarised_features(Job(spark, input_dir), timeline)
     scaler, known = features.scaler, features.known
     rows = (
         (name, mean, scale, known.correlation(name, LABEL)) if known else (name, None, None, None)

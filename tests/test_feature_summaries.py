@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.models.moments import moments_and_group
-from shelfcast.plans import features_sql, stacked
+from shelfcast.plans import features, features_sql, stacked
 from shelfcast.plans.job import Job
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -54,3 +54,8 @@ def test_scoring_stores_only_the_targets_features(spark, odd_dir, features_path)
 def test_ridge_weights_need_no_stored_features(spark, odd_dir, features_path):
     expected = stacked.fit_ridge(spark, odd_dir, features_path=features_path)
     assert_same_rows(stacked.fit_ridge(spark, odd_dir).toArrow(), expected.toArrow())
+
+
+def test_statistics_need_no_stored_features(spark, odd_dir):
+    expected = run_sql(features_sql.FEATURE_STATISTICS, odd_dir)
+    assert_same_rows(features.feature_statistics(spark, odd_dir).toArrow(), expected)
